@@ -18,7 +18,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:

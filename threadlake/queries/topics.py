@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlake.functions.records import is_root
-from threadlake.operators import messages, sketches, terms
+from threadlake.operators import sketches, terms
 from threadlake.queries.workspace import lexicon_of, root_texts
-from threadlake.runtime.sizing import spread
 from threadlake.sources.export import Export
 
 
 def message_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The lemmatised terms of each root message, without stop words."""
     export = Export(spark, folder)
-    roots = messages.messages(spread(export.records)).where(is_root())
-    return lexicon_of(export).with_terms(roots.select("channel_name", "ts", "text"))
+    return lexicon_of(export).with_terms(root_texts(export).select("channel_name", "ts", "text"))
 
 
 def word_pair_counts(spark: SparkSession, folder: str) -> DataFrame:

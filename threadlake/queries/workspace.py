@@ -6,8 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlake.functions.records import is_root
 from threadlake.operators.lexicon import Lexicon
-from threadlake.operators.messages import root_messages
+from threadlake.operators.messages import messages
 from threadlake.plans.lake import BY_SLICE, Lake
 from threadlake.runtime.scratch import new_folder
 from threadlake.runtime.sizing import spread
@@ -30,8 +31,8 @@ def lexicon_of(export: Export) -> Lexicon:
 
 
 def root_texts(export: Export) -> DataFrame:
-    """The root messages with their `file_date`, spread over the cores for work on their text."""
-    return root_messages(spread(export.records), "file_date")
+    """The clean messages that are no replies, spread over the cores for work on their text."""
+    return messages(spread(export.records), "file_date").where(is_root())
 
 
 def columns_first(rows: DataFrame, *names: str) -> DataFrame:
