@@ -9,12 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.operators.joins import hot_keys
 from threadlake.runtime.session import cached, settings
 from threadlake.runtime.sizing import partitions_for
 
-# A node with fewer edges than this is never worth cutting into shards.
-MIN_HUB_EDGES = 20_000
-
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse."""
@@ -63,6 +61,10 @@ class Adjacency:
             senders, key = senders.withColumn("shard", F.explode(self.shards)), ["source", "shard"]
         return self.edges.join(senders.hint("shuffle_hash"), key)
 
+    def gather(self, state: DataFrame, *figures: Column) -> DataFrame:
+        """Send `state` along the edges and aggregate what reaches each `id`."""
+        return self.send(state).groupBy("target").agg(*figures).withColumnRenamed("target", "id")
+
 
 @contextmanager
 def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
@@ -71,21 +73,18 @@ def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
     All shuffles in the block use the partitioning of the edges, so values that were aggregated by
     node are already where the next step needs them. Adaptive execution would undo that.
     """
-    spark, size = edges.sparkSession, edges.count()
-    partitions = partitions_for(spark, size)
-    # A hub has over half a partition of edges, so there are at most twice as many as partitions.
-    sources = edges.groupBy(F.xxhash64("source").alias("digest")).count()
-    hubs = sources.where(F.col("count") > max(MIN_HUB_EDGES, size / partitions / 2)).collect()
-    key, shards = ["source"], None
-    if hubs:
-        is_hub = F.xxhash64("source").isin([hub.digest for hub in hubs])
-        shard_count = F.when(is_hub, partitions).otherwise(1)
-        edges = edges.withColumn("shard", F.pmod(F.hash("target"), shard_count))
-        key, shards = ["source", "shard"], F.sequence(F.lit(0), shard_count - 1)
+    spark = edges.sparkSession
+    partitions = partitions_for(spark, edges.count())
     fixed_plan = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    with settings(spark, fixed_plan), cached(edges.repartition(partitions, *key)) as held:
-        yield Adjacency(held, shards)
+    with settings(spark, fixed_plan):
+        key, shards = ["source"], None
+        if (is_hub := hot_keys(edges, key, partitions)) is not None:
+            shard_count = F.when(is_hub, partitions).otherwise(1)
+            edges = edges.withColumn("shard", F.pmod(F.hash("target"), shard_count))
+            key, shards = ["source", "shard"], F.sequence(F.lit(0), shard_count - 1)
+        with cached(edges.repartition(partitions, *key)) as held:
+            yield Adjacency(held, shards)

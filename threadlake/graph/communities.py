@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.columns import or_zero
-from threadlake.graph.adjacency import Adjacency, adjacency, both_ways, is_loop, with_loops
+from threadlake.graph.adjacency import (
+    Adjacency,
+    adjacency,
+    both_ways,
+    is_loop,
+    node_ids,
+    with_loops,
+)
 from threadlake.graph.components import connected_components
 from threadlake.operators.joins import describe_ends, lookup, with_group_totals
-from threadlake.runtime.scratch import stage
+from threadlake.runtime.scratch import checkpoint, stage
 
 # If all nodes moved at once, neighbours would keep trading places.
 _MOVING_PERCENT = 65
@@ -32,16 +39,14 @@ def find_communities(ties: DataFrame, min_gain: float = 0.01) -> DataFrame:
     ties = stage(ties.select("source", "target", "weight"))
     arcs = both_ways(ties)
     total_weight = arcs.agg(F.sum("weight")).first()[0] or 1
-    members = arcs.select(F.col("source").alias("id")).distinct().withColumn("community", F.col("id"))
 
-    level = 0
+    members, level = node_ids(ties).withColumn("community", F.col("id")), 0
     while (grouping := _move_nodes(arcs, total_weight, min_gain, seed=level)) is not None:
-        moved = lookup(members, grouping.toDF("community", "parent"), "community")
-        members = stage(moved.select("id", F.col("parent").alias("community"))) if level else grouping
+        members = _regroup(members, grouping) if level else grouping
         arcs = stage(_merge_nodes(arcs, grouping))
         level += 1
 
-    inside = describe_ends(ties, members).where(F.col("source_community") == F.col("target_community"))
+    inside = describe_ends(ties, members).where("source_community = target_community")
     parts = stage(connected_components(with_loops(inside, members)).toDF("id", "community", "size"))
     score = modularity(ties, parts.select("id", "community"))
     return parts.withColumn("modularity", F.lit(score).cast("double"))
@@ -67,55 +72,64 @@ def _merge_nodes(arcs: DataFrame, members: DataFrame) -> DataFrame:
     return describe_ends(arcs, members).groupBy(*ends).agg(F.sum("weight").alias("weight"))
 
 
+def _regroup(members: DataFrame, grouping: DataFrame) -> DataFrame:
+    """Put the members of each community into the community that it has joined as a whole."""
+    joined = lookup(members, grouping.toDF("community", "parent"), "community")
+    return stage(joined.select("id", F.col("parent").alias("community")))
+
+
 def _move_nodes(arcs: DataFrame, total_weight: int, min_gain: float, seed: int) -> DataFrame | None:
     """The best grouping found by moving single nodes, or None if they are best left alone."""
-    nodes = arcs.groupBy(F.col("source").alias("id")).agg(F.sum("weight").alias("strength"))
+    nodes = stage(arcs.groupBy(F.col("source").alias("id")).agg(F.sum("weight").alias("strength")))
     weighed = lookup(with_loops(arcs, nodes), nodes.withColumnRenamed("id", "target"), "target")
+    volume, node_count = F.sum("strength").alias("volume"), nodes.count()
+    outlook = or_zero(F.sum("fit")), or_zero(F.sum("promise"))
+
     state = nodes.withColumn("community", F.col("id"))
-    best, best_quality = None, float("-inf")
-    with adjacency(stage(weighed.fillna({"weight": 0}))) as graph:
+    best, best_fit = None, float("-inf")
+    with adjacency(weighed.fillna({"weight": 0})) as graph:
         for step in range(_STEPS_PER_LEVEL):
-            options = stage(_weigh_options(graph, state, total_weight))
-            fit, promise = options.agg(or_zero(F.sum("fit")), or_zero(F.sum("promise"))).first()
-            if fit > best_quality:
-                best, best_quality = (options.select("id", "community") if step else None), fit
+            sized = with_group_totals(state, ["community"], [volume], node_count)
+            options = checkpoint(_weigh_options(graph, sized, total_weight))
+            fit, promise = options.agg(*outlook).first()
+            if fit > best_fit:
+                best, best_fit = (options if step else None), fit
             if 2 * promise < min_gain * total_weight:
                 break
-            lot = F.pmod(F.xxhash64("id", F.lit(f"{seed}/{step}")), F.lit(100))
-            chosen = F.when(lot < _MOVING_PERCENT, F.col("wished")).otherwise(F.col("community"))
-            state = options.select("id", "strength", chosen.alias("community"))
-    return best
+            moves = f"pmod(xxhash64(id, '{seed}/{step}'), 100) < {_MOVING_PERCENT}"
+            state = options.withColumn("community", F.expr(f"if({moves}, wished, community)"))
+    return None if best is None else stage(best.select("id", "community"))
 
 
 def _weigh_options(graph: Adjacency, state: DataFrame, total_weight: int) -> DataFrame:
-    """Per node, how well it `fit`s its community, the one it `wished` for, and that move's `promise`.
+    """Each node's `fit` in its community, the one it `wished` for and that move's `promise`.
 
-    The fits sum to the modularity times the total weight. Both figures are decimals, whose sums do
-    not depend on the order of the rows.
+    The fits sum to the modularity times the total weight. What a node adds to whichever community
+    it is in gives it no reason to stay, so its `gain` leaves that out. The figures are decimals,
+    whose sums do not depend on the order of the rows.
     """
-    sized = with_group_totals(state, ["community"], [F.sum("strength").alias("volume")], "id")
-    offers = (
-        graph.send(sized.select("id", "community", "volume"))
+    share = f"strength / {total_weight}"
+    option = "struct(gain, own_weight IS NOT NULL AS is_own, community, fit)"
+    return (
+        graph.send(state.select("id", "community", "volume"))
         .groupBy("target", "strength", "community", "volume")
         .agg(
-            F.sum("weight").alias("weight"),
-            F.sum(F.when(is_loop(), F.col("weight"))).alias("own_weight"),
+            F.expr(f"sum(weight) - {share} * volume AS fit"),
+            F.expr("sum(weight) FILTER (WHERE source = target) AS own_weight"),
         )
-    )
-    share, is_own = F.col("strength") / total_weight, F.col("own_weight").isNotNull()
-    fit = F.col("weight") - share * F.col("volume")
-    # What a node adds to whichever community it is in gives it no reason to stay.
-    gain = fit - or_zero(F.col("own_weight") - share * F.col("strength"))
-    option = F.struct(gain.alias("gain"), is_own.alias("is_own"), "community", fit.alias("fit"))
-    return (
-        offers.groupBy(F.col("target").alias("id"), "strength")
-        .agg(F.max(option).alias("best"), F.max(F.when(is_own, option)).alias("own"))
-        .select(
-            "id",
+        .withColumn("gain", F.expr(f"fit - coalesce(own_weight - {share} * strength, 0)"))
+        .groupBy("target")
+        .agg(
+            F.expr("max(strength) AS strength"),
+            F.expr(f"max({option}) AS best"),
+            F.expr(f"max({option}) FILTER (WHERE own_weight IS NOT NULL) AS own"),
+        )
+        .selectExpr(
+            "target AS id",
             "strength",
             "own.community",
-            F.col("best.community").alias("wished"),
-            F.col("own.fit").cast("decimal(24,6)").alias("fit"),
-            (F.col("best.gain") - F.col("own.gain")).cast("decimal(24,6)").alias("promise"),
+            "best.community AS wished",
+            "CAST(own.fit AS DECIMAL(24, 6)) AS fit",
+            "CAST(best.gain - own.gain AS DECIMAL(24, 6)) AS promise",
         )
     )

@@ -2,44 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.graph.adjacency import both_ways
+from threadlake.graph.adjacency import adjacency, both_ways, node_ids, with_loops
 from threadlake.operators.joins import describe_ends, lookup
 from threadlake.runtime.scratch import stage
 
+# How far a node looks for its leader. Most members of a community are this close to each other.
+_RADIUS = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each node's `component`, named by its smallest id, and that component's `size`.
 
-    In every pass each node picks a leader among itself and its neighbours, and nodes with the same
-    leader become one. The network shrinks by a constant factor each time, so even a long chain
-    takes only logarithmically many passes. An edge from a node to itself just makes it a node.
+    In every pass each node picks a leader among the nodes around it, and nodes with the same leader
+    become one. The network shrinks by a constant factor each time, so even a long chain takes only
+    logarithmically many passes. An edge from a node to itself just makes it a node.
     """
     passes: list[DataFrame] = []
     edges = stage(edges.select("source", "target"))
     while not passes or not edges.isEmpty():
-        passes.append(stage(_pick_leaders(edges, seed=len(passes))))
+        passes.append(_pick_leaders(edges, seed=len(passes)))
         edges = stage(_contract(edges, passes[-1]))
 
     leaders = passes.pop()
     for earlier in reversed(passes):
         followed = lookup(earlier, leaders.toDF("leader", "final"), "leader")
         leaders = stage(followed.select("id", F.coalesce("final", "leader").alias("leader")))
-    groups = leaders.groupBy("leader").agg(F.min("id").alias("component"), F.count("*").alias("size"))
-    return lookup(leaders, groups, "leader").drop("leader")
+    figures = F.min("id").alias("component"), F.count("*").alias("size")
+    return lookup(leaders, leaders.groupBy("leader").agg(*figures), "leader").drop("leader")
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("drawn"), F.col(node).alias("node"))
-
-    lowest = F.min(F.least(lot("source"), lot("target")))["node"]
-    return both_ways(edges).groupBy(F.col("source").alias("id")).agg(lowest.alias("leader"))
+    """Each node's `leader`: the node within `_RADIUS` steps that drew the lowest lot."""
+    nodes = node_ids(edges)
+    lot = F.struct(F.xxhash64(F.lit(str(seed)), "id").alias("drawn"), F.col("id").alias("leader"))
+    lowest = nodes.withColumn("lot", lot)
+    with adjacency(with_loops(both_ways(edges), nodes)) as graph:
+        for _ in range(_RADIUS):
+            lowest = graph.gather(lowest, F.min("lot").alias("lot"))
+        return stage(lowest.select("id", "lot.leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     ends = ("source_leader", "target_leader")
     between = describe_ends(edges, leaders).where(F.col(ends[0]) != F.col(ends[1]))
-    return between.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+    return between.select(F.least(*ends), F.greatest(*ends)).toDF("source", "target").distinct()

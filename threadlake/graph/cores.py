@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.graph.adjacency import Adjacency, adjacency, both_ways, degrees
@@ -35,12 +35,12 @@ def _h_indexes(graph: Adjacency, bounds: DataFrame) -> DataFrame:
     Neighbours are counted per bound first. A network of m edges has at most 2 * sqrt(m) different
     degrees, so even a hub's window is small.
     """
-    at_least = F.sum("count").over(Window.partitionBy("target").orderBy(F.desc("core")))
+    at_least = "sum(count) OVER (PARTITION BY target ORDER BY core DESC)"
     return (
         graph.send(bounds)
         .groupBy("target", "core")
         .count()
-        .select(F.col("target").alias("id"), F.least("core", at_least).alias("supported"))
+        .selectExpr("target AS id", f"least(core, {at_least}) AS supported")
         .groupBy("id")
         .agg(F.max("supported").alias("core"))
     )

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.graph.adjacency import Adjacency, adjacency, both_ways, degrees, is_loop, with_loops
+from threadlake.graph.adjacency import Adjacency, adjacency, both_ways, degrees, with_loops
 from threadlake.runtime.scratch import checkpoint, stage
 
 _FIRST_STEPS = 3
@@ -24,7 +24,7 @@ def hub_distances(edges: DataFrame) -> DataFrame:
     nodes = stage(degrees(edges))
     hub = nodes.orderBy(F.desc("degree"), "id").limit(1).select("id")
     no_node = F.lit(None).cast(nodes.schema["id"].dataType)
-    state = hub.select("id", F.lit(0).alias("hops"), no_node.alias("via"), F.lit(True).alias("is_new"))
+    state = hub.withColumns({"hops": F.lit(0), "via": no_node, "is_new": F.lit(True)})
     found, depth, steps = [state], 0, _FIRST_STEPS
 
     with adjacency(with_loops(both_ways(edges), nodes)) as graph:
@@ -43,14 +43,9 @@ def hub_distances(edges: DataFrame) -> DataFrame:
 
 def _advance(graph: Adjacency, state: DataFrame) -> DataFrame:
     """Keep the nodes reached so far and add the neighbours of the newest ones."""
-    kept = F.struct("hops", "via", F.lit(False).alias("is_new"))
-    offered = F.struct(
-        (F.col("hops") + 1).alias("hops"), F.col("source").alias("via"), F.lit(True).alias("is_new")
-    )
-    return (
-        graph.send(state)
-        .where(is_loop() | F.col("is_new"))
-        .groupBy(F.col("target").alias("id"))
-        .agg(F.min(F.when(is_loop(), kept).otherwise(offered)).alias("best"))
-        .select("id", "best.*")
-    )
+    nearest = F.expr("""
+        min(CASE WHEN source = target THEN struct(hops, via, false AS is_new)
+                 WHEN is_new THEN struct(hops + 1 AS hops, source AS via, true AS is_new) END)
+    """)
+    reached = graph.gather(state, nearest.alias("nearest")).where("nearest IS NOT NULL")
+    return reached.select("id", "nearest.*")

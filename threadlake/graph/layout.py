@@ -8,13 +8,14 @@ each cut a node is pushed by the centres of mass of the three quarters that it i
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.graph.adjacency import adjacency, both_ways, node_ids
+from threadlake.graph.adjacency import adjacency, both_ways, is_loop, node_ids
 from threadlake.operators.joins import with_group_totals
-from threadlake.runtime.scratch import stage
+from threadlake.runtime.scratch import checkpoint, stage
 
 STEPS = 24
 
@@ -31,6 +32,9 @@ _REPULSION = 0.2
 _TOP_CELL = 8.0
 _FIRST_STRIDE = 0.6
 
+# A checkpoint inherits the planner's size estimate, which each step squares. A table resets it.
+_STEPS_PER_TABLE = 6
+
 
 def force_layout(edges: DataFrame, steps: int = STEPS) -> DataFrame:
     """The (drawing, node, x, y) of every node of undirected (drawing, source, target) edges.
@@ -38,77 +42,80 @@ def force_layout(edges: DataFrame, steps: int = STEPS) -> DataFrame:
     Each value of `drawing` is laid out on its own, around the origin. An edge from a node to itself
     just makes it a node. Start positions come from hashes, so no random seed is involved.
     """
-    ends = [F.struct("drawing", F.col(end).alias("node")).alias(end) for end in ("source", "target")]
-    edges = stage(edges.select(*ends))
-    nodes = node_ids(edges).withColumn("drawing", F.col("id.drawing"))
-    state = stage(
-        with_group_totals(nodes, ["drawing"], [(1 / F.count("*")).alias("mass")], "id").select(
-            "id", "mass", *((2 * _fraction(F.col("id"), axis) - 1).alias(axis) for axis in _AXES)
-        )
-    )
-    depths = math.ceil(math.log(state.count() + 1, 4)) + 5
-    with adjacency(both_ways(edges.where(F.col("source") != F.col("target")))) as graph:
-        for step in range(steps):
-            pulls = graph.send(state.drop("mass")).select(
-                F.col("target").alias("id"), *(F.col(axis).alias(f"pull_{axis}") for axis in _AXES)
-            )
-            forces = _pushes(state, depths, step).unionByName(pulls, allowMissingColumns=True)
-            state = stage(_move(forces, stride=_FIRST_STRIDE * (1 - step / steps) ** 2))
+    ends = {end: F.struct("drawing", F.col(end).alias("node")) for end in ("source", "target")}
+    edges = stage(edges.withColumns(ends).select(*ends))
+    nodes = stage(node_ids(edges)).withColumn("drawing", F.col("id.drawing"))
+    node_count = nodes.count()
+    weighed = with_group_totals(nodes, ["drawing"], [(1 / F.count("*")).alias("mass")], node_count)
+    scattered = ((2 * _fraction("id", axis) - 1).alias(axis) for axis in _AXES)
+    state = stage(weighed.select("id", "mass", F.lit(0).alias("step"), *scattered))
+
+    push, move = _pusher(node_count), _mover(steps)
+    with adjacency(both_ways(edges.where(~is_loop()))) as graph:
+        for step in range(1, steps + 1):
+            sent = graph.send(state.select("id", *_AXES))
+            pulls = sent.select("target", *_AXES).toDF("id", "pull_x", "pull_y")
+            moved = move(push(state).unionByName(pulls, allowMissingColumns=True))
+            state = checkpoint(moved) if step % _STEPS_PER_TABLE else stage(moved)
     return state.select("id.*", *_AXES)
 
 
-def _fraction(value: Column, salt: str) -> Column:
+def _fraction(column: str, salt: str) -> Column:
     """A number from 0 to 1 that looks random but depends only on the arguments."""
-    return F.pmod(F.xxhash64(value, F.lit(salt)), F.lit(1 << 40)) / (1 << 40)
+    return F.pmod(F.xxhash64(column, F.lit(salt)), F.lit(1 << 40)) / (1 << 40)
 
 
-def _pushes(state: DataFrame, depths: int, step: int) -> DataFrame:
-    """One row per node and other quarter of a cell it is in, with the push from that quarter."""
+def _pusher(node_count: int) -> Callable[[DataFrame], DataFrame]:
+    """The step that gives a row per node and cell it is in, with the other quarters' push."""
+    depths = math.ceil(math.log(node_count + 1, 4)) + 5
+    depth, cuts = F.explode(F.sequence(F.lit(1), F.lit(depths))), 2 ** F.col("depth")
     # The grid lies elsewhere in every step, so that its lines leave no mark on the drawing.
     across, down = (
-        F.floor((F.col(axis) / _TOP_CELL + _fraction(F.lit(str(step)), axis)) * 2 ** F.col("depth"))
-        for axis in _AXES
-    )
-    placed = state.withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(depths)))).withColumns(
-        {
-            "drawing": F.col("id.drawing"),
-            "column": F.when(F.col("depth") > 1, F.shiftright(across, 1)).otherwise(0),
-            "row": F.when(F.col("depth") > 1, F.shiftright(down, 1)).otherwise(0),
-            "quarter": 2 * F.pmod(across, F.lit(2)) + F.pmod(down, F.lit(2)),
-        }
+        F.floor((F.col(axis) / _TOP_CELL + _fraction("step", axis)) * cuts) for axis in _AXES
     )
+    place = {
+        "drawing": F.col("id.drawing"),
+        "column": F.when(F.col("depth") > 1, F.shiftright(across, 1)).otherwise(0),
+        "row": F.when(F.col("depth") > 1, F.shiftright(down, 1)).otherwise(0),
+        "quarter": 2 * F.pmod(across, F.lit(2)) + F.pmod(down, F.lit(2)),
+    }
+    # A quarter's nodes are spread over it, so from close by it pushes less than a point would.
+    softening = _squared(_TOP_CELL / 4 / cuts)
 
-    def body(quarter: int) -> Column:
-        def inside(name: str) -> Column:
-            return F.when(F.col("quarter") == quarter, F.col(name))
+    bodies, pushes = [], dict.fromkeys(_AXES, F.lit(0.0))
+    for quarter in range(4):
+        inside = F.col("quarter") == quarter
+        bodies.append(F.sum(F.when(inside, F.col("mass"))).alias(f"mass_{quarter}"))
+        bodies += [F.avg(F.when(inside, F.col(axis))).alias(f"{axis}_{quarter}") for axis in _AXES]
+        apart = {axis: F.col(axis) - F.col(f"{axis}_{quarter}") for axis in _AXES}
+        spacing = _squared(apart["x"]) + _squared(apart["y"]) + softening
+        force = F.when(~inside, _REPULSION * F.col(f"mass_{quarter}") / spacing)
+        pushes = {axis: pushes[axis] + or_zero(force * apart[axis]) for axis in _AXES}
+    pushed = [pushes[axis].alias(f"push_{axis}") for axis in _AXES]
 
-        centre = (F.avg(inside(axis)).alias(axis) for axis in _AXES)
-        return F.struct(F.lit(quarter).alias("quarter"), F.sum(inside("mass")).alias("mass"), *centre)
+    def push(state: DataFrame) -> DataFrame:
+        placed = state.withColumn("depth", depth).withColumns(place)
+        beside_bodies = with_group_totals(placed, _CELL, bodies, node_count * depths)
+        return beside_bodies.select(*state.columns, *pushed)
 
-    bodies = F.array(*map(body, range(4))).alias("bodies")
-    apart = {axis: F.col(axis) - F.col(f"body.{axis}") for axis in _AXES}
-    # A quarter's nodes are spread over it, so from close by it pushes less than a point would.
-    softening = (_TOP_CELL / 4 / 2 ** F.col("depth")) ** 2
-    force = _REPULSION * F.col("body.mass") / (apart["x"] ** 2 + apart["y"] ** 2 + softening)
-    is_other = F.col("body.quarter") != F.col("quarter")
-    pushes = (F.when(is_other, force * apart[axis]).alias(f"push_{axis}") for axis in _AXES)
-    return (
-        with_group_totals(placed, _CELL, [bodies], "id")
-        .withColumn("body", F.explode("bodies"))
-        .select("id", "mass", *_AXES, *pushes)
-    )
+    return push
 
 
-def _move(forces: DataFrame, stride: float) -> DataFrame:
-    """Move each node towards the point where its forces balance, by at most `stride`."""
+def _mover(steps: int) -> Callable[[DataFrame], DataFrame]:
+    """The step that moves each node towards where its forces balance, by ever shorter strides."""
 
     def way(axis: str) -> Column:
-        drawn = F.sum(F.coalesce(f"pull_{axis}", f"push_{axis}", F.lit(0.0)))
+        drawn = F.sum(F.coalesce(f"pull_{axis}", f"push_{axis}"))
         return (drawn / (F.count(f"pull_{axis}") + _GRAVITY) - F.max(axis)).alias(f"way_{axis}")
 
-    own = (F.max(name).alias(name) for name in ("mass", *_AXES))
-    nodes = forces.groupBy("id").agg(*own, *map(way, _AXES))
+    figures = [*(F.max(name).alias(name) for name in ("mass", "step", *_AXES)), *map(way, _AXES)]
+    stride = _FIRST_STRIDE * _squared(1 - F.col("step") / steps)
     # Going all the way would make two linked nodes swap places.
-    part = F.least(F.lit(0.7), F.try_divide(F.lit(stride), F.hypot("way_x", "way_y")))
-    moved = ((F.col(axis) + part * F.col(f"way_{axis}")).alias(axis) for axis in _AXES)
-    return nodes.select("id", "mass", *moved)
+    part = F.least(F.lit(0.7), F.try_divide(stride, F.hypot("way_x", "way_y")))
+    moved = [(F.col(axis) + part * F.col(f"way_{axis}")).alias(axis) for axis in _AXES]
+    next_step = (F.col("step") + 1).alias("step")
+    return lambda forces: forces.groupBy("id").agg(*figures).select("id", "mass", next_step, *moved)
+
+
+def _squared(value: Column) -> Column:
+    return value * value

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadlake.functions.columns import or_zero
 from threadlake.graph.adjacency import adjacency, is_loop, node_ids, with_loops
 from threadlake.operators.joins import lookup
-from threadlake.runtime.scratch import checkpoint, stage
+from threadlake.runtime.scratch import stage
 
 DAMPING = 0.85
 
@@ -34,17 +34,19 @@ def pagerank(links: DataFrame, damping: float = DAMPING, tolerance: float = 1e-8
     score = F.col("score")
     passed_on = F.when(F.col("given").isNotNull(), damping * score).otherwise(0.0)
     change = F.abs(score - F.col("previous")) / score
+    summary = F.sum(score), F.avg(score - passed_on), F.max(change)
     own_base = F.max(F.when(is_loop(), F.col("base")))
-    step = [(or_zero(F.sum(F.col("share") * score)) + own_base).alias("score"), own_base.alias("base")]
+    inflow = or_zero(F.sum(F.col("share") * score))
+    step = (inflow + own_base).alias("score"), own_base.alias("base")
 
     state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
     with adjacency(stage(with_loops(shares, nodes))) as graph:
         while True:
-            total, base, moved = state.agg(F.sum(score), F.avg(score - passed_on), F.max(change)).first()
+            total, base, moved = state.agg(*summary).first()
             if moved is None or moved <= tolerance:
                 return state.select("id", (score / F.lit(total)).alias("score"))
             scores = state.select("id", "score", F.lit(base).alias("base"))
             for _ in range(_STEPS_PER_CHECKPOINT):
-                scores = graph.send(scores).groupBy(F.col("target").alias("id")).agg(*step)
+                scores = graph.gather(scores, *step)
             earlier = state.select("id", "given", score.alias("previous"))
             state = stage(scores.drop("base").join(earlier, "id"))

@@ -38,37 +38,42 @@ _OWN_WORD_ODDS = 0.02
 _SMOOTHING = 500.0
 
 _EDGE_OF_TEXT = ""
+_CONTEXT = ("before", "word", "after")
 
 
 def lemmatise(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Replace each row's clean `text` by its `lemmas` in text order, without stop words."""
-    rows = stage(
-        texts.withColumns({"words": words("text"), "_row": F.monotonically_increasing_id()}).drop("text")
-    )
-    stops = all_stop_words(stop_words)
+    numbered = texts.withColumns({"words": words("text"), "_row": F.monotonically_increasing_id()})
+    rows, stops = stage(numbered.drop("text")), all_stop_words(stop_words)
     read = read_in_context(rows, stops).where(is_term_shaped(F.col("lemma")))
     kept = lookup(read, stops.toDF("lemma"), "lemma", "left_anti")
     in_order = F.sort_array(F.collect_list(F.struct("place", "lemma")))["lemma"]
-    joined = rows.drop("words").join(kept.groupBy("_row").agg(in_order.alias("lemmas")), "_row", "left")
-    return joined.drop("_row").withColumn("lemmas", F.coalesce("lemmas", F.array()))
+    joined = rows.join(kept.groupBy("_row").agg(in_order.alias("lemmas")), "_row", "left")
+    return joined.drop("_row", "words").withColumn("lemmas", F.coalesce("lemmas", F.array()))
 
 
 def read_in_context(rows: DataFrame, stops: DataFrame) -> DataFrame:
-    """The (_row, place, word, lemma) of all `words` of numbered rows, except the stop words."""
+    """The (_row, place, lemma) of all `words` of numbered rows, except the stop words.
+
+    Only words with several readings are weighed, once for each distinct pair of neighbours.
+    """
     tokens = _tokens(rows)
-    vocabulary = stage(tokens.groupBy("word").count())
+    bigrams = stage(tokens.groupBy("before", "word").count())
+    vocabulary = stage(bigrams.groupBy("word").agg(F.sum("count").alias("count")))
+    readings = stage(_readings(vocabulary))
     content = lookup(tokens, stops.toDF("word"), "word", "left_anti")
-    readings = lookup(content, stage(_readings(vocabulary)), "word", "inner")
+    cases = stage(lookup(content.select(*_CONTEXT), readings, "word", "inner").distinct())
 
     total = vocabulary.agg(F.sum("count")).scalar()
-    bigrams = stage(tokens.groupBy("before", "word").count())
-    score = F.log("prior")
+    weighed, score = cases, F.log("prior")
     for side, pair in (("before", ("before", "lemma")), ("after", ("lemma", "after"))):
-        readings = lookup(readings, bigrams.toDF(*pair, f"with_{side}"), pair)
-        readings = lookup(readings, vocabulary.toDF(side, f"{side}_count"), side)
+        weighed = lookup(weighed, bigrams.toDF(*pair, f"with_{side}"), pair, keys_from=cases)
+        weighed = lookup(weighed, vocabulary.toDF(side, f"{side}_count"), side, keys_from=cases)
         score += or_zero(_log_fit(F.col(f"with_{side}"), F.col(f"{side}_count") / total))
     best = F.max(F.struct(score.alias("score"), "lemma"))["lemma"]
-    return readings.groupBy("_row", "place", "word").agg(best.alias("lemma"))
+    chosen = stage(weighed.groupBy(*_CONTEXT).agg(best.alias("lemma")))
+    lemma = F.coalesce("lemma", "word").alias("lemma")
+    return lookup(content, chosen, _CONTEXT, keys_from=tokens).select("_row", "place", lemma)
 
 
 def _tokens(rows: DataFrame) -> DataFrame:
@@ -83,9 +88,9 @@ def _tokens(rows: DataFrame) -> DataFrame:
 
 
 def _readings(vocabulary: DataFrame) -> DataFrame:
-    """Each `lemma` that a word may have, its `prior` weight and the `lemma_count` as a word."""
+    """For words that may be inflected: each `lemma`, its `prior` and its own `lemma_count`."""
     stems = F.array(*(F.regexp_replace("word", ending, stem) for ending, stem in INFLECTIONS))
-    inflected = (
+    inflected = stage(
         vocabulary.select("word", "count", F.posexplode(stems).alias("rule", "lemma"))
         .where((F.col("lemma") != F.col("word")) & (F.length("lemma") >= MIN_TERM_LENGTH))
         .join(vocabulary.toDF("lemma", "lemma_count"), "lemma", "left")
@@ -101,11 +106,11 @@ def _readings(vocabulary: DataFrame) -> DataFrame:
     as_inflection = (
         inflected.join(F.broadcast(rates), "rule")
         .join(families, "lemma")
-        .select("word", "lemma", (evidence * F.col("rate")).alias("prior"), "lemma_count")
+        .withColumn("prior", evidence * F.col("rate"))
         .where(F.col("prior") > 0)
     )
-    as_itself = vocabulary.select("word", "word", F.col("count") * _OWN_WORD_ODDS, "count")
-    return as_inflection.union(as_itself)
+    as_itself = as_inflection.select("word", "word", F.col("count") * _OWN_WORD_ODDS, "count")
+    return as_inflection.select("word", "lemma", "prior", "lemma_count").union(as_itself).distinct()
 
 
 def _log_fit(together: Column, neighbour_share: Column) -> Column:

@@ -1,18 +1,17 @@
 """Emoji suggestions from what members with a similar taste use.
 
-Members are clustered by the emojis that set them apart, and each cluster ranks all emojis once. A
-member who has used k emojis finds ten new ones among the first k + 10 of their cluster's ranking,
-so the best ten are exact although no member is ever scored against every emoji.
+Members are grouped by the mixture component that leads among their emojis, and each such taste
+ranks all emojis once. A member who has used k emojis finds ten new ones among the first k + 10 of
+that ranking, so the best ten are exact although no member is ever scored against every emoji.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.columns import or_zero
+from threadlake.models.mixtures import fit_mixture
 from threadlake.operators.joins import lookup
 from threadlake.operators.ranking import number_rows, top_per_group
 from threadlake.runtime.scratch import stage
@@ -23,38 +22,43 @@ TASTES = 14
 # Members need this many different emojis before one of them is held out to test the suggestions.
 MIN_EMOJIS = 5
 
-_PROFILE_SLOTS = 1_024
+# Emojis are hashed into this many slots, which bounds the bag of even the most varied member.
+_BAG_SLOTS = 1 << 14
 
-# Each cluster's ranking leans towards the overall one as if it had this many average members more.
+# Each taste's ranking leans towards the overall one as if it had this many average members more.
 _PRIOR_MEMBERS = 10
 
 
 def hold_out(reactions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the reactions dataset into (user_id, name, uses) to train on and (user_id, name) held out.
+    """Split the reactions into (user_id, name, uses) to train on and (user_id, name) held out.
 
     The held-out emoji of a member is chosen by a hash, so it is the same in every run.
     """
-    listed = reactions.where(F.col("msg_reactor").isNotNull() & F.col("name").isNotNull())
-    uses = stage(
-        listed.groupBy(F.col("msg_reactor").alias("user_id"), "name").agg(F.count("*").alias("uses"))
-    )
+    listed = reactions.select(F.col("msg_reactor").alias("user_id"), "name").dropna()
+    uses = stage(listed.groupBy("user_id", "name").agg(F.count("*").alias("uses")))
     drawn = F.max_by("name", F.md5(F.concat_ws(":", "user_id", "name"))).alias("name")
     members = uses.groupBy("user_id").agg(drawn, F.count("*").alias("emojis"))
     held_out = stage(members.where(F.col("emojis") >= MIN_EMOJIS).drop("emojis"))
     return stage(uses.join(held_out, ["user_id", "name"], "anti")), held_out
 
 
-def learn_tastes(training: DataFrame, tastes: int = TASTES, seed: int = 7) -> DataFrame:
-    """The (user_id, taste) of every member, from k-means on their TF-IDF emoji profiles."""
-    if training.isEmpty():
-        return one_taste(training)
-    profiles = stage(_profiles(training)).withColumn("features", array_to_vector("profile"))
-    learner = KMeans(k=tastes, seed=seed, maxIter=12, weightCol="emojis", predictionCol="taste")
-    return stage(learner.fit(profiles).transform(profiles).select("user_id", "taste"))
+def learn_tastes(training: DataFrame, tastes: int = TASTES) -> DataFrame:
+    """The (user_id, taste) of every member. An emoji weighs with the logarithm of its uses."""
+    slot = F.pmod(F.hash("name"), F.lit(_BAG_SLOTS)).cast("string").alias("slot")
+    repeats = F.array_repeat("slot", (F.log2("uses") + 1).cast("int"))
+    bags = stage(
+        training.groupBy("user_id", slot)
+        .agg(F.sum("uses").alias("uses"))
+        .groupBy("user_id")
+        .agg(F.sort_array(F.flatten(F.collect_list(repeats))).alias("emojis"))
+    )
+    blended = bags.withColumn("blend", fit_mixture(bags, "emojis", tastes).blend("emojis"))
+    leading = F.array_position("blend", F.array_max("blend")) - 1
+    return stage(blended.select("user_id", leading.cast("int").alias("taste")))
 
 
 def one_taste(training: DataFrame) -> DataFrame:
-    """All members in one cluster, which turns `suggest` into a ranking by popularity."""
+    """All members with the same taste, which turns `suggest` into a ranking by popularity."""
     return training.select("user_id", F.lit(0).alias("taste")).distinct()
 
 
@@ -65,14 +69,14 @@ def suggest(
 
     The score estimates the share of members with that taste who use the emoji.
     """
-    used = lookup(training, tastes, "user_id", "inner")
     places = (
-        lookup(used, members.select("user_id"), "user_id", "left_semi")
-        .groupBy("user_id", "taste")
-        .agg(F.sequence(F.lit(0), F.count("*") + limit - 1).alias("position"))
-        .withColumn("position", F.explode("position"))
+        training.groupBy("user_id")
+        .count()
+        .join(members.select("user_id"), "user_id", "semi")
+        .join(tastes, "user_id")
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.col("count") + limit - 1)))
     )
-    ranking = stage(number_rows(_scores(used, tastes), "taste", [F.desc("score"), "name"]))
+    ranking = stage(number_rows(_scores(training, tastes), "taste", [F.desc("score"), "name"]))
     candidates = lookup(places, ranking, ["taste", "position"], "inner")
     unused = candidates.join(training, ["user_id", "name"], "anti")
     best = top_per_group(unused, "user_id", limit, ["position"])
@@ -85,44 +89,23 @@ def mark_hits(suggestions: DataFrame, held_out: DataFrame) -> DataFrame:
     return marked.withColumn("hit", F.col("name") == F.col("held_out")).drop("held_out")
 
 
-def _popularity(training: DataFrame) -> DataFrame:
-    """The share of all members who use each emoji."""
-    members = training.agg(F.count_distinct("user_id")).scalar()
-    users = training.groupBy("name").count()
-    return users.select("name", (F.col("count") / members).alias("popularity"))
-
-
-def _profiles(training: DataFrame) -> DataFrame:
-    """Per member, the number of `emojis` and a unit vector in which rarer emojis weigh more."""
-    weight = F.log1p("uses") * (0.1 - F.log("popularity"))
-    slot = F.pmod(F.hash("name"), F.lit(_PROFILE_SLOTS)).alias("slot")
-    members = (
-        lookup(training, _popularity(training), "name", "inner")
-        .groupBy("user_id", slot)
-        .agg(F.sum(weight).alias("weight"))
-        .groupBy("user_id")
+def _scores(training: DataFrame, tastes: DataFrame) -> DataFrame:
+    """A (taste, name, score) for every emoji in each of the few tastes."""
+    sizes = dict(tastes.groupBy("taste").count().collect())
+    members = F.create_map(*(F.lit(number) for pair in sizes.items() for number in pair))
+    emojis = (
+        lookup(training, tastes, "user_id", "inner")
+        .groupBy("name", "taste")
+        .count()
+        .groupBy("name")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", "weight"))).alias("weights"),
-            F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
-            F.count("*").alias("emojis"),
+            F.map_from_entries(F.collect_list(F.struct("taste", "count"))).alias("users"),
+            (F.sum("count") / sum(sizes.values())).alias("popularity"),
         )
     )
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(_PROFILE_SLOTS - 1)),
-        lambda index: or_zero(F.try_element_at("weights", index)) / F.col("norm"),
-    )
-    return members.select("user_id", "emojis", profile.alias("profile"))
-
-
-def _scores(used: DataFrame, tastes: DataFrame) -> DataFrame:
-    """A (taste, name, score) for every emoji in each of the few tastes."""
-    sizes = tastes.groupBy("taste").agg(F.count("*").alias("members"))
-    all_tastes = sizes.agg(F.collect_list(F.struct("taste", "members"))).scalar()
-    users = or_zero("count") + _PRIOR_MEMBERS * F.col("popularity")
+    users = or_zero(F.try_element_at("users", "taste")) + _PRIOR_MEMBERS * F.col("popularity")
     return (
-        _popularity(used)
-        .withColumn("tastes", all_tastes)
-        .select("name", "popularity", F.inline("tastes"))
-        .join(used.groupBy("taste", "name").count(), ["taste", "name"], "left")
+        stage(emojis)
+        .select("*", F.explode(members.cast("map<int,bigint>")).alias("taste", "members"))
         .select("taste", "name", (users / (F.col("members") + _PRIOR_MEMBERS)).alias("score"))
     )

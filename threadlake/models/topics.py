@@ -1,87 +1,46 @@
-"""Topics by latent Dirichlet allocation. A document is a row with a non-empty array of `terms`."""
+"""Topics: what a `Mixture` finds in documents, which are rows with a non-empty array of `terms`."""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.runtime.session import empty_frame
-from threadlake.schemas import DOUBLE, INT, LONG, STRING, schema_of, subset
+from threadlake.models.mixtures import Mixture, fit_mixture
+from threadlake.operators.lexicon import Lexicon
+from threadlake.operators.ranking import top_per_group
+from threadlake.runtime.scratch import stage
 
 TOPICS = 10
 TERMS_PER_TOPIC = 10
 
-# Every task holds the topic-by-term matrix, so the model knows at most this many terms.
-MAX_VOCABULARY = 1 << 18
 
+def as_documents(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The rows whose clean `text` has any term, with their `terms` in its place."""
+    return stage(lexicon.with_terms(texts)).where(F.size("terms") > 0)
 
-def fit_topics(
-    rows: DataFrame, topics: int = TOPICS, passes: int = 16, seed: int = 7
-) -> PipelineModel | None:
-    """A vocabulary and topic model learned from all documents; None if there are none.
 
-    `rows` are read several times and should be stored.
-    """
-    counts = rows.select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = counts.orderBy(F.desc("count"), "term").limit(MAX_VOCABULARY).collect()
-    if not commonest:
-        return None
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        [row.term for row in commonest], inputCol="terms", outputCol="features"
-    )
-    # With every document in every pass and hardly any decay, this is batch variational Bayes.
-    learner = LDA(
-        k=topics,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        learningDecay=0.01,
-        seed=seed,
-    )
-    return PipelineModel([vectorizer, learner.fit(vectorizer.transform(_documents(rows)))])
+def fit_topics(documents: DataFrame, topics: int = TOPICS) -> Mixture:
+    """That many topics, each a probability distribution over terms, learned from all documents."""
+    return fit_mixture(documents, "terms", topics)
 
 
-def leading_terms(
-    spark: SparkSession, model: PipelineModel | None, limit: int = TERMS_PER_TOPIC
-) -> DataFrame:
-    """The most probable terms of each topic, with that probability as `weight`."""
-    if model is None:
-        return empty_frame(spark, schema_of(topic=INT, rank=INT, term=STRING, weight=DOUBLE))
-    vectorizer, topics = model.stages
-    vocabulary = F.split(F.lit(" ".join(vectorizer.vocabulary)), " ")
-    entries = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "entry")
-    return (
-        topics.describeTopics(limit)
-        .select("topic", entries)
-        .select(
-            "topic",
-            (F.col("place") + 1).alias("rank"),
-            F.get(vocabulary, F.col("entry.termIndices")).alias("term"),
-            F.col("entry.termWeights").alias("weight"),
-        )
-    )
+def leading_terms(model_table: DataFrame, limit: int = TERMS_PER_TOPIC) -> DataFrame:
+    """The most probable terms of each topic of a saved model, with that probability as `weight`."""
+    terms = model_table.toDF("topic", "term", "weight").where(F.col("term").isNotNull())
+    best = top_per_group(terms, "topic", limit, [F.desc("weight"), "term"])
+    return best.select("topic", "rank", "term", "weight")
 
 
-def topic_shares(rows: DataFrame, model: PipelineModel | None, *by: str) -> DataFrame:
+def topic_shares(documents: DataFrame, model: Mixture, *by: str) -> DataFrame:
     """Per value of `by` and topic, the `messages` led by that topic and its mean `share` in all."""
-    if model is None:
-        schema = schema_of(subset(rows.schema, by), topic=INT, messages=LONG, share=DOUBLE)
-        return empty_frame(rows.sparkSession, schema)
-    mixed = model.transform(_documents(rows)).withColumn("mix", vector_to_array("topicDistribution"))
-    leading = (F.array_position("mix", F.array_max("mix")) - 1).alias("leading")
+    leading = (F.array_position("blend", F.array_max("blend")) - 1).alias("leading")
     return (
-        mixed.select(*by, leading, F.posexplode("mix").alias("topic", "part"))
+        documents.withColumn("blend", model.blend("terms"))
+        .select(*by, "blend", leading)
+        .select(*by, "leading", F.posexplode("blend").alias("topic", "part"))
         .groupBy(*by, "topic")
         .agg(
             F.count_if(F.col("topic") == F.col("leading")).alias("messages"),
             F.avg("part").alias("share"),
         )
     )
-
-
-def _documents(rows: DataFrame) -> DataFrame:
-    return rows.where(F.size("terms") > 0)

@@ -7,23 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.runtime.sizing import fits_broadcast
+from threadlake.runtime.sizing import fits_broadcast, shuffle_partitions
 
-HOT_KEYS = 1_000
-MAX_HOT_DETAIL_ROWS = 100_000
+# A key with fewer rows than this is never worth splitting.
+MIN_HOT_ROWS = 1_000
 
 _ROW_BY_ROW_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup(
-    rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    details: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, however skewed their keys, to `details`, which hold few rows per key.
 
-    Details small enough to broadcast are broadcast. Otherwise the rows of the `HOT_KEYS` most
-    frequent keys stay where they are and only those keys' details are broadcast, while the other
-    keys, none of which can hold more than a thousandth of the rows, meet in a shuffle. The result
-    always equals that of a plain join.
+    Details small enough to broadcast are broadcast. Otherwise the keys are counted first, in
+    `keys_from` if that is a cheaper frame with the same keys. The rows of a hot key are then salted
+    over all partitions and its details are copied to each. The result equals that of a plain join.
     """
     if how not in _ROW_BY_ROW_JOINS:
         raise ValueError(f"how must be one of {', '.join(_ROW_BY_ROW_JOINS)}, not {how!r}")
@@ -31,18 +34,28 @@ def lookup(
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), keys, how)
 
-    digest = F.xxhash64(*keys)
-    repeated = rows.groupBy(digest.alias("digest")).count().where(F.col("count") > 1)
-    busiest = repeated.orderBy(F.desc("count")).limit(HOT_KEYS).collect()
-    if not busiest:
+    partitions = shuffle_partitions(rows.sparkSession)
+    is_hot = hot_keys(rows if keys_from is None else keys_from, keys, partitions)
+    if is_hot is None:
         return rows.join(details, keys, how)
+    salts = F.when(is_hot, partitions).otherwise(1)
+    # The partition of origin parts even identical rows, and a task that is run again keeps it.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
-    is_hot = digest.isin([key.digest for key in busiest])
-    hot_details = details.where(is_hot)
-    if hot_details.count() <= MAX_HOT_DETAIL_ROWS:
-        hot_details = F.broadcast(hot_details)
-    hot = rows.where(is_hot).join(hot_details, keys, how)
-    return hot.unionByName(rows.where(~is_hot).join(details, keys, how))
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int) -> Column | None:
+    """A test for the keys that would each fill over half of one of that many even partitions.
+
+    None if there are no such keys. There cannot be more than twice as many as partitions, and only
+    their hashes are collected.
+    """
+    counts = rows.select(F.xxhash64(*keys).alias("digest")).rollup("digest").count()
+    sizes = dict(counts.orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
+    least = max(MIN_HOT_ROWS, sizes.pop(None, 0) / partitions / 2)
+    hot = [digest for digest, size in sizes.items() if size > least]
+    return F.xxhash64(*keys).isin(hot) if hot else None
 
 
 def describe_ends(
@@ -51,21 +64,25 @@ def describe_ends(
     """Add the `details` of both ends to (source, target) edges, as `source_*` and `target_*`."""
     described = edges
     for end in ("source", "target"):
-        names = {name: end if name == key else f"{end}_{name}" for name in details.columns}
-        described = lookup(described, details.withColumnsRenamed(names), end, how)
+        names = [end if name == key else f"{end}_{name}" for name in details.columns]
+        described = lookup(described, details.toDF(*names), end, how, keys_from=edges)
     added = [name for name in described.columns if name not in edges.columns]
     return described.select(*edges.columns, *added)
 
 
 def with_group_totals(
-    rows: DataFrame, group: Sequence[str], totals: Sequence[Column], spread_by: str
+    rows: DataFrame, group: Sequence[str], totals: Sequence[Column], max_groups: int
 ) -> DataFrame:
     """Add aggregates of each row's group, as a window would, without a whole group in one task.
 
-    A group is cut into salted parts by `spread_by`, which should be unique within it. Its `totals`
-    are copied to just the parts that it has, so a small group is not copied at all.
+    The totals are broadcast if `max_groups` of them would fit. Otherwise a group is cut into salted
+    parts by the rows' `id`, and its totals are copied to just the parts that it has. Neither way
+    runs a job to look for hot groups, which suits the inside of a loop.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(parts)))
-    copies = salted.select(*group, "_salt").distinct().join(rows.groupBy(*group).agg(*totals), list(group))
+    per_group = rows.groupBy(*group).agg(*totals)
+    if fits_broadcast(per_group, max_rows=max_groups):
+        return rows.join(F.broadcast(per_group), list(group))
+    parts = F.lit(shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("id"), parts))
+    copies = salted.select(*group, "_salt").distinct().join(per_group, list(group))
     return salted.join(copies, [*group, "_salt"]).drop("_salt")

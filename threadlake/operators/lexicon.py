@@ -17,7 +17,7 @@ from threadlake.runtime.scratch import stage
 COMMUNITY_STOP_WORDS = (
     "use run try work create start help find need week error issue question video file course "
     "datum hello"
-).split()
+)
 
 MIN_TERM_LENGTH = 3
 
@@ -59,10 +59,14 @@ class Lexicon:
 
         With word lists of ordinary size this works row by row, without a shuffle.
         """
-        entries = self._rewrites().limit(self.max_inline_entries + 1).collect()
+        stops = all_stop_words(self.stop_words).select("term", F.lit(None))
+        listed = self.lemmas.select("form", "lemma").union(stops)
+        entries = listed.limit(self.max_inline_entries + 1).collect()
         if len(entries) > self.max_inline_entries:
             return self._with_terms_by_join(texts)
-        buckets, table = _inline_table(dict(entries))
+        stopped = {word: _NO_TERM for word, lemma in entries if lemma is None}
+        forms = {word: stopped.get(lemma, lemma) for word, lemma in entries if lemma is not None}
+        buckets, table = _inline_table(stopped | forms)
 
         def rewrite(word: Column) -> Column:
             bucket = F.get(table, (F.crc32(word.cast("binary")) % buckets).cast("int"))
@@ -81,26 +85,15 @@ class Lexicon:
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         """The rows whose `word` gives a term, with that `term`."""
-        rewritten = lookup(rows, self._rewrites(), "word")
-        terms = rewritten.withColumn("term", F.coalesce("rewrite", "word"))
-        return terms.where(is_term_shaped(F.col("term"))).drop("word", "rewrite")
-
-    def _rewrites(self) -> DataFrame:
-        """One (word, rewrite) per listed word: its lemma, or nothing if that is a stop word."""
-        stops = all_stop_words(self.stop_words)
-        stopped = F.col("lemma").isin(stops)
-        forms = self.lemmas.select(
-            F.col("form").alias("word"),
-            F.when(stopped, _NO_TERM).otherwise(F.col("lemma")).alias("rewrite"),
-        )
-        bare = stops.select(F.col("term").alias("word"), F.lit(_NO_TERM).alias("rewrite"))
-        # A stop word that is also a form follows its lemma, which sorts after the empty text.
-        return forms.unionByName(bare).groupBy("word").agg(F.max("rewrite").alias("rewrite"))
+        lemmas = self.lemmas.select(F.col("form").alias("word"), "lemma")
+        terms = lookup(rows, lemmas, "word").withColumn("term", F.coalesce("lemma", "word"))
+        candidates = terms.where(is_term_shaped(F.col("term"))).drop("word", "lemma")
+        return lookup(candidates, all_stop_words(self.stop_words), "term", "left_anti")
 
 
 def all_stop_words(stop_words: DataFrame) -> DataFrame:
     """The `term` of every listed stop word and of the `COMMUNITY_STOP_WORDS`, with repeats."""
-    community = F.explode(F.lit(COMMUNITY_STOP_WORDS)).alias("term")
+    community = F.explode(F.split(F.lit(COMMUNITY_STOP_WORDS), " ")).alias("term")
     one_row = stop_words.sparkSession.range(0, 1, numPartitions=1)
     return stop_words.select("term").unionByName(one_row.select(community))
 

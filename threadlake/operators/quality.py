@@ -11,6 +11,7 @@ from threadlake.functions.records import is_reply
 from threadlake.functions.times import is_epoch
 from threadlake.operators.joins import lookup
 from threadlake.operators.messages import without_notices
+from threadlake.runtime.scratch import stage
 from threadlake.schemas import MESSAGE
 from threadlake.sources.day_files import DELIVERY_KEY, day_files, file_date, is_usable, latest_ids
 
@@ -83,9 +84,10 @@ def offending_messages(records: DataFrame, users: DataFrame) -> DataFrame:
         .agg((F.count("*") > 1).alias("is_repeated"))
         .where("is_repeated")
     )
-    facts = lookup(lookup(messages, known, "user"), repeated, ["channel_name", "ts"])
-    broken = F.array_compact(F.array(*(F.when(test, rule) for rule, test in _message_rules().items())))
-    judged = facts.select(*records.columns, broken.alias("broken_rules"))
+    facts = lookup(messages, stage(repeated), ["channel_name", "ts"])
+    facts = lookup(facts, known, "user", keys_from=messages)
+    broken = F.array(*(F.when(test, rule) for rule, test in _message_rules().items()))
+    judged = facts.select(*records.columns, F.array_compact(broken).alias("broken_rules"))
     return judged.where(F.size("broken_rules") > 0)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, fields
+from dataclasses import astuple, dataclass, fields
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from threadlake.runtime.scratch import checkpoint
 from threadlake.runtime.session import concurrently
 from threadlake.schemas import USER_SUBSETS
 from threadlake.sinks.catalog import table_name
-from threadlake.sinks.datasets import save
+from threadlake.sinks.datasets import many_folders, save
 
 # Each chart, with the columns of its table that are the item, its detail and the plotted value.
 CHARTS = {
@@ -77,8 +77,6 @@ def refresh(spark: SparkSession, names: DashboardTables, lexicon: Lexicon, targe
     All charts are computed before any is written. If the files of a table changed meanwhile, the
     charts could contradict each other, so `InputChanged` is raised and the earlier ones stay.
     """
-    for name in asdict(names).values():
-        spark.catalog.refreshTable(name)
     files = _input_files(spark, names)
     charts = _compute(spark, names, lexicon)
     if _input_files(spark, names) != files:
@@ -108,17 +106,19 @@ def write_graph(graphs: NamedGraphs, target: str, mode: str = "first") -> DataFr
         "nodes": graphs.nodes,
         "weights": graphs.weight_distribution(),
     }
-    writes = [partial(save, rows.drop("network"), f"{target}/{name}") for name, rows in tables.items()]
+    writes = [partial(save, tables[name].drop("network"), f"{target}/{name}") for name in tables]
     return concurrently(graphs.nodes.sparkSession, writes)[0]
 
 
 def _input_files(spark: SparkSession, names: DashboardTables) -> list[int]:
-    """A fingerprint of the files behind each table."""
+    """A fingerprint of the files behind each table, listed anew."""
 
     def fingerprint(name: str) -> int:
+        spark.catalog.refreshTable(name)
         return hash(frozenset(spark.table(name).inputFiles()))
 
-    return concurrently(spark, [partial(fingerprint, name) for name in asdict(names).values()])
+    with many_folders(spark):
+        return concurrently(spark, [partial(fingerprint, name) for name in astuple(names)])
 
 
 def _compute(

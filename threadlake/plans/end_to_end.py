@@ -13,6 +13,7 @@ from threadlake.plans.lake import Lake
 from threadlake.plans.load_messages import load_months
 from threadlake.plans.load_users import load_users
 from threadlake.runtime import filesystem
+from threadlake.runtime.session import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +41,13 @@ def export_to_charts(
             work()
             filesystem.touch(spark, marker)
 
-    once("users", lambda: load_users(user_pages, lake))
-    once("messages", lambda: load_months(message_deliveries, lake))
+    concurrently(
+        spark,
+        [
+            lambda: once("users", lambda: load_users(user_pages, lake)),
+            lambda: once("messages", lambda: load_months(message_deliveries, lake)),
+        ],
+    )
     # A catalog need not outlive its session, so the tables are declared on every start.
     warehouse.publish_user_tables(lake, database)
     warehouse.publish_message_tables(lake, database)

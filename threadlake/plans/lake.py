@@ -14,30 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from threadlake.operators.messages import DATASET_BUILDERS
-from threadlake.runtime.session import empty_frame
+from threadlake.operators.joins import lookup
 from threadlake.schemas import (
     DELIVERY,
     INT,
     LONG,
-    MESSAGE,
+    MESSAGE_DATASETS,
     SLICE,
     SLICE_KEY,
     STRING,
     TIMESTAMP,
-    USER,
-    USER_SUBSETS,
+    USER_DATASETS,
     schema_of,
     subset,
 )
 from threadlake.sinks.datasets import Dataset
 
-MESSAGE_DATASETS = tuple(DATASET_BUILDERS)
-
-USER_DATASETS = {"users": USER} | {
-    f"users_{topic}": subset(USER, columns) for topic, columns in USER_SUBSETS.items()
-}
-
 # The month comes first so that a monthly job lists the folders of its own months only.
 BY_SLICE = ("month", "channel_name")
 BY_MONTH = ("month",)
@@ -71,8 +63,7 @@ class Lake:
         """One of the `MESSAGE_DATASETS` or `USER_DATASETS`."""
         if name in USER_DATASETS:
             return self._dataset(f"clean/{name}", USER_DATASETS[name])
-        no_records = empty_frame(self.spark, schema_of(MESSAGE, SLICE))
-        schema = DATASET_BUILDERS[name](no_records, "month").schema
+        schema = schema_of(MESSAGE_DATASETS[name], SLICE)
         cluster_by = tuple(column for column in SLICE_KEY if column not in self.layout)
         return Dataset(self.spark, f"{self.root}/clean/{name}", schema, self.layout, cluster_by)
 
@@ -116,7 +107,8 @@ class Lake:
         rows = self.clean(name).read()
         if name == "messages" or name in USER_DATASETS:
             return rows
-        return rows.join(self.outdated_slices(name), list(SLICE_KEY), "anti").select(*rows.columns)
+        current = lookup(rows, self.outdated_slices(name), SLICE_KEY, "left_anti")
+        return current.select(*rows.columns)
 
     def outdated_slices(self, name: str) -> DataFrame:
         """The slices whose files in a message dataset belong to messages that were replaced.

@@ -7,8 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from threadlake.plans.lake import USER_DATASETS, Lake
+from threadlake.plans.lake import Lake
 from threadlake.runtime.session import concurrently
+from threadlake.schemas import USER_DATASETS
 from threadlake.sources.user_files import damaged_pages, read_users
 
 log = logging.getLogger(__name__)

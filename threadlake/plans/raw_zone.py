@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.ranking import greatest_per_key
 from threadlake.plans.lake import Lake
+from threadlake.runtime import filesystem
 from threadlake.runtime.scratch import stage
 from threadlake.schemas import SLICE_KEY
 from threadlake.sources.day_files import DELIVERY_KEY
@@ -38,6 +39,8 @@ def land(files: DataFrame, lake: Lake) -> None:
 
 def stored_files(lake: Lake, slices: DataFrame) -> DataFrame:
     """The raw files of the slices named in `slices`; there are at most 31 in each."""
+    if not filesystem.exists(lake.spark, lake.raw_messages.path):
+        return lake.raw_messages.read()
     months = [row.month for row in slices.select("month").distinct().collect()]
     return lake.raw_messages.read_partitions(months).join(slices, list(SLICE_KEY), "semi")
 

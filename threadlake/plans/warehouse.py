@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.times import epoch_timestamp
 from threadlake.operators.messages import DATASET_BUILDERS, with_month, without_notices
-from threadlake.plans.lake import USER_DATASETS, Lake
-from threadlake.runtime.session import concurrently, settings
-from threadlake.schemas import DOUBLE, SLICE_KEY, schema_of
+from threadlake.plans.lake import Lake
+from threadlake.runtime.scratch import stage
+from threadlake.runtime.session import concurrently
+from threadlake.schemas import DOUBLE, SLICE_KEY, USER_DATASETS, schema_of
 from threadlake.sinks import catalog
-from threadlake.sinks.datasets import PARTITIONED_WRITE, Dataset
+from threadlake.sinks.datasets import Dataset, many_folders
 
 MESSAGE_TABLES = ("root_messages", "thread_replies", "reactions")
 CLUSTERED_TABLE = "messages_clustered"
@@ -30,7 +31,7 @@ def write_records(records: DataFrame, lake: Lake) -> None:
         partial(lake.clean(name).replace_partitions, DATASET_BUILDERS[name](dated, "month"))
         for name in MESSAGE_TABLES
     ]
-    with settings(lake.spark, PARTITIONED_WRITE):
+    with many_folders(lake.spark):
         concurrently(lake.spark, writes)
 
 
@@ -73,7 +74,8 @@ def table_contents(spark: SparkSession, database: str) -> DataFrame:
                 F.max("ts").alias("last_ts"),
                 F.sum("reply_count").alias("stated_replies"),
             ]
-        return _with_channel(table).groupBy(F.lit(name).alias("table_name"), "channel_name").agg(*figures)
+        named = _with_channel(table).withColumn("table_name", F.lit(name))
+        return named.groupBy("table_name", "channel_name").agg(*figures)
 
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
     return reduce(stack, map(contents, MESSAGE_TABLES))
@@ -97,16 +99,15 @@ def publish_clustered(records: DataFrame, lake: Lake, database: str) -> DataFram
 
 def partition_contents(clustered: DataFrame) -> DataFrame:
     """Messages, authors and time span of each partition of the clustered table."""
-    return (
-        _with_channel(clustered)
-        .groupBy(*SLICE_KEY)
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_distinct("user").alias("authors"),
-            F.min("sent_at").alias("first_at"),
-            F.max("sent_at").alias("last_at"),
-        )
+    partitions = _with_channel(clustered).groupBy(*SLICE_KEY)
+    contents = partitions.agg(
+        F.count("*").alias("messages"),
+        F.count_distinct("user").alias("authors"),
+        F.min("sent_at").alias("first_at"),
+        F.max("sent_at").alias("last_at"),
     )
+    with many_folders(clustered.sparkSession):
+        return stage(contents)
 
 
 def _with_channel(table: DataFrame) -> DataFrame:

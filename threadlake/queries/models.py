@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlake.models import topics
 from threadlake.models.forecast import forecast_days
 from threadlake.models.lemmas import lemmatise
+from threadlake.models.mixtures import Mixture
 from threadlake.operators.activity import daily_series
 from threadlake.operators.messages import with_month
 from threadlake.plans import training
 from threadlake.queries.workspace import lexicon_of, root_texts
-from threadlake.runtime.scratch import new_folder, stage
+from threadlake.runtime.scratch import new_folder
 from threadlake.runtime.sizing import spread
 from threadlake.schemas import SLICE_KEY
 from threadlake.sources.export import Export
@@ -25,14 +26,14 @@ TRAINING_ENDS_AT = datetime(2022, 1, 1, tzinfo=UTC)
 def message_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Learn ten topics from the root messages and describe each by its ten leading terms."""
     model = training.train_topics(_documents(Export(spark, folder)), new_folder(spark, "topics"))
-    return topics.leading_terms(spark, model)
+    return topics.leading_terms(model)
 
 
 def topic_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the topics, and give each one's messages and share per channel and month."""
     documents = _documents(Export(spark, folder))
     model = training.train_topics(documents, new_folder(spark, "topics"))
-    return topics.topic_shares(documents, model, *SLICE_KEY)
+    return topics.topic_shares(documents, Mixture.from_table(model), *SLICE_KEY)
 
 
 def contextual_lemmas(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,4 +67,4 @@ def channel_activity_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def _documents(export: Export) -> DataFrame:
     texts = with_month(root_texts(export)).select(*SLICE_KEY, "text")
-    return stage(lexicon_of(export).with_terms(texts))
+    return topics.as_documents(texts, lexicon_of(export))

@@ -1,17 +1,29 @@
-"""Folder checks on whatever file system a path names: HDFS, an object store or a local disk."""
+"""Files and folders on whatever file system a path names: HDFS, an object store or a local disk."""
 
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# On a local disk Hadoop puts a checksum file beside every file, which doubles their number.
+# Parquet pages carry checksums of their own.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object for `path`."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """The writer for Parquet files of `rows`."""
+    return rows.write.options(**_WITHOUT_CHECKSUM_FILES)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
     filesystem, location = resolve(spark, path)

@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlake.runtime import filesystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -43,9 +45,12 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into a Parquet table and read them from there.
 
     Unlike a checkpoint the table is compressed, can be read column by column and tells the planner
-    its true size, which suits a result that several joins will use.
+    its true size, which suits a result that several joins will use. It gets a new folder of its
+    own, which is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    filesystem.writer(rows).mode("errorifexists").parquet(path)
+    storage, written = filesystem.resolve(spark, path)
+    storage.deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,22 +9,27 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# What a session that the library starts has beyond the settings of the cluster.
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches run the same stages again, more of them than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _MAX_CONCURRENT_ACTIONS = 8
 
 
 def start_session(job: str) -> SparkSession:
     """The session for a command-line job. Master, memory and catalog come from `spark-submit`."""
-    return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(f"threadlake {job}")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(f"threadlake {job}").config(map=JOB_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 @contextmanager
@@ -66,5 +71,4 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it vanish."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.range(1).select().to(schema.toNullable()).limit(0)

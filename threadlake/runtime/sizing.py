@@ -17,9 +17,21 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` stay within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether `rows` stay within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    Their size is taken from the files behind them, or from `max_rows` if the caller knows a bound.
+    """
+    if max_rows is None:
+        size = estimated_bytes(rows)
+    else:
+        size = max_rows * rows._jdf.schema().defaultSize()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(scan: DataFrame) -> DataFrame:

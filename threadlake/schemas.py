@@ -99,6 +99,26 @@ USER_SUBSETS = {
 # A message together with the day file it came in and the time it arrived.
 MESSAGE_RECORD = schema_of(MESSAGE, channel_name=STRING, file_date=DATE, exported_at=TIMESTAMP)
 
+_CLEAN = subset(
+    MESSAGE_RECORD,
+    "client_msg_id parent_user_id text user ts thread_ts reply_count channel_name".split(),
+)
+
+# The four datasets that are made from message records. In roots and replies, times are readable.
+MESSAGE_DATASETS = {
+    "messages": _CLEAN,
+    "root_messages": subset(_CLEAN, "client_msg_id text user ts reply_count channel_name".split()),
+    "thread_replies": _CLEAN,
+    "reactions": schema_of(
+        client_msg_id=STRING, msg_owner=STRING, name=STRING, channel_name=STRING, msg_reactor=STRING
+    ),
+}
+
+# The users dataset and its topical subsets.
+USER_DATASETS = {"users": USER} | {
+    f"users_{topic}": subset(USER, columns) for topic, columns in USER_SUBSETS.items()
+}
+
 # One delivered file. The same path can be delivered any number of times.
 DELIVERY = schema_of(file_id=LONG, path=STRING, delivered_at=TIMESTAMP, content=STRING)
 

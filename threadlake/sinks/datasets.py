@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,23 @@ from threadlake.runtime.scratch import checkpoint
 from threadlake.runtime.session import empty_frame, settings
 from threadlake.schemas import STRING, schema_of
 
-# Adaptive execution splits a large partition among tasks. It must not merge the small ones into
-# a single task, because writing them costs per file rather than per byte.
-PARTITIONED_WRITE = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-}
+
+def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that writes or lists many partition folders.
+
+    Adaptive execution splits a large partition among tasks, but must not merge the small ones into
+    a single task, because writing them costs per file rather than per byte. Folders are listed by
+    one task per core instead of one task each.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return settings(
+        spark,
+        {
+            "spark.sql.adaptive.enabled": "true",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        },
+    )
 
 
 @dataclass(frozen=True)
@@ -59,8 +71,12 @@ class Dataset:
         present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
         if not present:
             return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*present)
-        return rows.select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        with self._tuned():
+            return reader.parquet(*present).select(*self.schema.names)
+
+    def _tuned(self) -> AbstractContextManager[None]:
+        return many_folders(self.spark) if self.partition_by else nullcontext()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole dataset."""
@@ -80,23 +96,33 @@ class Dataset:
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet. Without any, no file is touched."""
-        unseen = checkpoint(rows.select(*self.schema.names).join(self.read(), list(key), "anti"))
+        unseen = checkpoint(conform(rows, self.schema).join(self.read(), list(key), "anti"))
         if not unseen.isEmpty():
             self.append(unseen)
 
     def _write(
         self, rows: DataFrame, mode: str, scope: str = "static", arranged: bool = False
     ) -> None:
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        must_arrange = bool(self.partition_by) and not arranged
-        if must_arrange:
+        rows = conform(rows, self.schema)
+        if self.partition_by and not arranged:
             rows = rows.hint("rebalance", *self.partition_by)
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        with settings(rows.sparkSession, PARTITIONED_WRITE if must_arrange else {}):
-            writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
+        with self._tuned():
+            writer = filesystem.writer(rows).mode(mode).option("partitionOverwriteMode", scope)
             writer.partitionBy(*self.partition_by).parquet(self.path)
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the columns of `schema`, in its order and with its types."""
+    rows = rows.select(*schema.names)
+    casts = {
+        wanted.name: F.col(wanted.name).cast(wanted.dataType)
+        for found, wanted in zip(rows.schema, schema, strict=True)
+        if found.dataType.simpleString() != wanted.dataType.simpleString()
+    }
+    return rows.withColumns(casts) if casts else rows
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as the table at `path`, replacing an earlier run's, and read them from there."""
     dataset = Dataset(rows.sparkSession, path, rows.schema)

@@ -20,6 +20,7 @@ from threadlake.operators.joins import lookup
 from threadlake.runtime import filesystem
 from threadlake.runtime.session import empty_frame
 from threadlake.schemas import BOOLEAN, LONG, schema_of
+from threadlake.sinks.datasets import conform
 
 REMOVED = "_removed"
 
@@ -148,8 +149,8 @@ class VersionedTable:
 
     def _write(self, first: int, last: int, changes: DataFrame) -> None:
         folder = f"{self.path}/{first:010d}-{last:010d}-{uuid.uuid4().hex}"
-        typed = changes.select(*(F.col(f.name).cast(f.dataType) for f in self._file_schema()))
+        typed = conform(changes, self._file_schema())
         if self.cluster_by:
             typed = typed.sortWithinPartitions(self.cluster_by)
-        typed.write.parquet(folder)
+        filesystem.writer(typed).parquet(folder)
         filesystem.touch(self.spark, f"{folder}/{_MARKER}")

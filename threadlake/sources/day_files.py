@@ -32,12 +32,9 @@ def day_files(
 
     `channels` and `months` (`yyyy-MM`) narrow the selection; None stands for all.
     """
-    files = deliveries.where(file_date().isNotNull()).withColumns(
-        {
-            "channel_name": F.substring_index("path", "/", 1),
-            "file_date": file_date(),
-            "month": month_text(file_date()),
-        }
+    dated = deliveries.withColumn("file_date", file_date()).where("file_date IS NOT NULL")
+    files = dated.withColumns(
+        {"channel_name": F.substring_index("path", "/", 1), "month": month_text("file_date")}
     )
     if channels is not None:
         files = files.where(F.col("channel_name").isin(list(channels)))

@@ -13,9 +13,9 @@ from threadlake.operators.ranking import greatest_per_key
 from threadlake.plans.lake import Lake
 from threadlake.plans.validation import quarantine
 from threadlake.runtime.scratch import checkpoint
-from threadlake.runtime.session import cached, concurrently, empty_frame
+from threadlake.runtime.session import cached, concurrently
 from threadlake.runtime.sizing import spread
-from threadlake.schemas import DELIVERY, MESSAGE_RECORD, schema_of, subset
+from threadlake.schemas import DATE, DELIVERY, MESSAGE_DATASETS, schema_of, subset
 from threadlake.sources.day_files import DELIVERY_KEY, day_files, unpack_records
 from threadlake.streaming.base import StreamJob
 
@@ -35,12 +35,12 @@ class FileIngest(StreamJob):
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
         delivery = subset(DELIVERY, (*DELIVERY_KEY, "delivered_at"))
-        no_records = empty_frame(spark, schema_of(MESSAGE_RECORD, delivery))
+        origin = subset(schema_of(delivery, file_date=DATE), _ORIGIN)
         self.lake = Lake(spark, target)
         self.current = self._table("current_deliveries", delivery, ("path",))
         self.datasets = {
-            name: self._table(name, build(no_records, *_ORIGIN).schema)
-            for name, build in DATASET_BUILDERS.items()
+            name: self._table(name, schema_of(schema, origin))
+            for name, schema in MESSAGE_DATASETS.items()
         }
 
     def transform(self, arriving: DataFrame) -> DataFrame:
