@@ -80,7 +80,8 @@ def write_export(folder: Path, tables: Mapping[str, list[dict]], base: str | Non
     for name, schema in TABLES.items():
         rows = table(schema, tables.get(name, []))
         if base:
-            rows = pa.concat_tables([pq.read_table(f"{base}/{name}.parquet").cast(rows.schema), rows])
+            earlier = pq.read_table(f"{base}/{name}.parquet").cast(rows.schema)
+            rows = pa.concat_tables([earlier, rows])
         pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 

@@ -21,6 +21,10 @@ FILES = {
 }
 
 
+def _status(command_line: str) -> int:
+    return cli.main(command_line.split())
+
+
 @pytest.fixture
 def export(tmp_path: Path) -> str:
     return write_files(tmp_path / "export", FILES)
@@ -40,7 +44,7 @@ def export(tmp_path: Path) -> str:
 )
 def test_wrong_arguments_give_the_usage_and_a_failure_status(arguments, capsys):
     with pytest.raises(SystemExit) as stop:
-        cli.main(arguments.split())
+        _status(arguments)
     assert stop.value.code == 2 and "usage: threadlake" in capsys.readouterr().err
 
 
@@ -55,10 +59,12 @@ def test_the_single_commands_lead_from_files_to_charts(spark, export, lake, data
         f"load-messages {export} {lake.root} --channels general --months 2021-01",
         f"publish {lake.root} --database {database}",
         f"dashboard {tmp_path}/charts --database {database} --users-identity {database}.users",
+        f"load-changes {export} {lake.root} --database {database}",
+        f"dashboard {tmp_path}/charts --database {database} --channels general",
     ):
-        assert cli.main(command.split()) == 0
+        assert _status(command) == 0
     charts = stacked_charts(spark, f"{tmp_path}/charts").where("artifact != 'message_counts'")
-    assert_same(charts.select("item", "value"), [("spark", 2.0), ("up", 1.0)])
+    assert_same(charts.select("item", "value"), [("spark", 2.0), ("february", 1.0), ("up", 1.0)])
 
     statement = f"SELECT name FROM {database}.users_identity"
     assert cli.main(["sql", statement, "--output", f"{tmp_path}/names"]) == 0
@@ -67,21 +73,21 @@ def test_the_single_commands_lead_from_files_to_charts(spark, export, lake, data
 
 def test_one_command_runs_the_whole_chain(spark, export, lake, database):
     users = f"--users {export}/users.json"
-    assert cli.main(f"run {export} {lake.root} {users} --run-id 1 --database {database}".split()) == 0
+    assert _status(f"run {export} {lake.root} {users} --run-id 1 --database {database}") == 0
     terms = spark.read.parquet(f"{lake.root}/charts/word_cloud").select("term")
     assert_same(terms, zip(["spark", "february", "lunch"]))
 
 
 def test_a_backfill_takes_dates_and_channels(spark, export, lake):
     dates = "--start 2021-01-15 --end 2021-02-01"
-    assert cli.main(f"backfill {export} {lake.root} {dates} --channels random".split()) == 0
+    assert _status(f"backfill {export} {lake.root} {dates} --channels random") == 0
     outcomes = lake.backfill_log.read().select("channel_name", "month", "status")
     assert_same(outcomes, [("random", "2021-01", "loaded"), ("random", "2021-02", "skipped")])
 
 
-def test_a_later_users_export_is_merged_into_the_loaded_one(spark, export, lake, database, tmp_path):
+def test_later_users_are_merged_into_the_loaded_ones(spark, export, lake, database, tmp_path):
     later = write_files(tmp_path / "later", {"users.json": [{"id": "U2", "name": "bo"}]})
-    assert cli.main(f"load-users {export}/users.json {lake.root} --database {database}".split()) == 0
+    assert _status(f"load-users {export}/users.json {lake.root} --database {database}") == 0
     assert cli.main(["merge-users", later, lake.root]) == 0
     assert_same(lake.read("users_identity").select("name"), [("ana",), ("bo",)])
 

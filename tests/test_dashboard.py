@@ -48,7 +48,8 @@ def test_a_restarted_chain_resumes_and_a_changing_table_spoils_no_chart(
     spark, lake, database, monkeypatch
 ):
     files = frame(spark, DELIVERY, [delivery(1, "a/2021-01-01.json", [message(text="spark")])])
-    pages = frame(spark, DELIVERY, [delivery(1, "u.json", [{"id": "U", "tz": "Z", "tz_label": "z"}])])
+    users = [{"id": "U1", "tz": "Z", "tz_label": "z"}]
+    pages = frame(spark, DELIVERY, [delivery(1, "users.json", users)])
 
     def run():
         return end_to_end.export_to_charts(files, pages, lexicon(spark), lake, database, "first")

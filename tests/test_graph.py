@@ -161,7 +161,8 @@ def test_communities_of_a_workspace_are_connected_good_and_repeatable(spark, sam
     inside = _neighbours(tie for tie in ties if community[tie[0]] == community[tie[1]])
     reachable = {name: _hops_from(name, inside) for name in set(community.values())}
     for node, name, size, _ in found:
-        assert node in reachable[name] and (name, size) == (min(reachable[name]), len(reachable[name]))
+        assert node in reachable[name]
+        assert (name, size) == (min(reachable[name]), len(reachable[name]))
     assert found[0][3] == pytest.approx(_modularity(ties, community)) and found[0][3] >= 0.4
 
     reordered = frame(spark, "source string, target string, weight long", ties[::-1]).repartition(3)
@@ -171,7 +172,8 @@ def test_communities_of_a_workspace_are_connected_good_and_repeatable(spark, sam
 def test_a_layout_draws_linked_nodes_together_and_keeps_all_apart(spark):
     ring = _ring_of_cliques(8, 5)
     rows = [("ring", *edge) for edge in ring] + [("pair", "a", "b"), ("pair", "alone", "alone")]
-    positions = rows_of(force_layout(frame(spark, "drawing string, source string, target string", rows)))
+    drawings = frame(spark, "drawing string, source string, target string", rows)
+    positions = rows_of(force_layout(drawings))
 
     assert {node for drawing, node, *_ in positions if drawing == "pair"} == {"a", "b", "alone"}
     place = {node: (x, y) for drawing, node, x, y in positions if drawing == "ring"}

@@ -12,7 +12,7 @@ from tests.builders import at, data_files, delivery, frame, message, reaction
 from tests.compare import assert_same
 from threadlake.plans import backfill, load_messages, raw_zone, validation
 from threadlake.plans.load_users import load_users
-from threadlake.schemas import DELIVERY, MESSAGE_DATASETS, USER_SUBSETS
+from threadlake.schemas import DELIVERY, MESSAGE_DATASETS, SLICE, USER_SUBSETS
 from threadlake.sources.day_files import day_files
 from threadlake.sources.export import TABLES
 
@@ -125,6 +125,14 @@ def test_the_raw_zone_keeps_the_latest_delivery_unchanged(spark, lake):
     )
 
 
+def test_reading_one_slice_of_the_raw_zone_opens_no_other(spark, lake):
+    raw_zone.land(day_files(frame(spark, DELIVERY, FIRST)), lake)
+    for file in Path(lake.raw_messages.path).glob("*/channel_name=a/*.parquet"):
+        file.write_text("garbled on purpose")
+    stored = raw_zone.stored_files(lake, frame(spark, SLICE, [("7", "2021-01")]))
+    assert_same(stored.select("content"), [(FIRST[3]["content"],)])
+
+
 def test_validation_gives_every_delivery_a_status_and_quarantines(spark, lake):
     files = [*FIRST, delivery(6, "a/2021-02-01.json", [], on_day=40)]
     report = validation.validate_files(frame(spark, DELIVERY, files), lake)

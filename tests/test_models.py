@@ -4,24 +4,29 @@ from __future__ import annotations
 
 import hashlib
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.builders import at, day, frame, reaction, record
 from tests.compare import assert_same, rows_of
+from threadlake.functions.text import words
 from threadlake.models import replies, segments, topics
 from threadlake.models.forecast import forecast_days
-from threadlake.models.lemmas import lemmatise
+from threadlake.models.lemmas import lemmatise, read_in_context
 from threadlake.models.mixtures import Mixture, fit_mixture
 from threadlake.operators.activity import MEMBER_COUNTS, daily_series, member_counts
 from threadlake.plans import training
 from threadlake.queries import models
 from threadlake.queries.topics import message_terms
+from threadlake.queries.workspace import root_texts
+from threadlake.runtime.scratch import stage
 from threadlake.schemas import MESSAGE_RECORD
 from threadlake.sources.export import Export
 
@@ -93,7 +98,21 @@ def test_lemmas_are_learned_from_the_texts_and_depend_on_the_neighbours(spark):
     assert lemmas["the 42"] == lemmas[None] == ()
 
 
+def test_learned_lemmas_agree_with_a_word_list_that_the_model_never_saw(spark, sample_export):
+    export = Export(spark, sample_export)
+    numbered = root_texts(export).select(F.monotonically_increasing_id(), words("text"))
+    rows = stage(numbered.toDF("_row", "words"))
+    texts, listed = dict(rows_of(rows)), dict(rows_of(export.table("word_lemmas")))
+    read = rows_of(read_in_context(rows, export.table("stop_words").select("term")))
+    pairs = [(texts[row][place], lemma) for row, place, lemma in read]
+    inflected = [lemma == listed[word] for word, lemma in pairs if listed.get(word, word) != word]
+    assert np.mean(inflected) >= 0.85
+    assert np.mean([lemma == listed.get(word, word) for word, lemma in pairs]) >= 0.85
+
+
 def test_replies_are_predicted_on_held_out_messages_by_the_saved_model(spark, odd_export, tmp_path):
+    # Once it has observed anything, a session cannot be shipped to tasks along with a fresh model.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     records, cut = Export(spark, odd_export).records, models.TRAINING_ENDS_AT
     predictions = training.train_reply_model(records, cut, str(tmp_path))
 
@@ -105,7 +124,7 @@ def test_replies_are_predicted_on_held_out_messages_by_the_saved_model(spark, od
     report = spark.read.parquet(f"{tmp_path}/report").first()
     assert report.area_under_roc == pytest.approx(area, abs=1e-3)
 
-    later = replies.examples(records).where(f"sent_at >= '{cut.isoformat()}'")
+    later = replies.examples(records).where(F.col("sent_at") >= cut)
     assert_same(replies.predict(later, PipelineModel.load(f"{tmp_path}/model")), predictions)
 
 
@@ -138,8 +157,9 @@ def test_suggestions_are_all_the_unused_emojis_when_there_are_few(spark, tmp_pat
 
 def test_suggestions_beat_popularity_on_held_out_emojis(spark, samples, tmp_path):
     records = Export(spark, str(samples / "sf0.1")).records
+    suggestions = training.train_emoji_suggestions(records, str(tmp_path))
     by_user = defaultdict(dict)
-    for user, rank, _, score, hit in rows_of(training.train_emoji_suggestions(records, str(tmp_path))):
+    for user, rank, _, score, hit in rows_of(suggestions):
         by_user[user][rank] = score, hit
     for ranked in by_user.values():
         scores = [ranked[rank][0] for rank in range(1, 11)]
@@ -151,7 +171,8 @@ def test_suggestions_beat_popularity_on_held_out_emojis(spark, samples, tmp_path
 
 def test_segments_are_tight_and_members_lie_nearest_to_their_own(spark, sample_export, tmp_path):
     records = Export(spark, sample_export).records
-    _, segment, distance = map(np.array, zip(*rows_of(training.train_segments(records, str(tmp_path)))))
+    members = training.train_segments(records, str(tmp_path))
+    _, segment, distance = map(np.array, zip(*rows_of(members)))
     counts = rows_of(member_counts(records).select("user_id", *MEMBER_COUNTS))
     points = np.log1p([row[1:] for row in counts])
 

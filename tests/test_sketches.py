@@ -33,7 +33,8 @@ def test_active_users_at_every_level(spark, odd_export, messages):
             exact["channel", channel, None].add(user)
             exact["month", None, month].add(user)
             exact["all", None, None].add(user)
-    estimates = {row[:3]: row[3] for row in rows_of(activity.approx_active_users(spark, odd_export))}
+    totals = activity.approx_active_users(spark, odd_export)
+    estimates = {row[:3]: row[3] for row in rows_of(totals)}
     assert estimates == pytest.approx({key: len(users) for key, users in exact.items()}, 0.05, 2)
 
 
@@ -63,7 +64,8 @@ def _assert_frequent(reported, exact: Counter, min_share: float, max_error: floa
 
 
 def test_frequent_terms_of_an_export(spark, odd_export):
-    exact = Counter(term for row in rows_of(topics.message_terms(spark, odd_export)) for term in row[2])
+    roots = rows_of(topics.message_terms(spark, odd_export))
+    exact = Counter(term for *_, terms in roots for term in terms)
     _assert_frequent(rows_of(topics.approx_frequent_terms(spark, odd_export)), exact, 0.001, 0.0002)
 
 

@@ -60,7 +60,8 @@ def test_rows_are_numbered_across_the_pieces_of_a_group(spark, skewed):
 
 
 def test_top_lists_break_ties_and_may_be_short(spark):
-    rows = frame(spark, "group string, name string, n int", [("a", "y", 2), ("a", "x", 2), ("b", "z", 1)])
+    counts = [("a", "y", 2), ("a", "x", 2), ("b", "z", 1)]
+    rows = frame(spark, "group string, name string, n int", counts)
     order = [F.desc("n"), "name"]
     assert_same(top(rows, 2, order), [("a", "x", 2, 1), ("a", "y", 2, 2)])
     assert_same(top_per_group(rows, "group", 1, order), [("a", "x", 2, 1), ("b", "z", 1, 1)])

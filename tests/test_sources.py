@@ -12,7 +12,7 @@ from tests.compare import assert_same
 from tests.odd_export import DAMAGED_CONTENTS
 from threadlake.schemas import DELIVERY
 from threadlake.sources.day_files import read_records
-from threadlake.sources.deliveries import read_deliveries
+from threadlake.sources.deliveries import read_deliveries, read_inferred
 from threadlake.sources.user_files import damaged_pages, read_user_lines, read_users
 
 DAY_FILE = "general/2021-01-01.json"
@@ -31,11 +31,21 @@ def test_the_layout_of_the_json_does_not_matter(spark):
 
 
 def test_a_mistyped_field_is_null_and_the_rest_of_the_record_survives(spark):
-    objects = [{"reply_count": "abc", "reactions": "bad", "blocks": [], "text": "kept", "ts": at(0)}]
-    records = read_records(frame(spark, DELIVERY, [delivery(1, DAY_FILE, [*objects, {}])]))
+    mistyped = {"reply_count": "abc", "reactions": "bad", "blocks": [], "text": "kept", "ts": at(0)}
+    records = read_records(frame(spark, DELIVERY, [delivery(1, DAY_FILE, [mistyped, {}])]))
     assert_same(records.select("reply_count", "reactions", "text"), [(None, None, "kept")])
 
 
+def test_a_mistyped_nested_value_spoils_neither_later_fields_nor_later_records(spark):
+    values = [[1, {"text": "in"}], [[{"ts": "2"}]], [{"users": {"user": "X"}}], [{"count": [{}]}]]
+    objects = [
+        {"reply_count": value, "reactions": value, "text": "kept", "user": "U1"} for value in values
+    ]
+    records = read_records(frame(spark, DELIVERY, [delivery(1, DAY_FILE, objects)]))
+    expected = [(None, "kept", "U1", None)] * len(values)
+    assert_same(records.select("reply_count", "text", "user", "ts"), expected)
+
+
 def test_only_the_latest_delivery_counts_even_if_it_is_damaged(spark):
     files = [
         delivery(9, DAY_FILE, [message(text="early")], on_day=1),
@@ -50,7 +60,7 @@ def test_only_the_latest_delivery_counts_even_if_it_is_damaged(spark):
 def test_a_folder_of_day_files_is_a_source(spark, tmp_path):
     contents = {
         "2021/2021-01-31.json": [message(text="digits")],
-        "with space/2021-02-01.json": [message(text="é")],
+        "c++ 100% é/2021-02-01.json": [message(text="é")],
         "2021/2021-02-30.json": [message()],
         "users.json": [{"id": "U1", "user": "U1"}],
     }
@@ -59,11 +69,25 @@ def test_a_folder_of_day_files_is_a_source(spark, tmp_path):
         records.select("channel_name", "file_date", "month", "text"),
         [
             ("2021", date(2021, 1, 31), "2021-01", "digits"),
-            ("with space", date(2021, 2, 1), "2021-02", "é"),
+            ("c++ 100% é", date(2021, 2, 1), "2021-02", "é"),
         ],
     )
 
 
+def test_files_outside_a_selection_are_not_opened(spark, tmp_path):
+    unwanted = ["general/2021-02-01.json", "other/2021-01-01.json"]
+    folder = write_files(tmp_path, dict.fromkeys([DAY_FILE, *unwanted], [message()]))
+    listed = read_deliveries(spark, folder)
+    for path in unwanted:
+        (tmp_path / path).unlink()
+    assert len(read_records(listed, ["general"], ["2021-01"]).collect()) == 1
+
+
+def test_exploring_shows_fields_that_are_not_declared(spark, tmp_path):
+    folder = write_files(tmp_path, {DAY_FILE: [message(edited={"user": "U2"})]})
+    assert_same(read_inferred(spark, folder).select("edited.user"), [("U2",)])
+
+
 def test_a_selection_without_files_gives_no_rows_and_the_same_schema(spark):
     files = frame(spark, DELIVERY, [delivery(1, DAY_FILE, [message()])])
     for selection in ({"channels": ["eral"]}, {"months": ["2021-02"]}, {"channels": []}):

@@ -51,7 +51,7 @@ def test_known_texts_are_cleaned(spark):
     [(False, ("<@.+?>", r"<http.+?\|.+?>", "<http.+?>")), (True, ("<@.+?>", "<http[^>]+>"))],
 )
 def test_random_markup_is_cleaned_as_the_plain_patterns_would(spark, strict, tags):
-    pieces = ["<", ">", "|", "@", "<@", "<http", "http", "\n", "\r", "'", "`", "•", "\xa0", "a", "😀"]
+    pieces = ["<@", "<http", "http", *"<>|@\n\r'`•\xa0a😀"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(16))) for _ in range(5_000)]
     cleaned = _apply(spark, clean_text("text", strict_links=strict), texts)
@@ -79,11 +79,8 @@ def test_mentions_may_have_labels_and_must_be_closed(spark):
 def test_terms_are_lemmatised_once_and_then_filtered(spark, max_inline_entries):
     lemmas = {"geese": "goose", "goose": "bird", "was": "the", "and": "plus", "oxen": "ox"}
     lists = lexicon(spark, "the and", lemmas, max_inline_entries=max_inline_entries)
-    texts = frame(
-        spark,
-        "number int, text string",
-        [(1, "Geese was THE goose and oxen 2021 s3x hello geese"), (2, None), (3, "the"), (3, "the")],
-    )
+    text = "Geese was THE goose and oxen 2021 s3x hello geese"
+    texts = frame(spark, "number int, text string", [(1, text), (2, None), (3, "the"), (3, "the")])
     expected = [(1, ["goose", "bird", "plus", "s3x", "goose"]), (2, []), (3, []), (3, [])]
     assert_same(lists.with_terms(texts), expected)
     exploded = lists.with_terms(texts).select(F.explode("terms").alias("term"))

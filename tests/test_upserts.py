@@ -23,7 +23,7 @@ LATER = [
 ]
 
 
-@pytest.mark.parametrize("exports", [(EARLIER, LATER), (LATER, EARLIER)], ids=["in order", "swapped"])
+@pytest.mark.parametrize("exports", [(EARLIER, LATER), (LATER, EARLIER)])
 def test_the_latest_version_of_a_message_wins_and_a_repeat_changes_nothing(spark, lake, exports):
     for rows in exports:
         upserts.merge_messages(frame(spark, MESSAGE_RECORD, rows), lake)

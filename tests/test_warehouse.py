@@ -86,7 +86,7 @@ def test_the_clustered_table_is_sorted_pruned_and_replaced(spark, lake, database
                 other.write(b"?" * 10_000)
     # The other partitions were garbled on purpose, so reading any of them would fail.
     one = table.where((F.col("channel_name") == "007") & (F.col("month") == "2021-01"))
-    assert len(one.collect()) == 4
+    assert len(one.collect()) == 1 + len(shuffled)
 
 
 def test_a_table_grows_columns_and_refuses_a_conflicting_type(spark, tmp_path, database):

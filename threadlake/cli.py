@@ -22,11 +22,12 @@ from threadlake.plans.backfill import backfill
 from threadlake.plans.end_to_end import export_to_charts
 from threadlake.plans.lake import Lake
 from threadlake.plans.load_users import load_users
+from threadlake.plans.query_cost import dashboard_costs
 from threadlake.queries.index import ready_made_queries
 from threadlake.runtime import filesystem
 from threadlake.runtime.session import empty_frame, start_session
 from threadlake.sinks.datasets import save
-from threadlake.sources.deliveries import read_deliveries
+from threadlake.sources.deliveries import read_deliveries, read_inferred
 from threadlake.sources.export import TABLES
 from threadlake.streaming.counts import DailyActivity, EmojiWindows, StrongLinks
 from threadlake.streaming.dedup import FirstAppearances
@@ -85,21 +86,27 @@ def build_parser() -> argparse.ArgumentParser:
         added.add_argument("target", help="the root folder of the lake")
         return added
 
+    def message_load(name: str, run: Command) -> argparse.ArgumentParser:
+        added = load(name, run)
+        added.add_argument("--database", help="make what is loaded visible in these tables")
+        return added
+
+    command("schema", _schema).add_argument("source", help="a JSON file or a folder of them")
     _add_database(load("load-users", _load_users))
 
-    months = load("load-messages", _load_messages)
+    months = message_load("load-messages", _load_messages)
     _add_channels(months)
     months.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM", help="default: all")
 
-    requests = load("load-requests", _load_requests)
+    requests = message_load("load-requests", _load_requests)
     requests.add_argument("--requests", required=True, help="a Parquet table of load requests")
 
-    catch_up = load("backfill", _backfill)
+    catch_up = message_load("backfill", _backfill)
     _add_channels(catch_up)
     for bound in ("--start", "--end"):
         catch_up.add_argument(bound, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
 
-    load("load-changes", _load_changes)
+    message_load("load-changes", _load_changes)
     load("validate", _validate)
     load("merge-users", _merge_users)
     load("merge-messages", _merge_messages, "a Parquet table of message records")
@@ -111,11 +118,16 @@ def build_parser() -> argparse.ArgumentParser:
     charts = command("dashboard", _dashboard)
     charts.add_argument("target", help="the folder for the chart tables")
     _add_warehouse(charts)
+    _add_channels(charts)
     _add_word_lists(charts)
     for table in fields(dashboard.DashboardTables):
         option = f"--{table.name.replace('_', '-')}"
         charts.add_argument(option, metavar="TABLE", help=f"default: DATABASE.{table.name}")
 
+    costs = command("costs", _costs)
+    _add_warehouse(costs)
+    _add_output(costs)
+
     everything = load("run", _run)
     everything.add_argument("--users", required=True, help=f"the users export: {_DELIVERIES}")
     everything.add_argument("--run-id", required=True, help="give the same id again to resume")
@@ -170,6 +182,11 @@ def _month(text: str) -> str:
     return text
 
 
+def _schema(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print every field that exported JSON files hold, nested and undeclared ones included."""
+    read_inferred(spark, args.source).printSchema()
+
+
 def _load_users(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a users export and register the users table and its three subsets."""
     lake = Lake(spark, args.target)
@@ -181,6 +198,7 @@ def _load_messages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load channels and months of day files into the four message datasets."""
     deliveries = read_deliveries(spark, args.source)
     load_messages.load_months(deliveries, Lake(spark, args.target), args.channels, args.months)
+    _publish_loaded(spark, args)
 
 
 def _load_requests(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -188,17 +206,25 @@ def _load_requests(spark: SparkSession, args: argparse.Namespace) -> None:
     requests = _read_table(spark, "load_requests", args.requests)
     deliveries = read_deliveries(spark, args.source)
     load_messages.load_requests(requests, deliveries, Lake(spark, args.target))
+    _publish_loaded(spark, args)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Catch up the monthly load over a range of dates, resuming where an earlier run stopped."""
     deliveries, lake = read_deliveries(spark, args.source), Lake(spark, args.target)
     backfill(deliveries, lake, args.start, args.end, args.channels).groupBy("status").count().show()
+    _publish_loaded(spark, args)
 
 
 def _load_changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reload only the channel-months that have new or re-delivered files."""
     load_messages.load_changes(read_deliveries(spark, args.source), Lake(spark, args.target))
+    _publish_loaded(spark, args)
+
+
+def _publish_loaded(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.database:
+        warehouse.publish_message_tables(Lake(spark, args.target), args.database)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -222,9 +248,7 @@ def _merge_messages(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create or update the external tables over the clean datasets of a lake."""
-    lake = Lake(spark, filesystem.require(spark, args.lake))
-    warehouse.publish_user_tables(lake, args.database)
-    warehouse.publish_message_tables(lake, args.database)
+    warehouse.publish(Lake(spark, filesystem.require(spark, args.lake)), args.database)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -233,7 +257,16 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
         _publish(spark, args)
     tables = dashboard.DashboardTables.in_database(args.database)
     chosen = {table.name: name for table in fields(tables) if (name := getattr(args, table.name))}
-    dashboard.refresh(spark, replace(tables, **chosen), _lexicon(spark, args), args.target)
+    lexicon = _lexicon(spark, args)
+    dashboard.refresh(spark, replace(tables, **chosen), lexicon, args.target, args.channels)
+
+
+def _costs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report the bytes that each dashboard query is expected to process, and those it does."""
+    if args.lake:
+        _publish(spark, args)
+    tables = dashboard.DashboardTables.in_database(args.database)
+    _deliver(dashboard_costs(spark, tables), args.output)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -23,6 +25,11 @@ def length_of(array: ColumnOrName) -> Column:
     return or_zero(F.array_size(array))
 
 
+def row_digest() -> Column:
+    """A SHA-256 of all columns, by which rows compare as a whole and null equals null."""
+    return F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256))
+
+
 def floor_divide(value: Column, divisor: int) -> Column:
     """Integer division that rounds down, also below zero, without a detour through doubles."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

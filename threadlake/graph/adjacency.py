@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.operators.joins import hot_keys
+from threadlake.runtime.scratch import checkpoint
 from threadlake.runtime.session import cached, settings
 from threadlake.runtime.sizing import partitions_for
 
@@ -58,7 +59,7 @@ class Adjacency:
         """Every edge whose source is an `id` in `state`, with that row's other columns."""
         senders, key = state.withColumnRenamed("id", "source"), ["source"]
         if self.shards is not None:
-            senders, key = senders.withColumn("shard", F.explode(self.shards)), ["source", "shard"]
+            senders, key = senders.withColumn("shard", self.shards), ["source", "shard"]
         return self.edges.join(senders.hint("shuffle_hash"), key)
 
     def gather(self, state: DataFrame, *figures: Column) -> DataFrame:
@@ -66,25 +67,35 @@ class Adjacency:
         return self.send(state).groupBy("target").agg(*figures).withColumnRenamed("target", "id")
 
 
-@contextmanager
-def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
-    """Hold stored `edges` ready for the steps run inside the block.
+def fixed_plans(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Settings for a loop, in which every shuffle has that many partitions.
 
-    All shuffles in the block use the partitioning of the edges, so values that were aggregated by
-    node are already where the next step needs them. Adaptive execution would undo that.
+    Values that were aggregated by node are then already where the next step needs them, which
+    adaptive execution would undo. Like steps also share their generated code, and the optimizer
+    does not search long chains of joins for filters to infer.
     """
+    return settings(
+        spark,
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.constraintPropagation.enabled": "false",
+        },
+    )
+
+
+@contextmanager
+def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
+    """Hold `edges`, which should be cheap to read, ready for the steps run inside the block."""
     spark = edges.sparkSession
     partitions = partitions_for(spark, edges.count())
-    fixed_plan = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    with settings(spark, fixed_plan):
+    with fixed_plans(spark, partitions):
         key, shards = ["source"], None
         if (is_hub := hot_keys(edges, key, partitions)) is not None:
             shard_count = F.when(is_hub, partitions).otherwise(1)
             edges = edges.withColumn("shard", F.pmod(F.hash("target"), shard_count))
-            key, shards = ["source", "shard"], F.sequence(F.lit(0), shard_count - 1)
-        with cached(edges.repartition(partitions, *key)) as held:
+            key, shards = ["source", "shard"], F.explode(F.sequence(F.lit(0), shard_count - 1))
+        # Without the checkpoint, every step would carry the whole plan of the edges.
+        with cached(checkpoint(edges.repartition(partitions, *key))) as held:
             yield Adjacency(held, shards)

@@ -10,14 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.columns import or_zero
-from threadlake.graph.adjacency import (
-    Adjacency,
-    adjacency,
-    both_ways,
-    is_loop,
-    node_ids,
-    with_loops,
-)
+from threadlake.graph.adjacency import Adjacency, adjacency, both_ways, is_loop, with_loops
 from threadlake.graph.components import connected_components
 from threadlake.operators.joins import describe_ends, lookup, with_group_totals
 from threadlake.runtime.scratch import checkpoint, stage
@@ -25,26 +18,29 @@ from threadlake.runtime.scratch import checkpoint, stage
 # If all nodes moved at once, neighbours would keep trading places.
 _MOVING_PERCENT = 65
 
-# After this many steps it pays more to go on with whole communities as the nodes.
+# After this many steps, or once all wished-for moves together promise less modularity than this, it
+# pays more to go on with whole communities as the nodes.
 _STEPS_PER_LEVEL = 8
+_MIN_PROMISE = 0.005
 
 
-def find_communities(ties: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def find_communities(ties: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """Each node's `community`, named by its smallest id, its `size`, and the overall `modularity`.
 
     Nodes move to the neighbouring community that raises modularity most; then each community
-    becomes a node and the same is done again, until all wished-for moves together promise less than
+    becomes a node and the same is done again, until such a level raises modularity by less than
     `min_gain`. A community that has fallen apart on the way is split into its connected parts.
     """
     ties = stage(ties.select("source", "target", "weight"))
     arcs = both_ways(ties)
     total_weight = arcs.agg(F.sum("weight")).first()[0] or 1
 
-    members, level = node_ids(ties).withColumn("community", F.col("id")), 0
-    while (grouping := _move_nodes(arcs, total_weight, min_gain, seed=level)) is not None:
-        members = _regroup(members, grouping) if level else grouping
+    grouping, gain = _move_nodes(arcs, total_weight)
+    members = grouping
+    while gain > min_gain:
         arcs = stage(_merge_nodes(arcs, grouping))
-        level += 1
+        grouping, gain = _move_nodes(arcs, total_weight)
+        members = _regroup(members, grouping)
 
     inside = describe_ends(ties, members).where("source_community = target_community")
     parts = stage(connected_components(with_loops(inside, members)).toDF("id", "community", "size"))
@@ -78,27 +74,28 @@ def _regroup(members: DataFrame, grouping: DataFrame) -> DataFrame:
     return stage(joined.select("id", F.col("parent").alias("community")))
 
 
-def _move_nodes(arcs: DataFrame, total_weight: int, min_gain: float, seed: int) -> DataFrame | None:
-    """The best grouping found by moving single nodes, or None if they are best left alone."""
+def _move_nodes(arcs: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
+    """The best (id, community) found by moving single nodes, and the modularity that this adds."""
     nodes = stage(arcs.groupBy(F.col("source").alias("id")).agg(F.sum("weight").alias("strength")))
     weighed = lookup(with_loops(arcs, nodes), nodes.withColumnRenamed("id", "target"), "target")
     volume, node_count = F.sum("strength").alias("volume"), nodes.count()
     outlook = or_zero(F.sum("fit")), or_zero(F.sum("promise"))
 
     state = nodes.withColumn("community", F.col("id"))
-    best, best_fit = None, float("-inf")
+    groupings, fits = [], []
     with adjacency(weighed.fillna({"weight": 0})) as graph:
         for step in range(_STEPS_PER_LEVEL):
             sized = with_group_totals(state, ["community"], [volume], node_count)
             options = checkpoint(_weigh_options(graph, sized, total_weight))
             fit, promise = options.agg(*outlook).first()
-            if fit > best_fit:
-                best, best_fit = (options if step else None), fit
-            if 2 * promise < min_gain * total_weight:
+            groupings.append(options)
+            fits.append(fit)
+            if 2 * promise < _MIN_PROMISE * total_weight:
                 break
-            moves = f"pmod(xxhash64(id, '{seed}/{step}'), 100) < {_MOVING_PERCENT}"
+            moves = f"pmod(xxhash64(id, '{node_count}/{step}'), 100) < {_MOVING_PERCENT}"
             state = options.withColumn("community", F.expr(f"if({moves}, wished, community)"))
-    return None if best is None else stage(best.select("id", "community"))
+    best = groupings[fits.index(max(fits))]
+    return stage(best.select("id", "community")), float(max(fits) - fits[0]) / total_weight
 
 
 def _weigh_options(graph: Adjacency, state: DataFrame, total_weight: int) -> DataFrame:

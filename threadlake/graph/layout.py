@@ -1,122 +1,103 @@
-"""Force-directed drawing positions (Fruchterman and Reingold, 1991).
+"""Force-directed drawing positions (after Fruchterman and Reingold, 1991).
 
 Edges pull their ends together and all nodes push each other apart. The push is never worked out
-pair by pair. As in Barnes and Hut (1986), the plane is cut into quarters again and again, and at
-each cut a node is pushed by the centres of mass of the three quarters that it is not in.
+pair by pair. The plane is covered by ever finer grids instead, and every cell pushes its nodes away
+from their centre, the harder the denser it is. Two nodes share the cells that are wider than their
+distance, so that over all grids their push falls with that distance, as it should.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.functions.columns import or_zero
-from threadlake.graph.adjacency import adjacency, both_ways, is_loop, node_ids
+from threadlake.graph.adjacency import Adjacency, adjacency, both_ways, is_loop
 from threadlake.operators.joins import with_group_totals
 from threadlake.runtime.scratch import checkpoint, stage
 
-STEPS = 24
+STEPS = 20
 
 _AXES = ("x", "y")
-_CELL = ("drawing", "depth", "column", "row")
+_TRAITS = ("plane", "mass", "step")
 
 # The pull towards the centre, relative to that of an edge. It keeps loose parts in the picture.
 _GRAVITY = 0.1
 
-# The push, relative to the pull. With this value a drawing is about two units wide.
-_REPULSION = 0.2
-
-# The side of the square that is cut first, and the most that a node moves in the first step.
-_TOP_CELL = 8.0
+# The side of the widest cells, and the most that a node moves in the first step. A drawing comes
+# out about two units wide.
+_WIDEST_CELL = 4.0
 _FIRST_STRIDE = 0.6
 
+# The part of its way that a node goes in one step. Going all of it, linked nodes would swap places.
+_EAGERNESS = 0.7
+
 # A checkpoint inherits the planner's size estimate, which each step squares. A table resets it.
-_STEPS_PER_TABLE = 6
+_STEPS_PER_TABLE = 7
 
 
-def force_layout(edges: DataFrame, steps: int = STEPS) -> DataFrame:
+def force_layout(edges: DataFrame, steps: int = STEPS, seed: int = 7) -> DataFrame:
     """The (drawing, node, x, y) of every node of undirected (drawing, source, target) edges.
 
     Each value of `drawing` is laid out on its own, around the origin. An edge from a node to itself
-    just makes it a node. Start positions come from hashes, so no random seed is involved.
+    just makes it a node.
     """
-    ends = {end: F.struct("drawing", F.col(end).alias("node")) for end in ("source", "target")}
-    edges = stage(edges.withColumns(ends).select(*ends))
-    nodes = stage(node_ids(edges)).withColumn("drawing", F.col("id.drawing"))
+    edges = stage(edges.select("drawing", "source", "target"))
+    ends = edges.select("drawing", F.explode(F.array("source", "target")).alias("node"))
+    nodes = stage(ends.distinct().withColumn("id", F.xxhash64("drawing", "node")))
     node_count = nodes.count()
-    weighed = with_group_totals(nodes, ["drawing"], [(1 / F.count("*")).alias("mass")], node_count)
-    scattered = ((2 * _fraction("id", axis) - 1).alias(axis) for axis in _AXES)
-    state = stage(weighed.select("id", "mass", F.lit(0).alias("step"), *scattered))
+    state = stage(_scatter(nodes, node_count, seed))
 
-    push, move = _pusher(node_count), _mover(steps)
-    with adjacency(both_ways(edges.where(~is_loop()))) as graph:
+    ids = (F.xxhash64("drawing", end).alias(end) for end in ("source", "target"))
+    with adjacency(both_ways(edges.where(~is_loop()).select(*ids))) as graph:
         for step in range(1, steps + 1):
-            sent = graph.send(state.select("id", *_AXES))
-            pulls = sent.select("target", *_AXES).toDF("id", "pull_x", "pull_y")
-            moved = move(push(state).unionByName(pulls, allowMissingColumns=True))
+            moved = _move(_pushes(state, node_count).union(_pulls(graph, state)), steps)
             state = checkpoint(moved) if step % _STEPS_PER_TABLE else stage(moved)
-    return state.select("id.*", *_AXES)
+    return nodes.join(state, "id").select("drawing", "node", *_AXES)
 
 
-def _fraction(column: str, salt: str) -> Column:
-    """A number from 0 to 1 that looks random but depends only on the arguments."""
-    return F.pmod(F.xxhash64(column, F.lit(salt)), F.lit(1 << 40)) / (1 << 40)
+def _scatter(nodes: DataFrame, node_count: int, seed: int) -> DataFrame:
+    """The first state of each node. The masses in a drawing, its `plane`, add up to 1.
 
-
-def _pusher(node_count: int) -> Callable[[DataFrame], DataFrame]:
-    """The step that gives a row per node and cell it is in, with the other quarters' push."""
-    depths = math.ceil(math.log(node_count + 1, 4)) + 5
-    depth, cuts = F.explode(F.sequence(F.lit(1), F.lit(depths))), 2 ** F.col("depth")
-    # The grid lies elsewhere in every step, so that its lines leave no mark on the drawing.
-    across, down = (
-        F.floor((F.col(axis) / _TOP_CELL + _fraction("step", axis)) * cuts) for axis in _AXES
+    The number of the `step` is part of the state, so that all steps run the same generated code.
+    """
+    mass = (1 / F.count("*")).alias("mass")
+    anywhere = (f"xxhash64(id, '{axis}{seed}') / pow(2, 63) AS {axis}" for axis in _AXES)
+    weighed = with_group_totals(nodes, ["drawing"], [mass], node_count)
+    return weighed.selectExpr("id", "xxhash64(drawing) AS plane", "mass", "0 AS step", *anywhere)
+
+
+def _pushes(state: DataFrame, node_count: int) -> DataFrame:
+    """Each node once for every grid, with the force of its cell there."""
+    grids = math.ceil(math.log(node_count + 1, 4)) + 7
+    sides = ", ".join(f"{_WIDEST_CELL / 2**grid}D" for grid in range(grids))
+    # The grids lie elsewhere in every step, so that their lines leave no mark on the drawing.
+    shifts = {axis: f"xxhash64(step, side, '{axis}') / pow(2, 64)" for axis in _AXES}
+    place = ", ".join(f"floor({axis} / side + {shifts[axis]})" for axis in _AXES)
+    placed = state.selectExpr("*", f"explode(array({sides})) AS side").selectExpr(
+        "*", f"xxhash64(plane, side, {place}) AS cell"
     )
-    place = {
-        "drawing": F.col("id.drawing"),
-        "column": F.when(F.col("depth") > 1, F.shiftright(across, 1)).otherwise(0),
-        "row": F.when(F.col("depth") > 1, F.shiftright(down, 1)).otherwise(0),
-        "quarter": 2 * F.pmod(across, F.lit(2)) + F.pmod(down, F.lit(2)),
-    }
-    # A quarter's nodes are spread over it, so from close by it pushes less than a point would.
-    softening = _squared(_TOP_CELL / 4 / cuts)
-
-    bodies, pushes = [], dict.fromkeys(_AXES, F.lit(0.0))
-    for quarter in range(4):
-        inside = F.col("quarter") == quarter
-        bodies.append(F.sum(F.when(inside, F.col("mass"))).alias(f"mass_{quarter}"))
-        bodies += [F.avg(F.when(inside, F.col(axis))).alias(f"{axis}_{quarter}") for axis in _AXES]
-        apart = {axis: F.col(axis) - F.col(f"{axis}_{quarter}") for axis in _AXES}
-        spacing = _squared(apart["x"]) + _squared(apart["y"]) + softening
-        force = F.when(~inside, _REPULSION * F.col(f"mass_{quarter}") / spacing)
-        pushes = {axis: pushes[axis] + or_zero(force * apart[axis]) for axis in _AXES}
-    pushed = [pushes[axis].alias(f"push_{axis}") for axis in _AXES]
-
-    def push(state: DataFrame) -> DataFrame:
-        placed = state.withColumn("depth", depth).withColumns(place)
-        beside_bodies = with_group_totals(placed, _CELL, bodies, node_count * depths)
-        return beside_bodies.select(*state.columns, *pushed)
-
-    return push
-
-
-def _mover(steps: int) -> Callable[[DataFrame], DataFrame]:
-    """The step that moves each node towards where its forces balance, by ever shorter strides."""
-
-    def way(axis: str) -> Column:
-        drawn = F.sum(F.coalesce(f"pull_{axis}", f"push_{axis}"))
-        return (drawn / (F.count(f"pull_{axis}") + _GRAVITY) - F.max(axis)).alias(f"way_{axis}")
-
-    figures = [*(F.max(name).alias(name) for name in ("mass", "step", *_AXES)), *map(way, _AXES)]
-    stride = _FIRST_STRIDE * _squared(1 - F.col("step") / steps)
-    # Going all the way would make two linked nodes swap places.
-    part = F.least(F.lit(0.7), F.try_divide(stride, F.hypot("way_x", "way_y")))
-    moved = [(F.col(axis) + part * F.col(f"way_{axis}")).alias(axis) for axis in _AXES]
-    next_step = (F.col("step") + 1).alias("step")
-    return lambda forces: forces.groupBy("id").agg(*figures).select("id", "mass", next_step, *moved)
-
-
-def _squared(value: Column) -> Column:
-    return value * value
+    figures = ["sum(mass / (side * side)) AS density", "avg(x) AS centre_x", "avg(y) AS centre_y"]
+    cells = with_group_totals(placed, ["cell"], list(map(F.expr, figures)), node_count * grids)
+    push = (f"density * ({axis} - centre_{axis}) AS force_{axis}" for axis in _AXES)
+    return cells.selectExpr("id", *_TRAITS, *_AXES, *push, "0 AS edges")
+
+
+def _pulls(graph: Adjacency, state: DataFrame) -> DataFrame:
+    """Each node once for every edge, with the position of the other end, in the form of a push."""
+    return graph.send(state).selectExpr("target", *_TRAITS, "NULL", "NULL", *_AXES, "1")
+
+
+def _move(forces: DataFrame, steps: int) -> DataFrame:
+    """Move each node towards the point at which its forces balance, by ever shorter strides."""
+    kept = [f"max({name}) AS {name}" for name in (*_TRAITS, *_AXES)]
+    ways = [
+        f"sum(force_{axis}) / (sum(edges) + {_GRAVITY}D) - max({axis}) AS way_{axis}"
+        for axis in _AXES
+    ]
+    stride = f"{_FIRST_STRIDE}D * pow(1 - step / {steps}, 2)"
+    part = f"least({_EAGERNESS}D, try_divide({stride}, hypot(way_x, way_y)))"
+    moved = (f"{axis} + {part} * way_{axis} AS {axis}" for axis in _AXES)
+    balanced = forces.groupBy("id").agg(*map(F.expr, kept + ways))
+    return balanced.selectExpr("id", "plane", "mass", "step + 1 AS step", *moved)

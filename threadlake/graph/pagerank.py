@@ -5,48 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.functions.columns import or_zero
-from threadlake.graph.adjacency import adjacency, is_loop, node_ids, with_loops
+from threadlake.graph.adjacency import adjacency, is_loop, with_loops
 from threadlake.operators.joins import lookup
-from threadlake.runtime.scratch import stage
+from threadlake.runtime.scratch import checkpoint, stage
 
 DAMPING = 0.85
 
-_STEPS_PER_CHECKPOINT = 10
+_STEPS_PER_CHECKPOINT = 8
 
 
-def pagerank(links: DataFrame, damping: float = DAMPING, tolerance: float = 1e-8) -> DataFrame:
-    """The (id, score) of each node of weighted directed links. Scores sum to 1.
+def pagerank(links: DataFrame, damping: float = DAMPING, tolerance: float = 1e-9) -> DataFrame:
+    """The (id, score) of each node of weighted links between different nodes. Scores sum to 1.
 
     What nodes without outgoing links give away reaches everyone alike, just as the random jumps
     do. Both form one `base` amount that is measured at each checkpoint, so that the steps between
-    checkpoints need no global sum and cost one shuffle each. The iteration ends when no score has
-    changed by more than `tolerance` of its value since the last checkpoint.
+    checkpoints need no global sum and cost one shuffle each. The iteration ends when a step changes
+    no score by more than `tolerance` of its value.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     links = stage(links)
-    given = links.groupBy(F.col("source").alias("id")).agg(F.sum("weight").alias("given"))
-    nodes = stage(node_ids(links).join(given, "id", "left"))
-    shares = lookup(links, nodes.withColumnRenamed("id", "source"), "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("given")).alias("share")
+    ends = links.selectExpr("stack(2, source, weight, target, NULL) AS (id, given)")
+    nodes = stage(ends.groupBy("id").agg(F.sum("given").alias("given")))
+    passing = F.when(F.col("given").isNotNull(), damping).otherwise(0.0)
+    senders = nodes.withColumnRenamed("id", "source")
+    # Along its loop a node hands itself the base, its last score and the part that it passes on.
+    arcs = lookup(with_loops(links, nodes), senders, "source").select(
+        "source",
+        "target",
+        (damping * F.col("weight") / F.col("given")).alias("share"),
+        F.when(is_loop(), passing).alias("own_passing"),
+    )
+
+    score, base = F.col("score"), F.col("base")
+    step = (
+        F.sum(F.when(is_loop(), base).otherwise(F.col("share") * score)).alias("score"),
+        F.max(base).alias("base"),
+    )
+    review = (
+        F.max(F.when(is_loop(), score)).alias("previous"),
+        F.max("own_passing").alias("passing"),
     )
-    score = F.col("score")
-    passed_on = F.when(F.col("given").isNotNull(), damping * score).otherwise(0.0)
     change = F.abs(score - F.col("previous")) / score
-    summary = F.sum(score), F.avg(score - passed_on), F.max(change)
-    own_base = F.max(F.when(is_loop(), F.col("base")))
-    inflow = or_zero(F.sum(F.col("share") * score))
-    step = (inflow + own_base).alias("score"), own_base.alias("base")
+    summary = F.sum(score), F.avg(score * (1 - F.col("passing"))), F.max(change)
 
-    state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
-    with adjacency(stage(with_loops(shares, nodes))) as graph:
+    state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0), "passing": passing})
+    with adjacency(arcs) as graph:
         while True:
-            total, base, moved = state.agg(*summary).first()
+            total, everyones_part, moved = state.agg(*summary).first()
             if moved is None or moved <= tolerance:
                 return state.select("id", (score / F.lit(total)).alias("score"))
-            scores = state.select("id", "score", F.lit(base).alias("base"))
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                scores = graph.gather(scores, *step)
-            earlier = state.select("id", "given", score.alias("previous"))
-            state = stage(scores.drop("base").join(earlier, "id"))
+            state = state.select("id", "score", F.lit(everyones_part).alias("base"))
+            for _ in range(_STEPS_PER_CHECKPOINT - 1):
+                state = graph.gather(state, *step)
+            state = checkpoint(graph.gather(state, *step, *review))

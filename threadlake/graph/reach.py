@@ -30,9 +30,8 @@ def estimate_reach(edges: DataFrame, max_hops: int = 3) -> DataFrame:
     arcs = with_loops(both_ways(edges), nodes).repartition(partitions, "source", "target")
 
     receiver = F.col("target").alias("id")
-    sketches = stage(
-        arcs.groupBy(receiver).agg(F.hll_sketch_agg(F.xxhash64("source"), SKETCH_BITS).alias("sketch"))
-    )
+    neighbours = F.hll_sketch_agg(F.xxhash64("source"), SKETCH_BITS)
+    sketches = stage(arcs.groupBy(receiver).agg(neighbours.alias("sketch")))
     reach = nodes.select("id", F.lit(1).alias("hops"), (F.col("degree") + 1).alias("reach"))
     for hops in range(2, max_hops + 1):
         sent = lookup(arcs, sketches.withColumnRenamed("id", "source"), "source", "inner")

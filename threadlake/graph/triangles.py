@@ -35,7 +35,8 @@ def local_clustering(edges: DataFrame) -> DataFrame:
         F.array(credit(F.col("id"), F.size("tops")), credit(F.col("middle"), F.size("tops"))),
         F.transform("tops", lambda top: credit(top, F.lit(1))),
     )
-    counts = closed.select(F.inline(credits)).groupBy("id").agg(F.sum("triangles").alias("triangles"))
+    corners = closed.select(F.inline(credits))
+    counts = corners.groupBy("id").agg(F.sum("triangles").alias("triangles"))
     pairs = F.col("degree").cast("double") * (F.col("degree") - 1) / 2
     return (
         nodes.join(counts, "id", "left")

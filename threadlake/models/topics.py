@@ -37,7 +37,7 @@ def topic_shares(documents: DataFrame, model: Mixture, *by: str) -> DataFrame:
     return (
         documents.withColumn("blend", model.blend("terms"))
         .select(*by, "blend", leading)
-        .select(*by, "leading", F.posexplode("blend").alias("topic", "part"))
+        .select(*by, "leading", F.posexplode_outer("blend").alias("topic", "part"))
         .groupBy(*by, "topic")
         .agg(
             F.count_if(F.col("topic") == F.col("leading")).alias("messages"),

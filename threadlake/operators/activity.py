@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.columns import length_of, or_zero
 from threadlake.functions.records import is_reply, is_root, reaction_count, reactors
-from threadlake.functions.times import month_text
+from threadlake.functions.times import epoch_day, month_text
 from threadlake.operators.messages import with_month, without_notices
 from threadlake.operators.users import current_names
 from threadlake.schemas import SLICE_KEY
@@ -19,25 +19,39 @@ from threadlake.schemas import SLICE_KEY
 MEMBER_COUNTS = ("root_messages", "thread_replies", "reactions_given", "reactions_received")
 
 
+def count_by_day(dataset: DataFrame) -> DataFrame:
+    """The number of `messages` on each UTC `day` of the root messages or thread replies."""
+    days = dataset.groupBy(F.substring("ts", 1, 10).alias("day"))
+    return days.agg(F.count("ts").alias("messages")).where(F.col("messages") > 0)
+
+
 def counts_over_time(root_messages: DataFrame, thread_replies: DataFrame) -> DataFrame:
     """The activity chart: roots and replies per day, and per month the mean of the daily roots.
 
     Days without a message have no row and do not lower the mean.
     """
+    roots = count_by_day(root_messages).withColumn("is_root", F.lit(True))
+    replies = count_by_day(thread_replies).withColumn("is_root", F.lit(False))
+    return _activity_chart(roots.unionByName(replies))
+
+
+def record_counts_over_time(records: DataFrame) -> DataFrame:
+    """The same chart as `counts_over_time`, in one pass over raw records."""
+    dated = without_notices(records).withColumns({"is_root": is_root(), "day": epoch_day("ts")})
+    daily = dated.groupBy("is_root", "day").agg(F.count("day").alias("messages"))
+    return _activity_chart(daily.where(F.col("messages") > 0))
 
-    def per_day(dataset: DataFrame) -> DataFrame:
-        days = dataset.select(F.substring("ts", 1, 10).alias("day"))
-        return days.groupBy("day").agg(F.count("day").alias("n")).where(F.col("n") > 0)
 
+def _activity_chart(daily: DataFrame) -> DataFrame:
     def point(series: str, period: Column) -> Column:
         return F.struct(F.lit(series).alias("series"), period.alias("period"))
 
-    day, month = F.col("day"), F.substring("day", 1, 7)
+    day, month = F.col("day").cast("string"), month_text("day")
     root_points = F.array(point("messages_daily", day), point("messages_monthly_mean", month))
     reply_points = F.array(point("thread_replies_daily", day))
-    roots = per_day(root_messages).select(F.inline(root_points), "n")
-    replies = per_day(thread_replies).select(F.inline(reply_points), "n")
-    return roots.unionByName(replies).groupBy("series", "period").agg(F.avg("n").alias("events"))
+    points = F.inline(F.when(F.col("is_root"), root_points).otherwise(reply_points))
+    plotted = daily.select(points, "messages").groupBy("series", "period")
+    return plotted.agg(F.avg("messages").alias("events"))
 
 
 def slice_level() -> Column:

@@ -30,6 +30,13 @@ def most_used(reactions: DataFrame, limit: int = TOP_EMOJIS) -> DataFrame:
     return top(uses, limit, [F.desc("uses"), "name"])
 
 
+def most_used_by_channel(reactions: DataFrame, limit: int = TOP_EMOJIS) -> DataFrame:
+    """The reaction chart of every channel on its own."""
+    named = reactions.where(F.col("name").isNotNull())
+    uses = named.groupBy("channel_name", "name").agg(F.count("*").alias("uses"))
+    return top_per_group(uses, "channel_name", limit, [F.desc("uses"), "name"])
+
+
 def most_used_by_month(records: DataFrame, limit: int = TOP_EMOJIS) -> DataFrame:
     """Each month's most used emojis and their share of all uses in that month."""
     uses = (

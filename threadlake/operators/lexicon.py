@@ -33,6 +33,11 @@ def is_term_shaped(word: Column) -> Column:
     return (F.length(word) >= MIN_TERM_LENGTH) & word.rlike(r"\P{N}")
 
 
+def count_words(texts: DataFrame, *by: str) -> DataFrame:
+    """The `count` of each `word` in the `text` of the rows, per value of `by`."""
+    return texts.select(*by, F.explode(words("text")).alias("word")).groupBy(*by, "word").count()
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The word lists that decide what the terms of a text are.
@@ -50,8 +55,7 @@ class Lexicon:
 
         Words are counted first, so the lists are consulted once per distinct word.
         """
-        counts = texts.select(*by, F.explode(words("text")).alias("word")).groupBy(*by, "word")
-        terms = self._resolve(counts.count())
+        terms = self._resolve(count_words(texts, *by))
         return terms.groupBy(*by, "term").agg(F.sum("count").alias("occurrences"))
 
     def with_terms(self, texts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from threadlake.operators.interactions import STRONG, strong_links
 from threadlake.operators.joins import describe_ends, lookup
 from threadlake.operators.ranking import number_rows
-from threadlake.operators.users import members
+from threadlake.operators.users import members, recorded_names
 from threadlake.runtime.scratch import stage
 
 EDGE_MODES = ("first", "sum", "directed")
@@ -27,6 +27,13 @@ def named_links(actions: DataFrame, users: DataFrame, min_weight: int = STRONG)
     return describe_ends(strong_links(actions, min_weight), names)
 
 
+def channel_graphs(actions: DataFrame, users: DataFrame, min_weight: int = STRONG) -> DataFrame:
+    """The edges of the graphs that each channel forms on its own, all from the same few jobs."""
+    separate = actions.withColumn("network", F.struct("channel_name", "network"))
+    edges = NamedGraphs(separate, users, min_weight).edges()
+    return edges.select("network.*", *edges.drop("network").columns)
+
+
 @dataclass(frozen=True)
 class NamedGraphs:
     """The chart tables of every `network` in `actions`, which are read once for all of them."""
@@ -41,7 +48,7 @@ class NamedGraphs:
 
     def _counted_links(self) -> DataFrame:
         """The `named_links`, with equal rows kept as a number of `copies` instead of repeated."""
-        names = members(self.users).groupBy("id", "name").count()
+        names = recorded_names(self.users)
         links = describe_ends(strong_links(self.actions, self.min_weight), names)
         copies = F.coalesce("source_count", F.lit(1)) * F.coalesce("target_count", F.lit(1))
         return links.withColumn("copies", copies).drop("source_count", "target_count")

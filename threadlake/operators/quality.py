@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,9 +89,10 @@ def offending_messages(records: DataFrame, users: DataFrame) -> DataFrame:
     )
     facts = lookup(messages, stage(repeated), ["channel_name", "ts"])
     facts = lookup(facts, known, "user", keys_from=messages)
-    broken = F.array(*(F.when(test, rule) for rule, test in _message_rules().items()))
-    judged = facts.select(*records.columns, F.array_compact(broken).alias("broken_rules"))
-    return judged.where(F.size("broken_rules") > 0)
+    rules = _message_rules()
+    broken = F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items())))
+    offenders = facts.where(reduce(or_, rules.values()))
+    return offenders.select(*records.columns, broken.alias("broken_rules"))
 
 
 def violation_counts(records: DataFrame, offenders: DataFrame) -> DataFrame:

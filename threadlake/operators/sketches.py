@@ -24,14 +24,14 @@ _QUANTILE_ACCURACY = 1_000
 # A frequent-items sketch overcounts by at most this many times the total, divided by its slots.
 _FREQUENT_ITEMS_ERROR = 3.5
 
-# The sketches of all tasks are first merged in this many groups, and only those into one.
+# Each task makes one sketch. These are first merged in this many groups, and only those into one.
 _MERGE_GROUPS = 256
 
 
 def active_user_sketches(records: DataFrame) -> DataFrame:
     """Per slice, a HyperLogLog `sketch` of everyone who wrote or reacted."""
     everyone = F.concat(F.array("user"), F.coalesce(reactors(), F.array()))
-    active = with_month(without_notices(records)).select(*SLICE_KEY, F.explode(everyone).alias("id"))
+    active = with_month(without_notices(records)).withColumn("id", F.explode(everyone))
     # The ids are hashed because the sketch would ignore an empty one.
     sketch = F.hll_sketch_agg(F.xxhash64("id"), _USER_SKETCH_BITS)
     return active.where(F.col("id").isNotNull()).groupBy(*SLICE_KEY).agg(sketch.alias("sketch"))
@@ -77,17 +77,18 @@ def frequent_terms(
         raise ValueError("max_error must lie between 0 and min_share")
     slots = F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / max_error))
     most_reported = F.lit(math.ceil(1 / (min_share - max_error)))
-    terms = lexicon.with_terms(texts.select("text")).select(F.explode("terms").alias("term"))
-    groups = terms.groupBy(F.pmod(F.hash("term"), F.lit(_MERGE_GROUPS))).agg(
+    # A plain explode would have the optimizer compute the terms again, only to skip empty lists.
+    terms = lexicon.with_terms(texts.select("text")).select(F.explode_outer("terms").alias("term"))
+    by_task = terms.dropna().withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+    groups = by_task.groupBy("group").agg(
         F.call_function("approx_top_k_accumulate", F.col("term"), slots).alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = groups.agg(
+    # Grouping by a constant gives no row, rather than an unreadable sketch, if there is no term.
+    merged = groups.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), slots).alias("sketch"),
         F.sum("total").alias("total"),
     )
     heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
-    return (
-        merged.select(F.inline(heaviest).alias("term", "occurrences"), "total")
-        .where(F.col("occurrences") >= F.col("total") * min_share)
-    )
+    estimates = merged.select(F.inline(heaviest).alias("term", "occurrences"), "total")
+    return estimates.where(F.col("occurrences") / F.col("total") >= min_share)

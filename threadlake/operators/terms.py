@@ -22,9 +22,39 @@ MIN_TRENDING_OCCURRENCES = 5
 
 def word_cloud(texts: DataFrame, lexicon: Lexicon, limit: int = CLOUD_SIZE) -> DataFrame:
     """The most frequent terms, each with its size `relative` to the most frequent one."""
-    best = top(lexicon.count_terms(texts), limit, [F.desc("occurrences"), "term"])
-    relative = F.col("occurrences") / F.first("occurrences").over(Window.orderBy("rank"))
-    return best.select("term", "occurrences", relative.alias("relative"), "rank")
+    return _sized(top(lexicon.count_terms(texts), limit, [F.desc("occurrences"), "term"]))
+
+
+def channel_clouds(texts: DataFrame, lexicon: Lexicon, limit: int = CLOUD_SIZE) -> DataFrame:
+    """The `word_cloud` of every channel on its own."""
+    counts = lexicon.count_terms(texts, "channel_name")
+    best = top_per_group(counts, "channel_name", limit, [F.desc("occurrences"), "term"])
+    return _sized(best, "channel_name")
+
+
+def phrase_cloud(texts: DataFrame, lexicon: Lexicon, limit: int = CLOUD_SIZE) -> DataFrame:
+    """A `word_cloud` in which each of the `collocations` stands as one phrase.
+
+    The occurrences of a phrase are taken off those of its two terms, so that a term which is mostly
+    part of a phrase does not show a second time.
+    """
+    # One pass counts both: every term is the first of a pair, the last of a text with no second.
+    followers = stage(_count_followers(texts, lexicon))
+    singles = followers.select(F.col("first_term").alias("term"), "occurrences")
+    phrases = _collocations(followers.dropna(), MIN_COLLOCATION_SCORE).selectExpr(
+        """stack(3, concat(first_term, ' ', second_term), occurrences,
+                    first_term, -occurrences,
+                    second_term, -occurrences) AS (term, occurrences)"""
+    )
+    counts = singles.union(phrases).groupBy("term").agg(F.sum("occurrences").alias("occurrences"))
+    shown = counts.where(F.col("occurrences") > 0)
+    return _sized(top(shown, limit, [F.desc("occurrences"), "term"]))
+
+
+def _sized(best: DataFrame, *by: str) -> DataFrame:
+    largest = F.first("occurrences").over(Window.partitionBy(*by).orderBy("rank"))
+    relative = (F.col("occurrences") / largest).alias("relative")
+    return best.select(*by, "term", "occurrences", relative, "rank")
 
 
 def distinctive_terms(
@@ -74,11 +104,14 @@ def trending_terms(
 
 def count_pairs(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The `occurrences` of each (first_term, second_term) that stand next to each other."""
+    return _count_followers(texts, lexicon).where(F.col("second_term").isNotNull())
+
+
+def _count_followers(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     sequences = lexicon.with_terms(texts.select("text"))
-    length = F.greatest(F.size("terms") - 1, F.lit(0))
     neighbours = F.arrays_zip(
-        F.slice("terms", 1, length).alias("first_term"),
-        F.slice("terms", 2, length).alias("second_term"),
+        F.col("terms").alias("first_term"),
+        F.slice("terms", 2, F.size("terms")).alias("second_term"),
     )
     pairs = sequences.select(F.inline(neighbours)).groupBy("first_term", "second_term")
     return pairs.agg(F.count("*").alias("occurrences"))
@@ -98,7 +131,10 @@ def collocations(
 
     The `score` is the log-likelihood ratio of Dunning (1993).
     """
-    pairs = stage(count_pairs(texts, lexicon))
+    return _collocations(stage(count_pairs(texts, lexicon)), min_score)
+
+
+def _collocations(pairs: DataFrame, min_score: float) -> DataFrame:
     table = pairs.withColumn("total", pairs.agg(F.sum("occurrences")).scalar())
     for term, margin in (("first_term", "as_first"), ("second_term", "as_second")):
         margins = pairs.groupBy(term).agg(F.sum("occurrences").alias(margin))

@@ -54,6 +54,11 @@ def nested_groups(users: DataFrame) -> DataFrame:
     )
 
 
+def recorded_names(users: DataFrame) -> DataFrame:
+    """Every (id, name) that a member is recorded under, with the `count` of such records."""
+    return members(users).groupBy("id", "name").count()
+
+
 def current(users: DataFrame, field: str) -> DataFrame:
     """One row per id with `field` from its newest record; among equally new ones, the greatest."""
     return greatest_per_key(identified(users), ["id"], ["updated", field]).drop("updated")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import astuple, dataclass, fields
 from functools import partial, reduce
 
@@ -16,6 +16,7 @@ from threadlake.operators.named_graphs import NamedGraphs
 from threadlake.operators.users import identified
 from threadlake.runtime.scratch import checkpoint
 from threadlake.runtime.session import concurrently
+from threadlake.runtime.sizing import spread
 from threadlake.schemas import USER_SUBSETS
 from threadlake.sinks.catalog import table_name
 from threadlake.sinks.datasets import many_folders, save
@@ -61,7 +62,7 @@ class DashboardTables:
 def expose_views(records: DataFrame, users: DataFrame, names: DashboardTables) -> None:
     """Offer raw records and users as the dashboard's tables, without writing a warehouse."""
     views = {
-        names.root_messages: messages.root_messages(records),
+        names.root_messages: messages.root_messages(spread(records)),
         names.thread_replies: messages.thread_replies(records),
         names.reactions: messages.reactions(records),
         names.users: identified(users),
@@ -71,14 +72,20 @@ def expose_views(records: DataFrame, users: DataFrame, names: DashboardTables) -
         rows.createOrReplaceTempView(name)
 
 
-def refresh(spark: SparkSession, names: DashboardTables, lexicon: Lexicon, target: str) -> None:
-    """Replace the table of each of the `CHARTS` under `target`.
+def refresh(
+    spark: SparkSession,
+    names: DashboardTables,
+    lexicon: Lexicon,
+    target: str,
+    channels: Collection[str] | None = None,
+) -> None:
+    """Replace the table of each of the `CHARTS` under `target`, for some `channels` or for all.
 
     All charts are computed before any is written. If the files of a table changed meanwhile, the
     charts could contradict each other, so `InputChanged` is raised and the earlier ones stay.
     """
     files = _input_files(spark, names)
-    charts = _compute(spark, names, lexicon)
+    charts = _compute(spark, names, lexicon, channels)
     if _input_files(spark, names) != files:
         raise InputChanged("a table changed during the refresh; run it again")
     concurrently(spark, [partial(save, charts[chart], f"{target}/{chart}") for chart in CHARTS])
@@ -122,10 +129,13 @@ def _input_files(spark: SparkSession, names: DashboardTables) -> list[int]:
 
 
 def _compute(
-    spark: SparkSession, names: DashboardTables, lexicon: Lexicon
+    spark: SparkSession, names: DashboardTables, lexicon: Lexicon, channels: Collection[str] | None
 ) -> Mapping[str, DataFrame]:
-    roots, replies = spark.table(names.root_messages), spark.table(names.thread_replies)
-    reactions = spark.table(names.reactions)
+    chosen = F.lit(True) if channels is None else F.col("channel_name").isin(list(channels))
+    roots, replies, reactions = (
+        spark.table(name).where(chosen)
+        for name in (names.root_messages, names.thread_replies, names.reactions)
+    )
 
     def single(chart: str, rows: DataFrame) -> dict[str, DataFrame]:
         return {chart: checkpoint(rows)}

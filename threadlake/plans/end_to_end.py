@@ -49,8 +49,7 @@ def export_to_charts(
         ],
     )
     # A catalog need not outlive its session, so the tables are declared on every start.
-    warehouse.publish_user_tables(lake, database)
-    warehouse.publish_message_tables(lake, database)
+    warehouse.publish(lake, database)
     tables = dashboard.DashboardTables.in_database(database)
     once("charts", lambda: dashboard.refresh(spark, tables, lexicon, charts))
     return dashboard.stacked_charts(spark, charts)

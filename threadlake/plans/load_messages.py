@@ -24,7 +24,7 @@ from threadlake.operators.ranking import greatest_per_key
 from threadlake.plans import raw_zone
 from threadlake.plans.lake import BY_SLICE, Lake
 from threadlake.plans.validation import quarantine
-from threadlake.runtime.scratch import checkpoint, stage
+from threadlake.runtime.scratch import checkpoint
 from threadlake.runtime.session import cached, concurrently
 from threadlake.schemas import SLICE_KEY
 from threadlake.sinks.datasets import save
@@ -49,7 +49,7 @@ def load_months(
 def load_files(files: DataFrame, lake: Lake) -> DataFrame:
     """Land the given `day_files` and load every slice that they belong to."""
     raw_zone.land(files, lake)
-    return load_landed(files.select(*SLICE_KEY).distinct(), lake)
+    return load_landed(files.select(*SLICE_KEY), lake)
 
 
 def load_requests(requests: DataFrame, deliveries: DataFrame, lake: Lake) -> DataFrame:
@@ -74,8 +74,7 @@ def load_changes(deliveries: DataFrame, lake: Lake) -> DataFrame:
     wanted = landed.groupBy(*SLICE_KEY).agg(_file_ids())
     loads = lake.load_log.read().groupBy(*SLICE_KEY)
     loaded = loads.agg(F.max_by("file_ids", "loaded_at").alias("file_ids"))
-    changed = stage(wanted.join(loaded, [*SLICE_KEY, "file_ids"], "anti").select(*SLICE_KEY))
-    return load_landed(changed, lake)
+    return load_landed(wanted.join(loaded, [*SLICE_KEY, "file_ids"], "anti"), lake)
 
 
 def load_landed(slices: DataFrame, lake: Lake) -> DataFrame:

@@ -1,67 +1,98 @@
 """How many bytes each dashboard query should process before it runs, and how many it did.
 
-Bytes are counted as a columnar warehouse bills them: the uncompressed values of the columns that a
-query reads, whatever format they are stored in.
+Bytes are counted as a columnar warehouse bills them: the decoded values of the columns that a query
+reads, however well they are compressed.
 """
 
 from __future__ import annotations
 
 import logging
-from functools import partial, reduce
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.functions.columns import or_zero
+from threadlake.operators import activity, emojis, timezones
+from threadlake.operators.interactions import reaction_actions, reply_actions, strong_links
+from threadlake.operators.lexicon import count_words
+from threadlake.operators.users import recorded_names
 from threadlake.plans.dashboard import DashboardTables
+from threadlake.runtime import footers
 from threadlake.runtime.session import concurrently
+from threadlake.runtime.sizing import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
-# Each dashboard query, with the table and the text columns that it reads.
-DASHBOARD_READS = {
-    "root_messages_per_day": ("root_messages", ("ts",)),
-    "thread_replies_per_day": ("thread_replies", ("ts",)),
-    "time_zones": ("users", ("id", "tz", "tz_label")),
-    "popular_reactions": ("reactions", ("name",)),
-    "word_cloud": ("root_messages", ("text",)),
-    "user_names": ("users_identity", ("id", "name")),
-    "reply_pairs": ("thread_replies", ("user", "parent_user_id")),
-    "reaction_pairs": ("reactions", ("msg_reactor", "msg_owner")),
+# The mean size of a row is taken from the footers of at most this many files of a table.
+_MAX_FOOTERS = 8
+
+
+class TableQuery(NamedTuple):
+    """A query on one of the `DashboardTables`. It is given only the text `columns` it names."""
+
+    table: str
+    columns: tuple[str, ...]
+    build: Callable[[DataFrame], DataFrame]
+
+
+# The steps of the dashboard that read a table. All its other steps work on their results.
+DASHBOARD_QUERIES = {
+    "root_messages_per_day": TableQuery("root_messages", ("ts",), activity.count_by_day),
+    "thread_replies_per_day": TableQuery("thread_replies", ("ts",), activity.count_by_day),
+    "time_zones": TableQuery("users", ("id", "tz", "tz_label"), timezones.most_common),
+    "popular_reactions": TableQuery("reactions", ("name",), emojis.most_used),
+    "word_counts": TableQuery("root_messages", ("text",), count_words),
+    "user_names": TableQuery("users_identity", ("id", "name"), recorded_names),
+    "reply_links": TableQuery(
+        "thread_replies", ("user", "parent_user_id"), lambda rows: strong_links(reply_actions(rows))
+    ),
+    "reaction_links": TableQuery(
+        "reactions", ("msg_reactor", "msg_owner"), lambda rows: strong_links(reaction_actions(rows))
+    ),
 }
 
-_PROBE_ROWS = 2_000
 
+def estimate_bytes(table: DataFrame, columns: Sequence[str]) -> int:
+    """The bytes in some text columns of a Parquet table: a dry run that reads only footers."""
+    files = sorted(table.inputFiles())
+    probed = files[:: math.ceil(len(files) / _MAX_FOOTERS) or 1]
+    sizes = [footers.text_size(table.sparkSession, file, columns) for file in probed]
+    rows, size = sum(rows for rows, _ in sizes), sum(size for _, size in sizes)
+    return round(table.count() * size / rows) if rows else 0
 
-def estimate_bytes(rows: DataFrame) -> int:
-    """The bytes in some text columns, from the row count and the mean size of the first rows.
 
-    On Parquet the count comes from the file footers, so hardly any data is read.
-    """
-    mean_size = rows.limit(_PROBE_ROWS).agg(F.avg(_row_bytes(rows))).scalar()
-    return rows.groupBy().count().select(or_zero(F.ceil(F.col("count") * mean_size))).first()[0]
+def run_metered(table: DataFrame, query: TableQuery) -> dict[str, int]:
+    """Run a query and return the `processed_bytes` and `rows_read` that went into it."""
+    meter = Observation()
+    size = sum(or_zero(F.sum(F.octet_length(name))) for name in query.columns)
+    metered = table.select(*query.columns).observe(
+        meter, size.alias("processed_bytes"), F.count("*").alias("rows_read")
+    )
+    query.build(metered).write.format("noop").mode("append").save()
+    return meter.get
 
 
 def dashboard_costs(spark: SparkSession, names: DashboardTables) -> DataFrame:
-    """For each of the `DASHBOARD_READS`, the estimate made first and what a full read finds."""
-
-    def cost(query: str) -> DataFrame:
-        table, columns = DASHBOARD_READS[query]
-        rows = spark.table(getattr(names, table)).select(*columns)
-        estimate = estimate_bytes(rows)
-        log.info("%s should process about %d bytes", query, estimate)
-        return rows.agg(
-            F.lit(query).alias("query"),
-            F.lit(table).alias("table_name"),
-            F.lit(", ".join(columns)).alias("columns_read"),
-            F.lit(estimate).cast("long").alias("estimated_bytes"),
-            or_zero(F.sum(_row_bytes(rows))).alias("processed_bytes"),
-            F.count("*").alias("rows_read"),
-        )
-
-    costs = concurrently(spark, [partial(cost, query) for query in DASHBOARD_READS])
-    return reduce(DataFrame.union, costs)
-
-
-def _row_bytes(rows: DataFrame) -> Column:
-    return sum((or_zero(F.octet_length(name)) for name in rows.columns), F.lit(0).cast("long"))
+    """For each of the `DASHBOARD_QUERIES`, the estimate made first and what its run then read.
+
+    The queries run in a session of their own, so `names` must be tables and not temporary views.
+    """
+    metering = spark.newSession()
+    # Adaptive execution drops a stage that turns out empty from the plan, and its meter with it.
+    metering.conf.set("spark.sql.adaptive.enabled", "false")
+    metering.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(spark))
+
+    def cost(name: str, query: TableQuery) -> dict[str, str | int]:
+        table = metering.table(getattr(names, query.table))
+        estimate = estimate_bytes(table, query.columns)
+        log.info("%s should process about %d bytes", name, estimate)
+        about = {"query": name, "table_name": query.table, "columns_read": ", ".join(query.columns)}
+        return {**about, "estimated_bytes": estimate, **run_metered(table, query)}
+
+    costs = concurrently(spark, [partial(cost, *entry) for entry in DASHBOARD_QUERIES.items()])
+    return spark.createDataFrame(pa.Table.from_pylist(costs))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.operators.joins import lookup
 from threadlake.operators.ranking import greatest_per_key
 from threadlake.plans.lake import Lake
 from threadlake.runtime import filesystem
@@ -38,11 +39,17 @@ def land(files: DataFrame, lake: Lake) -> None:
 
 
 def stored_files(lake: Lake, slices: DataFrame) -> DataFrame:
-    """The raw files of the slices named in `slices`; there are at most 31 in each."""
+    """The raw files of the slices named in `slices`; there are at most 31 in each.
+
+    Only the folders of their months are listed, and only those of their channels are opened.
+    """
     if not filesystem.exists(lake.spark, lake.raw_messages.path):
         return lake.raw_messages.read()
+    slices = stage(slices.select(*SLICE_KEY).distinct())
     months = [row.month for row in slices.select("month").distinct().collect()]
-    return lake.raw_messages.read_partitions(months).join(slices, list(SLICE_KEY), "semi")
+    # Spark prunes partitions by the other side of a join only if that side has a filter.
+    wanted = slices.where(F.col("month").isin(months))
+    return lookup(lake.raw_messages.read_partitions(months), wanted, SLICE_KEY, "left_semi")
 
 
 def manifest(lake: Lake) -> DataFrame:

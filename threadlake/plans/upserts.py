@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.functions.columns import row_digest
 from threadlake.functions.records import reaction_count
 from threadlake.functions.times import is_epoch
 from threadlake.operators.messages import without_notices
@@ -17,7 +18,7 @@ from threadlake.plans.lake import Lake
 from threadlake.plans.load_users import write_users
 from threadlake.runtime.scratch import checkpoint
 from threadlake.runtime.session import concurrently
-from threadlake.schemas import LONG, MESSAGE_RECORD, STRING, USER, schema_of, subset
+from threadlake.schemas import BINARY, LONG, MESSAGE_RECORD, STRING, USER, schema_of, subset
 from threadlake.sinks.datasets import Dataset
 from threadlake.sinks.versioned import VersionedTable
 from threadlake.sources.user_files import read_users
@@ -49,7 +50,7 @@ def latest_messages(lake: Lake) -> VersionedTable:
 
 def untimed_messages(lake: Lake) -> Dataset:
     """The distinct messages that could not be merged because they have no valid time."""
-    schema = schema_of(MESSAGE_RECORD, fingerprint=STRING)
+    schema = schema_of(MESSAGE_RECORD, digest=BINARY)
     return Dataset(lake.spark, f"{lake.root}/quarantine/untimed_messages", schema)
 
 
@@ -68,20 +69,18 @@ def merge_messages(records: DataFrame, lake: Lake) -> None:
     timed = messages.where(is_epoch("ts")).withColumn("listed_reactions", reaction_count())
     offered = greatest_per_key(timed, _MESSAGE_KEY, _MESSAGE_ORDER)
     is_later = F.col("offered") > F.col("stored")
-
-    as_json = F.to_json(F.struct("*"), {"timeZone": "UTC"})
-    untimed = messages.where(~is_epoch("ts")).distinct().withColumn("fingerprint", F.sha2(as_json, 256))
+    untimed = messages.where(~is_epoch("ts")).distinct().withColumn("digest", row_digest())
     concurrently(
         lake.spark,
         [
             lambda: _merge(latest_messages(lake), offered, is_later),
-            lambda: untimed_messages(lake).append_new(untimed, ["fingerprint"]),
+            lambda: untimed_messages(lake).append_new(untimed, ["digest"]),
         ],
     )
 
 
 def store_users(users: DataFrame, lake: Lake) -> None:
-    """Fill the users table from existing records. A user it already holds must be newer to count."""
+    """Fill the users table from existing records. One that it holds only yields to a newer."""
     offered = _newest_records(users, "stored")
     _merge(latest_users(lake), offered, _updated("offered") > _updated("stored"))
 

@@ -24,15 +24,23 @@ CLUSTERED_TABLE = "messages_clustered"
 def write_records(records: DataFrame, lake: Lake) -> None:
     """Write the datasets behind the `MESSAGE_TABLES` from a table of raw records.
 
-    Each partition that the records touch is replaced, so they must hold it whole.
+    Each partition that the records touch is replaced, so they must hold it whole. Records are
+    shuffled before their reactions multiply them.
     """
-    dated = with_month(records)
-    writes = [
-        partial(lake.clean(name).replace_partitions, DATASET_BUILDERS[name](dated, "month"))
-        for name in MESSAGE_TABLES
-    ]
+    arranged = with_month(records).hint("rebalance", *lake.layout)
+
+    def write(name: str) -> None:
+        rows = DATASET_BUILDERS[name](arranged, "month")
+        lake.clean(name).replace_partitions(rows, arranged=True)
+
     with many_folders(lake.spark):
-        concurrently(lake.spark, writes)
+        concurrently(lake.spark, [partial(write, name) for name in MESSAGE_TABLES])
+
+
+def publish(lake: Lake, database: str) -> None:
+    """Create or update the four user tables and the three message tables."""
+    publish_user_tables(lake, database)
+    publish_message_tables(lake, database)
 
 
 def publish_message_tables(lake: Lake, database: str) -> None:
@@ -42,7 +50,7 @@ def publish_message_tables(lake: Lake, database: str) -> None:
     """
     _create_database(lake, database)
 
-    def publish(name: str) -> None:
+    def publish_table(name: str) -> None:
         declared = lake.clean(name)
         found = Dataset.discover(lake.spark, declared.path) or declared
         if name != "reactions":
@@ -52,7 +60,7 @@ def publish_message_tables(lake: Lake, database: str) -> None:
         for outdated in lake.outdated_slices(name).toLocalIterator():
             catalog.hide_partition(lake.spark, table, outdated.asDict())
 
-    concurrently(lake.spark, [partial(publish, name) for name in MESSAGE_TABLES])
+    concurrently(lake.spark, [partial(publish_table, name) for name in MESSAGE_TABLES])
 
 
 def publish_user_tables(lake: Lake, database: str) -> None:
@@ -84,13 +92,15 @@ def table_contents(spark: SparkSession, database: str) -> DataFrame:
 def publish_clustered(records: DataFrame, lake: Lake, database: str) -> DataFrame:
     """Replace the table of unchanged messages by channel and month, and return it.
 
-    Each file is sorted by the added `sent_at`, so a query for a span of time skips row groups as
-    well as partitions. A large partition is split among several tasks and files.
+    A large partition is cut into files that each hold a span of the added `sent_at`, in order. A
+    query for some hours therefore skips files as well as partitions.
     """
     rows = with_month(without_notices(records)).withColumn("sent_at", epoch_timestamp("ts"))
     path = f"{lake.root}/clean/{CLUSTERED_TABLE}"
     dataset = Dataset(lake.spark, path, rows.schema, SLICE_KEY, cluster_by=("sent_at",))
-    dataset.replace(rows)
+    # The task of origin lets the ranges also cut through a mass of rows with one and the same time.
+    spans = rows.withColumn("origin", F.spark_partition_id())
+    dataset.replace(spans.repartitionByRange(*SLICE_KEY, "sent_at", "origin"), arranged=True)
     _create_database(lake, database)
     table = catalog.table_name(database, CLUSTERED_TABLE)
     catalog.declare(table, dataset)

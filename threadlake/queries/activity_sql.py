@@ -57,7 +57,8 @@ GROUP BY ALL
 TIMEZONE_REACTION_AFFINITY = f"""
 WITH {_LOCATED_REACTIONS},
 by_chance AS (
-    SELECT abs(a - b) // 3600 AS gap, sum(given * received) / (SELECT count(*) FROM located) AS expected
+    SELECT abs(a - b) // 3600 AS gap,
+           sum(given * received) / (SELECT count(*) FROM located) AS expected
     FROM (SELECT a, count(*) AS given FROM located GROUP BY a),
          (SELECT b, count(*) AS received FROM located GROUP BY b)
     GROUP BY gap),
@@ -101,7 +102,8 @@ FROM waits GROUP BY channel_name
 USER_ENGAGEMENT = f"""
 WITH {USES}, {CURRENT_NAMES},
 written AS (
-    SELECT "user" AS id, count(*) - count(parent_user_id) AS roots, count(parent_user_id) AS replies,
+    SELECT "user" AS id, count(*) - count(parent_user_id) AS roots,
+           count(parent_user_id) AS replies,
            sum(list_count(reactors))::BIGINT AS received,
            count(DISTINCT channel_name) AS places, count(DISTINCT file_date) AS dates
     FROM messages GROUP BY "user"),
@@ -122,6 +124,7 @@ cohorts AS (
            count(*) OVER (PARTITION BY min(month)) AS cohort_users
     FROM messages WHERE "user" IS NOT NULL GROUP BY "user")
 SELECT cohort_month, date_diff('month', first_day, file_date)::INTEGER AS months_since,
-       count(DISTINCT "user") AS active_users, cohort_users, active_users / cohort_users AS retention
+       count(DISTINCT "user") AS active_users, cohort_users,
+       active_users / cohort_users AS retention
 FROM messages JOIN cohorts USING ("user") GROUP BY cohort_month, months_since, cohort_users
 """

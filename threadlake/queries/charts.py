@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlake.operators import activity, emojis, messages, terms, timezones
-from threadlake.operators.interactions import reaction_actions, reply_actions
-from threadlake.operators.named_graphs import NamedGraphs
-from threadlake.plans import dashboard, query_cost
+from threadlake.operators.interactions import all_actions, reaction_actions, reply_actions
+from threadlake.operators.named_graphs import NamedGraphs, channel_graphs
+from threadlake.operators.users import identified
+from threadlake.plans import dashboard, query_cost, warehouse
 from threadlake.plans.end_to_end import export_to_charts
+from threadlake.plans.lake import BY_MONTH
+from threadlake.plans.load_users import write_users
 from threadlake.queries.workspace import lexicon_of, new_lake, new_name, root_texts
 from threadlake.runtime.scratch import new_folder
 from threadlake.sinks.datasets import save
@@ -17,9 +20,8 @@ from threadlake.sources.export import Export
 
 def message_counts_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """The activity chart: roots and replies per day, and the monthly mean of the daily roots."""
-    records = Export(spark, folder).records
-    roots, replies = messages.root_messages(records), messages.thread_replies(records)
-    return save(activity.counts_over_time(roots, replies), new_folder(spark, "message_counts"))
+    chart = activity.record_counts_over_time(Export(spark, folder).records)
+    return save(chart, new_folder(spark, "message_counts"))
 
 
 def user_timezones_top30(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +42,13 @@ def word_cloud_terms(spark: SparkSession, folder: str) -> DataFrame:
     return save(chart, new_folder(spark, "word_cloud"))
 
 
+def word_cloud_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The word cloud with fixed two-word phrases in place of the terms that they are made of."""
+    export = Export(spark, folder)
+    chart = terms.phrase_cloud(root_texts(export), lexicon_of(export))
+    return save(chart, new_folder(spark, "phrase_cloud"))
+
+
 def reply_network_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Write the graph of who replies to whom and return its edges."""
     export = Export(spark, folder)
@@ -54,10 +63,29 @@ def reaction_network_graph(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.write_graph(graphs, new_folder(spark, "reaction_graph"))
 
 
+def channel_reactions_top10(spark: SparkSession, folder: str) -> DataFrame:
+    """The reaction chart of each channel, for all channels in one run."""
+    return emojis.most_used_by_channel(messages.reactions(Export(spark, folder).records))
+
+
+def channel_word_clouds(spark: SparkSession, folder: str) -> DataFrame:
+    """The word cloud of each channel, for all channels in one run."""
+    export = Export(spark, folder)
+    return terms.channel_clouds(root_texts(export), lexicon_of(export))
+
+
+def channel_network_graphs(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges of each channel's own reply and reaction graphs, for all channels in one run."""
+    export = Export(spark, folder)
+    return channel_graphs(all_actions(export.records), export.users)
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all eight chart tables from named tables and return them stacked."""
     export, target = Export(spark, folder), new_folder(spark, "charts")
-    dashboard.refresh(spark, _views_of(export), lexicon_of(export), target)
+    names = dashboard.DashboardTables.with_prefix(new_name())
+    dashboard.expose_views(export.records, export.users, names)
+    dashboard.refresh(spark, names, lexicon_of(export), target)
     return dashboard.stacked_charts(spark, target)
 
 
@@ -75,11 +103,9 @@ def export_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def query_bytes_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """The bytes that each dashboard query is expected to process, and those it does."""
-    return query_cost.dashboard_costs(spark, _views_of(Export(spark, folder)))
-
-
-def _views_of(export: Export) -> dashboard.DashboardTables:
-    names = dashboard.DashboardTables.with_prefix(new_name())
-    dashboard.expose_views(export.records, export.users, names)
-    return names
+    """Publish the tables, and give the bytes each dashboard query should process and does."""
+    export, lake, database = Export(spark, folder), new_lake(spark, BY_MONTH), new_name()
+    write_users(identified(export.users), lake)
+    warehouse.write_records(export.records, lake)
+    warehouse.publish(lake, database)
+    return query_cost.dashboard_costs(spark, dashboard.DashboardTables.in_database(database))

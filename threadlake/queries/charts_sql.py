@@ -2,6 +2,7 @@
 
 from threadlake.queries.networks_sql import EDGE_WEIGHT_DISTRIBUTION
 from threadlake.queries.shared_sql import (
+    ACTIONS,
     FILE_RECORDS,
     FILE_USERS,
     MESSAGES,
@@ -9,6 +10,7 @@ from threadlake.queries.shared_sql import (
     TERMS,
     USES,
 )
+from threadlake.queries.topics_sql import WORD_COLLOCATIONS
 
 MESSAGE_COUNTS_OVER_TIME = f"""
 WITH {MESSAGES},
@@ -42,6 +44,61 @@ SELECT term, count(*) AS occurrences, count(*) / max(count(*)) OVER () AS relati
 FROM terms GROUP BY term QUALIFY rank <= 200
 """
 
+WORD_CLOUD_PHRASES = f"""
+WITH {TERMS},
+phrases AS MATERIALIZED ({WORD_COLLOCATIONS}),
+singles AS (SELECT term, count(*) AS total FROM terms GROUP BY term),
+entries AS (
+    SELECT first_term || ' ' || second_term AS term, occurrences AS n FROM phrases
+    UNION ALL
+    SELECT term, total
+        - (SELECT coalesce(sum(occurrences), 0) FROM phrases WHERE first_term = term)
+        - (SELECT coalesce(sum(occurrences), 0) FROM phrases WHERE second_term = term)
+    FROM singles)
+SELECT term, n::BIGINT AS occurrences, n / max(n) OVER () AS relative,
+       row_number() OVER (ORDER BY n DESC, term)::INTEGER AS rank
+FROM entries WHERE n > 0 QUALIFY rank <= 200
+"""
+
+CHANNEL_REACTIONS_TOP10 = f"""
+WITH {USES}
+SELECT channel_name, name, count(*) AS uses,
+       row_number() OVER (PARTITION BY channel_name ORDER BY count(*) DESC, name)::INTEGER AS rank
+FROM uses WHERE name IS NOT NULL GROUP BY channel_name, name QUALIFY rank <= 10
+"""
+
+CHANNEL_WORD_CLOUDS = f"""
+WITH {TERMS}
+SELECT channel_name, term, count(*) AS occurrences,
+       count(*) / max(count(*)) OVER (PARTITION BY channel_name) AS relative,
+       row_number() OVER (PARTITION BY channel_name ORDER BY count(*) DESC, term)::INTEGER AS rank
+FROM terms GROUP BY channel_name, term QUALIFY rank <= 200
+"""
+
+CHANNEL_NETWORK_GRAPHS = f"""
+WITH {ACTIONS},
+named AS (
+    SELECT links.*, s.name AS source_name, t.name AS target_name
+    FROM (SELECT *, count(*) AS weight FROM actions GROUP BY ALL HAVING count(*) >= 10) links
+    LEFT JOIN chat_users s ON s.id = source AND s.id <> 'id'
+    LEFT JOIN chat_users t ON t.id = target AND t.id <> 'id'),
+nodes AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY channel_name, network ORDER BY label NULLS FIRST) - 1 AS id
+    FROM (SELECT channel_name, network, source_name AS label FROM named
+          UNION SELECT channel_name, network, target_name FROM named))
+SELECT l.channel_name, l.network, f.id AS from_id, t.id AS to_id, f.label AS from_label,
+       t.label AS to_label, weight AS value, weight::VARCHAR AS title
+FROM named l
+JOIN nodes f ON f.channel_name = l.channel_name AND f.network = l.network
+            AND f.label = source_name
+JOIN nodes t ON t.channel_name = l.channel_name AND t.network = l.network
+            AND t.label IS NOT DISTINCT FROM target_name
+QUALIFY row_number() OVER (
+    PARTITION BY l.channel_name, l.network, least(f.id, t.id), greatest(f.id, t.id)
+    ORDER BY f.id, target, source) = 1
+"""
+
 
 def _graph(network: str) -> str:
     return f"""

@@ -15,7 +15,6 @@ from threadlake.plans.lake import BY_MONTH
 from threadlake.plans.load_users import load_users
 from threadlake.queries.workspace import columns_first, new_lake, new_name
 from threadlake.runtime.scratch import checkpoint, new_folder
-from threadlake.runtime.sizing import spread
 from threadlake.schemas import BOOLEAN, INT, MESSAGE, SLICE_KEY, schema_of
 from threadlake.sinks import catalog
 from threadlake.sources.day_files import day_files, parse_records, read_records
@@ -122,8 +121,8 @@ def schema_evolution_load(spark: SparkSession, folder: str) -> DataFrame:
     table = catalog.table_name(database, "messages")
     catalog.create_database(spark, database, f"{root}/warehouse")
     for first_month, last_month, schema in SCHEMA_HISTORY:
-        records = parse_records(files.where(F.col("month").between(first_month, last_month)), schema)
-        load_evolving(without_notices(records), table, f"{root}/messages")
+        due = files.where(F.col("month").between(first_month, last_month))
+        load_evolving(without_notices(parse_records(due, schema)), table, f"{root}/messages")
     return spark.table(table).select(
         *SLICE_KEY, "ts", "user", "reply_count", "reply_users_count", "is_locked"
     )
@@ -132,7 +131,7 @@ def schema_evolution_load(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_tables_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the root message, reply and reaction tables and report them per channel."""
     lake, database = new_lake(spark, BY_MONTH), new_name()
-    warehouse.write_records(spread(Export(spark, folder).records), lake)
+    warehouse.write_records(Export(spark, folder).records, lake)
     warehouse.publish_message_tables(lake, database)
     return warehouse.table_contents(spark, database)
 

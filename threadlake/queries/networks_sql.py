@@ -69,7 +69,8 @@ FROM found WHERE source <> target GROUP BY ALL
 
 USER_TRIANGLES = f"""
 WITH {ACTIONS},
-neighbours AS MATERIALIZED (SELECT source, target FROM actions UNION SELECT target, source FROM actions),
+neighbours AS MATERIALIZED (
+    SELECT source, target FROM actions UNION SELECT target, source FROM actions),
 closed AS (
     SELECT a.source AS user_id, count(*) AS n
     FROM neighbours a

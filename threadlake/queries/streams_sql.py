@@ -56,7 +56,9 @@ WHERE root.parent_user_id IS NULL AND reply.parent_user_id IS NOT NULL
 
 STREAM_UNANSWERED_ROOTS = f"""
 WITH {MESSAGES},
-used AS (SELECT *, sent + 86400000000 AS due FROM messages WHERE sent IS NOT NULL AND "user" IS NOT NULL)
+used AS (
+    SELECT *, sent + 86400000000 AS due FROM messages
+    WHERE sent IS NOT NULL AND "user" IS NOT NULL)
 SELECT DISTINCT channel_name, ts, "user", make_timestamp(due) AS due_at
 FROM used root
 WHERE parent_user_id IS NULL AND due < (SELECT max(sent) FROM used)

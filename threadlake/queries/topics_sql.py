@@ -26,7 +26,8 @@ FROM pairs QUALIFY rank <= 200
 WORD_COLLOCATIONS = f"""
 WITH {_PAIRS},
 margins AS (
-    SELECT *, occurrences::DOUBLE AS o, sum(occurrences) OVER (PARTITION BY first_term)::DOUBLE AS a,
+    SELECT *, occurrences::DOUBLE AS o,
+           sum(occurrences) OVER (PARTITION BY first_term)::DOUBLE AS a,
            sum(occurrences) OVER (PARTITION BY second_term)::DOUBLE AS b,
            sum(occurrences) OVER ()::DOUBLE AS n
     FROM pairs),

@@ -6,7 +6,10 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlake.runtime import footers
+
 _ROW_GROUP_BYTES = 128 << 20
+_MIN_SPLIT_BYTES = 4 << 20
 _MIN_TASK_BYTES = 128 << 10
 _MIN_TASK_ROWS = 25_000
 _MAX_TASK_ROWS = 2_000_000
@@ -40,12 +43,18 @@ def spread(scan: DataFrame) -> DataFrame:
     This pays off before costly per-row work such as parsing. A table with a file or a row group for
     every core is returned as it is, so large inputs are never shuffled for it.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(scan)
+    spark = scan.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(scan)
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    if size >= cores * _ROW_GROUP_BYTES or tasks < 2 * max(1, len(scan.inputFiles())):
+    if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
+        return scan
+    files = scan.inputFiles()
+    if 2 * len(files) > tasks:
         return scan
-    return scan.repartition(tasks)
+    tables = [file for file in files if file.endswith(".parquet")]
+    row_groups = sum(len(footers.row_groups(spark, file)) for file in tables)
+    splits = min(row_groups, math.ceil(size / _MIN_SPLIT_BYTES))
+    return scan if 2 * splits > tasks else scan.repartition(tasks)
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:

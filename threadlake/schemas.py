@@ -10,6 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -22,6 +23,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+BINARY = BinaryType()
 BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()

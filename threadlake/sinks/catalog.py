@@ -56,7 +56,7 @@ def declare(table: str, dataset: Dataset) -> None:
 
 def hide_partition(spark: SparkSession, table: str, partition: Mapping[str, str]) -> None:
     """Take a partition out of an external table. Its files stay where they are."""
-    values = ", ".join(f"{_identifier(key)} = {_literal(value)}" for key, value in partition.items())
+    values = ", ".join(f"{_identifier(key)} = {_literal(partition[key])}" for key in partition)
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({values})")
 
 

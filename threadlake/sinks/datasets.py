@@ -78,15 +78,17 @@ class Dataset:
     def _tuned(self) -> AbstractContextManager[None]:
         return many_folders(self.spark) if self.partition_by else nullcontext()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole dataset."""
-        self._write(rows, "overwrite", "static")
+    def replace(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Make `rows` the whole dataset.
+
+        Pass `arranged` if the rows of a partition already lie together, which saves the shuffle.
+        """
+        self._write(rows, "overwrite", "static", arranged)
 
     def replace_partitions(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the partitions that `rows` have rows for and leave all others untouched.
 
-        The new files are staged out of sight and moved in when all are complete. Pass `arranged`
-        if the rows of a partition already lie together, which saves the shuffle.
+        The new files are staged out of sight and moved in when all are complete.
         """
         self._write(rows, "overwrite", "dynamic", arranged)
 
@@ -106,6 +108,7 @@ class Dataset:
         rows = conform(rows, self.schema)
         if self.partition_by and not arranged:
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         with self._tuned():
             writer = filesystem.writer(rows).mode(mode).option("partitionOverwriteMode", scope)

@@ -71,15 +71,18 @@ class VersionedTable:
         if changes and self.cluster_by in values.columns:
             low, high = values.agg(F.min(self.cluster_by), F.max(self.cluster_by)).first()
             changes = [part.where(F.col(self.cluster_by).between(low, high)) for part in changes]
+        # Any number of rows can share a part of the key, but only a few the whole of it.
+        join = DataFrame.join if set(values.columns) == set(self.key) else lookup
         wanted = values.distinct()
-        return self._visible([lookup(part, wanted, wanted.columns, "left_semi") for part in changes])
+        return self._visible([join(part, wanted, wanted.columns, "left_semi") for part in changes])
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Store `rows` as that version, unless it exists. Rows with `REMOVED` set remove a key."""
         if version < self.next_version():
             return
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        self._write(version, version, rows.withColumns({_VERSION: F.lit(version), REMOVED: removed}))
+        changes = rows.withColumns({_VERSION: F.lit(version), REMOVED: removed})
+        self._write(version, version, changes)
         span = 1
         while (version + 1) % (span * self.fold_every) == 0:
             span *= self.fold_every
@@ -120,17 +123,17 @@ class VersionedTable:
         return live
 
     def _changes(self, before: int | None) -> list[DataFrame]:
-        """The oldest folder, which tends to hold most rows, and all later ones together."""
+        """The stored rows. With a key, those of the oldest folder, usually most, come apart."""
         live = self._live(before)
-        return [self._scan(folders) for folders in (live[:1], live[1:]) if folders]
+        parts = (live[:1], live[1:]) if self.key else (live,)
+        return [self._scan(folders) for folders in parts if folders]
 
     def _visible(self, changes: list[DataFrame]) -> DataFrame:
         if not changes:
             return empty_frame(self.spark, self.schema)
         rows = changes[0]
         for later in changes[1:]:
-            unchanged = rows.join(later, list(self.key), "anti") if self.key else rows
-            rows = unchanged.unionByName(self._newest(later))
+            rows = rows.join(later, list(self.key), "anti").unionByName(self._newest(later))
         return rows.where(~F.col(REMOVED)).select(*self.schema.names)
 
     def _newest(self, changes: DataFrame) -> DataFrame:

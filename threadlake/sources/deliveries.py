@@ -23,17 +23,27 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
 def read_folder(spark: SparkSession, source: str) -> DataFrame:
     """Each file under `source` as a delivery, dated by its last change.
 
-    Paths are relative to the folder. Spark does not list files of zero bytes, nor names that start
-    with a dot or an underscore.
+    Paths are relative to the folder, and a file that fails a condition on its path is not opened.
+    Spark does not list files of zero bytes, nor names that start with a dot or an underscore.
     """
     folder = filesystem.qualified(spark, source)
     if filesystem.is_file(spark, source):
         folder = folder.rpartition("/")[0]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
-    path = F.substr("path", F.lit(len(folder.rstrip("/")) + 2))
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = F.substr(location, F.lit(len(folder.rstrip("/")) + 2))
     return files.select(
         F.xxhash64(path, "modificationTime", "length").alias("file_id"),
         path.alias("path"),
         F.col("modificationTime").alias("delivered_at"),
         F.col("content").cast("string").alias("content"),
     )
+
+
+def read_inferred(spark: SparkSession, source: str) -> DataFrame:
+    """The objects in the JSON files under `source`, with all the fields that they turn out to have.
+
+    This is for exploring an export: it reads every file twice, and its schema follows the data.
+    """
+    reader = spark.read.options(multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    return reader.json(filesystem.require(spark, source))

@@ -9,18 +9,28 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from threadlake.runtime import filesystem
+from threadlake.runtime.session import settings
 from threadlake.schemas import MESSAGE_RECORD
 from threadlake.sinks.versioned import VersionedTable
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that folds arriving Parquet files into tables under `target`.
 
     Batch n becomes version n of each table, and is computed from the versions before n only. A
     batch that Spark repeats after a stop therefore writes just the versions that are still missing.
+    The files have the `source_schema`, but need not hold the job's `unused_columns`.
     """
 
     source_schema: StructType = MESSAGE_RECORD
+    unused_columns: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, target: str) -> None:
@@ -45,11 +55,13 @@ class StreamJob(ABC):
         checkpoint: str,
         files_per_batch: int = 1_000,
         interval: str | None = None,
+        state_on_disk: bool = True,
     ) -> StreamingQuery:
         """Start or resume reading the folder `source`.
 
         With an `interval` such as `5 minutes` the job keeps looking for new files. Without one it
-        works through the files that are there and ends.
+        works through the files that are there and ends. State never expires, so it is kept on the
+        executors' disks rather than in their memory, unless the caller knows it to be small.
         """
         has_progress = filesystem.exists(self.spark, f"{checkpoint}/offsets")
         if not has_progress and filesystem.exists(self.spark, f"{self.target}/tables"):
@@ -59,14 +71,15 @@ class StreamJob(ABC):
             filesystem.require(self.spark, source)
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(arriving)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
-            .start()
         )
+        with settings(self.spark, _STATE_ON_DISK if state_on_disk else {}):
+            return writer.start()
 
     def _table(
         self,

@@ -24,6 +24,7 @@ class _RunningCounts(StreamJob):
     Each task counts its own rows before the shuffle, so a hot key reaches its state as a few rows.
     """
 
+    unused_columns = ("client_msg_id", "text")
     output_mode = "update"
     schema: StructType
     key: tuple[str, ...]

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlake.functions.columns import row_digest
 from threadlake.functions.times import is_epoch
 from threadlake.operators.messages import without_notices
-from threadlake.runtime.scratch import checkpoint
-from threadlake.schemas import MESSAGE_RECORD, subset
+from threadlake.schemas import BINARY, MESSAGE_RECORD, schema_of, subset
 from threadlake.streaming.base import StreamJob
 
 _IDENTITY = subset(MESSAGE_RECORD, ("channel_name", "ts", "user", "parent_user_id", "text"))
@@ -16,21 +16,24 @@ _IDENTITY = subset(MESSAGE_RECORD, ("channel_name", "ts", "user", "parent_user_i
 class FirstAppearances(StreamJob):
     """Appends the messages of a batch that the table does not hold yet.
 
-    The table is its own memory. A streaming `dropDuplicates` would hold every message ever seen in
-    the state store as well, and would send all copies of one message to a single task.
+    The table is its own memory, and is searched by a SHA-256 of each row so that no stored text is
+    read again. A streaming `dropDuplicates` would hold every message ever seen in the state store
+    as well, and would send all copies of one message to a single task.
     """
 
+    unused_columns = ("client_msg_id", "reactions")
+
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.table = self._table("messages", _IDENTITY, cluster_by="ts")
+        self.table = self._table("messages", schema_of(_IDENTITY, digest=BINARY), cluster_by="ts")
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        return without_notices(arriving).where(is_epoch("ts")).select(*_IDENTITY.names)
+        timed = without_notices(arriving).where(is_epoch("ts")).select(*_IDENTITY.names)
+        return timed.withColumn("digest", row_digest())
 
     def store(self, batch: DataFrame, version: int) -> None:
-        offered = checkpoint(batch.distinct())
-        seen = self.table.matching(offered.select("channel_name", "ts"), before=version)
-        self.table.commit(version, offered.subtract(seen))
+        seen = self.table.matching(batch.select("channel_name", "ts"), before=version)
+        self.table.commit(version, batch.dropDuplicates(["digest"]).join(seen, "digest", "anti"))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("digest")

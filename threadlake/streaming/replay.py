@@ -6,29 +6,35 @@ import math
 
 from pyspark.sql import DataFrame
 
+from threadlake.runtime import filesystem
 from threadlake.runtime.scratch import new_folder
 from threadlake.runtime.session import settings
 from threadlake.runtime.sizing import partitions_for
 from threadlake.streaming.base import StreamJob
 
+# The state of an archive with up to this many rows fits in the memory of any executor.
+_MAX_ROWS_IN_MEMORY = 2_000_000
+
 
 def replay(job: StreamJob, archive: str, batches: int = 3) -> DataFrame:
     """Stream the Parquet table at `archive` through a new job in about that many batches.
 
     A file is the smallest thing that a stream can take in, so a table with too few files is first
-    cut into more, in its stored order. Any other is read where it lies.
+    cut into more, without the columns that the job has no use for. Any other is read where it lies.
     """
     spark = job.spark
     table = spark.read.schema(job.source_schema).parquet(archive)
     rows = table.count()
     if len(table.inputFiles()) < max(2, batches):
         archive = new_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(rows / batches)).parquet(archive)
+        pieces = filesystem.writer(table.drop(*job.unused_columns))
+        pieces.option("maxRecordsPerFile", math.ceil(rows / batches)).parquet(archive)
         table = spark.read.schema(job.source_schema).parquet(archive)
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     # A stream keeps the number of state partitions that it first starts with.
     with settings(spark, {"spark.sql.shuffle.partitions": str(partitions_for(spark, rows))}):
-        query = job.start(archive, f"{job.target}/checkpoint", files_per_batch)
+        progress, is_large = f"{job.target}/checkpoint", rows > _MAX_ROWS_IN_MEMORY
+        query = job.start(archive, progress, files_per_batch, state_on_disk=is_large)
     try:
         query.awaitTermination()
     finally:

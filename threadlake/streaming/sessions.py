@@ -27,6 +27,8 @@ class UserSessions(StreamJob):
     however much that member writes.
     """
 
+    unused_columns = ("client_msg_id", "text", "reactions")
+
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
         self.table = self._table("sessions", _SESSION, ("user", "first"), "first")

@@ -33,6 +33,8 @@ def _by_thread(records: DataFrame) -> DataFrame:
 class ReplyMatches(StreamJob):
     """Appends each pair of a root and a reply within seven days, once both have arrived."""
 
+    unused_columns = ("client_msg_id", "text", "reactions")
+
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
         # A post is a root if its `reply_ts` is null.
@@ -84,6 +86,8 @@ class UnansweredRoots(StreamJob):
     time, and is withdrawn whenever a timely answer turns up, however late that is delivered.
     """
 
+    unused_columns = ("client_msg_id", "text", "reactions")
+
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
         # The least and the greatest id tell whether anyone but a given user has answered, so a
