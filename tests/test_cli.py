@@ -10,7 +10,7 @@ import pytest
 from tests.builders import delivery, message, reaction, table, write_files
 from tests.compare import assert_same
 from threadlake import cli
-from threadlake.plans.dashboard import stacked_charts
+from threadlake.plans.dashboard import read_charts, stack_charts
 from threadlake.schemas import DELIVERY
 
 FILES = {
@@ -63,11 +63,13 @@ def test_the_single_commands_lead_from_files_to_charts(spark, export, lake, data
         f"dashboard {tmp_path}/charts --database {database} --channels general",
     ):
         assert _status(command) == 0
-    charts = stacked_charts(spark, f"{tmp_path}/charts").where("artifact != 'message_counts'")
-    assert_same(charts.select("item", "value"), [("spark", 2.0), ("february", 1.0), ("up", 1.0)])
+    charts = stack_charts(read_charts(spark, f"{tmp_path}/charts"))
+    plotted = charts.where("artifact != 'message_counts'").select("item", "value")
+    assert_same(plotted, [("spark", 2.0), ("february", 1.0), ("up", 1.0)])
 
     statement = f"SELECT name FROM {database}.users_identity"
     assert cli.main(["sql", statement, "--output", f"{tmp_path}/names"]) == 0
+    assert cli.main(["sql", "SELECT 'other'", "--output", f"{tmp_path}/names"]) == 1
     assert_same(spark.read.parquet(f"{tmp_path}/names"), [("ana",)])
 
 

@@ -10,7 +10,8 @@ import pytest
 from tests.builders import at, delivery, frame, message, reaction, write_files
 from tests.compare import assert_same
 from tests.odd_export import DAMAGED_CONTENTS
-from threadlake.schemas import DELIVERY
+from threadlake.operators.profiling import field_inventory
+from threadlake.schemas import DELIVERY, USER
 from threadlake.sources.day_files import read_records
 from threadlake.sources.deliveries import read_deliveries, read_inferred
 from threadlake.sources.user_files import damaged_pages, read_user_lines, read_users
@@ -113,3 +114,17 @@ def test_a_users_file_with_one_object_per_line_can_be_read_in_splits(spark, tmp_
     whole = read_users(read_deliveries(spark, f"{folder}/users.json"))
     assert_same(read_user_lines(spark, folder), whole)
     assert_same(whole.select("id", "name", "tz_offset"), [("U1", "ana", None), ("U2", None, None)])
+
+
+def test_the_inventory_tells_the_json_type_of_any_value(spark):
+    values = {
+        "null": ["null"],
+        "boolean": ["true", "false"],
+        "number": ["0", "-1.5", "1e400", "9" * 60],
+        "string": ['""', '"1"', '"null"', '"[]"'],
+        "array": ["[]", '[1, "a", {}]'],
+        "object": ["{}", '{"a": {"b": null}}'],
+    }
+    content = ", ".join(f'{{"x": {value}}}' for texts in values.values() for value in texts)
+    inventory = field_inventory(frame(spark, DELIVERY, [delivery(1, "f", f"[{content}]")]), USER)
+    assert_same(inventory, [("x", name, len(texts), 1, False) for name, texts in values.items()])

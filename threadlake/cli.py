@@ -26,7 +26,6 @@ from threadlake.plans.query_cost import dashboard_costs
 from threadlake.queries.index import ready_made_queries
 from threadlake.runtime import filesystem
 from threadlake.runtime.session import empty_frame, start_session
-from threadlake.sinks.datasets import save
 from threadlake.sources.deliveries import read_deliveries, read_inferred
 from threadlake.sources.export import TABLES
 from threadlake.streaming.counts import DailyActivity, EmojiWindows, StrongLinks
@@ -173,7 +172,7 @@ def _add_word_lists(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--output", help="write Parquet here instead of showing the first rows")
+    parser.add_argument("--output", help="a new folder to write to instead of showing some rows")
 
 
 def _month(text: str) -> str:
@@ -312,6 +311,6 @@ def _read_table(spark: SparkSession, table: str, path: str | None) -> DataFrame:
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
-        save(rows, output)
+        filesystem.writer(rows).mode("errorifexists").parquet(output)
     else:
         rows.show(truncate=60)

@@ -22,15 +22,15 @@ _LAYOUT = (
 # All Unicode white space. Spark's plain `trim` knows only U+0020.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# Markup tags. `.[^>]*+>` means the same as the lazy `.+?>` but never backtracks.
-_MENTION = r"<@.[^>]*+>"
-_LABELLED_LINK = r"<http.[^|]*+\|.[^>]*+>"
-_BARE_LINK = r"<http.[^>]*+>"
-_SINGLE_LINK = r"<http[^>]++>"
+# Markup tags, each as the patterns of its opening and of its rest. `.[^>]*+>` means the same as
+# the lazy `.+?>` but never backtracks. If one of these opens and does not close, no later one can.
+_MENTION = ("<@", r".[^>]*+>")
+_LABELLED_LINK = ("<http", r".[^|]*+\|.[^>]*+>")
+_BARE_LINK = ("<http", r".[^>]*+>")
+_SINGLE_LINK = ("<http(?!>)", r"[^>]++>")
 
-# Each tag with the pattern of its opening. If a tag opens and does not close, no later one can.
-_DEFAULT_TAGS = ((_MENTION, "<@"), (_LABELLED_LINK, "<http"), (_BARE_LINK, "<http"))
-_STRICT_TAGS = ((_MENTION, "<@"), (_SINGLE_LINK, "<http[^>]"))
+_DEFAULT_TAGS = (_MENTION, _LABELLED_LINK, _BARE_LINK)
+_STRICT_TAGS = (_MENTION, _SINGLE_LINK)
 
 _MENTIONED_USER = r"<@([A-Z0-9]++)(?:\|[^<>]*+)?>"
 _WORD = r"[\p{L}\p{N}_]+"
@@ -55,10 +55,11 @@ def _delete_tags(text: Column, tags: Sequence[tuple[str, str]]) -> Column:
     """Delete each kind of tag in one pass.
 
     An opening that never closes matches the rest of the text and is put back as it was, so a long
-    text full of unclosed markup takes linear time.
+    text full of unclosed markup takes linear time. The pattern starts with the bare opening, to
+    which the search can skip.
     """
-    for tag, opening in tags:
-        text = F.regexp_replace(text, f"(?s){tag}|({opening}.*)", "$1")
+    for opening, rest in tags:
+        text = F.regexp_replace(text, f"{opening}(?s:{rest}|(?<=({opening}))(.*))", "$1$2")
     return text
 
 

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlake.operators.ranking import number_rows
+from threadlake.runtime.scratch import checkpoint
 from threadlake.runtime.session import cached
 from threadlake.runtime.sizing import spread
 
@@ -99,9 +101,7 @@ def fit_mixture(
 ) -> Mixture:
     """Learn that many components from the non-empty arrays of text in the column `bag`."""
     with cached(spread(rows.select(bag))) as bags:
-        counts = bags.select(F.explode(bag).alias("item")).groupBy("item").count()
-        commonest = counts.orderBy(F.desc("count"), "item").limit(max_vocabulary).toArrow()
-        vocabulary = commonest["item"].combine_chunks()
+        vocabulary = _commonest(bags.select(F.explode(bag).alias("item")), max_vocabulary)
         start = np.random.default_rng(seed).gamma(10, size=(components, len(vocabulary) + 1))
         model = Mixture(vocabulary, _normalised(start))
         for _ in range(passes if len(vocabulary) else 0):
@@ -109,6 +109,17 @@ def fit_mixture(
         return model
 
 
+def _commonest(items: DataFrame, limit: int) -> pa.Array:
+    """At most `limit` items, by falling frequency."""
+    counts = checkpoint(items.groupBy("item").count())
+    if counts.count() > limit:
+        # A sorted limit this large would send that many rows of every partition to a single task.
+        ranked = number_rows(counts.withColumn("all", F.lit(0)), "all", [F.desc("count"), "item"])
+        counts = ranked.where(F.col("position") < limit)
+    in_order = counts.toArrow().sort_by([("count", "descending"), ("item", "ascending")])
+    return in_order["item"].combine_chunks()
+
+
 def _normalised(counts: np.ndarray) -> np.ndarray:
     return counts / counts.sum(axis=1, keepdims=True)
 

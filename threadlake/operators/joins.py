@@ -51,11 +51,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int) -> Column |
     None if there are no such keys. There cannot be more than twice as many as partitions, and only
     their hashes are collected.
     """
-    counts = rows.select(F.xxhash64(*keys).alias("digest")).rollup("digest").count()
-    sizes = dict(counts.orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
-    least = max(MIN_HOT_ROWS, sizes.pop(None, 0) / partitions / 2)
-    hot = [digest for digest, size in sizes.items() if size > least]
-    return F.xxhash64(*keys).isin(hot) if hot else None
+    digest = F.xxhash64(*keys)
+    counts = rows.groupBy(digest.alias("digest")).count()
+    least = counts.agg(F.greatest(F.sum("count") / (2 * partitions), F.lit(MIN_HOT_ROWS))).scalar()
+    hot = [row.digest for row in counts.where(F.col("count") > least).collect()]
+    return digest.isin(hot) if hot else None
 
 
 def describe_ends(

@@ -24,13 +24,14 @@ MIN_TERM_LENGTH = 3
 # Up to this many entries, the word lists travel with the plan instead of being joined.
 MAX_INLINE_ENTRIES = 100_000
 
-_ENTRIES_PER_BUCKET = 2
 _NO_TERM = ""
 
 
 def is_term_shaped(word: Column) -> Column:
     """Whether a word is long enough to be a term and is more than a number."""
-    return (F.length(word) >= MIN_TERM_LENGTH) & word.rlike(r"\P{N}")
+    # Nearly all words start with a plain letter, which spares them the pattern.
+    is_no_number = word.between("a", "zz") | word.rlike(r"\P{N}")
+    return (F.length(word) >= MIN_TERM_LENGTH) & is_no_number
 
 
 def count_words(texts: DataFrame, *by: str) -> DataFrame:
@@ -107,7 +108,7 @@ def _inline_table(rewrites: dict[str, str]) -> tuple[int, Column]:
 
     Spark searches a map from its start, which would be slow with all entries in one.
     """
-    buckets: list[dict[str, str]] = [{} for _ in range(len(rewrites) // _ENTRIES_PER_BUCKET + 1)]
+    buckets: list[dict[str, str]] = [{} for _ in range(len(rewrites) + 1)]
     for word, rewrite in rewrites.items():
         buckets[zlib.crc32(word.encode()) % len(buckets)][word] = rewrite
     return len(buckets), F.from_json(F.lit(json.dumps(buckets)), "array<map<string,string>>")

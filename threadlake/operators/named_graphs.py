@@ -15,16 +15,26 @@ from pyspark.sql import functions as F
 from threadlake.operators.interactions import STRONG, strong_links
 from threadlake.operators.joins import describe_ends, lookup
 from threadlake.operators.ranking import number_rows
-from threadlake.operators.users import members, recorded_names
+from threadlake.operators.users import recorded_names
 from threadlake.runtime.scratch import stage
 
 EDGE_MODES = ("first", "sum", "directed")
 
+_RECORD_COUNTS = ("source_count", "target_count")
+
 
 def named_links(actions: DataFrame, users: DataFrame, min_weight: int = STRONG) -> DataFrame:
     """The strong links, once for every combination of user records that match their two ends."""
-    names = members(users).select("id", "name")
-    return describe_ends(strong_links(actions, min_weight), names)
+    links = _counted_links(actions, users, min_weight)
+    for count in _RECORD_COUNTS:
+        links = links.withColumn(count, F.explode(F.sequence(F.lit(1), count)))
+    return links.drop(*_RECORD_COUNTS)
+
+
+def _counted_links(actions: DataFrame, users: DataFrame, min_weight: int) -> DataFrame:
+    """The named links with the `_RECORD_COUNTS` of their ends. Equal records are joined as one."""
+    links = describe_ends(strong_links(actions, min_weight), recorded_names(users))
+    return links.fillna(1, _RECORD_COUNTS)
 
 
 def channel_graphs(actions: DataFrame, users: DataFrame, min_weight: int = STRONG) -> DataFrame:
@@ -44,18 +54,12 @@ class NamedGraphs:
 
     @cached_property
     def _links(self) -> DataFrame:
-        return stage(self._counted_links())
-
-    def _counted_links(self) -> DataFrame:
-        """The `named_links`, with equal rows kept as a number of `copies` instead of repeated."""
-        names = recorded_names(self.users)
-        links = describe_ends(strong_links(self.actions, self.min_weight), names)
-        copies = F.coalesce("source_count", F.lit(1)) * F.coalesce("target_count", F.lit(1))
-        return links.withColumn("copies", copies).drop("source_count", "target_count")
+        return stage(_counted_links(self.actions, self.users, self.min_weight))
 
     def weight_distribution(self) -> DataFrame:
-        """How many named links of each weight a network has."""
-        return self._links.groupBy("network", "weight").agg(F.sum("copies").alias("distribution"))
+        """How many `named_links` of each weight a network has."""
+        copies = F.col("source_count") * F.col("target_count")
+        return self._links.groupBy("network", "weight").agg(F.sum(copies).alias("distribution"))
 
     @cached_property
     def nodes(self) -> DataFrame:

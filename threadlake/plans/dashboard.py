@@ -78,8 +78,8 @@ def refresh(
     lexicon: Lexicon,
     target: str,
     channels: Collection[str] | None = None,
-) -> None:
-    """Replace the table of each of the `CHARTS` under `target`, for some `channels` or for all.
+) -> dict[str, DataFrame]:
+    """Replace and return the tables of the `CHARTS` under `target`, for some `channels` or all.
 
     All charts are computed before any is written. If the files of a table changed meanwhile, the
     charts could contradict each other, so `InputChanged` is raised and the earlier ones stay.
@@ -88,22 +88,29 @@ def refresh(
     charts = _compute(spark, names, lexicon, channels)
     if _input_files(spark, names) != files:
         raise InputChanged("a table changed during the refresh; run it again")
-    concurrently(spark, [partial(save, charts[chart], f"{target}/{chart}") for chart in CHARTS])
+    writes = [partial(save, charts[chart], f"{target}/{chart}") for chart in CHARTS]
+    return dict(zip(CHARTS, concurrently(spark, writes), strict=True))
 
 
-def stacked_charts(spark: SparkSession, target: str) -> DataFrame:
-    """All chart tables under `target` in one frame of (artifact, item, detail, value)."""
+def read_charts(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The chart tables that an earlier `refresh` wrote under `target`."""
+    reads = [partial(spark.read.parquet, f"{target}/{chart}") for chart in CHARTS]
+    return dict(zip(CHARTS, concurrently(spark, reads), strict=True))
+
+
+def stack_charts(charts: Mapping[str, DataFrame]) -> DataFrame:
+    """The chart tables in one frame of (artifact, item, detail, value)."""
 
     def stacked(chart: str) -> DataFrame:
         item, detail, value = CHARTS[chart]
-        return spark.read.parquet(f"{target}/{chart}").select(
+        return charts[chart].select(
             F.lit(chart).alias("artifact"),
             F.col(item).cast("string").alias("item"),
             (F.col(detail) if detail else F.lit(None)).cast("string").alias("detail"),
             F.col(value).cast("double").alias("value"),
         )
 
-    return reduce(DataFrame.union, concurrently(spark, [partial(stacked, name) for name in CHARTS]))
+    return reduce(DataFrame.union, map(stacked, charts))
 
 
 def write_graph(graphs: NamedGraphs, target: str, mode: str = "first") -> DataFrame:

@@ -52,4 +52,4 @@ def export_to_charts(
     warehouse.publish(lake, database)
     tables = dashboard.DashboardTables.in_database(database)
     once("charts", lambda: dashboard.refresh(spark, tables, lexicon, charts))
-    return dashboard.stacked_charts(spark, charts)
+    return dashboard.stack_charts(dashboard.read_charts(spark, charts))

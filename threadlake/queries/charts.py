@@ -85,8 +85,7 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     export, target = Export(spark, folder), new_folder(spark, "charts")
     names = dashboard.DashboardTables.with_prefix(new_name())
     dashboard.expose_views(export.records, export.users, names)
-    dashboard.refresh(spark, names, lexicon_of(export), target)
-    return dashboard.stacked_charts(spark, target)
+    return dashboard.stack_charts(dashboard.refresh(spark, names, lexicon_of(export), target))
 
 
 def export_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,8 +20,8 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for a block that writes or lists many partition folders.
 
     Adaptive execution splits a large partition among tasks, but must not merge the small ones into
-    a single task, because writing them costs per file rather than per byte. Folders are listed by
-    one task per core instead of one task each.
+    a single task, because writing them costs per file rather than per byte. The folders of all
+    months are listed in one job with a task per core, not in a job per month with a task each.
     """
     cores = spark.sparkContext.defaultParallelism
     return settings(
@@ -29,6 +29,7 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
         {
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "8",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         },
     )

@@ -25,14 +25,15 @@ def replay(job: StreamJob, archive: str, batches: int = 3) -> DataFrame:
     spark = job.spark
     table = spark.read.schema(job.source_schema).parquet(archive)
     rows = table.count()
+    tasks = partitions_for(spark, rows // batches)
     if len(table.inputFiles()) < max(2, batches):
         archive = new_folder(spark, "replay")
         pieces = filesystem.writer(table.drop(*job.unused_columns))
-        pieces.option("maxRecordsPerFile", math.ceil(rows / batches)).parquet(archive)
+        pieces.option("maxRecordsPerFile", math.ceil(rows / batches / tasks)).parquet(archive)
         table = spark.read.schema(job.source_schema).parquet(archive)
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     # A stream keeps the number of state partitions that it first starts with.
-    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions_for(spark, rows))}):
+    with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
         progress, is_large = f"{job.target}/checkpoint", rows > _MAX_ROWS_IN_MEMORY
         query = job.start(archive, progress, files_per_batch, state_on_disk=is_large)
     try:
