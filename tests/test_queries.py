@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-import importlib
+import importlib.util
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same, rows_of, run_sql
@@ -12,6 +16,27 @@ from threadlake.queries.index import ready_made_queries
 
 QUERIES = ready_made_queries()
 
+# The queries that look something up by a key that can be hot.
+LOOKUP_QUERIES = (
+    "channel_distinctive_terms",
+    "local_hour_activity",
+    "message_quality_audit",
+    "reply_edges_named",
+    "reply_network_graph",
+    "requested_slices_load",
+    "stream_message_dedup",
+    "stream_reply_root_match",
+    "timezone_reaction_correlation",
+    "user_triangles",
+    "word_collocations",
+)
+
+
+class Case(NamedTuple):
+    query: str
+    export: str
+    may_broadcast: bool = True
+
 
 def _statement(name: str) -> str | None:
     beside = f"{QUERIES[name].__module__}_sql"
@@ -20,59 +45,56 @@ def _statement(name: str) -> str | None:
     return getattr(importlib.import_module(beside), name.upper(), None)
 
 
+def _cases(names, export: str, **options):
+    cases = [pytest.param(Case(name, export, **options), id=name) for name in names]
+    return pytest.mark.parametrize("case", cases)
+
+
 STATEMENTS = {name: statement for name in QUERIES if (statement := _statement(name))}
 
 
-def _compare(spark, name: str, folder: str) -> None:
-    result, expected = QUERIES[name](spark, folder), run_sql(STATEMENTS[name], folder)
-    assert result.columns == expected.column_names
+@pytest.fixture(scope="module")
+def runs(spark, request) -> Iterator[dict[Case, Future]]:
+    """The selected cases, run side by side because one small query leaves most cores idle."""
+
+    def run(case: Case, folder: str) -> pa.Table:
+        session = spark.newSession()
+        if not case.may_broadcast:
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        return QUERIES[case.query](session, folder).toArrow()
+
+    tests = [test for test in request.session.items if "runs" in test.fixturenames]
+    cases = [test.callspec.params["case"] for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, case, request.getfixturevalue(case.export)) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def _assert_as_stated(name: str, result: pa.Table, folder: str) -> None:
+    expected = run_sql(STATEMENTS[name], folder)
+    assert result.column_names == expected.column_names
     assert_same(result, expected)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement_on_odd_rows(spark, odd_export, name):
-    _compare(spark, name, odd_export)
+@_cases(STATEMENTS, "odd_export")
+def test_on_odd_rows(runs, odd_export, case):
+    _assert_as_stated(case.query, runs[case].result(), odd_export)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "local_hour_activity",
-        "message_quality_audit",
-        "reply_network_graph",
-        "slice_availability",
-        "timezone_reaction_correlation",
-        "word_cloud_terms",
-        "word_collocations",
-    ],
-)
-def test_query_matches_its_statement_when_nothing_can_be_broadcast(
-    spark, odd_export, without_broadcasts, name
-):
-    _compare(spark, name, odd_export)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "approx_frequent_terms",
-        "emoji_recommendations",
-        "export_to_dashboard",
-        "first_reply_delay",
-        "hub_distances",
-        "messages_backfill",
-        "network_communities",
-        "network_core_numbers",
-        "reply_likelihood",
-        "stream_user_sessions",
-        "timezone_reaction_affinity",
-        "topic_share_by_month",
-        "user_pagerank",
-        "user_segments",
-    ],
-)
-def test_an_empty_export_gives_no_rows(spark, empty_export, name):
-    assert QUERIES[name](spark, empty_export).collect() == []
+@_cases(LOOKUP_QUERIES, "odd_export", may_broadcast=False)
+def test_when_nothing_can_be_broadcast(runs, odd_export, case):
+    _assert_as_stated(case.query, runs[case].result(), odd_export)
+
+
+@_cases(QUERIES, "empty_export")
+def test_on_an_empty_export(runs, empty_export, case):
+    result = runs[case].result()
+    if case.query in STATEMENTS:
+        _assert_as_stated(case.query, result, empty_export)
+    elif case.query == "query_bytes_estimate":
+        assert set(result["processed_bytes"].to_pylist()) == {0}
+    else:
+        assert result.num_rows == 0
 
 
 def test_the_preview_shows_a_thousand_finished_root_messages(spark, sample_export):

@@ -10,16 +10,6 @@ from threadlake.functions.columns import ColumnOrName
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The first character of a JSON value tells its type. Any other than these starts a number.
-_TYPE_BY_OPENING = {
-    "n": "null",
-    "t": "boolean",
-    "f": "boolean",
-    '"': "string",
-    "[": "array",
-    "{": "object",
-}
-
 
 def parse_objects(content: ColumnOrName, element: DataType) -> Column:
     """The objects of a JSON array, or null unless the content is wholly an array of objects.
@@ -43,6 +33,13 @@ def parse_objects(content: ColumnOrName, element: DataType) -> Column:
 
 def json_type(variant: ColumnOrName) -> Column:
     """The JSON type of a variant: null, boolean, number, string, array or object."""
-    by_opening = F.create_map(*(F.lit(text) for pair in _TYPE_BY_OPENING.items() for text in pair))
-    opening = F.substring(F.coalesce(F.to_json(variant), F.lit("null")), 1, 1)
-    return F.coalesce(F.try_element_at(by_opening, opening), F.lit("number"))
+    names = {
+        "VOID": "null",
+        "BOOLEAN": "boolean",
+        "STRING": "string",
+        "ARRAY": "array",
+        "OBJECT": "object",
+    }
+    by_sql_type = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
+    sql_type = F.substring_index(F.coalesce(F.schema_of_variant(variant), F.lit("VOID")), "<", 1)
+    return F.coalesce(F.try_element_at(by_sql_type, sql_type), F.lit("number"))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.operators.joins import hot_keys
+from threadlake.operators.joins import MIN_HOT_ROWS, hot_keys
 from threadlake.runtime.scratch import checkpoint
 from threadlake.runtime.session import cached, settings
 from threadlake.runtime.sizing import partitions_for
@@ -89,10 +89,12 @@ def fixed_plans(spark: SparkSession, partitions: int) -> AbstractContextManager[
 def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
     """Hold `edges`, which should be cheap to read, ready for the steps run inside the block."""
     spark = edges.sparkSession
-    partitions = partitions_for(spark, edges.count())
+    edge_count = edges.count()
+    partitions = partitions_for(spark, edge_count)
     with fixed_plans(spark, partitions):
         key, shards = ["source"], None
-        if (is_hub := hot_keys(edges, key, partitions)) is not None:
+        is_hub = hot_keys(edges, key, partitions) if edge_count > MIN_HOT_ROWS else None
+        if is_hub is not None:
             shard_count = F.when(is_hub, partitions).otherwise(1)
             edges = edges.withColumn("shard", F.pmod(F.hash("target"), shard_count))
             key, shards = ["source", "shard"], F.explode(F.sequence(F.lit(0), shard_count - 1))

@@ -81,22 +81,26 @@ def load_landed(slices: DataFrame, lake: Lake) -> DataFrame:
     """Rebuild the datasets of `slices` from the raw zone, and return the load's log rows."""
     if lake.layout != BY_SLICE:
         raise ValueError("slices can only be loaded into a lake that is laid out by slice")
-    with cached(parse_files(raw_zone.stored_files(lake, slices))) as parsed:
-        report = checkpoint(_account_for(parsed))
-        totals = report.agg(
-            F.count("*"), *map(F.sum, ("messages", "notices", "rejected_records", "damaged_files"))
-        ).first()
-        if not totals[0]:
-            log.info("no files to load")
-            return report
-        records = unpack_records(parsed, F.col("objects"), *SLICE_KEY)
-        writes = [
-            partial(lake.clean(name).replace_partitions, build(records, "month"), arranged=True)
-            for name, build in DATASET_BUILDERS.items()
-        ]
-        concurrently(lake.spark, [*writes, partial(quarantine, parsed, lake)])
+    parsed = parse_files(raw_zone.stored_files(lake, slices))
+    records = unpack_records(parsed, F.col("objects"), *SLICE_KEY)
+
+    def account() -> DataFrame:
+        return checkpoint(_account_for(parsed))
+
+    def write(name: str) -> None:
+        lake.clean(name).replace_partitions(DATASET_BUILDERS[name](records, "month"), arranged=True)
+
+    if not parsed.inputFiles():
+        log.info("no files to load")
+        return account()
+    writes = [partial(write, name) for name in DATASET_BUILDERS]
+    with cached(parsed):
+        report, *_ = concurrently(lake.spark, [account, *writes, partial(quarantine, parsed, lake)])
     lake.load_log.append(report)
-    log.info("%d slices: %d messages; dropped %d notices, %d records, %d damaged files", *totals)
+    if log.isEnabledFor(logging.INFO):
+        figures = map(F.sum, ("messages", "notices", "rejected_records", "damaged_files"))
+        totals = report.agg(F.count("*"), *figures).first()
+        log.info("%s slices: %s messages; left out %s notices, %s records, %s files", *totals)
     return report
 
 

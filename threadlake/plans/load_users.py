@@ -32,4 +32,5 @@ def write_users(users: DataFrame, lake: Lake) -> None:
     """Replace the users dataset, then its identity, location and status subsets from it."""
     lake.clean("users").replace(users)
     subsets = [lake.clean(name) for name in USER_DATASETS if name != "users"]
-    concurrently(lake.spark, [partial(subset.replace, lake.read("users")) for subset in subsets])
+    written = lake.read("users")
+    concurrently(lake.spark, [partial(subset.replace, written) for subset in subsets])

@@ -66,9 +66,12 @@ def publish_message_tables(lake: Lake, database: str) -> None:
 def publish_user_tables(lake: Lake, database: str) -> None:
     """Create or update a table for the users dataset and for each of its subsets."""
     _create_database(lake, database)
-    for name in USER_DATASETS:
+
+    def publish_table(name: str) -> None:
         catalog.declare(catalog.table_name(database, name), lake.clean(name))
 
+    concurrently(lake.spark, [partial(publish_table, name) for name in USER_DATASETS])
+
 
 def table_contents(spark: SparkSession, database: str) -> DataFrame:
     """What each of the `MESSAGE_TABLES` holds per channel, as read through the catalog."""

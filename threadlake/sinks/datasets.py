@@ -98,7 +98,10 @@ class Dataset:
         self._write(rows, "append")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet. Without any, no file is touched."""
+        """Add the rows whose key is not stored yet. Without any, a dataset stays as it is."""
+        if not filesystem.exists(self.spark, self.path):
+            self.append(rows)
+            return
         unseen = checkpoint(conform(rows, self.schema).join(self.read(), list(key), "anti"))
         if not unseen.isEmpty():
             self.append(unseen)

@@ -53,12 +53,14 @@ class FileIngest(StreamJob):
         )
         latest = greatest_per_key(seen, ["path"], ["delivered_at", "file_id", "loaded"])
         winners = checkpoint(latest.where(~F.col("loaded")))
-        with cached(parse_files(spread(batch).join(winners, list(DELIVERY_KEY), "semi"))) as parsed:
-            records = unpack_records(parsed, F.col("objects"), "channel_name", *_ORIGIN)
-            commits = [
-                partial(table.commit, version, DATASET_BUILDERS[name](records, *_ORIGIN))
-                for name, table in self.datasets.items()
-            ]
+        parsed = parse_files(spread(batch).join(winners, list(DELIVERY_KEY), "semi"))
+        records = unpack_records(parsed, F.col("objects"), "channel_name", *_ORIGIN)
+
+        def commit(name: str) -> None:
+            self.datasets[name].commit(version, DATASET_BUILDERS[name](records, *_ORIGIN))
+
+        commits = [partial(commit, name) for name in self.datasets]
+        with cached(parsed):
             concurrently(self.spark, [*commits, partial(quarantine, parsed, self.lake)])
         self.current.commit(version, winners)
 

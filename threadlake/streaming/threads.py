@@ -116,10 +116,16 @@ class UnansweredRoots(StreamJob):
             )
         )
         latest = arrived.agg(F.max("micros").alias("micros"))
-        before = self.clock.read(before=version).agg(F.max("micros")).first()[0] or 0
-        now = max(before, latest.first()[0] or 0)
+        before, newest, answerers = concurrently(
+            self.spark,
+            [
+                lambda: self.clock.read(before=version).agg(F.max("micros")).first()[0] or 0,
+                lambda: latest.first()[0] or 0,
+                lambda: self._answerers(arrived, version),
+            ],
+        )
+        now = max(before, newest)
 
-        answerers = self._answerers(arrived, version)
         user, due = F.col("user"), epoch_micros("thread_ts") + ANSWER_WITHIN_MICROS
         answered = (F.col("least_user") != user) | (F.col("greatest_user") != user)
         roots = lookup(self._affected_roots(arrived, version, before, now), answerers, THREAD_KEY)
