@@ -53,8 +53,10 @@ def test_reports_read_only_the_columns_they_need(spark, export):
     assert "text" not in _columns_read(profiling.split_counts(export.records))
 
 
-def test_each_file_is_parsed_once(export):
-    assert _plan(read_records(export.message_files)).count("from_json(") == 1
+def test_each_file_is_checked_once_and_parsed_once(export):
+    plan = _plan(read_records(export.message_files))
+    assert plan.count("from_json(ArrayType(ArrayType(") == 1
+    assert plan.count("from_json(ArrayType(StructType(") == 1
 
 
 def test_top_lists_are_cut_before_they_are_shuffled(spark, export):

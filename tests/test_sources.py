@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date
 
 import pytest
@@ -10,11 +11,12 @@ import pytest
 from tests.builders import at, delivery, frame, message, reaction, write_files
 from tests.compare import assert_same
 from tests.odd_export import DAMAGED_CONTENTS
+from threadlake.functions.json_arrays import parse_objects
 from threadlake.operators.profiling import field_inventory
-from threadlake.schemas import DELIVERY, USER
+from threadlake.schemas import DELIVERY, MESSAGE, USER
 from threadlake.sources.day_files import read_records
-from threadlake.sources.deliveries import read_deliveries, read_inferred
-from threadlake.sources.user_files import damaged_pages, read_user_lines, read_users
+from threadlake.sources.deliveries import read_deliveries, read_inferred, read_lines
+from threadlake.sources.user_files import damaged_pages, read_users
 
 DAY_FILE = "general/2021-01-01.json"
 
@@ -108,11 +110,33 @@ def test_anything_but_an_array_of_objects_is_damaged(spark):
     assert_same(read_users(pages).select("id"), [("U1",)])
 
 
+def test_randomly_garbled_files_are_damaged_exactly_if_a_strict_parser_says_so(spark):
+    draw = random.Random(8)
+    nested = message(reactions=[reaction("up", "U2")], reply_count=12, blocks=[{"a": ["b,", 1]}])
+    sound, contents = json.dumps([nested, message(text='x, "y"}')]), []
+    for _ in range(20_000):
+        place = draw.randrange(len(sound))
+        noise = "".join(draw.choices('[]{}",:\\\n0-.e x', k=draw.randrange(3)))
+        contents.append(sound[:place] + noise + sound[place + draw.randrange(3) :])
+
+    def is_sound(content: str) -> bool:
+        try:
+            value = json.loads(content)
+        except ValueError:
+            return False
+        return isinstance(value, list) and all(isinstance(entry, dict) for entry in value)
+
+    files = frame(spark, "content string", zip(contents))
+    accepted = files.where(parse_objects("content", MESSAGE).isNotNull())
+    assert {row.content for row in accepted.collect()} == set(filter(is_sound, contents))
+
+
 def test_a_users_file_with_one_object_per_line_can_be_read_in_splits(spark, tmp_path):
     users = [{"id": "U1", "name": "ana"}, {"name": "no id"}, {"id": "U2", "tz_offset": "x"}]
     folder = write_files(tmp_path, {"users.json": _layouts(users)[-1]})
     whole = read_users(read_deliveries(spark, f"{folder}/users.json"))
-    assert_same(read_user_lines(spark, folder), whole)
+    assert_same(read_users(read_lines(spark, folder)), whole)
+    assert damaged_pages(read_lines(spark, folder)).isEmpty()
     assert_same(whole.select("id", "name", "tz_offset"), [("U1", "ana", None), ("U2", None, None)])
 
 

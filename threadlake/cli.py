@@ -26,7 +26,7 @@ from threadlake.plans.query_cost import dashboard_costs
 from threadlake.queries.index import ready_made_queries
 from threadlake.runtime import filesystem
 from threadlake.runtime.session import empty_frame, start_session
-from threadlake.sources.deliveries import read_deliveries, read_inferred
+from threadlake.sources.deliveries import read_deliveries, read_inferred, read_lines
 from threadlake.sources.export import TABLES
 from threadlake.streaming.counts import DailyActivity, EmojiWindows, StrongLinks
 from threadlake.streaming.dedup import FirstAppearances
@@ -91,7 +91,10 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("schema", _schema).add_argument("source", help="a JSON file or a folder of them")
-    _add_database(load("load-users", _load_users))
+
+    users = load("load-users", _load_users)
+    users.add_argument("--by-line", action="store_true", help="split a file with a user per line")
+    _add_database(users)
 
     months = message_load("load-messages", _load_messages)
     _add_channels(months)
@@ -188,8 +191,8 @@ def _schema(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_users(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a users export and register the users table and its three subsets."""
-    lake = Lake(spark, args.target)
-    load_users(read_deliveries(spark, args.source), lake)
+    lake, read = Lake(spark, args.target), read_lines if args.by_line else read_deliveries
+    load_users(read(spark, args.source), lake)
     warehouse.publish_user_tables(lake, args.database)
 
 

@@ -4,31 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from threadlake.functions.columns import ColumnOrName
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_objects(content: ColumnOrName, element: DataType) -> Column:
-    """The objects of a JSON array, or null unless the content is wholly an array of objects.
-
-    A field of the wrong type becomes null and leaves the rest of its object alone.
+def is_object_array(content: ColumnOrName) -> Column:
+    """Whether the content is wholly one JSON array of nothing but objects. Never null.
 
-    `from_json` on its own accepts a lone object and overlooks whatever follows the first value.
-    The content is therefore parsed as `[content,null]`, which only comes out as an array followed
-    by a null if the content is exactly one array.
+    `from_json` accepts a lone object, overlooks whatever follows the first value, and forgives
+    broken syntax inside a field that it reads. So no field is read here, and the content is parsed
+    as `[content,null]`, which only comes out as an array and a null if it is exactly one array.
     """
     enclosed = F.concat(F.lit("["), content, F.lit(",null]"))
-    parsed = F.from_json(enclosed, ArrayType(ArrayType(element)), _STANDARD_JSON)
+    outline = F.from_json(enclosed, ArrayType(ArrayType(StructType())), _STANDARD_JSON)
+    only_objects = F.transform(outline, lambda values: F.forall(values, F.isnotnull))
+    return only_objects.eqNullSafe(F.array(F.lit(True), F.lit(None)))
 
-    def is_whole(values: Column) -> Column:
-        only_objects = F.forall(F.get(values, 0), lambda value: value.isNotNull())
-        return (F.size(values) == 2) & F.get(values, 1).isNull() & only_objects
 
-    # Testing inside `filter` lets the check and the result share a single parse.
-    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0), 0)
+def parse_objects(content: ColumnOrName, element: DataType) -> Column:
+    """The objects of a JSON array, or null unless the content `is_object_array`.
+
+    A field of the wrong type becomes null and leaves the rest of its object alone.
+    """
+    objects = F.from_json(content, ArrayType(element), _STANDARD_JSON)
+    return F.when(is_object_array(content), objects)
 
 
 def json_type(variant: ColumnOrName) -> Column:

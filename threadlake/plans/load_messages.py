@@ -84,18 +84,17 @@ def load_landed(slices: DataFrame, lake: Lake) -> DataFrame:
     parsed = parse_files(raw_zone.stored_files(lake, slices))
     records = unpack_records(parsed, F.col("objects"), *SLICE_KEY)
 
-    def account() -> DataFrame:
-        return checkpoint(_account_for(parsed))
-
     def write(name: str) -> None:
         lake.clean(name).replace_partitions(DATASET_BUILDERS[name](records, "month"), arranged=True)
 
     if not parsed.inputFiles():
         log.info("no files to load")
-        return account()
+        return _account_for(parsed)
     writes = [partial(write, name) for name in DATASET_BUILDERS]
     with cached(parsed):
-        report, *_ = concurrently(lake.spark, [account, *writes, partial(quarantine, parsed, lake)])
+        # The report comes first and fills the cache, or each write would parse the files itself.
+        report = checkpoint(_account_for(parsed))
+        concurrently(lake.spark, [*writes, partial(quarantine, parsed, lake)])
     lake.load_log.append(report)
     if log.isEnabledFor(logging.INFO):
         figures = map(F.sum, ("messages", "notices", "rejected_records", "damaged_files"))

@@ -40,6 +40,21 @@ def read_folder(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Files with one object per line, each line as the (file_id, path, content) of its own array.
+
+    Such a file is split among tasks, so this is the reader for a users export that comes as one
+    file too large for a single task. Brackets around the lines and commas after them are optional.
+    """
+    lines = spark.read.text(filesystem.require(spark, source))
+    entry = F.btrim("value", F.lit("[], \t"))
+    return lines.where(entry != "").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_name").alias("path"),
+        F.concat(F.lit("["), entry, F.lit("]")).alias("content"),
+    )
+
+
 def read_inferred(spark: SparkSession, source: str) -> DataFrame:
     """The objects in the JSON files under `source`, with all the fields that they turn out to have.
 

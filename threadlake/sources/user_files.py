@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.functions.json_arrays import parse_objects
-from threadlake.runtime import filesystem
+from threadlake.functions.json_arrays import is_object_array, parse_objects
 from threadlake.runtime.sizing import spread
-from threadlake.schemas import USER, subset
+from threadlake.schemas import USER
 
 
 def read_users(pages: DataFrame) -> DataFrame:
@@ -19,14 +18,4 @@ def read_users(pages: DataFrame) -> DataFrame:
 
 def damaged_pages(pages: DataFrame) -> DataFrame:
     """The pages whose content is not wholly a JSON array of objects."""
-    return pages.where(parse_objects("content", subset(USER, ["id"])).isNull())
-
-
-def read_user_lines(spark: SparkSession, source: str) -> DataFrame:
-    """User records from files with one object per line, with or without enclosing brackets.
-
-    Such a file is split among tasks, so this is the reader for an export that comes as one file
-    too large for a single task. A line that cannot be read is left out.
-    """
-    users = spark.read.schema(USER).json(filesystem.require(spark, source))
-    return users.where(F.col("id").isNotNull())
+    return pages.where(~is_object_array("content"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from threadlake.schemas import DATE, DELIVERY, MESSAGE_DATASETS, schema_of, subs
 from threadlake.sources.day_files import DELIVERY_KEY, day_files, unpack_records
 from threadlake.streaming.base import StreamJob
 
+log = logging.getLogger(__name__)
+
 _ORIGIN = ("file_date", *DELIVERY_KEY)
 
 
@@ -61,6 +64,8 @@ class FileIngest(StreamJob):
 
         commits = [partial(commit, name) for name in self.datasets]
         with cached(parsed):
+            # Counting fills the cache, or each commit would parse the files itself.
+            log.info("batch %d: %d files to load", version, parsed.count())
             concurrently(self.spark, [*commits, partial(quarantine, parsed, self.lake)])
         self.current.commit(version, winners)
 
