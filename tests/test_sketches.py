@@ -49,10 +49,10 @@ def test_reply_delay_quantiles_are_real_delays_near_their_rank(spark, odd_export
     quantiles = rows_of(activity.approx_reply_delay_quantiles(spark, odd_export))
     assert len(quantiles) == 3 * len(delays)
     for channel, percent, replies, delay in quantiles:
-        ordered, slack = sorted(delays[channel]), 0.01 * replies + 1
+        ordered, leeway = sorted(delays[channel]), 0.01 * replies + 1
         first, last = bisect_left(ordered, delay) + 1, bisect_right(ordered, delay)
         assert replies == len(ordered) and first <= last
-        assert first - slack <= replies * percent / 100 <= last + slack
+        assert first - leeway <= replies * percent / 100 <= last + leeway
 
 
 def _assert_frequent(reported, exact: Counter, min_share: float, max_error: float) -> None:

@@ -45,6 +45,7 @@ def force_layout(edges: DataFrame, steps: int = STEPS, seed: int = 7) -> DataFra
     """
     edges = stage(edges.select("drawing", "source", "target"))
     ends = edges.select("drawing", F.explode(F.array("source", "target")).alias("node"))
+    # Nodes move as numbers. Should two ever share a hash, they are merely drawn at the same spot.
     nodes = stage(ends.distinct().withColumn("id", F.xxhash64("drawing", "node")))
     node_count = nodes.count()
     state = stage(_scatter(nodes, node_count, seed))

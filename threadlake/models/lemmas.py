@@ -95,6 +95,7 @@ def _readings(vocabulary: DataFrame) -> DataFrame:
         .where((F.col("lemma") != F.col("word")) & (F.length("lemma") >= MIN_TERM_LENGTH))
         .join(vocabulary.toDF("lemma", "lemma_count"), "lemma", "left")
     )
+    # There is one rate for each of the few `INFLECTIONS`, so they can always be broadcast.
     rates = (
         inflected.where(F.col("lemma_count").isNotNull())
         .groupBy("rule")

@@ -46,7 +46,7 @@ def segment_means(members: DataFrame) -> DataFrame:
 
 
 def with_distances(members: DataFrame) -> DataFrame:
-    """Add each member's Euclidean `distance` from the mean of their segment."""
+    """Add each member's Euclidean `distance` from their segment's mean, of which there are few."""
     squares = [(F.col(name) - F.col(f"mean_log_{name}")) ** 2 for name in MEMBER_COUNTS]
     beside_means = members.join(F.broadcast(segment_means(members)), "segment")
     return beside_means.select(*members.columns, F.sqrt(sum(squares)).alias("distance"))

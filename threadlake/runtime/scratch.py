@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of an executor.
 
-They live in the shared folder that the cluster names in `spark.checkpoint.dir`.
+They live in the shared folder that the cluster names in `spark.checkpoint.dir`. Each gets a new
+folder of its own there, which is removed when the application ends.
 """
 
 from __future__ import annotations
@@ -38,19 +39,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage: the cheap way to carry state through a loop."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _remove_at_exit(rows.sparkSession, written)
+    return stored
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into a Parquet table and read them from there.
 
     Unlike a checkpoint the table is compressed, can be read column by column and tells the planner
-    its true size, which suits a result that several joins will use. It gets a new folder of its
-    own, which is removed when the application ends.
+    its true size, which suits a result that several joins will use.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    filesystem.writer(rows).mode("errorifexists").parquet(path)
-    storage, written = filesystem.resolve(spark, path)
-    storage.deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(stage_files(rows))
+
+
+def stage_files(rows: DataFrame, rows_per_file: int = 0) -> str:
+    """Write `rows` to a new folder, in files of at most that many if given, and return its path."""
+    path = new_folder(rows.sparkSession, "stage")
+    writer = filesystem.writer(rows).option("maxRecordsPerFile", rows_per_file)
+    writer.mode("errorifexists").parquet(path)
+    _remove_at_exit(rows.sparkSession, path)
+    return path
+
+
+def _remove_at_exit(spark: SparkSession, just_written: str) -> None:
+    storage, folder = filesystem.resolve(spark, just_written)
+    storage.deleteOnExit(folder)

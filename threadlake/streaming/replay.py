@@ -6,8 +6,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from threadlake.runtime import filesystem
-from threadlake.runtime.scratch import new_folder
+from threadlake.runtime.scratch import stage_files
 from threadlake.runtime.session import settings
 from threadlake.runtime.sizing import partitions_for
 from threadlake.streaming.base import StreamJob
@@ -27,9 +26,7 @@ def replay(job: StreamJob, archive: str, batches: int = 3) -> DataFrame:
     rows = table.count()
     tasks = partitions_for(spark, rows // batches)
     if len(table.inputFiles()) < max(2, batches):
-        archive = new_folder(spark, "replay")
-        pieces = filesystem.writer(table.drop(*job.unused_columns))
-        pieces.option("maxRecordsPerFile", math.ceil(rows / batches / tasks)).parquet(archive)
+        archive = stage_files(table.drop(*job.unused_columns), math.ceil(rows / batches / tasks))
         table = spark.read.schema(job.source_schema).parquet(archive)
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     # A stream keeps the number of state partitions that it first starts with.
