@@ -14,7 +14,9 @@ from threadlake.operators import emojis, messages, profiling, timezones
 from threadlake.operators.lexicon import Lexicon
 from threadlake.queries import activity, audits
 from threadlake.runtime import scratch
-from threadlake.sources.day_files import read_records
+from threadlake.runtime.session import settings
+from threadlake.runtime.sizing import fits_broadcast
+from threadlake.sources.day_files import day_files, latest_ids, pick, read_records
 from threadlake.sources.export import Export
 
 
@@ -59,6 +61,13 @@ def test_each_file_is_checked_once_and_parsed_once(export):
     assert plan.count("from_json(ArrayType(StructType(") == 1
 
 
+def test_contents_are_not_shuffled_while_superseded_deliveries_are_few(spark, export):
+    files = day_files(export.message_files)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        assert not fits_broadcast(latest_ids(files))
+        assert "hashpartitioning" not in _plan(pick(files, latest_ids(files)))
+
+
 def test_top_lists_are_cut_before_they_are_shuffled(spark, export):
     assert "TakeOrderedAndProject" in _plan(timezones.most_common(export.users))
     assert "10, Partial" in _plan(activity.top_emojis_by_month(spark, export.folder))

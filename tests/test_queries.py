@@ -16,14 +16,17 @@ from threadlake.queries.index import ready_made_queries
 
 QUERIES = ready_made_queries()
 
-# The queries that look something up by a key that can be hot.
+# Queries that join in another way once what they look up is too large to broadcast.
 LOOKUP_QUERIES = (
     "channel_distinctive_terms",
     "local_hour_activity",
+    "message_file_validation",
     "message_quality_audit",
+    "read_message_files",
     "reply_edges_named",
     "reply_network_graph",
     "requested_slices_load",
+    "stream_file_ingest",
     "stream_message_dedup",
     "stream_reply_root_match",
     "timezone_reaction_correlation",

@@ -16,7 +16,14 @@ from threadlake.operators.joins import lookup
 from threadlake.operators.messages import without_notices
 from threadlake.runtime.scratch import stage
 from threadlake.schemas import MESSAGE
-from threadlake.sources.day_files import DELIVERY_KEY, day_files, file_date, is_usable, latest_ids
+from threadlake.sources.day_files import (
+    DELIVERY_KEY,
+    day_files,
+    file_date,
+    is_usable,
+    latest_ids,
+    other_ids,
+)
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -51,17 +58,18 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
 
 def inspect_deliveries(deliveries: DataFrame) -> DataFrame:
     """Every delivery as by `parse_files`, with a `status`. Only current day files are parsed."""
-    latest = latest_ids(day_files(deliveries)).withColumn("is_latest", F.lit(True))
-    marked = deliveries.join(latest, list(DELIVERY_KEY), "left")
-    parsed = parse_files(marked.withColumn("content", F.when(F.col("is_latest"), F.col("content"))))
+    others = other_ids(deliveries, latest_ids(day_files(deliveries)))
+    marked = deliveries.join(others.withColumn("is_other", F.lit(True)), list(DELIVERY_KEY), "left")
+    is_current = F.col("is_other").isNull()
+    parsed = parse_files(marked.withColumn("content", F.when(is_current, F.col("content"))))
     status = (
         F.when(file_date().isNull(), "ignored")
-        .when(F.col("is_latest").isNull(), "superseded")
+        .when(~is_current, "superseded")
         .when(F.col("objects").isNull(), "damaged")
         .when(F.size("objects") == 0, "empty")
         .otherwise("ok")
     )
-    return parsed.withColumn("status", status).drop("is_latest")
+    return parsed.withColumn("status", status).drop("is_other")
 
 
 def _message_rules() -> dict[str, Column]:

@@ -11,7 +11,7 @@ from threadlake.plans.lake import Lake
 from threadlake.runtime import filesystem
 from threadlake.runtime.scratch import stage
 from threadlake.schemas import SLICE_KEY
-from threadlake.sources.day_files import DELIVERY_KEY
+from threadlake.sources.day_files import DELIVERY_KEY, pick
 
 _OBJECT_PREFIX = "raw/message-data/"
 
@@ -31,7 +31,7 @@ def land(files: DataFrame, lake: Lake) -> None:
     changes = stage(latest.where(~F.col("landed")))
     if not changes.isEmpty():
         columns = lake.raw_messages.schema.names
-        arriving = files.join(changes, list(DELIVERY_KEY), "semi").select(*columns)
+        arriving = pick(files, changes).select(*columns)
         staying = stored_files(lake, changes).join(changes, "path", "anti")
         lake.raw_messages.replace_partitions(arriving.unionByName(staying))
     # The log is written last: a landing that stops early is simply done again.

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from threadlake.functions.json_arrays import parse_objects
 from threadlake.functions.times import month_text, parse_day
-from threadlake.runtime.sizing import spread
+from threadlake.runtime.scratch import stage
+from threadlake.runtime.sizing import fits_broadcast, spread
 from threadlake.schemas import MESSAGE
 
 DELIVERY_KEY = ("path", "file_id")
@@ -55,7 +56,23 @@ def latest_deliveries(files: DataFrame) -> DataFrame:
     The winners are chosen without the contents and joined back on a unique key, so a path that was
     delivered very often burdens no single task.
     """
-    return spread(files).join(latest_ids(files), list(DELIVERY_KEY))
+    return pick(spread(files), latest_ids(files))
+
+
+def pick(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The deliveries whose (path, file_id) is `wanted`.
+
+    Their contents are not shuffled as long as either the wanted ones or the others are few enough
+    to be broadcast, which covers both a nightly load and a first one.
+    """
+    if fits_broadcast(wanted):
+        return deliveries.join(wanted, list(DELIVERY_KEY), "semi")
+    return deliveries.join(other_ids(deliveries, wanted), list(DELIVERY_KEY), "anti")
+
+
+def other_ids(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The (path, file_id) of the deliveries that are not `wanted`, as a table of known size."""
+    return stage(deliveries.select(*DELIVERY_KEY).join(wanted, list(DELIVERY_KEY), "anti"))
 
 
 def is_usable(record: Column) -> Column:

@@ -17,7 +17,7 @@ from threadlake.runtime.scratch import checkpoint
 from threadlake.runtime.session import cached, concurrently
 from threadlake.runtime.sizing import spread
 from threadlake.schemas import DATE, DELIVERY, MESSAGE_DATASETS, schema_of, subset
-from threadlake.sources.day_files import DELIVERY_KEY, day_files, unpack_records
+from threadlake.sources.day_files import DELIVERY_KEY, day_files, pick, unpack_records
 from threadlake.streaming.base import StreamJob
 
 log = logging.getLogger(__name__)
@@ -56,7 +56,7 @@ class FileIngest(StreamJob):
         )
         latest = greatest_per_key(seen, ["path"], ["delivered_at", "file_id", "loaded"])
         winners = checkpoint(latest.where(~F.col("loaded")))
-        parsed = parse_files(spread(batch).join(winners, list(DELIVERY_KEY), "semi"))
+        parsed = parse_files(pick(spread(batch), winners))
         records = unpack_records(parsed, F.col("objects"), "channel_name", *_ORIGIN)
 
         def commit(name: str) -> None:
