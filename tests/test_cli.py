@@ -7,10 +7,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import delivery, message, reaction, table, write_files
+from tests.builders import delivery, message, reaction, record, table, write_export, write_files
 from tests.compare import assert_same
 from threadlake import cli
 from threadlake.plans.dashboard import read_charts, stack_charts
+from threadlake.plans.upserts import latest_messages
 from threadlake.schemas import DELIVERY
 
 FILES = {
@@ -79,6 +80,30 @@ def test_one_command_runs_the_whole_chain(spark, export, lake, database):
     terms = spark.read.parquet(f"{lake.root}/charts/word_cloud").select("term")
     assert_same(terms, zip(["spark", "february", "lunch"]))
 
+    assert _status(f"costs --database {database} --output {lake.root}/costs") == 0
+    texts = spark.read.parquet(f"{lake.root}/costs").where("query = 'word_counts'")
+    size = len("spark spark") + len("february") + len("lunch")
+    assert_same(texts.select("estimated_bytes", "processed_bytes"), [(size, size)])
+
+
+def test_an_export_can_be_looked_over_without_loading_it(spark, export, lake, capsys):
+    assert _status(f"schema {export}/general") == 0
+    assert _status(f"validate {export} {lake.root}") == 0
+    shown = capsys.readouterr().out
+    assert "reactions: array" in shown and "ignored" in shown
+    assert not Path(f"{lake.root}/clean").exists()
+
+
+def test_requests_and_records_are_read_from_tables(spark, export, lake, tmp_path):
+    request = {"request_id": 1, "channel_name": "random", "logical_date": "2021-01-31"}
+    rows = {"load_requests": [request], "chat_messages": [record(), record()]}
+    tables = write_export(tmp_path / "tables", rows)
+    requests = f"--requests {tables}/load_requests.parquet"
+    assert _status(f"load-requests {export} {lake.root} {requests}") == 0
+    assert _status(f"merge-messages {tables}/chat_messages.parquet {lake.root}") == 0
+    assert_same(lake.read("messages").select("text"), [("lunch",)])
+    assert_same(latest_messages(lake).read().select("text"), [("hello",)])
+
 
 def test_a_backfill_takes_dates_and_channels(spark, export, lake):
     dates = "--start 2021-01-15 --end 2021-02-01"
@@ -89,7 +114,8 @@ def test_a_backfill_takes_dates_and_channels(spark, export, lake):
 
 def test_later_users_are_merged_into_the_loaded_ones(spark, export, lake, database, tmp_path):
     later = write_files(tmp_path / "later", {"users.json": [{"id": "U2", "name": "bo"}]})
-    assert _status(f"load-users {export}/users.json {lake.root} --database {database}") == 0
+    options = f"--database {database} --by-line"
+    assert _status(f"load-users {export}/users.json {lake.root} {options}") == 0
     assert cli.main(["merge-users", later, lake.root]) == 0
     assert_same(lake.read("users_identity").select("name"), [("ana",), ("bo",)])
 

@@ -23,6 +23,7 @@ from threadlake.graph.reach import estimate_reach
 from threadlake.graph.triangles import local_clustering
 from threadlake.operators.joins import MIN_HOT_ROWS
 from threadlake.queries import networks
+from threadlake.runtime.scratch import checkpoint
 
 Neighbours = dict[str, set[str]]
 
@@ -109,6 +110,24 @@ def test_core_numbers(edges):
     assert_same(core_numbers(edges), [(node, len(NEIGHBOURS[node]), cores[node]) for node in cores])
 
 
+def test_a_loop_survives_losing_all_that_executors_hold(spark, monkeypatch):
+    context, lost = spark.sparkContext._jsc, []
+
+    def checkpoint_and_lose(rows):
+        stored = checkpoint(rows)
+        for cached in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(cached, True)
+            lost.append(cached)
+        context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+        return stored
+
+    monkeypatch.setattr("threadlake.graph.cores.checkpoint", checkpoint_and_lose)
+    ring = _ring_of_cliques(3, 4)
+    cores = core_numbers(frame(spark, "source string, target string", ring))
+    assert_same(cores.drop("degree"), [(node, 3) for node in _neighbours(ring)])
+    assert len(lost) > 1
+
+
 def test_triangles(edges):
     expected = []
     for node, others in NEIGHBOURS.items():
