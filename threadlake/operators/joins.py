@@ -21,12 +21,14 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     keys_from: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Join `rows`, however skewed their keys, to `details`, which hold few rows per key.
 
     Details small enough to broadcast are broadcast. Otherwise the keys are counted first, in
-    `keys_from` if that is a cheaper frame with the same keys. The rows of a hot key are then salted
-    over all partitions and its details are copied to each. The result equals that of a plain join.
+    `keys_from` if that is a cheaper frame with the same keys; its column `weight` can say how many
+    rows each of its own stands for. The rows of a hot key are then salted over all partitions and
+    its details are copied to each. The result equals that of a plain join.
     """
     if how not in _ROW_BY_ROW_JOINS:
         raise ValueError(f"how must be one of {', '.join(_ROW_BY_ROW_JOINS)}, not {how!r}")
@@ -35,7 +37,7 @@ def lookup(
         return rows.join(F.broadcast(details), keys, how)
 
     partitions = shuffle_partitions(rows.sparkSession)
-    is_hot = hot_keys(rows if keys_from is None else keys_from, keys, partitions)
+    is_hot = hot_keys(rows if keys_from is None else keys_from, keys, partitions, weight)
     if is_hot is None:
         return rows.join(details, keys, how)
     salts = F.when(is_hot, partitions).otherwise(1)
@@ -45,14 +47,17 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int) -> Column | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], partitions: int, weight: str | None = None
+) -> Column | None:
     """A test for the keys that would each fill over half of one of that many even partitions.
 
     None if there are no such keys. There cannot be more than twice as many as partitions, and only
     their hashes are collected.
     """
     digest = F.xxhash64(*keys)
-    counts = rows.groupBy(digest.alias("digest")).count()
+    size = F.count("*") if weight is None else F.sum(weight)
+    counts = rows.groupBy(digest.alias("digest")).agg(size.alias("count"))
     least = counts.agg(F.greatest(F.sum("count") / (2 * partitions), F.lit(MIN_HOT_ROWS))).scalar()
     hot = [row.digest for row in counts.where(F.col("count") > least).collect()]
     return digest.isin(hot) if hot else None
