@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,23 +30,35 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BIAS = -1
 
 
+class Gram(NamedTuple):
+    """A kind of feature: the words at these `offsets`, each stemmed to `stem_bytes` if given."""
+
+    offsets: tuple[int, ...]
+    stem_bytes: int | None = None
+
+
+# Words, their stems, which carry over to unseen inflections, pairs, and pairs that skip words.
+GRAMS = (Gram((0,)), Gram((0,), stem_bytes=6), Gram((0, 1)), Gram((0, 2)), Gram((0, 3)))
+
+
 @dataclass(frozen=True)
 class Training:
     """What is learnt and how.
 
-    `grams` lists the word offsets of each kind of feature: words, pairs, and pairs that skip one or
-    two words. A feature of n words counts 1/n if it is present. `alpha` and `beta` set the rates,
-    and `l1` is the penalty per epoch. Features in fewer than `min_documents` of a shard's examples
-    get no weight. A task learns from about `shard_bytes` of text, and the model keeps at most the
-    `max_weights` largest weights, which bounds what is broadcast.
+    A feature of n words counts 1/n if it is present. `alpha` and `beta` set the rates, and `l1` is
+    the penalty per epoch. Each step hides the share `dropout` of an example's features, so that one
+    insult does not keep the others beside it from being learnt. Features in fewer than
+    `min_documents` of a shard's examples get no weight. A task learns from about `shard_bytes` of
+    text, and the model keeps the `max_weights` largest weights, which bounds what is broadcast.
     """
 
-    grams: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2), (0, 3))
-    alpha: float = 2.0
+    grams: tuple[Gram, ...] = GRAMS
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 0.35
     l2: float = 0.0
-    epochs: int = 12
+    dropout: float = 0.6
+    epochs: int = 30
     min_documents: int = 2
     shard_bytes: int = 8 << 20
     max_weights: int = 1 << 20
@@ -55,7 +68,7 @@ class Training:
 class ToxicityModel:
     """The sorted hashes of the features that have a weight, and what each adds to the log odds."""
 
-    grams: tuple[tuple[int, ...], ...]
+    grams: tuple[Gram, ...]
     features: np.ndarray
     weights: np.ndarray
     bias: float
@@ -75,7 +88,7 @@ class ToxicityModel:
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 50_000,
+    max_examples: int = 30_000,
     label: str = "toxic",
     doc_id: str = "doc_id",
     text: str = "text",
@@ -123,17 +136,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return docs.withColumn("toxicity", map_texts(model.score, "double", text))
 
 
-def _feature_keys(texts: Texts, grams: tuple[tuple[int, ...], ...]) -> Iterator[np.ndarray]:
+def _feature_keys(texts: Texts, grams: tuple[Gram, ...]) -> Iterator[np.ndarray]:
     """For each kind of gram, the hashes of all occurrences below the numbers of their texts."""
     words = plain_words(texts)
     vocabulary = words.vocabulary.to_arrow().to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh64_intdigest, vocabulary), np.uint64)[words.ids]
+    hashes = {
+        stem: np.array([xxh64_intdigest(word[:stem]) for word in vocabulary], np.uint64)[words.ids]
+        for stem in {gram.stem_bytes for gram in grams}
+    }
     rows = owners(words.offsets)
-    for kind, offsets in enumerate(grams):
+    for kind, (offsets, stem) in enumerate(grams):
         count = max(len(rows) - offsets[-1], 0)
         mixed = np.full(count, kind, np.uint64)
         for offset in offsets:
-            mixed = (mixed ^ hashes[offset : offset + count]) * _MULTIPLIER
+            mixed = (mixed ^ hashes[stem][offset : offset + count]) * _MULTIPLIER
         keys = rows[:count] << _FEATURE_BITS | (mixed >> 64 - _FEATURE_BITS).view(np.int64)
         yield keys[rows[:count] == rows[offsets[-1] :]]
 
@@ -156,7 +172,7 @@ def _learn_shard(shard: pa.Table, training: Training) -> tuple[np.ndarray, np.nd
 
     features, values = np.array([_BIAS]), np.ones(1)
     entries = [np.arange(len(shard)) << _FEATURE_BITS]
-    for offsets in training.grams:
+    for gram in training.grams:
         keys = np.concatenate(by_kind.pop(0))
         seen, numbers, counts = np.unique(
             keys & _FEATURE_MASK, return_inverse=True, return_counts=True
@@ -165,7 +181,7 @@ def _learn_shard(shard: pa.Table, training: Training) -> tuple[np.ndarray, np.nd
         columns = len(features) + offsets_of(common)[numbers]
         entries.append((keys & ~_FEATURE_MASK | columns)[common[numbers]])
         features = np.append(features, seen[common])
-        values = np.append(values, np.full(common.sum(), 1 / len(offsets)))
+        values = np.append(values, np.full(common.sum(), 1 / len(gram.offsets)))
 
     entries = np.sort(np.concatenate(entries))
     examples = np.split(entries & _FEATURE_MASK, run_starts(entries >> _FEATURE_BITS)[1:])
@@ -187,7 +203,9 @@ def _ftrl(
 
     for epoch in range(1, training.epochs + 1):
         for number in generator.permutation(len(examples)):
-            columns = examples[number]
+            shown = generator.random(len(examples[number])) >= training.dropout
+            shown[0] = True
+            columns = examples[number][shown]
             sums, earlier, inputs = adjusted[columns], squares[columns], values[columns]
             roots = np.sqrt(earlier)
             weights = solve(sums, roots, training.l1 * epoch)
