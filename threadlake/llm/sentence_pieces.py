@@ -70,12 +70,9 @@ class PieceModel:
         if not len(pieces.data):
             return ""
         first = ids[np.searchsorted(pieces.offsets, 0, "right") - 1].as_py()
-        raw = pieces.data[int(self.opens_word[first]) :].tobytes()
-        try:
-            return raw.decode()
-        except UnicodeDecodeError:
-            stray_bytes = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
-            return raw.decode(errors="surrogateescape").translate(stray_bytes)
+        controls = pieces.offsets[1:][np.diff(pieces.offsets) == 0]
+        text = "".join(_as_text(part.tobytes()) for part in np.split(pieces.data, controls))
+        return text[1:] if self.opens_word[first] else text
 
     def _encode_words(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         symbols, offsets = self._spell(words)
@@ -205,5 +202,14 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "token_ids") ->
     return rows.withColumn("decoded_text", F.arrow_udf(decode, "string")(ids))
 
 
+def _as_text(raw: bytes) -> str:
+    """Decode UTF-8 with one U+FFFD for each stray byte."""
+    try:
+        return raw.decode()
+    except UnicodeDecodeError:
+        stray_bytes = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
+        return raw.decode(errors="surrogateescape").translate(stray_bytes)
+
+
 def _key(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
     return left << _ID_BITS | right
