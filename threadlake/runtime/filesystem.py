@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -61,7 +64,80 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a `target` that does not exist yet."""
+    (filesystem, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def remove_own(spark: SparkSession, made_in_this_run: str) -> None:
+    """Remove a working folder that the caller has just made under a unique name."""
+    filesystem, location = resolve(spark, made_in_this_run)
+    filesystem.delete(location, True)
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since the epoch."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.getFileStatus(location).getModificationTime()
+
+
+def literally(text: str) -> str:
+    """A glob pattern that matches just this text."""
+    return re.sub(r"[][{},*?\\]", r"\\\g<0>", text)
+
+
+def any_of(texts: Collection[str] | None) -> str:
+    """A glob pattern that matches just these names, or any name for None."""
+    return "*" if texts is None else "{" + ",".join(map(literally, texts)) + "}"
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    filesystem, location = resolve(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     filesystem, location = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
+    return _paths(spark, filesystem.globStatus(location))
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    filesystem, location = resolve(spark, folder)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else None
+    return [path.rpartition("/")[2] for path in _paths(spark, entries)]
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """Every `file` behind a frame, as a table that does not pass through Python."""
+    spark = rows.sparkSession
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = spark._jsparkSession.createDataset(_sequence(spark, rows._jdf.inputFiles()), strings)
+    return DataFrame(listed.toDF(), spark).toDF("file")
+
+
+def count_input_files(rows: DataFrame) -> int:
+    """How many files are behind a frame."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_fingerprint(rows: DataFrame) -> int:
+    """A number that changes when the set of files behind a frame does."""
+    return _sequence(rows.sparkSession, rows._jdf.inputFiles()).toSet().hashCode()
+
+
+def _sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
+def _paths(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    """The paths of an array of statuses, fetched as one text instead of one call each."""
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return sorted(_sequence(spark, paths).mkString("\0").split("\0"))

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
+
+_DESCRIPTION = """
+    file string, bytes long, footer_bytes long,
+    columns array<struct<name: string, type: string, start: long, bytes: long>>
+"""
 
 
 def row_groups(spark: SparkSession, file: str) -> Sequence[JavaObject]:
@@ -16,17 +26,38 @@ def row_groups(spark: SparkSession, file: str) -> Sequence[JavaObject]:
     return reader.readFooter(spark._jsc.hadoopConfiguration(), path).getBlocks()
 
 
-def text_size(spark: SparkSession, file: str, columns: Collection[str]) -> tuple[int, int]:
-    """The rows of a file, and the bytes that some of its text columns hold once decoded."""
-    rows = size = 0
-    for group in row_groups(spark, file):
-        rows += group.getRowCount()
-        chunks = group.getColumns().toArray()
-        size += sum(_decoded(chunk) for chunk in chunks if chunk.getPath().toDotString() in columns)
-    return rows, size
-
-
-def _decoded(chunk: JavaObject) -> int:
-    """The bytes of a column's values in a row group. Older writers only state them as encoded."""
-    encoded, stated = chunk.getTotalUncompressedSize(), chunk.getSizeStatistics()
-    return encoded if stated is None else stated.getUnencodedByteArrayDataBytes().orElse(encoded)
+def describe_files(files: DataFrame) -> DataFrame:
+    """Each `file` with its `bytes`, `footer_bytes` and the type, start and size of its `columns`.
+
+    Tasks read the footers, so any number of files can be described. All values are null for a file
+    that is no Parquet file.
+    """
+    schema = StructType.fromDDL(_DESCRIPTION)
+    arrow_schema = to_arrow_schema(schema)
+
+    def describe(uri: str) -> dict:
+        storage, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        try:
+            with storage.open_input_file(path) as file:
+                size, footer = file.size(), pq.read_metadata(file)
+        except pa.ArrowInvalid:
+            return {"file": uri}
+        columns = {
+            field.name: {"name": field.name, "type": from_arrow_type(field.type).simpleString()}
+            for field in footer.schema.to_arrow_schema()
+        }
+        for group in map(footer.row_group, range(footer.num_row_groups)):
+            for chunk in map(group.column, range(group.num_columns)):
+                leaf = chunk.path_in_schema
+                column = columns.get(leaf) or columns[leaf.partition(".")[0]]
+                column.setdefault("start", chunk.dictionary_page_offset or chunk.data_page_offset)
+                column["bytes"] = column.get("bytes", 0) + chunk.total_compressed_size
+        values = uri, size, footer.serialized_size, list(columns.values())
+        return dict(zip(schema.names, values, strict=True))
+
+    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            described = [describe(uri) for uri in batch["file"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(described, arrow_schema)
+
+    return files.select("file").mapInArrow(describe_all, schema)

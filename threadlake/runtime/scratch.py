@@ -1,13 +1,17 @@
 """Intermediate results that survive the loss of an executor.
 
 They live in the shared folder that the cluster names in `spark.checkpoint.dir`. Each gets a new
-folder of its own there, which is removed when the application ends.
+folder of its own there, which is removed when the application ends, or earlier with its `scope`.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +19,9 @@ from threadlake.runtime import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_RUN = f"run-{uuid.uuid4().hex}"
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under `spark.checkpoint.dir`.
@@ -33,7 +40,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_run_folder(shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged or checkpointed inside the block, such as a micro-batch, at its end."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            filesystem.remove_own(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -41,7 +61,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     stored = rows.checkpoint()
     written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-    _remove_at_exit(rows.sparkSession, written)
+    if not _added_to_scope(written):
+        _remove_at_exit(rows.sparkSession, written)
     return stored
 
 
@@ -59,10 +80,25 @@ def stage_files(rows: DataFrame, rows_per_file: int = 0) -> str:
     path = new_folder(rows.sparkSession, "stage")
     writer = filesystem.writer(rows).option("maxRecordsPerFile", rows_per_file)
     writer.mode("errorifexists").parquet(path)
-    _remove_at_exit(rows.sparkSession, path)
+    _added_to_scope(path)
     return path
 
 
+@cache
+def _run_folder(shared: str) -> str:
+    spark, folder = SparkSession.active(), f"{shared}/{_RUN}"
+    filesystem.make_folder(spark, folder)
+    _remove_at_exit(spark, folder)
+    return folder
+
+
+def _added_to_scope(just_written: str) -> bool:
+    made = _made_in_scope.get()
+    if made is not None:
+        made.append(just_written)
+    return made is not None
+
+
 def _remove_at_exit(spark: SparkSession, just_written: str) -> None:
     storage, folder = filesystem.resolve(spark, just_written)
     storage.deleteOnExit(folder)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +27,10 @@ JOB_SETTINGS = {
 
 _MAX_CONCURRENT_ACTIONS = 8
 
+# Per session and key: the value from before, then that of each open `settings` block by its token.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = Lock()
+
 
 def start_session(job: str) -> SparkSession:
     """The session for a command-line job. Master, memory and catalog come from `spark-submit`."""
@@ -34,19 +40,35 @@ def start_session(job: str) -> SparkSession:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the actions run inside the block, then restore the earlier values."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    changed = [key for key, value in values.items() if earlier[key] != value]
+    """Apply SQL settings to the session while the block runs.
+
+    Blocks in different threads may overlap: a value from before returns when the last of them ends.
+    """
+    token = object()
     try:
-        for key in changed:
-            spark.conf.set(key, values[key])
+        with _overrides_lock:
+            for key, value in values.items():
+                held = _overrides.setdefault((spark, key), {None: spark.conf.get(key, None)})
+                held[token] = value
+                spark.conf.set(key, value)
         yield
     finally:
-        for key in changed:
-            if earlier[key] is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, earlier[key])
+        with _overrides_lock:
+            for key in values:
+                _release(spark, key, token)
+
+
+def _release(spark: SparkSession, key: str, token: object) -> None:
+    held = _overrides.get((spark, key), {})
+    if held.pop(token, None) is None:
+        return
+    *others, value = held.values()
+    if not others:
+        del _overrides[spark, key]
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
 
 
 @contextmanager
@@ -65,7 +87,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     All actions run to their end before the first failure is raised.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]
 
 
