@@ -86,6 +86,16 @@ def test_files_outside_a_selection_are_not_opened(spark, tmp_path):
     assert len(read_records(listed, ["general"], ["2021-01"]).collect()) == 1
 
 
+def test_a_selection_lists_only_its_own_files(spark, tmp_path):
+    paths = ["a,{b}*/2021-01-01.json", "a,{b}*/2021-02-01.json", "a/2021-01-01.json"]
+    folder = write_files(tmp_path, dict.fromkeys(paths, [message()]))
+    listed = read_deliveries(spark, folder, ["a,{b}*", "absent"], ["2021-01"])
+    assert len(listed.inputFiles()) == 1
+    assert_same(listed.select("path"), [(paths[0],)])
+    for selection in ((["absent"], None), ([], None), (None, []), (["a"], ["1999-01"])):
+        assert read_deliveries(spark, folder, *selection).isEmpty()
+
+
 def test_exploring_shows_fields_that_are_not_declared(spark, tmp_path):
     folder = write_files(tmp_path, {DAY_FILE: [message(edited={"user": "U2"})]})
     assert_same(read_inferred(spark, folder).select("edited.user"), [("U2",)])
@@ -140,6 +150,14 @@ def test_a_users_file_with_one_object_per_line_can_be_read_in_splits(spark, tmp_
     assert_same(whole.select("id", "name", "tz_offset"), [("U1", "ana", None), ("U2", None, None)])
 
 
+def test_a_damaged_line_costs_only_its_own_records(spark, tmp_path):
+    damaged = ['{"id": "U3"},{"id": "U4"}', '[{"id": "U5"}', '{"id":', '"U6"}']
+    lines = ["[", ' \t{"id": "U1"}, \r[{"id": "U2"}, {"id": "U2"}]', *damaged, "", "],"]
+    found = read_lines(spark, write_files(tmp_path, {"users.json": "\n".join(lines)}))
+    assert_same(read_users(found).select("id"), zip(["U1", "U2", "U2"]))
+    assert_same(damaged_pages(found).select("content"), zip(damaged))
+
+
 def test_the_inventory_tells_the_json_type_of_any_value(spark):
     values = {
         "null": ["null"],

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ DELIVERY_KEY = ("path", "file_id")
 
 _DAY_FILE = r"\A([^/]+)/([^/]{10})\.json\z"
 
+# More alternatives than this cost the planner more than they save the scan.
+_MAX_PATH_TESTS = 64
+
 
 def file_date() -> Column:
     """The date in a delivery's `path`; null unless the path is that of a day file."""
@@ -33,7 +38,8 @@ def day_files(
 
     `channels` and `months` (`yyyy-MM`) narrow the selection; None stands for all.
     """
-    dated = deliveries.withColumn("file_date", file_date()).where("file_date IS NOT NULL")
+    near = deliveries.where(_may_be_selected(channels, months))
+    dated = near.withColumn("file_date", file_date()).where("file_date IS NOT NULL")
     files = dated.withColumns(
         {"channel_name": F.substring_index("path", "/", 1), "month": month_text("file_date")}
     )
@@ -44,6 +50,16 @@ def day_files(
     return files
 
 
+def _may_be_selected(channels: Collection[str] | None, months: Collection[str] | None) -> Column:
+    """A test of the bare `path`, by which a Parquet scan can skip the contents of other slices."""
+    path, endings = F.col("path"), [f"/{month}-" for month in months or ()] or ["/"]
+    if channels and len(channels) * len(endings) <= _MAX_PATH_TESTS:
+        return reduce(or_, (path.startswith(name + end) for name in channels for end in endings))
+    if months and len(months) <= _MAX_PATH_TESTS:
+        return reduce(or_, map(path.contains, endings))
+    return F.lit(True)
+
+
 def latest_ids(files: DataFrame) -> DataFrame:
     """The (path, file_id) of each path's latest delivery. Reads no contents."""
     latest = F.max(F.struct("delivered_at", "file_id"))["file_id"]
@@ -97,10 +113,10 @@ def read_records(
     A damaged file gives no records, even if an earlier delivery of it was sound. A selection
     without files gives an empty frame with the same columns.
     """
-    return parse_records(day_files(deliveries, channels, months), schema)
+    return parse_records(latest_deliveries(day_files(deliveries, channels, months)), schema)
 
 
 def parse_records(files: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
-    """Like `read_records`, for `day_files` that the caller has selected."""
+    """The message records in all the given `day_files`."""
     objects = parse_objects("content", schema)
-    return unpack_records(latest_deliveries(files), objects, "channel_name", "file_date", "month")
+    return unpack_records(files, objects, "channel_name", "file_date", "month")

@@ -2,36 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.runtime import filesystem
+from threadlake.runtime.session import empty_frame
+from threadlake.schemas import DELIVERY
+
+_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
 
-def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """The deliveries at `source`.
+def read_deliveries(
+    spark: SparkSession,
+    source: str,
+    channels: Collection[str] | None = None,
+    months: Collection[str] | None = None,
+) -> DataFrame:
+    """The deliveries at `source`, at least those of the `channels` and `months` (None for all).
 
     A source named `*.parquet` is a table of deliveries. Any other is an unpacked export: a folder
     of files, or one file. Raises `FileNotFoundError` if the source does not exist.
     """
-    filesystem.require(spark, source)
-    if source.rstrip("/").endswith(".parquet"):
+    if _is_table(filesystem.require(spark, source)):
         return spark.read.parquet(source)
-    return read_folder(spark, source)
+    return read_folder(spark, source, channels, months)
 
 
-def read_folder(spark: SparkSession, source: str) -> DataFrame:
-    """Each file under `source` as a delivery, dated by its last change.
+def read_folder(
+    spark: SparkSession,
+    source: str,
+    channels: Collection[str] | None = None,
+    months: Collection[str] | None = None,
+) -> DataFrame:
+    """Each file under `source`, empty ones too, as a delivery that is dated by its last change.
 
-    Paths are relative to the folder, and a file that fails a condition on its path is not opened.
-    Spark does not list files of zero bytes, nor names that start with a dot or an underscore.
+    Paths are relative to the folder. Only the folders of the `channels` are listed, whatever their
+    names, and a file that fails a condition on its path is not opened. Inside a channel's folder,
+    names that start with a dot or an underscore are taken for a copy tool's own files.
     """
     folder = filesystem.qualified(spark, source)
+    pattern = filesystem.literally(folder)
     if filesystem.is_file(spark, source):
         folder = folder.rpartition("/")[0]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    path = F.substr(location, F.lit(len(folder.rstrip("/")) + 2))
+    else:
+        # Spark skips a folder such as `_announce` when it comes upon it, but not when it is named.
+        pattern += f"/{filesystem.any_of(channels)}"
+    nothing_chosen = any(chosen is not None and not chosen for chosen in (channels, months))
+    if nothing_chosen or not filesystem.has_match(spark, pattern):
+        return empty_frame(spark, DELIVERY)
+
+    names = "*" if months is None else f"{filesystem.any_of(months)}-*"
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+    listed = reader.load(pattern)
+    files = listed.select(
+        _location("_metadata.file_path"), "modificationTime", "length", "content"
+    ).unionByName(_empty_files(listed))
+    root = F.regexp_replace(F.lit(folder.rstrip("/")), _SCHEME_AND_HOST, "")
+    path = F.substr("location", F.length(root) + 2)
     return files.select(
         F.xxhash64(path, "modificationTime", "length").alias("file_id"),
         path.alias("path"),
@@ -41,18 +72,25 @@ def read_folder(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Files with one object per line, each line as the (file_id, path, content) of its own array.
-
-    Such a file is split among tasks, so this is the reader for a users export that comes as one
-    file too large for a single task. Brackets around the lines and commas after them are optional.
-    """
-    lines = spark.read.text(filesystem.require(spark, source))
-    entry = F.btrim("value", F.lit("[], \t"))
-    return lines.where(entry != "").select(
+    """The deliveries at `source` as by `split_lines`. A file of any size is split among tasks."""
+    if _is_table(filesystem.require(spark, source)):
+        return split_lines(spark.read.parquet(source))
+    lines = spark.read.text(source, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_name").alias("path"),
-        F.concat(F.lit("["), entry, F.lit("]")).alias("content"),
+        F.col("value").alias("line"),
     )
+    return _as_pages(lines)
+
+
+def split_lines(files: DataFrame) -> DataFrame:
+    """Each line as a (file_id, path, content) of its own, so that damage costs only that line.
+
+    A line that is one JSON object becomes an array of it. Blanks around a line and one comma after
+    it do not count, and lines with nothing else or a lone square bracket are skipped.
+    """
+    lines = F.explode(F.split("content", "[\r\n]")).alias("line")
+    return _as_pages(files.select("file_id", "path", lines))
 
 
 def read_inferred(spark: SparkSession, source: str) -> DataFrame:
@@ -62,3 +100,41 @@ def read_inferred(spark: SparkSession, source: str) -> DataFrame:
     """
     reader = spark.read.options(multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.json")
     return reader.json(filesystem.require(spark, source))
+
+
+def _is_table(source: str) -> bool:
+    return source.rstrip("/").endswith(".parquet")
+
+
+def _location(uri: str) -> Column:
+    plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(plain, _SCHEME_AND_HOST, "").alias("location")
+
+
+def _empty_files(listed: DataFrame) -> DataFrame:
+    """The files of zero bytes, which Spark lists but gives no task and so no row."""
+    spark = listed.sparkSession
+    known = filesystem.input_files(listed).select("file", _location("file"))
+    filled = listed.select(_location("_metadata.file_path"))
+    empty = known.join(filled, "location", "anti").toArrow()
+    changes = [
+        filesystem.modified_millis(spark, unquote(file)) for file in empty["file"].to_pylist()
+    ]
+    files = spark.createDataFrame(empty.append_column("millis", pa.array(changes, pa.int64())))
+    return files.limit(len(changes)).select(
+        "location",
+        F.timestamp_millis("millis").alias("modificationTime"),
+        F.lit(0).cast("long").alias("length"),
+        F.lit(b"").alias("content"),
+    )
+
+
+def _as_pages(lines: DataFrame) -> DataFrame:
+    entries = lines.withColumn("line", F.regexp_replace(F.btrim("line", F.lit(" \t")), r",\z", ""))
+    line = F.col("line")
+    enclosed = F.concat(F.lit("["), line, F.lit("]"))
+    is_object = line.startswith("{") & (F.json_array_length(enclosed) == 1)
+    content = F.when(is_object, enclosed).otherwise(line)
+    return entries.where(~line.isin("", "[", "]")).select(
+        "file_id", "path", content.alias("content")
+    )
