@@ -8,12 +8,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, data_files, delivery, frame, message, reaction
+from tests.builders import at, data_files, delivery, frame, message, reaction, write_files
 from tests.compare import assert_same
 from threadlake.plans import backfill, load_messages, raw_zone, validation
 from threadlake.plans.load_users import load_users
+from threadlake.runtime import filesystem
 from threadlake.schemas import DELIVERY, MESSAGE_DATASETS, SLICE, USER_SUBSETS
+from threadlake.sinks.datasets import Dataset
+from threadlake.sinks.slices import UnfinishedCommit
 from threadlake.sources.day_files import day_files
+from threadlake.sources.deliveries import read_deliveries
 from threadlake.sources.export import TABLES
 
 ROOT = message(text="root <@U2>", ts=at(-1, 999_900), reactions=[reaction("up", "U2", "U3")])
@@ -73,11 +77,59 @@ def test_a_rerun_replaces_its_own_slices_and_touches_no_other(spark, lake):
         [("a", "2021-01", "edited"), ("a", "2021-02", "february"), ("7", "2021-01", "digits")],
     )
     assert lake.read("thread_replies").isEmpty() and lake.read("reactions").isEmpty()
+    assert not _slices(lake, "thread_replies") and not _slices(lake, "reactions")
     others = {file: time for file, time in before.items() if "01/channel_name=a" not in file}
     assert others.items() <= data_files(f"{lake.root}/clean").items()
     assert lake.damaged_files.read().count() == 1
 
 
+def _row_counts(lake) -> list[int]:
+    return [lake.read(name).count() for name in MESSAGE_DATASETS]
+
+
+def test_a_failed_write_leaves_all_four_datasets_as_they_were(spark, lake, monkeypatch):
+    load_messages.load_months(frame(spark, DELIVERY, FIRST[2:]), lake)
+    before, replace = data_files(f"{lake.root}/clean"), Dataset.replace
+
+    def fail_on_replies(dataset, *arguments, **options):
+        if dataset.path.endswith("thread_replies"):
+            raise OSError("made-up outage")
+        replace(dataset, *arguments, **options)
+
+    monkeypatch.setattr(Dataset, "replace", fail_on_replies)
+    with pytest.raises(OSError, match="outage"):
+        load_messages.load_months(frame(spark, DELIVERY, FIRST), lake)
+    assert data_files(f"{lake.root}/clean") == before and _row_counts(lake) == [2, 2, 0, 0]
+    assert not list(Path(lake.root, "staging").iterdir())
+
+
+def test_a_commit_that_is_cut_short_is_not_read_and_can_be_finished(spark, lake, monkeypatch):
+    load_messages.load_months(frame(spark, DELIVERY, FIRST[:1]), lake)
+    edited, move = delivery(6, "a/2021-01-01.json", [message()] * 3, on_day=9), filesystem.move
+
+    def fail_on_roots(session, source, target):
+        if "/clean/root_messages" in target:
+            raise OSError("made-up outage")
+        move(session, source, target)
+
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="outage"):
+        outage.setattr(filesystem, "move", fail_on_roots)
+        load_messages.load_months(frame(spark, DELIVERY, [edited]), lake)
+    with pytest.raises(UnfinishedCommit):
+        lake.read("messages")
+    lake.message_datasets.finish()
+    assert _row_counts(lake) == [3, 3, 0, 0]
+
+
+def test_a_folder_load_misses_no_odd_channel_and_no_empty_file(spark, lake, tmp_path):
+    contents = {f"{name}/2021-01-01.json": [message()] for name in ("_announce", ".dot")}
+    folder = write_files(tmp_path / "ex[p]ort", contents | {"c+ 1%/2021-01-02.json": ""})
+    load_messages.load_months(read_deliveries(spark, folder), lake)
+    assert_same(lake.read("messages").select("channel_name"), [("_announce",), (".dot",)])
+    assert_same(lake.damaged_files.read().drop("file_id"), [("c+ 1%/2021-01-02.json", "")])
+    assert raw_zone.manifest(lake).where("size_bytes = 0").count() == 1
+
+
 def test_changes_reload_only_touched_slices_and_no_news_change_nothing(spark, lake):
     load_messages.load_changes(frame(spark, DELIVERY, FIRST), lake)
     news = [
@@ -152,7 +204,7 @@ def test_validation_gives_every_delivery_a_status_and_quarantines(spark, lake):
 
 
 def test_a_stopped_backfill_resumes_with_the_unfinished_months(spark, lake, monkeypatch):
-    files, real_load, attempts = frame(spark, DELIVERY, FIRST), backfill.load_files, []
+    files, real_load, attempts = frame(spark, DELIVERY, FIRST), backfill.load_landed, []
 
     def load_with_outages(due, target):
         attempts.append({row.month for row in due.collect()})
@@ -162,9 +214,9 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_months(spark, lake, monk
 
     def run():
         dates = date(2021, 1, 22), date(2021, 2, 1)
-        return backfill.backfill(files, lake, *dates, months_per_step=1, retry_wait_seconds=0)
+        return backfill.backfill(files, lake, *dates, retry_wait_seconds=0)
 
-    monkeypatch.setattr(backfill, "load_files", load_with_outages)
+    monkeypatch.setattr(backfill, "load_landed", load_with_outages)
     with pytest.raises(OSError, match="outage"):
         run()
     assert len(attempts) == 2 + backfill.RETRIES

@@ -51,6 +51,9 @@ def test_a_table_does_not_show_replies_that_a_reload_has_done_away_with(spark, l
     for number, objects in enumerate([[reply], [message()]]):
         file = delivery(number, "it's/2021-01-01.json", objects, on_day=number)
         load_months(frame(spark, DELIVERY, [file]), lake)
+        if number == 0:
+            warehouse.publish_message_tables(lake, database)
+    assert spark.table(f"{database}.thread_replies").isEmpty()
     warehouse.publish_message_tables(lake, database)
     assert spark.table(f"{database}.thread_replies").isEmpty()
     assert spark.table(f"{database}.root_messages").count() == 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators.joins import lookup
+from threadlake.plans import raw_zone
 from threadlake.plans.lake import Lake
-from threadlake.plans.load_messages import load_files
+from threadlake.plans.load_messages import load_landed
 from threadlake.runtime.scratch import stage
 from threadlake.schemas import SLICE_KEY
 from threadlake.sources.day_files import day_files
@@ -39,31 +40,33 @@ def backfill(
     start: date,
     end: date,
     channels: Collection[str] | None = None,
-    months_per_step: int = 12,
     retry_wait_seconds: float = 5.0,
 ) -> DataFrame:
     """Load the whole months from `start` to `end` and return the outcome of each slice.
 
-    The months are loaded `months_per_step` at a time, all channels together. A step's outcomes are
-    logged once its datasets are complete, and a slice with a logged outcome is not loaded again, so
-    a stopped backfill resumes where it was. A failed step is tried `RETRIES` more times.
+    The files are landed in one pass over the source. Then the months are loaded one by one, all
+    channels together. A month's outcomes are logged once its datasets are complete, and a slice
+    with a logged outcome is not loaded again, so a stopped backfill resumes at that month. A step
+    that fails is tried `RETRIES` more times.
     """
     months = months_of(start, end)
-    files = day_files(deliveries, channels)
-    known_channels = files.select("channel_name").distinct()
-
-    def catch_up(step: Sequence[str]) -> None:
-        slices = known_channels.withColumn("month", F.explode(F.lit(list(step))))
-        unfinished = stage(slices.join(lake.backfill_log.read(), list(SLICE_KEY), "anti"))
-        if unfinished.isEmpty():
-            return
-        due = lookup(files.where(F.col("month").isin(*step)), unfinished, SLICE_KEY, "left_semi")
-        outcomes = unfinished.join(load_files(due, lake), list(SLICE_KEY), "left").fillna(0)
+    known_channels = day_files(deliveries, channels).select("channel_name").distinct()
+    slices = known_channels.withColumn("month", F.explode(F.lit(months)))
+    unfinished = stage(slices.join(lake.backfill_log.read(), list(SLICE_KEY), "anti"))
+
+    def land() -> None:
+        files = day_files(deliveries, channels, months)
+        raw_zone.land(lookup(files, unfinished, SLICE_KEY, "left_semi"), lake)
+
+    def catch_up(month: str) -> None:
+        due = unfinished.where(F.col("month") == month)
+        outcomes = due.join(load_landed(due, lake), list(SLICE_KEY), "left").fillna(0)
         status = F.when(F.col("files") > 0, "loaded").otherwise("skipped")
         lake.backfill_log.append(outcomes.withColumn("status", status))
 
-    for index in range(0, len(months), months_per_step):
-        _retry(partial(catch_up, months[index : index + months_per_step]), retry_wait_seconds)
+    _retry(land, retry_wait_seconds)
+    for (month,) in sorted(unfinished.select("month").distinct().collect()):
+        _retry(partial(catch_up, month), retry_wait_seconds)
 
     outcomes = lake.backfill_log.read().where(F.col("month").between(months[0], months[-1]))
     return outcomes if channels is None else outcomes.where(F.col("channel_name").isin(*channels))

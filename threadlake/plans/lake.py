@@ -4,6 +4,8 @@
     clean/       the four message and four user datasets
     quarantine/  what could not be loaded
     logs/        what was delivered, loaded and caught up
+    staging/     the datasets of a load that is under way
+    retired/     the files of slices that were loaded again
 """
 
 from __future__ import annotations
@@ -11,17 +13,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from threadlake.operators.joins import lookup
 from threadlake.schemas import (
+    DATE,
     DELIVERY,
     INT,
     LONG,
     MESSAGE_DATASETS,
     SLICE,
-    SLICE_KEY,
     STRING,
     TIMESTAMP,
     USER_DATASETS,
@@ -29,10 +29,10 @@ from threadlake.schemas import (
     subset,
 )
 from threadlake.sinks.datasets import Dataset
+from threadlake.sinks.slices import SlicedDatasets
 
 # The month comes first so that a monthly job lists the folders of its own months only.
 BY_SLICE = ("month", "channel_name")
-BY_MONTH = ("month",)
 
 _FILE = subset(DELIVERY, ("path", "file_id", "content"))
 _ROW_COUNTS = schema_of(**dict.fromkeys(MESSAGE_DATASETS, LONG))
@@ -40,11 +40,11 @@ _ROW_COUNTS = schema_of(**dict.fromkeys(MESSAGE_DATASETS, LONG))
 
 @dataclass(frozen=True)
 class Lake:
-    """The datasets under `root`. The clean message datasets are kept in folders by `layout`."""
+    """The datasets under `root`. `with_file_dates`, messages also keep the date of their file."""
 
     spark: SparkSession
     root: str
-    layout: tuple[str, ...] = BY_SLICE
+    with_file_dates: bool = False
 
     def _dataset(self, folder: str, schema: StructType, *partition_by: str) -> Dataset:
         return Dataset(self.spark, f"{self.root}/{folder}", schema, partition_by)
@@ -63,9 +63,15 @@ class Lake:
         """One of the `MESSAGE_DATASETS` or `USER_DATASETS`."""
         if name in USER_DATASETS:
             return self._dataset(f"clean/{name}", USER_DATASETS[name])
-        schema = schema_of(MESSAGE_DATASETS[name], SLICE)
-        cluster_by = tuple(column for column in SLICE_KEY if column not in self.layout)
-        return Dataset(self.spark, f"{self.root}/clean/{name}", schema, self.layout, cluster_by)
+        dated = {"file_date": DATE} if self.with_file_dates and name == "messages" else {}
+        schema = schema_of(MESSAGE_DATASETS[name], SLICE, **dated)
+        return self._dataset(f"clean/{name}", schema, *BY_SLICE)
+
+    @property
+    def message_datasets(self) -> SlicedDatasets:
+        """The four `MESSAGE_DATASETS`, which change together."""
+        datasets = {name: self.clean(name) for name in MESSAGE_DATASETS}
+        return SlicedDatasets(self.spark, self.root, datasets)
 
     @property
     def damaged_files(self) -> Dataset:
@@ -87,7 +93,7 @@ class Lake:
     def delivery_log(self) -> Dataset:
         """Every delivery of a day file ever seen, without its content."""
         delivery = subset(DELIVERY, ("path", "file_id", "delivered_at"))
-        return self._dataset("logs/deliveries", schema_of(SLICE, delivery))
+        return self._dataset("logs/deliveries", schema_of(SLICE, delivery), "month")
 
     @property
     def load_log(self) -> Dataset:
@@ -103,19 +109,7 @@ class Lake:
         return self._dataset("logs/backfill", schema_of(outcome, _ROW_COUNTS))
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a clean dataset."""
-        rows = self.clean(name).read()
-        if name == "messages" or name in USER_DATASETS:
-            return rows
-        current = lookup(rows, self.outdated_slices(name), SLICE_KEY, "left_anti")
-        return current.select(*rows.columns)
-
-    def outdated_slices(self, name: str) -> DataFrame:
-        """The slices whose files in a message dataset belong to messages that were replaced.
-
-        A load writes nothing for a dataset without rows. If a reloaded slice has messages but, say,
-        no replies any more, the replies of the earlier load still lie there and must not be read.
-        """
-        loads = self.load_log.read().where(F.col("messages") > 0).groupBy(*SLICE_KEY)
-        emptied = (F.max_by(name, "loaded_at") == 0) & (F.max(name) > 0)
-        return loads.agg(emptied.alias("emptied")).where("emptied").select(*SLICE_KEY)
+        """The rows of a clean dataset. Message datasets cannot be read during a commit."""
+        if name in MESSAGE_DATASETS:
+            self.message_datasets.require_settled()
+        return self.clean(name).read()

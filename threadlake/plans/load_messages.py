@@ -2,7 +2,7 @@
 
 Any number of slices is loaded by the same few Spark jobs. Contents are shuffled once, into the
 folders of the raw zone. From there each task parses whole slices once and writes their part of all
-four datasets without a further shuffle.
+four datasets without a further shuffle, and the four become visible together.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ from threadlake.operators.messages import DATASET_BUILDERS
 from threadlake.operators.quality import parse_files
 from threadlake.operators.ranking import greatest_per_key
 from threadlake.plans import raw_zone
-from threadlake.plans.lake import BY_SLICE, Lake
+from threadlake.plans.lake import Lake
 from threadlake.plans.validation import quarantine
+from threadlake.runtime import filesystem
 from threadlake.runtime.scratch import checkpoint
 from threadlake.runtime.session import cached, concurrently
 from threadlake.schemas import SLICE_KEY
 from threadlake.sinks.datasets import save
-from threadlake.sources.day_files import day_files, is_usable, unpack_records
+from threadlake.sources.day_files import day_files, file_date, is_usable, unpack_records
 
 log = logging.getLogger(__name__)
 
@@ -77,24 +78,25 @@ def load_changes(deliveries: DataFrame, lake: Lake) -> DataFrame:
     return load_landed(wanted.join(loaded, [*SLICE_KEY, "file_ids"], "anti"), lake)
 
 
-def load_landed(slices: DataFrame, lake: Lake) -> DataFrame:
-    """Rebuild the datasets of `slices` from the raw zone, and return the load's log rows."""
-    if lake.layout != BY_SLICE:
-        raise ValueError("slices can only be loaded into a lake that is laid out by slice")
-    parsed = parse_files(raw_zone.stored_files(lake, slices))
-    records = unpack_records(parsed, F.col("objects"), *SLICE_KEY)
-
-    def write(name: str) -> None:
-        lake.clean(name).replace_partitions(DATASET_BUILDERS[name](records, "month"), arranged=True)
+def load_landed(slices: DataFrame, lake: Lake, clear_emptied: bool = False) -> DataFrame:
+    """Rebuild the datasets of `slices` from the raw zone, and return the load's log rows.
 
-    if not parsed.inputFiles():
+    A slice whose files yield no message keeps its earlier rows, unless `clear_emptied` is set.
+    """
+    parsed = parse_files(raw_zone.stored_files(lake, slices))
+    if not filesystem.count_input_files(parsed):
         log.info("no files to load")
         return _account_for(parsed)
-    writes = [partial(write, name) for name in DATASET_BUILDERS]
+    dated = parsed.withColumn("file_date", file_date())
+    records = unpack_records(dated, F.col("objects"), *SLICE_KEY, "file_date")
+    kept = ("month", "file_date")
+    datasets = {name: build(records, *kept) for name, build in DATASET_BUILDERS.items()}
     with cached(parsed):
         # The report comes first and fills the cache, or each write would parse the files itself.
         report = checkpoint(_account_for(parsed))
-        concurrently(lake.spark, [*writes, partial(quarantine, parsed, lake)])
+        emptied = report.where(F.col("messages") == 0) if clear_emptied else None
+        commit = partial(lake.message_datasets.replace, datasets, emptied)
+        concurrently(lake.spark, [commit, partial(quarantine, parsed, lake)])
     lake.load_log.append(report)
     if log.isEnabledFor(logging.INFO):
         figures = map(F.sum, ("messages", "notices", "rejected_records", "damaged_files"))

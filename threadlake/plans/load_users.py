@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from threadlake.plans.lake import Lake
 from threadlake.runtime.session import concurrently
 from threadlake.schemas import USER_DATASETS
+from threadlake.sinks.datasets import save
 from threadlake.sources.user_files import damaged_pages, read_users
 
 log = logging.getLogger(__name__)
@@ -19,13 +20,16 @@ def load_users(pages: DataFrame, lake: Lake) -> None:
     """Land the pages, quarantine the damaged ones and replace all four user datasets."""
     lake.raw_users.replace(pages)
     landed = lake.raw_users.read()
+    steps = [partial(write_users, read_users(landed), lake), partial(report_damage, landed, lake)]
+    concurrently(lake.spark, steps)
 
-    def report_damage() -> None:
-        lake.damaged_user_pages.replace(damaged_pages(landed))
-        if damaged := lake.damaged_user_pages.read().count():
-            log.warning("%d damaged user pages, see %s", damaged, lake.damaged_user_pages.path)
 
-    concurrently(lake.spark, [partial(write_users, read_users(landed), lake), report_damage])
+def report_damage(pages: DataFrame, lake: Lake) -> None:
+    """Quarantine the damaged pages, or lines if they were split, and log their number per file."""
+    lake.damaged_user_pages.replace(damaged_pages(pages))
+    per_file = lake.damaged_user_pages.read().groupBy("file_id", "path").count()
+    if files := save(per_file, f"{lake.root}/logs/damaged_user_files").count():
+        log.warning("%d user files are damaged, see %s/logs/damaged_user_files", files, lake.root)
 
 
 def write_users(users: DataFrame, lake: Lake) -> None:

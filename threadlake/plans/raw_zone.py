@@ -19,11 +19,13 @@ _OBJECT_PREFIX = "raw/message-data/"
 def land(files: DataFrame, lake: Lake) -> None:
     """Store those of the `day_files` that are later than what the raw zone holds for their path.
 
-    What to store is decided without reading contents. Only slices with such a file are rewritten,
-    and they keep their other files, so `files` may be just the new deliveries.
+    What to store is decided without reading contents, from the log of the files' own months. Only
+    slices with such a file are rewritten, and they keep their other files, so `files` may be just
+    the new deliveries.
     """
     offered = files.select(*lake.delivery_log.schema.names)
-    logged = lake.delivery_log.read()
+    is_first = not filesystem.exists(lake.spark, lake.delivery_log.path)
+    logged = lake.delivery_log.read_partitions([] if is_first else _months(offered))
     seen = offered.withColumn("landed", F.lit(False)).unionByName(
         logged.withColumn("landed", F.lit(True))
     )
@@ -35,7 +37,9 @@ def land(files: DataFrame, lake: Lake) -> None:
         staying = stored_files(lake, changes).join(changes, "path", "anti")
         lake.raw_messages.replace_partitions(arriving.unionByName(staying))
     # The log is written last: a landing that stops early is simply done again.
-    lake.delivery_log.append_new(offered, DELIVERY_KEY)
+    unseen = offered.join(logged, list(DELIVERY_KEY), "anti")
+    if is_first or not unseen.isEmpty():
+        lake.delivery_log.append(unseen)
 
 
 def stored_files(lake: Lake, slices: DataFrame) -> DataFrame:
@@ -46,12 +50,16 @@ def stored_files(lake: Lake, slices: DataFrame) -> DataFrame:
     if not filesystem.exists(lake.spark, lake.raw_messages.path):
         return lake.raw_messages.read()
     slices = stage(slices.select(*SLICE_KEY).distinct())
-    months = [row.month for row in slices.select("month").distinct().collect()]
+    months = _months(slices)
     # Spark prunes partitions by the other side of a join only if that side has a filter.
     wanted = slices.where(F.col("month").isin(months))
     return lookup(lake.raw_messages.read_partitions(months), wanted, SLICE_KEY, "left_semi")
 
 
+def _months(rows: DataFrame) -> list[str]:
+    return [row.month for row in rows.select("month").distinct().collect()]
+
+
 def manifest(lake: Lake) -> DataFrame:
     """Size and checksum of every stored file, and how often its path was delivered."""
     deliveries = lake.delivery_log.read().groupBy("path").agg(F.count("*").alias("deliveries"))

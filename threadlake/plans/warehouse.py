@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.times import epoch_timestamp
 from threadlake.operators.messages import DATASET_BUILDERS, with_month, without_notices
-from threadlake.plans.lake import Lake
+from threadlake.plans.lake import BY_SLICE, Lake
 from threadlake.runtime.scratch import stage
-from threadlake.runtime.session import concurrently
+from threadlake.runtime.session import cached, concurrently
 from threadlake.schemas import DOUBLE, SLICE_KEY, USER_DATASETS, schema_of
 from threadlake.sinks import catalog
 from threadlake.sinks.datasets import Dataset, many_folders
@@ -22,19 +22,15 @@ CLUSTERED_TABLE = "messages_clustered"
 
 
 def write_records(records: DataFrame, lake: Lake) -> None:
-    """Write the datasets behind the `MESSAGE_TABLES` from a table of raw records.
+    """Write the four message datasets from a table of raw records.
 
-    Each partition that the records touch is replaced, so they must hold it whole. Records are
-    shuffled before their reactions multiply them.
+    Each slice that the records touch is replaced, so they must hold it whole. Records are shuffled
+    once, before their reactions multiply them.
     """
-    arranged = with_month(records).hint("rebalance", *lake.layout)
-
-    def write(name: str) -> None:
-        rows = DATASET_BUILDERS[name](arranged, "month")
-        lake.clean(name).replace_partitions(rows, arranged=True)
-
-    with many_folders(lake.spark):
-        concurrently(lake.spark, [partial(write, name) for name in MESSAGE_TABLES])
+    arranged = with_month(without_notices(records)).hint("rebalance", *BY_SLICE)
+    with many_folders(lake.spark), cached(arranged):
+        datasets = {name: build(arranged, "month") for name, build in DATASET_BUILDERS.items()}
+        lake.message_datasets.replace(datasets)
 
 
 def publish(lake: Lake, database: str) -> None:
@@ -48,6 +44,7 @@ def publish_message_tables(lake: Lake, database: str) -> None:
 
     Roots and replies have declared schemas. The reactions table takes its columns from its files.
     """
+    lake.message_datasets.require_settled()
     _create_database(lake, database)
 
     def publish_table(name: str) -> None:
@@ -55,10 +52,7 @@ def publish_message_tables(lake: Lake, database: str) -> None:
         found = Dataset.discover(lake.spark, declared.path) or declared
         if name != "reactions":
             found = replace(found, schema=schema_of(declared.schema, reply_count=DOUBLE))
-        table = catalog.table_name(database, name)
-        catalog.declare(table, found)
-        for outdated in lake.outdated_slices(name).toLocalIterator():
-            catalog.hide_partition(lake.spark, table, outdated.asDict())
+        catalog.declare(catalog.table_name(database, name), found)
 
     concurrently(lake.spark, [partial(publish_table, name) for name in MESSAGE_TABLES])
 

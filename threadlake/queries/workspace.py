@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlake.functions.records import is_root
 from threadlake.operators.lexicon import Lexicon
 from threadlake.operators.messages import messages
-from threadlake.plans.lake import BY_SLICE, Lake
+from threadlake.plans.lake import Lake
 from threadlake.runtime.scratch import new_folder
 from threadlake.runtime.sizing import spread
 from threadlake.sources.export import Export
 
 
-def new_lake(spark: SparkSession, layout: tuple[str, ...] = BY_SLICE) -> Lake:
+def new_lake(spark: SparkSession) -> Lake:
     """An empty lake in the shared folder."""
-    return Lake(spark, new_folder(spark, "lake"), layout)
+    return Lake(spark, new_folder(spark, "lake"))
 
 
 def new_name() -> str:

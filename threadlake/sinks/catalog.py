@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -54,12 +53,6 @@ def declare(table: str, dataset: Dataset) -> None:
     spark.catalog.refreshTable(table)
 
 
-def hide_partition(spark: SparkSession, table: str, partition: Mapping[str, str]) -> None:
-    """Take a partition out of an external table. Its files stay where they are."""
-    values = ", ".join(f"{_identifier(key)} = {_literal(partition[key])}" for key in partition)
-    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({values})")
-
-
 def _only_adds_columns(current: Dataset, wanted: Dataset) -> bool:
     types = {field.name: field.dataType for field in wanted.schema}
     return (

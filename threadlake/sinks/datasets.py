@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from threadlake.runtime import filesystem
 from threadlake.runtime.scratch import checkpoint
-from threadlake.runtime.session import empty_frame, settings
+from threadlake.runtime.session import concurrently, empty_frame, settings
 from threadlake.schemas import STRING, schema_of
 
 
@@ -62,19 +63,23 @@ class Dataset:
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
-        return self._read([self.path])
+        return self.read_partitions()
 
-    def read_partitions(self, values: Iterable[str]) -> DataFrame:
-        """The rows with these values of the first partition column. Lists no other folder."""
-        return self._read([f"{self.path}/{self.partition_by[0]}={value}" for value in values])
+    def read_partitions(self, *values: Collection[str] | None) -> DataFrame:
+        """The rows with these values of the leading partition columns, where None stands for any.
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
-        if not present:
+        No other partition's folder is listed.
+        """
+        names = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
+        pattern = filesystem.literally(self.path)
+        for column, chosen in zip(self.partition_by, values):
+            escaped = chosen and list(map(getattr(self.spark._jvm, names).escapePathName, chosen))
+            pattern += f"/{column}={filesystem.any_of(escaped)}"
+        if not filesystem.has_match(self.spark, pattern):
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         with self._tuned():
-            return reader.parquet(*present).select(*self.schema.names)
+            return reader.parquet(pattern).select(*self.schema.names)
 
     def _tuned(self) -> AbstractContextManager[None]:
         return many_folders(self.spark) if self.partition_by else nullcontext()
@@ -135,3 +140,10 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     dataset = Dataset(rows.sparkSession, path, rows.schema)
     dataset.replace(rows)
     return dataset.read()
+
+
+def save_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """`save` each table under its name in `folder`, side by side."""
+    writes = [partial(save, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, concurrently(spark, writes), strict=True))
