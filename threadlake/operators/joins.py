@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.runtime.scratch import stage
 from threadlake.runtime.sizing import fits_broadcast, shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 1_000
 
+# The bitmap of `may_match` is broadcast, and has at most this many 64-bit words.
+_BITMAP_WORDS = 1 << 20
+
 _ROW_BY_ROW_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -47,6 +51,25 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def computed_once(rows: DataFrame, details: DataFrame) -> DataFrame:
+    """`rows`, staged if a `lookup` of `details` would otherwise compute them more than once."""
+    return rows if fits_broadcast(details) else stage(rows)
+
+
+def may_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `may_match`, which is true for every row with the keys of one of `others`.
+
+    It is false for most of the rest, by a bitmap of bounded size, and no row is shuffled for it.
+    """
+    digest = F.xxhash64(*keys)
+    word, bit = F.pmod(F.shiftright(digest, 6), F.lit(_BITMAP_WORDS)), F.pmod(digest, F.lit(64))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.coalesce(F.col("_bits").bitwiseAND(mask) != 0, F.lit(False))
+    return marked.withColumn("may_match", is_set).drop("_word", "_bits")
+
+
 def hot_keys(
     rows: DataFrame, keys: Sequence[str], partitions: int, weight: str | None = None
 ) -> Column | None:

@@ -6,11 +6,12 @@ import json
 import zlib
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.functions.text import words
-from threadlake.operators.joins import lookup
+from threadlake.operators.joins import computed_once, lookup
 from threadlake.runtime.scratch import stage
 
 # Words that are so common in a learning community that they say nothing about a topic.
@@ -56,7 +57,11 @@ class Lexicon:
 
         Words are counted first, so the lists are consulted once per distinct word.
         """
-        terms = self._resolve(count_words(texts, *by))
+        return self.merge_words(count_words(texts, *by), *by)
+
+    def merge_words(self, word_counts: DataFrame, *by: str) -> DataFrame:
+        """The `occurrences` of each `term`, from the result of `count_words`."""
+        terms = self._resolve(computed_once(word_counts, self.lemmas))
         return terms.groupBy(*by, "term").agg(F.sum("count").alias("occurrences"))
 
     def with_terms(self, texts: DataFrame) -> DataFrame:
@@ -96,11 +101,21 @@ class Lexicon:
         return lookup(candidates, all_stop_words(self.stop_words), "term", "left_anti")
 
 
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """The `term` of each of Spark's English stop words, as text cleaning leaves it."""
+    listed = " ".join(StopWordsRemover.loadDefaultStopWords("english")).replace("'", "")
+    return _terms_in(spark, listed)
+
+
 def all_stop_words(stop_words: DataFrame) -> DataFrame:
     """The `term` of every listed stop word and of the `COMMUNITY_STOP_WORDS`, with repeats."""
-    community = F.explode(F.split(F.lit(COMMUNITY_STOP_WORDS), " ")).alias("term")
-    one_row = stop_words.sparkSession.range(0, 1, numPartitions=1)
-    return stop_words.select("term").unionByName(one_row.select(community))
+    community = _terms_in(stop_words.sparkSession, COMMUNITY_STOP_WORDS)
+    return stop_words.select("term").unionByName(community)
+
+
+def _terms_in(spark: SparkSession, text: str) -> DataFrame:
+    one_row = spark.range(0, 1, numPartitions=1)
+    return one_row.select(F.explode(F.split(F.lit(text), " ")).alias("term"))
 
 
 def _inline_table(rewrites: dict[str, str]) -> tuple[int, Column]:

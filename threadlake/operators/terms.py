@@ -22,7 +22,12 @@ MIN_TRENDING_OCCURRENCES = 5
 
 def word_cloud(texts: DataFrame, lexicon: Lexicon, limit: int = CLOUD_SIZE) -> DataFrame:
     """The most frequent terms, each with its size `relative` to the most frequent one."""
-    return _sized(top(lexicon.count_terms(texts), limit, [F.desc("occurrences"), "term"]))
+    return cloud_of(lexicon.count_terms(texts), limit)
+
+
+def cloud_of(counts: DataFrame, limit: int = CLOUD_SIZE) -> DataFrame:
+    """The `word_cloud` for given `occurrences` of each `term`."""
+    return _sized(top(counts, limit, [F.desc("occurrences"), "term"]))
 
 
 def channel_clouds(texts: DataFrame, lexicon: Lexicon, limit: int = CLOUD_SIZE) -> DataFrame:
@@ -35,20 +40,26 @@ def channel_clouds(texts: DataFrame, lexicon: Lexicon, limit: int = CLOUD_SIZE)
 def phrase_cloud(texts: DataFrame, lexicon: Lexicon, limit: int = CLOUD_SIZE) -> DataFrame:
     """A `word_cloud` in which each of the `collocations` stands as one phrase.
 
-    The occurrences of a phrase are taken off those of its two terms, so that a term which is mostly
-    part of a phrase does not show a second time.
+    A term then counts only where it is part of no phrase, so that a term which is mostly part of
+    one does not show a second time.
     """
-    # One pass counts both: every term is the first of a pair, the last of a text with no second.
-    followers = stage(_count_followers(texts, lexicon))
-    singles = followers.select(F.col("first_term").alias("term"), "occurrences")
-    phrases = _collocations(followers.dropna(), MIN_COLLOCATION_SCORE).selectExpr(
-        """stack(3, concat(first_term, ' ', second_term), occurrences,
-                    first_term, -occurrences,
-                    second_term, -occurrences) AS (term, occurrences)"""
+    sequences = lexicon.with_terms(texts.select("text"))
+    neighbours = F.arrays_zip(
+        F.array_prepend("terms", None).alias("before"),
+        F.col("terms").alias("term"),
+        F.slice("terms", 2, F.size("terms")).alias("after"),
     )
-    counts = singles.union(phrases).groupBy("term").agg(F.sum("occurrences").alias("occurrences"))
-    shown = counts.where(F.col("occurrences") > 0)
-    return _sized(top(shown, limit, [F.desc("occurrences"), "term"]))
+    placed = sequences.select(F.inline(neighbours)).where(F.col("term").isNotNull())
+    contexts = stage(placed.groupBy("before", "term", "after").count())
+    occurrences = F.sum("count").alias("occurrences")
+    pairs = contexts.groupBy(F.col("term").alias("first_term"), F.col("after").alias("second_term"))
+    phrases = stage(_collocations(stage(pairs.agg(occurrences).dropna()), MIN_COLLOCATION_SCORE))
+
+    alone, fixed = contexts, phrases.select("first_term", "second_term")
+    for pair in (("before", "term"), ("term", "after")):
+        alone = lookup(alone, fixed.toDF(*pair), pair, "left_anti", keys_from=contexts)
+    whole = phrases.select(F.concat_ws(" ", *fixed.columns), "occurrences")
+    return cloud_of(alone.groupBy("term").agg(occurrences).union(whole), limit)
 
 
 def _sized(best: DataFrame, *by: str) -> DataFrame:
@@ -104,16 +115,12 @@ def trending_terms(
 
 def count_pairs(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The `occurrences` of each (first_term, second_term) that stand next to each other."""
-    return _count_followers(texts, lexicon).where(F.col("second_term").isNotNull())
-
-
-def _count_followers(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     sequences = lexicon.with_terms(texts.select("text"))
     neighbours = F.arrays_zip(
         F.col("terms").alias("first_term"),
         F.slice("terms", 2, F.size("terms")).alias("second_term"),
     )
-    pairs = sequences.select(F.inline(neighbours)).groupBy("first_term", "second_term")
+    pairs = sequences.select(F.inline(neighbours)).dropna().groupBy("first_term", "second_term")
     return pairs.agg(F.count("*").alias("occurrences"))
 
 

@@ -47,17 +47,19 @@ FROM terms GROUP BY term QUALIFY rank <= 200
 WORD_CLOUD_PHRASES = f"""
 WITH {TERMS},
 phrases AS MATERIALIZED ({WORD_COLLOCATIONS}),
-singles AS (SELECT term, count(*) AS total FROM terms GROUP BY term),
+contexts AS (
+    SELECT lag(term) OVER in_text AS earlier, term, lead(term) OVER in_text AS later
+    FROM terms WINDOW in_text AS (PARTITION BY root ORDER BY place)),
 entries AS (
     SELECT first_term || ' ' || second_term AS term, occurrences AS n FROM phrases
     UNION ALL
-    SELECT term, total
-        - (SELECT coalesce(sum(occurrences), 0) FROM phrases WHERE first_term = term)
-        - (SELECT coalesce(sum(occurrences), 0) FROM phrases WHERE second_term = term)
-    FROM singles)
+    SELECT term, count(*) FROM contexts
+    ANTI JOIN phrases ending ON ending.first_term = earlier AND ending.second_term = term
+    ANTI JOIN phrases opening ON opening.first_term = term AND opening.second_term = later
+    GROUP BY term)
 SELECT term, n::BIGINT AS occurrences, n / max(n) OVER () AS relative,
        row_number() OVER (ORDER BY n DESC, term)::INTEGER AS rank
-FROM entries WHERE n > 0 QUALIFY rank <= 200
+FROM entries QUALIFY rank <= 200
 """
 
 CHANNEL_REACTIONS_TOP10 = f"""
