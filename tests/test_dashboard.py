@@ -8,10 +8,13 @@ import pytest
 
 from tests.builders import data_files, delivery, frame, lexicon, message
 from tests.compare import assert_same
-from threadlake.operators.named_graphs import NamedGraphs
+from threadlake.operators.named_graphs import NamedGraphs, channel_graphs
 from threadlake.plans import dashboard, end_to_end
+from threadlake.plans.query_cost import query_cost
 from threadlake.queries import charts
 from threadlake.schemas import DELIVERY
+from threadlake.sinks import catalog
+from threadlake.sinks.datasets import Dataset
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +22,7 @@ def graphs(spark) -> NamedGraphs:
     weights = {("A", "B"): 10, ("B", "A"): 12, ("A", "C"): 9, ("X", "A"): 11, ("B", "X"): 13}
     actions = [("replies", *pair) for pair, weight in weights.items() for _ in range(weight)]
     users = [("A", "ana"), ("B", "bo"), ("B", "bo"), ("C", "cy")]
-    return NamedGraphs(
+    return NamedGraphs.of(
         frame(spark, "network string, source string, target string", actions),
         frame(spark, "id string, name string", users),
     )
@@ -44,6 +47,20 @@ def test_a_graph_is_written_as_nodes_edges_and_weights(spark, graphs, tmp_path):
     assert_same(spark.read.parquet(f"{tmp_path}/weights"), [(10, 2), (11, 1), (12, 2), (13, 2)])
 
 
+def test_each_channel_gets_its_own_nodes_edges_and_weights(spark):
+    actions = [("a", "replies", "A", "B")] * 10 + [("b", "replies", "C", "B")] * 11
+    tables = channel_graphs(
+        frame(spark, "channel_name string, network string, source string, target string", actions),
+        frame(spark, "id string, name string", [("A", "ana"), ("B", "bo"), ("C", "cy")]),
+    )
+    nodes = [("a", 0, "ana"), ("a", 1, "bo"), ("b", 0, "bo"), ("b", 1, "cy")]
+    assert_same(tables["nodes"].drop("network"), nodes)
+    assert_same(
+        tables["edges"].select("channel_name", "from_id", "value"), [("a", 0, 10), ("b", 1, 11)]
+    )
+    assert_same(tables["weights"].drop("network"), [("a", 10, 1), ("b", 11, 1)])
+
+
 def test_a_restarted_chain_resumes_and_a_changing_table_spoils_no_chart(
     spark, lake, database, monkeypatch
 ):
@@ -84,3 +101,28 @@ def test_the_estimated_bytes_of_a_query_are_close_to_those_it_processes(spark, s
     assert costs
     for cost in costs:
         assert cost.estimated_bytes == pytest.approx(cost.processed_bytes, rel=0.25)
+
+
+def test_costs_follow_uneven_files_extra_columns_second_scans_and_pruning(
+    spark, tmp_path, database
+):
+    digests = "concat_ws('', transform(sequence(0, 9 * (id % 2)), n -> md5(concat(id, '-', n))))"
+    rows = spark.range(64_000).selectExpr(
+        "string(id % 16) AS part", f"{digests} AS text", "md5(string(id)) AS other"
+    )
+    dataset = Dataset(spark, str(tmp_path / "rows"), rows.schema, ("part",))
+    dataset.replace(rows)
+    catalog.create_database(spark, database, str(tmp_path / "warehouse"))
+    catalog.declare(f"{database}.rows", dataset)
+    table = spark.table(f"{database}.rows")
+
+    def processed(query) -> int:
+        cost = query_cost("trial", query)
+        assert cost["estimated_bytes"] == pytest.approx(cost["processed_bytes"], rel=0.1)
+        return cost["processed_bytes"]
+
+    texts = table.select("text")
+    once = processed(texts)
+    assert processed(table) > 1.1 * once
+    assert processed(texts.union(texts)) == pytest.approx(2 * once, rel=0.01)
+    assert processed(texts.where("part = '0'")) < once / 50

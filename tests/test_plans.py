@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
+from contextlib import ExitStack, redirect_stdout
 from io import StringIO
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from threadlake.operators import emojis, messages, profiling, timezones
+from tests.metrics import usage_of
+from threadlake.operators import emojis, messages, profiling, quality, timezones
 from threadlake.operators.lexicon import Lexicon
 from threadlake.queries import activity, audits
+from threadlake.queries.index import ready_made_queries
 from threadlake.runtime import scratch
-from threadlake.runtime.session import settings
+from threadlake.runtime.session import concurrently, settings
 from threadlake.runtime.sizing import fits_broadcast
 from threadlake.sources.day_files import day_files, latest_ids, pick, read_records
 from threadlake.sources.export import Export
@@ -79,6 +83,64 @@ def test_users_are_broadcast_only_while_they_are_small(export, request):
     assert "Broadcast" not in _plan(timezones.local_hours(export.records, export.users))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "reaction_edges_named",
+        "reply_network_graph",
+        "timezone_reaction_affinity",
+        "timezone_reaction_correlation",
+        "local_hour_activity",
+        "dashboard_refresh",
+    ],
+)
+def test_messages_are_read_once_when_nothing_can_be_broadcast(
+    spark, export, without_broadcasts, monkeypatch, name
+):
+    records, rows_read = export.records, spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Export, "records", records.mapInArrow(counting, records.schema))
+    ready_made_queries()[name](spark, export.folder).collect()
+    assert rows_read.value == records.count()
+
+
+def test_the_audit_does_not_shuffle_the_texts_of_sound_messages(spark, export, without_broadcasts):
+    # Long texts that no codec can shorten.
+    noise = F.concat(*(F.sha2(F.concat_ws(":", "ts", F.lit(part)), 512) for part in range(20)))
+    records = scratch.stage(export.records.withColumn("text", noise))
+    usage = usage_of(spark, lambda: quality.offending_messages(records, export.users))
+    assert usage.shuffled_bytes < 0.3 * records.agg(F.sum(F.length("text"))).first()[0]
+
+
+def test_a_selection_of_slices_is_pushed_down_as_a_path_prefix(export):
+    plan = _plan(day_files(export.message_files, ["general"], ["2021-01"]))
+    assert re.search(r"PushedFilters: .*StringStartsWith\(path,general/2021-01-\)", plan)
+
+
+def test_overlapping_settings_last_until_the_last_block_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    first, second = (settings(spark, {key: "7"}) for _ in range(2))
+    with ExitStack() as earlier:
+        earlier.enter_context(first)
+        with second:
+            earlier.close()
+            assert spark.conf.get(key) == "7"
+    assert spark.conf.get(key) == "0"
+
+
+def test_a_scope_removes_just_what_was_made_inside_it(spark):
+    before = scratch.stage(spark.range(3))
+    with scratch.scope(spark):
+        (files,) = concurrently(spark, [lambda: scratch.stage(before).inputFiles()])
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert before.count() == 3
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     staged = scratch.stage(spark.range(3)).inputFiles()
     folder = scratch.shared_folder(spark).removeprefix("file:")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators.interactions import STRONG, strong_links
-from threadlake.operators.joins import describe_ends, lookup
+from threadlake.operators.joins import computed_once, describe_ends, lookup
 from threadlake.operators.ranking import number_rows
 from threadlake.operators.users import recorded_names
 from threadlake.runtime.scratch import stage
@@ -25,36 +25,51 @@ _RECORD_COUNTS = ("source_count", "target_count")
 
 def named_links(actions: DataFrame, users: DataFrame, min_weight: int = STRONG) -> DataFrame:
     """The strong links, once for every combination of user records that match their two ends."""
-    links = _counted_links(actions, users, min_weight)
+    names = recorded_names(users)
+    links = _counted_links(computed_once(strong_links(actions, min_weight), names), names)
     for count in _RECORD_COUNTS:
         links = links.withColumn(count, F.explode(F.sequence(F.lit(1), count)))
     return links.drop(*_RECORD_COUNTS)
 
 
-def _counted_links(actions: DataFrame, users: DataFrame, min_weight: int) -> DataFrame:
+def _counted_links(links: DataFrame, names: DataFrame) -> DataFrame:
     """The named links with the `_RECORD_COUNTS` of their ends. Equal records are joined as one."""
-    links = describe_ends(strong_links(actions, min_weight), recorded_names(users))
-    return links.fillna(1, _RECORD_COUNTS)
+    return describe_ends(links, names).fillna(1, _RECORD_COUNTS)
 
 
-def channel_graphs(actions: DataFrame, users: DataFrame, min_weight: int = STRONG) -> DataFrame:
-    """The edges of the graphs that each channel forms on its own, all from the same few jobs."""
+def channel_graphs(
+    actions: DataFrame, users: DataFrame, min_weight: int = STRONG
+) -> dict[str, DataFrame]:
+    """The `tables` of the graphs that each channel forms on its own, all from the same few jobs."""
     separate = actions.withColumn("network", F.struct("channel_name", "network"))
-    edges = NamedGraphs(separate, users, min_weight).edges()
-    return edges.select("network.*", *edges.drop("network").columns)
+    return {
+        name: rows.select("network.*", *rows.drop("network").columns)
+        for name, rows in NamedGraphs.of(separate, users, min_weight).tables().items()
+    }
 
 
 @dataclass(frozen=True)
 class NamedGraphs:
-    """The chart tables of every `network` in `actions`, which are read once for all of them."""
+    """The chart tables of every `network` in some `strong_links`, given the `recorded_names`."""
 
-    actions: DataFrame
-    users: DataFrame
-    min_weight: int = STRONG
+    links: DataFrame
+    names: DataFrame
+
+    @classmethod
+    def of(cls, actions: DataFrame, users: DataFrame, min_weight: int = STRONG) -> NamedGraphs:
+        """The graphs of `actions`, which are read once for all tables."""
+        names = recorded_names(users)
+        return cls(computed_once(strong_links(actions, min_weight), names), names)
+
+    def tables(self, mode: str = "first") -> dict[str, DataFrame]:
+        """The `edges`, `nodes` and `weights`."""
+        return {
+            "edges": self.edges(mode), "nodes": self.nodes, "weights": self.weight_distribution()
+        }
 
     @cached_property
     def _links(self) -> DataFrame:
-        return stage(_counted_links(self.actions, self.users, self.min_weight))
+        return stage(_counted_links(self.links, self.names))
 
     def weight_distribution(self) -> DataFrame:
         """How many `named_links` of each weight a network has."""

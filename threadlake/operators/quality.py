@@ -12,7 +12,7 @@ from threadlake.functions.columns import or_zero
 from threadlake.functions.json_arrays import parse_objects
 from threadlake.functions.records import is_reply
 from threadlake.functions.times import is_epoch
-from threadlake.operators.joins import lookup
+from threadlake.operators.joins import computed_once, lookup, may_match
 from threadlake.operators.messages import without_notices
 from threadlake.runtime.scratch import stage
 from threadlake.schemas import MESSAGE
@@ -72,37 +72,52 @@ def inspect_deliveries(deliveries: DataFrame) -> DataFrame:
     return parsed.withColumn("status", status).drop("is_other")
 
 
-def _message_rules() -> dict[str, Column]:
+def _message_rules(is_unknown: Column, is_repeated: Column) -> dict[str, Column]:
     """Each rule's name and the condition under which a message breaks it."""
     return {
         "missing_client_msg_id": F.col("client_msg_id").isNull(),
         "missing_text": F.col("text").isNull(),
         "missing_user": F.col("user").isNull(),
-        "unknown_user": F.col("user").isNotNull() & F.col("is_known").isNull(),
+        "unknown_user": is_unknown,
         "invalid_ts": ~is_epoch("ts"),
         "invalid_thread_ts": is_reply() & ~is_epoch("thread_ts"),
-        "repeated_key": F.col("is_repeated").isNotNull(),
+        "repeated_key": is_repeated,
     }
 
 
 def offending_messages(records: DataFrame, users: DataFrame) -> DataFrame:
-    """The messages that break a rule, unchanged, with the names of the `broken_rules`."""
-    messages = without_notices(records)
-    known = users.select(F.col("id").alias("user"), F.lit(True).alias("is_known")).distinct()
-    repeated = (
-        messages.where(is_epoch("ts"))
-        .groupBy("channel_name", "ts")
-        .agg((F.count("*") > 1).alias("is_repeated"))
-        .where("is_repeated")
-    )
-    facts = lookup(messages, stage(repeated), ["channel_name", "ts"])
-    facts = lookup(facts, known, "user", keys_from=messages)
-    rules = _message_rules()
+    """The messages that break a rule, unchanged, with the names of the `broken_rules`.
+
+    The rules that need other rows are settled on three narrow columns. Whole messages are shuffled
+    at most once, and only those that probably break a rule.
+    """
+    identity = F.struct("channel_name", "ts", "user")
+    messages = without_notices(records).withColumn("identity", identity)
+    suspects = _suspects(messages, users)
+    screened = may_match(messages, suspects, ["identity"])
+    likely = screened.where(reduce(or_, _message_rules(*[F.col("may_match")] * 2).values()))
+    facts = lookup(computed_once(likely, suspects), suspects, "identity")
+    rules = _message_rules(F.col("is_unknown"), F.col("is_repeated"))
     broken = F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items())))
     offenders = facts.where(reduce(or_, rules.values()))
     return offenders.select(*records.columns, broken.alias("broken_rules"))
 
 
+def _suspects(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """Each `identity` whose user `is_unknown`, or whose channel and time `is_repeated`."""
+    posts = stage(messages.groupBy("channel_name", "ts", "user").count())
+    known = users.select(F.col("id").alias("user"), F.lit(True).alias("is_known")).distinct()
+    times = posts.where(is_epoch("ts")).groupBy("channel_name", "ts")
+    repeated = stage(times.agg((F.sum("count") > 1).alias("is_repeated")).where("is_repeated"))
+    facts = lookup(lookup(posts, repeated, ["channel_name", "ts"]), known, "user", keys_from=posts)
+    flagged = facts.select(
+        F.struct("channel_name", "ts", "user").alias("identity"),
+        (F.col("user").isNotNull() & F.col("is_known").isNull()).alias("is_unknown"),
+        "is_repeated",
+    )
+    return stage(flagged.where("is_unknown OR is_repeated"))
+
+
 def violation_counts(records: DataFrame, offenders: DataFrame) -> DataFrame:
     """Per channel and rule, the messages `checked` and the `violations` among them, 0 included."""
     checked = without_notices(records).groupBy("channel_name").agg(F.count("*").alias("checked"))
@@ -111,8 +126,9 @@ def violation_counts(records: DataFrame, offenders: DataFrame) -> DataFrame:
         .groupBy("channel_name", "rule")
         .count()
     )
+    rules = list(_message_rules(F.lit(None), F.lit(None)))
     return (
-        checked.withColumn("rule", F.explode(F.lit(list(_message_rules()))))
+        checked.withColumn("rule", F.explode(F.lit(rules)))
         .join(violations, ["channel_name", "rule"], "left")
         .select("channel_name", "rule", "checked", or_zero("count").alias("violations"))
     )

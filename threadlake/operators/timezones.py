@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.columns import floor_divide, or_zero
 from threadlake.functions.times import SECONDS_PER_HOUR, epoch_seconds, is_epoch
-from threadlake.operators.interactions import reaction_actions
-from threadlake.operators.joins import describe_ends, lookup
+from threadlake.operators.interactions import links, reaction_actions
+from threadlake.operators.joins import computed_once, describe_ends, lookup
 from threadlake.operators.messages import reactions, without_notices
 from threadlake.operators.ranking import top
 from threadlake.operators.users import current_offsets, identified
@@ -31,7 +31,8 @@ def local_hours(records: DataFrame, users: DataFrame) -> DataFrame:
     """Messages and authors per weekday (1 is Monday) and hour, on each author's own clock."""
     sent = without_notices(records).where(is_epoch("ts"))
     sent = sent.select(F.col("user").alias("id"), epoch_seconds("ts").alias("second"))
-    local = lookup(sent, current_offsets(users), "id", "inner")
+    offsets = current_offsets(users)
+    local = lookup(computed_once(sent, offsets), offsets, "id", "inner")
     epoch_hour = floor_divide(F.col("second") + F.col("offset"), SECONDS_PER_HOUR)
     hour_of_week = F.pmod(epoch_hour + _EPOCH_HOUR_OF_WEEK, F.lit(_HOURS_PER_WEEK))
     return local.groupBy(
@@ -45,18 +46,24 @@ def reaction_correlation(records: DataFrame, users: DataFrame) -> DataFrame:
 
     The correlation is null where all reactors, or all authors, share one offset.
     """
-    reactor, author = F.col("source_offset"), F.col("target_offset")
+    reactor, author, count = F.col("source_offset"), F.col("target_offset"), F.col("count")
+    channel = Window.partitionBy("channel_name")
+
+    def centred(offset: Column) -> Column:
+        mean = F.sum(offset.cast("double") * count).over(channel) / F.sum(count).over(channel)
+        return offset - mean
+
+    flows = _flows(records, users, "channel_name")
+    flows = flows.withColumns({"x": centred(reactor), "y": centred(author)})
     both_vary = (F.min(reactor) < F.max(reactor)) & (F.min(author) < F.max(author))
-    spreads = F.stddev_pop(reactor) * F.stddev_pop(author)
-    pearson = F.try_divide(F.covar_pop(reactor, author), spreads)
-    return (
-        _located_reactions(records, users)
-        .groupBy("channel_name")
-        .agg(
-            F.count("*").alias("reactions"),
-            (F.count_if(reactor == author) / F.count("*")).alias("same_offset_share"),
-            F.when(both_vary, pearson).alias("correlation"),
-        )
+    pearson = F.expr(
+        "try_divide(sum(count * x * y), sqrt(sum(count * x * x) * sum(count * y * y)))"
+    )
+    same = or_zero(F.sum(F.when(reactor == author, count)))
+    return flows.groupBy("channel_name").agg(
+        F.sum(count).alias("reactions"),
+        (same / F.sum(count)).alias("same_offset_share"),
+        F.when(both_vary, pearson).alias("correlation"),
     )
 
 
@@ -65,9 +72,7 @@ def reaction_affinity(records: DataFrame, users: DataFrame) -> DataFrame:
 
     A `lift` above 1 at small gaps means that people react more to those in similar zones.
     """
-    flows = checkpoint(
-        _located_reactions(records, users).groupBy("source_offset", "target_offset").count()
-    )
+    flows = checkpoint(_flows(records, users))
     gap = _gap_hours(F.col("source_offset") - F.col("target_offset"))
     observed = flows.groupBy(gap).agg(F.sum("count").alias("observed"))
     gaps = _expected_by_gap(flows).join(observed, "gap_hours", "left").fillna({"observed": 0})
@@ -75,10 +80,13 @@ def reaction_affinity(records: DataFrame, users: DataFrame) -> DataFrame:
     return gaps.select("gap_hours", "observed", "expected", lift.alias("lift"))
 
 
-def _located_reactions(records: DataFrame, users: DataFrame) -> DataFrame:
-    """Reactions between two different users, with `source_offset` and `target_offset`."""
-    actions = reaction_actions(reactions(records), "channel_name")
-    return describe_ends(actions, current_offsets(users), "inner")
+def _flows(records: DataFrame, users: DataFrame, *by: str) -> DataFrame:
+    """The `count` of reactions between different users, per `source_offset` and `target_offset`."""
+    pairs, offsets = links(reaction_actions(reactions(records), *by), *by), current_offsets(users)
+    located = describe_ends(computed_once(pairs, offsets), offsets, "inner")
+    return located.groupBy(
+        *by, "source_offset", "target_offset"
+    ).agg(F.sum("weight").alias("count"))
 
 
 def _gap_hours(seconds: Column) -> Column:

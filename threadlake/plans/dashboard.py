@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections import ChainMap
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import astuple, dataclass, fields
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlake.functions.records import is_root
 from threadlake.operators import activity, emojis, messages, terms, timezones
-from threadlake.operators.interactions import REACTIONS, REPLIES, reaction_actions, reply_actions
-from threadlake.operators.lexicon import Lexicon
+from threadlake.operators.interactions import (
+    REACTIONS,
+    REPLIES,
+    reaction_actions,
+    reply_actions,
+    strong_links,
+)
+from threadlake.operators.joins import computed_once
+from threadlake.operators.lexicon import Lexicon, count_words
 from threadlake.operators.named_graphs import NamedGraphs
-from threadlake.operators.users import identified
-from threadlake.runtime.scratch import checkpoint
+from threadlake.operators.users import identified, recorded_names
+from threadlake.runtime import filesystem
+from threadlake.runtime.scratch import checkpoint, stage
 from threadlake.runtime.session import concurrently
 from threadlake.runtime.sizing import spread
-from threadlake.schemas import USER_SUBSETS
+from threadlake.schemas import MESSAGE_RECORD, USER_SUBSETS
 from threadlake.sinks.catalog import table_name
-from threadlake.sinks.datasets import many_folders, save
+from threadlake.sinks.datasets import many_folders, save_all
 
 # Each chart, with the columns of its table that are the item, its detail and the plotted value.
 CHARTS = {
@@ -59,17 +70,50 @@ class DashboardTables:
         return cls(*(f"{prefix}_{field.name}" for field in fields(cls)))
 
 
-def expose_views(records: DataFrame, users: DataFrame, names: DashboardTables) -> None:
-    """Offer raw records and users as the dashboard's tables, without writing a warehouse."""
+@contextmanager
+def temporary_tables(
+    records: DataFrame, users: DataFrame, names: DashboardTables
+) -> Iterator[None]:
+    """Offer raw records and users as the dashboard's tables while the block runs.
+
+    The records are read once, into a table of just what the charts need. No warehouse is written.
+    """
+    used = ("channel_name", "user", "parent_user_id", "ts", "reactions")
+    narrow = messages.without_notices(records).select(
+        *used, F.when(is_root(), F.col("text")).alias("text")
+    )
+    written, users = stage(spread(narrow)).to(MESSAGE_RECORD), identified(users)
     views = {
-        names.root_messages: messages.root_messages(spread(records)),
-        names.thread_replies: messages.thread_replies(records),
-        names.reactions: messages.reactions(records),
-        names.users: identified(users),
-        names.users_identity: identified(users).select(*USER_SUBSETS["identity"]),
+        names.root_messages: messages.root_messages(written),
+        names.thread_replies: messages.thread_replies(written),
+        names.reactions: messages.reactions(written),
+        names.users: users,
+        names.users_identity: users.select(*USER_SUBSETS["identity"]),
+    }
+    with ExitStack() as cleanup:
+        for name, rows in views.items():
+            rows.createTempView(name)
+            cleanup.callback(rows.sparkSession.catalog.dropTempView, name)
+        yield
+
+
+def table_queries(
+    spark: SparkSession, names: DashboardTables, channels: Collection[str] | None = None
+) -> dict[str, DataFrame]:
+    """The queries through which a refresh reads the tables. Building them runs no job."""
+    chosen = F.lit(True) if channels is None else F.col("channel_name").isin(list(channels))
+    roots, replies, reactions = (
+        spark.table(name).where(chosen)
+        for name in (names.root_messages, names.thread_replies, names.reactions)
+    )
+    return {
+        "message_counts": activity.counts_over_time(roots, replies),
+        "time_zones": timezones.most_common(spark.table(names.users)),
+        "popular_reactions": emojis.most_used(reactions),
+        "word_counts": count_words(roots),
+        "strong_links": strong_links(reply_actions(replies).union(reaction_actions(reactions))),
+        "user_names": recorded_names(spark.table(names.users_identity)),
     }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
 
 
 def refresh(
@@ -88,8 +132,7 @@ def refresh(
     charts = _compute(spark, names, lexicon, channels)
     if _input_files(spark, names) != files:
         raise InputChanged("a table changed during the refresh; run it again")
-    writes = [partial(save, charts[chart], f"{target}/{chart}") for chart in CHARTS]
-    return dict(zip(CHARTS, concurrently(spark, writes), strict=True))
+    return save_all({chart: charts[chart] for chart in CHARTS}, target)
 
 
 def read_charts(spark: SparkSession, target: str) -> dict[str, DataFrame]:
@@ -115,13 +158,8 @@ def stack_charts(charts: Mapping[str, DataFrame]) -> DataFrame:
 
 def write_graph(graphs: NamedGraphs, target: str, mode: str = "first") -> DataFrame:
     """Write the `nodes`, `edges` and `weights` tables of one network, and return its edges."""
-    tables = {
-        "edges": graphs.edges(mode),
-        "nodes": graphs.nodes,
-        "weights": graphs.weight_distribution(),
-    }
-    writes = [partial(save, tables[name].drop("network"), f"{target}/{name}") for name in tables]
-    return concurrently(graphs.nodes.sparkSession, writes)[0]
+    tables = {name: rows.drop("network") for name, rows in graphs.tables(mode).items()}
+    return save_all(tables, target)["edges"]
 
 
 def _input_files(spark: SparkSession, names: DashboardTables) -> list[int]:
@@ -129,7 +167,7 @@ def _input_files(spark: SparkSession, names: DashboardTables) -> list[int]:
 
     def fingerprint(name: str) -> int:
         spark.catalog.refreshTable(name)
-        return hash(frozenset(spark.table(name).inputFiles()))
+        return filesystem.input_fingerprint(spark.table(name))
 
     with many_folders(spark):
         return concurrently(spark, [partial(fingerprint, name) for name in astuple(names)])
@@ -138,18 +176,20 @@ def _input_files(spark: SparkSession, names: DashboardTables) -> list[int]:
 def _compute(
     spark: SparkSession, names: DashboardTables, lexicon: Lexicon, channels: Collection[str] | None
 ) -> Mapping[str, DataFrame]:
-    chosen = F.lit(True) if channels is None else F.col("channel_name").isin(list(channels))
-    roots, replies, reactions = (
-        spark.table(name).where(chosen)
-        for name in (names.root_messages, names.thread_replies, names.reactions)
-    )
+    """All charts, for which each of the `table_queries` runs once."""
+    queries = table_queries(spark, names, channels)
 
-    def single(chart: str, rows: DataFrame) -> dict[str, DataFrame]:
-        return {chart: checkpoint(rows)}
+    def finished(chart: str) -> dict[str, DataFrame]:
+        return {chart: checkpoint(queries[chart])}
+
+    def cloud() -> dict[str, DataFrame]:
+        return {
+            "word_cloud": checkpoint(terms.cloud_of(lexicon.merge_words(queries["word_counts"])))
+        }
 
     def networks() -> dict[str, DataFrame]:
-        actions = reply_actions(replies).unionByName(reaction_actions(reactions))
-        graphs = NamedGraphs(actions, spark.table(names.users_identity))
+        named = computed_once(queries["user_names"], queries["user_names"])
+        graphs = NamedGraphs(computed_once(queries["strong_links"], named), named)
         tables = {"graph": checkpoint(graphs.edges()), "weights": graphs.weight_distribution()}
         return {
             f"{prefix}_{kind}": rows.where(F.col("network") == network).drop("network")
@@ -157,14 +197,5 @@ def _compute(
             for kind, rows in tables.items()
         }
 
-    groups = concurrently(
-        spark,
-        [
-            networks,
-            partial(single, "message_counts", activity.counts_over_time(roots, replies)),
-            partial(single, "time_zones", timezones.most_common(spark.table(names.users))),
-            partial(single, "popular_reactions", emojis.most_used(reactions)),
-            partial(single, "word_cloud", terms.word_cloud(roots, lexicon)),
-        ],
-    )
-    return {chart: rows for group in groups for chart, rows in group.items()}
+    others = [partial(finished, chart) for chart in CHARTS if chart in queries]
+    return dict(ChainMap(*concurrently(spark, [networks, cloud, *others])))

@@ -1,98 +1,92 @@
-"""How many bytes each dashboard query should process before it runs, and how many it did.
+"""How many bytes each dashboard query should read before it runs, and how many it did.
 
-Bytes are counted as a columnar warehouse bills them: the decoded values of the columns that a query
-reads, however well they are compressed.
+Both figures are bytes of Parquet files. The estimate follows the query's physical plan: for each of
+its scans, the footers and the needed columns of all files in the partitions that it selects. The
+bytes read are those that the query's tasks report.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Iterator
 from functools import partial
-from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.functions.columns import or_zero
-from threadlake.operators import activity, emojis, timezones
-from threadlake.operators.interactions import reaction_actions, reply_actions, strong_links
-from threadlake.operators.lexicon import count_words
-from threadlake.operators.users import recorded_names
-from threadlake.plans.dashboard import DashboardTables
-from threadlake.runtime import footers
-from threadlake.runtime.session import concurrently
-from threadlake.runtime.sizing import shuffle_partitions
+from threadlake.plans.dashboard import DashboardTables, table_queries
+from threadlake.runtime.footers import describe_files
+from threadlake.runtime.metering import metered
+from threadlake.runtime.session import concurrently, settings
 
 log = logging.getLogger(__name__)
 
-# The mean size of a row is taken from the footers of at most this many files of a table.
-_MAX_FOOTERS = 8
-
-
-class TableQuery(NamedTuple):
-    """A query on one of the `DashboardTables`. It is given only the text `columns` it names."""
-
-    table: str
-    columns: tuple[str, ...]
-    build: Callable[[DataFrame], DataFrame]
-
-
-# The steps of the dashboard that read a table. All its other steps work on their results.
-DASHBOARD_QUERIES = {
-    "root_messages_per_day": TableQuery("root_messages", ("ts",), activity.count_by_day),
-    "thread_replies_per_day": TableQuery("thread_replies", ("ts",), activity.count_by_day),
-    "time_zones": TableQuery("users", ("id", "tz", "tz_label"), timezones.most_common),
-    "popular_reactions": TableQuery("reactions", ("name",), emojis.most_used),
-    "word_counts": TableQuery("root_messages", ("text",), count_words),
-    "user_names": TableQuery("users_identity", ("id", "name"), recorded_names),
-    "reply_links": TableQuery(
-        "thread_replies", ("user", "parent_user_id"), lambda rows: strong_links(reply_actions(rows))
-    ),
-    "reaction_links": TableQuery(
-        "reactions", ("msg_reactor", "msg_owner"), lambda rows: strong_links(reaction_actions(rows))
-    ),
+_METERING = {
+    # A plan that is fixed in advance shows all its scans.
+    "spark.sql.adaptive.enabled": "false",
+    # Tasks count only the bytes that they read in their own thread.
+    "parquet.hadoop.vectored.io.enabled": "false",
 }
 
 
-def estimate_bytes(table: DataFrame, columns: Sequence[str]) -> int:
-    """The bytes in some text columns of a Parquet table: a dry run that reads only footers."""
-    files = sorted(table.inputFiles())
-    probed = files[:: math.ceil(len(files) / _MAX_FOOTERS) or 1]
-    sizes = [footers.text_size(table.sparkSession, file, columns) for file in probed]
-    rows, size = sum(rows for rows, _ in sizes), sum(size for _, size in sizes)
-    return round(table.count() * size / rows) if rows else 0
-
-
-def run_metered(table: DataFrame, query: TableQuery) -> dict[str, int]:
-    """Run a query and return the `processed_bytes` and `rows_read` that went into it."""
-    meter = Observation()
-    size = sum(or_zero(F.sum(F.octet_length(name))) for name in query.columns)
-    metered = table.select(*query.columns).observe(
-        meter, size.alias("processed_bytes"), F.count("*").alias("rows_read")
-    )
-    query.build(metered).write.format("noop").mode("append").save()
-    return meter.get
-
-
-def dashboard_costs(spark: SparkSession, names: DashboardTables) -> DataFrame:
-    """For each of the `DASHBOARD_QUERIES`, the estimate made first and what its run then read.
-
-    The queries run in a session of their own, so `names` must be tables and not temporary views.
-    """
-    metering = spark.newSession()
-    # Adaptive execution drops a stage that turns out empty from the plan, and its meter with it.
-    metering.conf.set("spark.sql.adaptive.enabled", "false")
-    metering.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(spark))
-
-    def cost(name: str, query: TableQuery) -> dict[str, str | int]:
-        table = metering.table(getattr(names, query.table))
-        estimate = estimate_bytes(table, query.columns)
-        log.info("%s should process about %d bytes", name, estimate)
-        about = {"query": name, "table_name": query.table, "columns_read": ", ".join(query.columns)}
-        return {**about, "estimated_bytes": estimate, **run_metered(table, query)}
-
-    costs = concurrently(spark, [partial(cost, *entry) for entry in DASHBOARD_QUERIES.items()])
+def dashboard_costs(
+    spark: SparkSession, names: DashboardTables, channels: Collection[str] | None = None
+) -> DataFrame:
+    """The `query_cost` of each query through which a refresh of the dashboard reads its tables."""
+    queries = table_queries(spark, names, channels)
+    costs = concurrently(spark, [partial(query_cost, *entry) for entry in queries.items()])
     return spark.createDataFrame(pa.Table.from_pylist(costs))
+
+
+def query_cost(name: str, query: DataFrame) -> dict[str, str | int]:
+    """Estimate and then run a query on Parquet tables of the catalog, discarding its result."""
+    spark = query.sparkSession
+    with settings(spark, _METERING):
+        plan = query.select("*")._jdf.queryExecution().executedPlan()
+        scans = list(_scans(plan))
+        estimate = sum(_estimate(spark, scan) for scan in scans)
+        log.info("%s should read about %d bytes", name, estimate)
+        usage = metered(spark, query.write.format("noop").mode("append").save)
+    columns = {
+        f"{scan.tableIdentifier().get().table()}.{column}"
+        for scan in scans
+        for column in scan.requiredSchema().fieldNames()
+    }
+    return {
+        "query": name,
+        "scans": len(scans),
+        "columns_read": ", ".join(sorted(columns)),
+        "estimated_bytes": estimate,
+        "processed_bytes": usage.input_bytes,
+    }
+
+
+def _items(sequence: JavaObject) -> Iterator[JavaObject]:
+    return map(sequence.apply, range(sequence.size()))
+
+
+def _scans(plan: JavaObject) -> Iterator[JavaObject]:
+    for part in (plan, *_items(plan.subqueriesAll())):
+        for leaf in _items(part.collectLeaves()):
+            if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+                if leaf.tableIdentifier().isEmpty():
+                    raise ValueError("only queries on tables of the catalog can be estimated")
+                yield leaf
+
+
+def _estimate(spark: SparkSession, scan: JavaObject) -> int:
+    table = spark.table(scan.tableIdentifier().get().quotedString())
+    for condition in _items(scan.partitionFilters()):
+        table = table.where(condition.sql())
+    files = table.select(F.col("_metadata.file_path").alias("file")).distinct()
+    names = list(scan.requiredSchema().fieldNames())
+    needed = F.filter("columns", lambda column: column["name"].isin(names))
+    data = F.aggregate(needed["bytes"], F.lit(0).cast("long"), lambda total, size: total + size)
+    # A read fills a whole buffer, which in a small file reaches to its end.
+    buffer = spark._jsc.hadoopConfiguration().getInt("io.file.buffer.size", 4096)
+    ahead = F.least(or_zero(F.col("bytes") - F.array_min(needed["start"])), F.lit(buffer))
+    per_file = F.col("footer_bytes") + F.greatest(data, ahead)
+    return describe_files(files).agg(or_zero(F.sum(per_file))).first()[0]

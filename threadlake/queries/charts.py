@@ -10,11 +10,10 @@ from threadlake.operators.named_graphs import NamedGraphs, channel_graphs
 from threadlake.operators.users import identified
 from threadlake.plans import dashboard, query_cost, warehouse
 from threadlake.plans.end_to_end import export_to_charts
-from threadlake.plans.lake import BY_MONTH
 from threadlake.plans.load_users import write_users
 from threadlake.queries.workspace import lexicon_of, new_lake, new_name, root_texts
 from threadlake.runtime.scratch import new_folder
-from threadlake.sinks.datasets import save
+from threadlake.sinks.datasets import save, save_all
 from threadlake.sources.export import Export
 
 
@@ -52,14 +51,14 @@ def word_cloud_phrases(spark: SparkSession, folder: str) -> DataFrame:
 def reply_network_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Write the graph of who replies to whom and return its edges."""
     export = Export(spark, folder)
-    graphs = NamedGraphs(reply_actions(messages.thread_replies(export.records)), export.users)
+    graphs = NamedGraphs.of(reply_actions(messages.thread_replies(export.records)), export.users)
     return dashboard.write_graph(graphs, new_folder(spark, "reply_graph"))
 
 
 def reaction_network_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Write the graph of who reacts to whom and return its edges."""
     export = Export(spark, folder)
-    graphs = NamedGraphs(reaction_actions(messages.reactions(export.records)), export.users)
+    graphs = NamedGraphs.of(reaction_actions(messages.reactions(export.records)), export.users)
     return dashboard.write_graph(graphs, new_folder(spark, "reaction_graph"))
 
 
@@ -75,17 +74,18 @@ def channel_word_clouds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_network_graphs(spark: SparkSession, folder: str) -> DataFrame:
-    """The edges of each channel's own reply and reaction graphs, for all channels in one run."""
+    """Write each channel's own reply and reaction graphs, all in one run, and return the edges."""
     export = Export(spark, folder)
-    return channel_graphs(all_actions(export.records), export.users)
+    tables = channel_graphs(all_actions(export.records), export.users)
+    return save_all(tables, new_folder(spark, "channel_graphs"))["edges"]
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all eight chart tables from named tables and return them stacked."""
     export, target = Export(spark, folder), new_folder(spark, "charts")
     names = dashboard.DashboardTables.with_prefix(new_name())
-    dashboard.expose_views(export.records, export.users, names)
-    return dashboard.stack_charts(dashboard.refresh(spark, names, lexicon_of(export), target))
+    with dashboard.temporary_tables(export.records, export.users, names):
+        return dashboard.stack_charts(dashboard.refresh(spark, names, lexicon_of(export), target))
 
 
 def export_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,8 +102,8 @@ def export_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def query_bytes_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the tables, and give the bytes each dashboard query should process and does."""
-    export, lake, database = Export(spark, folder), new_lake(spark, BY_MONTH), new_name()
+    """Publish the tables, and give the bytes each dashboard query should read and does."""
+    export, lake, database = Export(spark, folder), new_lake(spark), new_name()
     write_users(identified(export.users), lake)
     warehouse.write_records(export.records, lake)
     warehouse.publish(lake, database)

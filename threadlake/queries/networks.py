@@ -112,7 +112,7 @@ def _actions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _graphs(spark: SparkSession, folder: str) -> NamedGraphs:
-    return NamedGraphs(_actions(spark, folder), Export(spark, folder).users)
+    return NamedGraphs.of(_actions(spark, folder), Export(spark, folder).users)
 
 
 def _by_user(nodes: DataFrame) -> DataFrame:
