@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, day, frame, reaction, record
 from tests.compare import assert_same, rows_of
 from threadlake.functions.text import words
+from threadlake.models import lemmas as lemma_model
 from threadlake.models import replies, segments, topics
 from threadlake.models.forecast import forecast_days
 from threadlake.models.lemmas import lemmatise, read_in_context
@@ -56,9 +57,9 @@ def test_a_mixture_recovers_planted_topics_and_survives_being_saved(spark):
     themes = {"fruit": ["fig", "kiwi", "lime"], "tools": ["awl", "saw", "vice"]}
     rows = [(theme, draw.choices(terms, k=6)) for theme, terms in themes.items() for _ in range(60)]
     documents = frame(spark, "theme string, terms array<string>", [*rows, ("fruit", ["rare"])])
-    model = fit_mixture(documents, "terms", 2, max_vocabulary=6)
+    model = fit_mixture(documents, "terms", 2)
 
-    saved = model.to_table(spark)
+    saved = model.to_table()
     leading = defaultdict(list)
     for topic, _, term, _ in rows_of(topics.leading_terms(saved, 3)):
         leading[topic].append(term)
@@ -71,6 +72,14 @@ def test_a_mixture_recovers_planted_topics_and_survives_being_saved(spark):
         assert (messages >= 60 and share > 0.95) if fits else (messages <= 1 and share < 0.05)
 
 
+def test_every_term_of_a_large_vocabulary_is_in_the_model(spark):
+    terms = "transform(sequence(0, 9), n -> concat('t', id * 10 + n)) AS terms"
+    model = fit_mixture(spark.range(27_000).selectExpr(terms), "terms", 2, tolerance=0.1)
+    figures = F.count_distinct("item"), F.sum("weight"), F.min("weight") > 0
+    expected = [(topic, 270_000, 1.0, True) for topic in range(2)]
+    assert_same(model.to_table().groupBy("component").agg(*figures), expected)
+
+
 def test_the_topics_of_an_export_are_varied_and_coherent(spark, sample_export):
     documents = [set(row[2]) for row in rows_of(message_terms(spark, sample_export)) if row[2]]
     listed = defaultdict(dict)
@@ -90,24 +99,34 @@ def test_the_topics_of_an_export_are_varied_and_coherent(spark, sample_export):
 
 def test_lemmas_are_learned_from_the_texts_and_depend_on_the_neighbours(spark):
     texts = ["we meet daily", "they meet daily", "the meeting room", "a meeting room"] * 200
-    texts += ["one table", "two tables", "we meeting daily", "the 42", None]
+    texts += ["one table", "two tables", "we meeting daily", "children went news", "the 42", None]
     rows = frame(spark, "key string, text string", zip(texts, texts))
     lemmas = dict(rows_of(lemmatise(rows, frame(spark, "term string", [("the",), ("they",)]))))
     assert lemmas["two tables"] == ("two", "table")
     assert lemmas["we meeting daily"] == ("meet", "daily")
+    assert lemmas["the meeting room"] == ("meeting", "room")
+    assert lemmas["children went news"] == ("child", "news")
     assert lemmas["the 42"] == lemmas[None] == ()
 
 
-def test_learned_lemmas_agree_with_a_word_list_that_the_model_never_saw(spark, sample_export):
+def test_learned_lemmas_agree_with_a_word_list_that_the_model_never_saw(
+    spark, sample_export, monkeypatch
+):
     export = Export(spark, sample_export)
     numbered = root_texts(export).select(F.monotonically_increasing_id(), words("text"))
     rows = stage(numbered.toDF("_row", "words"))
     texts, listed = dict(rows_of(rows)), dict(rows_of(export.table("word_lemmas")))
-    read = rows_of(read_in_context(rows, export.table("stop_words").select("term")))
-    pairs = [(texts[row][place], lemma) for row, place, lemma in read]
-    inflected = [lemma == listed[word] for word, lemma in pairs if listed.get(word, word) != word]
-    assert np.mean(inflected) >= 0.85
-    assert np.mean([lemma == listed.get(word, word) for word, lemma in pairs]) >= 0.85
+
+    def accuracies() -> np.ndarray:
+        read = rows_of(read_in_context(rows, export.table("stop_words").select("term")))
+        pairs = [(texts[row][place], lemma) for row, place, lemma in read]
+        right = np.array([lemma == listed.get(word, word) for word, lemma in pairs])
+        inflected = [listed.get(word, word) != word for word, _ in pairs]
+        return np.array([right.mean(), right[inflected].mean()])
+
+    with_context = accuracies()
+    monkeypatch.setattr(lemma_model, "_log_fit", lambda *_: F.lit(0.0))
+    assert (with_context >= 0.85).all() and (with_context >= accuracies() - 0.001).all()
 
 
 def test_replies_are_predicted_on_held_out_messages_by_the_saved_model(spark, odd_export, tmp_path):

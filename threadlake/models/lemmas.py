@@ -1,9 +1,9 @@
-"""A statistical lemmatiser that is learned from the messages themselves and needs no word list.
+"""A statistical lemmatiser that is learned from the messages themselves.
 
 Spelling rules propose the stems that a word could be an inflection of. A stem is likelier the more
 often its other forms occur, and a bigram model of the same messages then asks which reading fits
 the words on either side. The same word can so get different lemmas in different sentences.
-Irregular forms, which no spelling rule covers, stay as they are.
+The commonest irregular forms, which no spelling rule covers, are listed.
 """
 
 from __future__ import annotations
@@ -31,11 +31,24 @@ INFLECTIONS = (
     (r"([^aeiou])\1ing$", "$1"),
 )
 
+# Common English words that no ending explains, each followed by its lemma. The last only look
+# inflected.
+IRREGULAR_FORMS = """
+    became become  began begin  begun begin  bought buy  broke break  broken break  brought bring
+    built build  came come  children child  chose choose  chosen choose  feet foot  felt feel
+    forgot forget  found find  gave give  given give  gone go  got get  heard hear  held hold
+    kept keep  knew know  known know  lost lose  made make  meant mean  men man  met meet
+    mice mouse  paid pay  ran run  said say  seen see  sent send  spent spend  spoke speak
+    taken take  taught teach  thought think  told tell  took take  understood understand  went go
+    women woman  written write  wrote write  news news  series series  species species
+"""
+
 # Without context, a word stands for itself only if it is fifty times too common for an inflection.
 _OWN_WORD_ODDS = 0.02
 
-# A lemma's neighbours are smoothed towards those of all words as if by this many occurrences.
-_SMOOTHING = 500.0
+# Neighbours count only as far as they meet a lemma more often than this many standard deviations
+# above chance, or the noise of rare pairs would outweigh the priors.
+_CHANCE_DEVIATIONS = 3.0
 
 _EDGE_OF_TEXT = ""
 _CONTEXT = ("before", "word", "after")
@@ -72,7 +85,8 @@ def read_in_context(rows: DataFrame, stops: DataFrame) -> DataFrame:
         score += or_zero(_log_fit(F.col(f"with_{side}"), F.col(f"{side}_count") / total))
     best = F.max(F.struct(score.alias("score"), "lemma"))["lemma"]
     chosen = stage(weighed.groupBy(*_CONTEXT).agg(best.alias("lemma")))
-    lemma = F.coalesce("lemma", "word").alias("lemma")
+    irregular = F.try_element_at(F.create_map(*map(F.lit, IRREGULAR_FORMS.split())), "word")
+    lemma = F.coalesce(irregular, "lemma", "word").alias("lemma")
     return lookup(content, chosen, _CONTEXT, keys_from=tokens).select("_row", "place", lemma)
 
 
@@ -115,7 +129,8 @@ def _readings(vocabulary: DataFrame) -> DataFrame:
 
 
 def _log_fit(together: Column, neighbour_share: Column) -> Column:
-    """The log probability of a neighbour beside a lemma. A word is no evidence for itself."""
+    """How much likelier than chance a neighbour is beside a lemma. A word is no proof of itself."""
     own = (F.col("lemma") == F.col("word")).cast("int")
-    smoothed = or_zero(together) - own + _SMOOTHING * neighbour_share
-    return F.log(smoothed / (or_zero("lemma_count") - own + _SMOOTHING))
+    expected = (or_zero("lemma_count") - own) * neighbour_share + 1
+    beyond_chance = or_zero(together) - own - expected - _CHANCE_DEVIATIONS * F.sqrt(expected)
+    return F.log1p(F.greatest(beyond_chance, F.lit(0)) / expected)

@@ -1,32 +1,40 @@
 """Latent Dirichlet allocation on bags of items: the terms of a message, the emojis of a member.
 
-Each pass is one Spark job. Tasks share out every item of their bags among the components, by the
-zero-order collapsed update of Asuncion, Welling, Smyth and Teh (2009), and an aggregation adds the
-shares up to the next model. Every bag takes part in every pass.
+The model is a table with a row for every item, and no task or driver ever holds it whole. Bags lie
+in blocks of bounded size. In each pass a block receives the rows of just its own items and shares
+out every item of its bags among the components, by the zero-order collapsed update of Asuncion,
+Welling, Smyth and Teh (2009). An aggregation adds the shares up to the next model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from threadlake.operators.ranking import number_rows
-from threadlake.runtime.scratch import checkpoint
+from threadlake.graph.adjacency import fixed_plans
+from threadlake.runtime.scratch import stage
 from threadlake.runtime.session import cached
-from threadlake.runtime.sizing import spread
+from threadlake.runtime.sizing import partitions_for
 
-# Every task holds the model, so only this many items get a row of their own in it. All rarer items
-# count together as one more.
-MAX_VOCABULARY = 1 << 18
+# Tasks carry the functions that they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PASSES = 12
+# A fit has converged when a pass raises the mean log likelihood of an item by less than this.
+TOLERANCE = 0.003
 
+_ITEMS_PER_BLOCK = 250_000
 _UPDATES_PER_BAG = 5
 
 # The Dirichlet priors: a bag has few components, and a component few items.
@@ -36,110 +44,135 @@ _ITEM_PRIOR = 0.01
 
 @dataclass(frozen=True)
 class Mixture:
-    """`weights[component, slot]` is the probability of an item; the last slot is all rare ones."""
+    """`weights` has each `item` and, in one column per component, its probability there."""
 
-    vocabulary: pa.Array
-    weights: np.ndarray
+    weights: DataFrame
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Mixture:
         """The model that `to_table` describes."""
-        rows = table.toArrow().sort_by([("component", "ascending"), ("item", "ascending")])
-        components = pc.count_distinct(rows["component"]).as_py()
-        weights = rows["weight"].to_numpy().reshape(components, -1)
-        return cls(rows["item"][: weights.shape[1] - 1].combine_chunks(), weights)
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as rows of (component, item, weight). The null item stands for the rare."""
-        components, slots = np.indices(self.weights.shape, dtype=np.int32)
-        items = pa.concat_arrays([self.vocabulary, pa.nulls(1, self.vocabulary.type)])
-        columns = [components.ravel(), items.take(slots.ravel()), self.weights.ravel()]
-        return spark.createDataFrame(pa.table(columns, names=["component", "item", "weight"]))
-
-    def blend(self, bag: str) -> Column:
-        """For a column of non-empty bags, the share of each component in the bag."""
-        share_out = self.sharing()
-
-        def blends(bags: pa.Array) -> pa.Array:
-            _, shares, starts = share_out(bags)
-            totals = np.add.reduceat(shares, starts, axis=1, dtype=np.float64)
-            parts = (totals / totals.sum(axis=0)).T
-            offsets = np.arange(0, parts.size + 1, parts.shape[1], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, parts.ravel())
+        components = range((table.agg(F.max("component")).first()[0] or 0) + 1)
+        weights = table.groupBy("item").pivot("component", list(components)).sum("weight")
+        return cls(weights.toDF("item", *_names(len(components))))
 
-        return F.arrow_udf(blends, "array<double>")(bag)
+    def to_table(self) -> DataFrame:
+        """The model as rows of (component, item, weight)."""
+        entries = F.posexplode(F.array(*self.weights.columns[1:])).alias("component", "weight")
+        return self.weights.select("item", entries).select("component", "item", "weight")
 
-    def sharing(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """A function from bags to their items' slots, those items' shares, and where bags start.
+    def blend(self, rows: DataFrame, bag: str) -> DataFrame:
+        """Replace the non-empty arrays in `bag` by their `blend`, the share of each component.
 
-        It is a closure, so executors need no copy of this package.
+        An item that the model does not know speaks for no component.
         """
-        vocabulary, weights = self.vocabulary, self.weights.astype(np.float32)
 
-        def share_out(bags: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            sizes = bags.value_lengths().to_numpy()
-            starts = np.cumsum(sizes) - sizes
-            slots = pc.index_in(bags.flatten(), vocabulary).fill_null(len(vocabulary)).to_numpy()
-            likelihood = weights.take(slots, axis=1)
-            shares = likelihood / likelihood.sum(axis=0)
-            for _ in range(_UPDATES_PER_BAG):
-                in_bag = np.add.reduceat(shares, starts, axis=1).repeat(sizes, axis=1)
-                shares = likelihood * (in_bag - shares + _BAG_PRIOR)
-                shares /= shares.sum(axis=0)
-            return slots, shares, starts
+        def blends(bags: pa.Table, weights: pa.Table) -> pa.Table:
+            _, _, shares, starts = _share_out(bags[bag], weights)
+            totals = np.add.reduceat(shares, starts, axis=1, dtype=np.float64)
+            parts = (totals / totals.sum(axis=0)).T
+            offsets = np.arange(0, parts.size + 1, parts.shape[1], dtype=np.int32)
+            blend = pa.ListArray.from_arrays(offsets, parts.ravel())
+            return bags.drop_columns([bag, "block"]).append_column("blend", blend)
 
-        return share_out
+        schema = rows.drop(bag).withColumn("blend", F.lit(None).cast("array<double>")).schema
+        with _blocks(rows, bag) as blocks:
+            return stage(blocks.meet(self.weights).applyInArrow(blends, schema))
 
 
 def fit_mixture(
-    rows: DataFrame,
-    bag: str,
-    components: int,
-    passes: int = PASSES,
-    max_vocabulary: int = MAX_VOCABULARY,
-    seed: int = 7,
+    rows: DataFrame, bag: str, components: int, tolerance: float = TOLERANCE, seed: int = 7
 ) -> Mixture:
-    """Learn that many components from the non-empty arrays of text in the column `bag`."""
-    with cached(spread(rows.select(bag))) as bags:
-        vocabulary = _commonest(bags.select(F.explode(bag).alias("item")), max_vocabulary)
-        start = np.random.default_rng(seed).gamma(10, size=(components, len(vocabulary) + 1))
-        model = Mixture(vocabulary, _normalised(start))
-        for _ in range(passes if len(vocabulary) else 0):
-            model = Mixture(vocabulary, _normalised(_expected_counts(bags, model) + _ITEM_PRIOR))
-        return model
-
-
-def _commonest(items: DataFrame, limit: int) -> pa.Array:
-    """At most `limit` items, by falling frequency."""
-    counts = checkpoint(items.groupBy("item").count())
-    if counts.count() > limit:
-        # A sorted limit this large would send that many rows of every partition to a single task.
-        ranked = number_rows(counts.withColumn("all", F.lit(0)), "all", [F.desc("count"), "item"])
-        counts = ranked.where(F.col("position") < limit)
-    in_order = counts.toArrow().sort_by([("count", "descending"), ("item", "ascending")])
-    return in_order["item"].combine_chunks()
-
-
-def _normalised(counts: np.ndarray) -> np.ndarray:
-    return counts / counts.sum(axis=1, keepdims=True)
-
-
-def _expected_counts(bags: DataFrame, model: Mixture) -> np.ndarray:
-    """How many appearances of each item the model puts down to each component."""
-    share_out, shape = model.sharing(), model.weights.shape
-    names = [f"component_{index}" for index in range(shape[0])]
-
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
-        for batch in batches:
-            slots, shares, _ = share_out(batch.column(0))
-            counts += [np.bincount(slots, share, shape[1]) for share in shares]
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([seen, *counts[:, seen]], names=["slot", *names])
-
-    schema = ", ".join(["slot long", *(f"{name} double" for name in names)])
-    summed = bags.mapInArrow(count_in_task, schema).groupBy("slot").sum(*names).toArrow()
-    slots, *sums = (column.to_numpy() for column in summed.columns)
-    counts = np.zeros(shape)
-    counts[:, slots] = sums
-    return counts
+    """Learn that many components, until convergence, from the non-empty arrays of text in `bag`."""
+    names = _names(components)
+
+    def expected_counts(bags: pa.Table, weights: pa.Table) -> pa.Table:
+        slots, likelihoods, shares, _ = _share_out(bags[bag], weights)
+        sums = [
+            np.bincount(slots, values, len(weights)) for values in (*shares, np.log(likelihoods))
+        ]
+        return pa.table([weights["item"], *sums], names=["item", *names, "fit"])
+
+    schema = ", ".join(["item string", *(f"{name} double" for name in (*names, "fit"))])
+    sums = [(F.sum(name) + _ITEM_PRIOR).alias(name) for name in names]
+    # Each component starts with an uneven random weight for every item.
+    lots = [
+        F.exp(F.xxhash64("item", F.lit(f"{name} {seed}")) / 2.0**63).alias(name) for name in names
+    ]
+    with _blocks(rows.select(bag), bag) as blocks:
+        weights, _ = _normalised(
+            blocks.needs.select("item").distinct().select("item", *lots), names
+        )
+        fit, gain = -math.inf, math.inf
+        for passes in count(1):
+            counts = blocks.meet(weights).applyInArrow(expected_counts, schema).groupBy("item")
+            weights, totals = _normalised(counts.agg(*sums, F.sum("fit").alias("fit")), names)
+            reached = (totals["fit"] or 0) / max(blocks.items, 1)
+            # Gains are also small, but growing, while the components first draw apart.
+            if passes > 2 and reached - fit <= min(tolerance, max(gain, 0)):
+                return Mixture(weights)
+            fit, gain = reached, reached - fit
+
+
+def _names(components: int) -> list[str]:
+    return [f"component_{number}" for number in range(components)]
+
+
+def _normalised(counts: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, float | None]]:
+    """The counts of each component as probabilities, and the total of every numeric column."""
+    counts = stage(counts)
+    totals = counts.agg(*(F.sum(name).alias(name) for name in counts.columns[1:])).first().asDict()
+    divisors = F.lit([totals[name] or 1.0 for name in names])
+    shares = F.zip_with(F.array(*names), divisors, lambda value, total: value / total)
+    shared = counts.select("item", shares.alias("shares"))
+    columns = (F.col("shares")[at].alias(name) for at, name in enumerate(names))
+    return shared.select("item", *columns), totals
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """The `bags` by `block`, which items each block `needs`, and the number of all `items`."""
+
+    bags: DataFrame
+    needs: DataFrame
+    items: int
+
+    def meet(self, weights: DataFrame) -> PandasCogroupedOps:
+        """Each block with its items' weights. Even the commonest item has just a row per block."""
+        sent = self.needs.join(weights, "item", "left").fillna(1.0)
+        return self.bags.groupBy("block").cogroup(sent.groupBy("needed_by"))
+
+
+@contextmanager
+def _blocks(rows: DataFrame, bag: str) -> Iterator[_Blocks]:
+    spark = rows.sparkSession
+    rows = stage(rows.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+    items = rows.agg(F.sum(F.size(bag))).first()[0] or 0
+    partitions = partitions_for(spark, items)
+    number = max(2 * partitions, math.ceil(items / _ITEMS_PER_BLOCK))
+    bags = rows.withColumn("block", F.pmod("block", F.lit(number)))
+    needs = bags.select(F.explode(bag).alias("item"), F.col("block").alias("needed_by")).distinct()
+    with (
+        fixed_plans(spark, partitions),
+        cached(bags.repartition(partitions, "block")) as held_bags,
+        cached(needs.repartition(partitions, "item")) as held_needs,
+    ):
+        yield _Blocks(held_bags, held_needs, items)
+
+
+def _share_out(bags: pa.ChunkedArray, weights: pa.Table) -> tuple[np.ndarray, ...]:
+    """For all items of the bags: their rows in `weights`, likelihoods, and shares by component.
+
+    The last array tells where each bag starts.
+    """
+    sizes = pc.list_value_length(bags).to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    slots = pc.index_in(pc.list_flatten(bags), weights["item"]).to_numpy()
+    columns = weights.drop_columns(["item", "needed_by"]).columns
+    chances = np.array([column.to_numpy() for column in columns], np.float32).take(slots, axis=1)
+    shares = chances / chances.sum(axis=0)
+    for _ in range(_UPDATES_PER_BAG):
+        others = np.add.reduceat(shares, starts, axis=1).repeat(sizes, axis=1) - shares + _BAG_PRIOR
+        shares = chances * others
+        evidence = shares.sum(axis=0)
+        shares /= evidence
+    return slots, evidence / others.sum(axis=0), shares, starts

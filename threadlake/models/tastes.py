@@ -22,8 +22,8 @@ TASTES = 14
 # Members need this many different emojis before one of them is held out to test the suggestions.
 MIN_EMOJIS = 5
 
-# Emojis are hashed into this many slots, which bounds the bag of even the most varied member.
-_BAG_SLOTS = 1 << 14
+# A member with more different emojis than this has them in several bags.
+_EMOJIS_PER_BAG = 4096
 
 # Each taste's ranking leans towards the overall one as if it had this many average members more.
 _PRIOR_MEMBERS = 10
@@ -44,17 +44,18 @@ def hold_out(reactions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def learn_tastes(training: DataFrame, tastes: int = TASTES) -> DataFrame:
     """The (user_id, taste) of every member. An emoji weighs with the logarithm of its uses."""
-    slot = F.pmod(F.hash("name"), F.lit(_BAG_SLOTS)).cast("string").alias("slot")
-    repeats = F.array_repeat("slot", (F.log2("uses") + 1).cast("int"))
+    varied = training.groupBy("user_id").count().where(F.col("count") > _EMOJIS_PER_BAG)
+    bag = F.pmod(F.hash("name"), F.ceil(F.col("count") / _EMOJIS_PER_BAG)).alias("bag")
+    repeats = F.array_repeat("name", (F.log2("uses") + 1).cast("int"))
     bags = stage(
-        training.groupBy("user_id", slot)
-        .agg(F.sum("uses").alias("uses"))
-        .groupBy("user_id")
+        lookup(training, stage(varied), "user_id")
+        .groupBy("user_id", bag)
         .agg(F.sort_array(F.flatten(F.collect_list(repeats))).alias("emojis"))
     )
-    blended = bags.withColumn("blend", fit_mixture(bags, "emojis", tastes).blend("emojis"))
-    leading = F.array_position("blend", F.array_max("blend")) - 1
-    return stage(blended.select("user_id", leading.cast("int").alias("taste")))
+    blended = fit_mixture(bags, "emojis", tastes).blend(bags, "emojis")
+    shares = F.array(*(F.sum(F.col("blend")[taste]) for taste in range(tastes)))
+    leading = F.array_position(shares, F.array_max(shares)) - 1
+    return stage(blended.groupBy("user_id").agg(leading.cast("int").alias("taste")))
 
 
 def one_taste(training: DataFrame) -> DataFrame:

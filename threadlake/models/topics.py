@@ -26,7 +26,7 @@ def fit_topics(documents: DataFrame, topics: int = TOPICS) -> Mixture:
 
 def leading_terms(model_table: DataFrame, limit: int = TERMS_PER_TOPIC) -> DataFrame:
     """The most probable terms of each topic of a saved model, with that probability as `weight`."""
-    terms = model_table.toDF("topic", "term", "weight").where(F.col("term").isNotNull())
+    terms = model_table.toDF("topic", "term", "weight")
     best = top_per_group(terms, "topic", limit, [F.desc("weight"), "term"])
     return best.select("topic", "rank", "term", "weight")
 
@@ -35,7 +35,7 @@ def topic_shares(documents: DataFrame, model: Mixture, *by: str) -> DataFrame:
     """Per value of `by` and topic, the `messages` led by that topic and its mean `share` in all."""
     leading = (F.array_position("blend", F.array_max("blend")) - 1).alias("leading")
     return (
-        documents.withColumn("blend", model.blend("terms"))
+        model.blend(documents.select(*by, "terms"), "terms")
         .select(*by, "blend", leading)
         .select(*by, "leading", F.posexplode_outer("blend").alias("topic", "part"))
         .groupBy(*by, "topic")
