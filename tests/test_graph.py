@@ -13,6 +13,7 @@ import pytest
 
 from tests.builders import frame
 from tests.compare import assert_same, rows_of
+from threadlake.graph import cores
 from threadlake.graph.communities import find_communities
 from threadlake.graph.components import connected_components
 from threadlake.graph.cores import core_numbers
@@ -201,3 +202,28 @@ def test_a_layout_draws_linked_nodes_together_and_keeps_all_apart(spark):
     linked = [math.dist(place[source], place[target]) for source, target in ring]
     assert mean(linked) < 0.3 * mean(apart)
     assert min(apart) > 0.005 * mean(apart)
+
+
+def test_a_large_grid_is_drawn_untangled(spark):
+    cells = [(row, column) for row in range(30) for column in range(30)]
+    edges = [(0, 30 * row + column, 30 * row + column + 1) for row, column in cells if column < 29]
+    edges += [(0, node, node + 30) for node in range(29 * 30)]
+    drawn = rows_of(force_layout(frame(spark, "drawing int, source int, target int", edges)))
+    nodes, places = np.array([divmod(row[1], 30) for row in drawn]), np.array(drawn)[:, 2:]
+    hops = np.abs(nodes[:, None] - nodes).sum(axis=2)
+    apart = np.linalg.norm(places[:, None] - places, axis=2)
+    assert np.corrcoef(hops.ravel(), apart.ravel())[0, 1] >= 0.8
+
+
+def test_a_chain_beside_a_dense_core_is_peeled_without_the_edges_of_the_core(spark, monkeypatch):
+    edges = [*combinations(range(30), 2), *((node, node + 1) for node in range(29, 38))]
+    h_indexes, edges_used = cores._h_indexes, []
+
+    def counting(graph, bounds):
+        edges_used.append(graph.edges.count())
+        return h_indexes(graph, bounds)
+
+    monkeypatch.setattr(cores, "_h_indexes", counting)
+    found = core_numbers(frame(spark, "source int, target int", edges))
+    assert_same(found.select("id", "core"), [(node, 29 if node < 30 else 1) for node in range(39)])
+    assert edges_used[0] == 2 * len(edges) and max(edges_used[1:]) <= 2

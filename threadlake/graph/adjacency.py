@@ -53,20 +53,32 @@ class Adjacency:
     """Directed edges, cached by source. The edges of hubs are dealt out to all partitions."""
 
     edges: DataFrame
-    shards: Column | None
+    shard_count: Column | None
 
     def send(self, state: DataFrame) -> DataFrame:
         """Every edge whose source is an `id` in `state`, with that row's other columns."""
         senders, key = state.withColumnRenamed("id", "source"), ["source"]
-        if self.shards is not None:
-            senders, key = senders.withColumn("shard", self.shards), ["source", "shard"]
+        if self.shard_count is not None:
+            shards = F.explode(F.sequence(F.lit(0), self.shard_count - 1))
+            senders, key = senders.withColumn("shard", shards), ["source", "shard"]
         return self.edges.join(senders.hint("shuffle_hash"), key)
 
+    def towards(self, nodes: DataFrame) -> Adjacency:
+        """Just the edges that lead to an `id` in `nodes`, if every edge has its reverse."""
+        edges = self.send(nodes.select("id")).select("target", "source").toDF("source", "target")
+        return Adjacency(_with_shard(edges, self.shard_count), self.shard_count)
+
     def gather(self, state: DataFrame, *figures: Column) -> DataFrame:
         """Send `state` along the edges and aggregate what reaches each `id`."""
         return self.send(state).groupBy("target").agg(*figures).withColumnRenamed("target", "id")
 
 
+def _with_shard(edges: DataFrame, shard_count: Column | None) -> DataFrame:
+    if shard_count is None:
+        return edges
+    return edges.withColumn("shard", F.pmod(F.hash("target"), shard_count))
+
+
 def fixed_plans(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
     """Settings for a loop, in which every shuffle has that many partitions.
 
@@ -92,12 +104,10 @@ def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
     edge_count = edges.count()
     partitions = partitions_for(spark, edge_count)
     with fixed_plans(spark, partitions):
-        key, shards = ["source"], None
-        is_hub = hot_keys(edges, key, partitions) if edge_count > MIN_HOT_ROWS else None
-        if is_hub is not None:
-            shard_count = F.when(is_hub, partitions).otherwise(1)
-            edges = edges.withColumn("shard", F.pmod(F.hash("target"), shard_count))
-            key, shards = ["source", "shard"], F.explode(F.sequence(F.lit(0), shard_count - 1))
+        is_hub = hot_keys(edges, ["source"], partitions) if edge_count > MIN_HOT_ROWS else None
+        shard_count = None if is_hub is None else F.when(is_hub, partitions).otherwise(1)
+        key = ["source"] if is_hub is None else ["source", "shard"]
+        dealt = _with_shard(edges, shard_count).repartition(partitions, *key)
         # Without the checkpoint, every step would carry the whole plan of the edges.
-        with cached(checkpoint(edges.repartition(partitions, *key))) as held:
-            yield Adjacency(held, shards)
+        with cached(checkpoint(dealt)) as held:
+            yield Adjacency(held, shard_count)

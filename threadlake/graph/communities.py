@@ -6,6 +6,8 @@ communities however the rows are partitioned.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,10 @@ from threadlake.runtime.scratch import checkpoint, stage
 # If all nodes moved at once, neighbours would keep trading places.
 _MOVING_PERCENT = 65
 
-# After this many steps, or once all wished-for moves together promise less modularity than this, it
-# pays more to go on with whole communities as the nodes.
-_STEPS_PER_LEVEL = 8
-_MIN_PROMISE = 0.005
+# A level has converged once all wished-for moves together promise less modularity than this, or
+# the last few steps brought less.
+_MIN_PROGRESS = 0.005
+_PATIENCE = 4
 
 
 def find_communities(ties: DataFrame, min_gain: float = 0.02) -> DataFrame:
@@ -84,13 +86,14 @@ def _move_nodes(arcs: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
     state = nodes.withColumn("community", F.col("id"))
     groupings, fits = [], []
     with adjacency(weighed.fillna({"weight": 0})) as graph:
-        for step in range(_STEPS_PER_LEVEL):
+        for step in count():
             sized = with_group_totals(state, ["community"], [volume], node_count)
             options = checkpoint(_weigh_options(graph, sized, total_weight))
             fit, promise = options.agg(*outlook).first()
             groupings.append(options)
             fits.append(fit)
-            if 2 * promise < _MIN_PROMISE * total_weight:
+            progress = max(fits) - max(fits[:-_PATIENCE]) if step >= _PATIENCE else 2 * promise
+            if min(2 * promise, progress) < _MIN_PROGRESS * total_weight:
                 break
             moves = f"pmod(xxhash64(id, '{node_count}/{step}'), 100) < {_MOVING_PERCENT}"
             state = options.withColumn("community", F.expr(f"if({moves}, wished, community)"))

@@ -6,27 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.graph.adjacency import Adjacency, adjacency, both_ways, degrees
-from threadlake.runtime.scratch import checkpoint, stage
-
-_STEPS_PER_CHECKPOINT = 4
+from threadlake.runtime.scratch import stage
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """The (id, degree, core) of each node of an undirected network.
 
     A node's degree is an upper bound of its core number. Replacing every bound by the h-index of
-    the neighbours' bounds can only lower it, and the bounds come to rest at the core numbers.
+    the neighbours' bounds can only lower it, and the bounds come to rest at the core numbers. After
+    the first step, only nodes that have lost a supporting neighbour are looked at again.
     """
     edges = stage(edges.select("source", "target"))
     nodes = stage(degrees(edges))
     bounds = nodes.select("id", F.col("degree").alias("core"))
     with adjacency(both_ways(edges)) as graph:
-        earlier_total = None
-        while (total := bounds.agg(F.sum("core")).first()[0]) != earlier_total:
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                bounds = _h_indexes(graph, bounds)
-            bounds, earlier_total = checkpoint(bounds), total
-    return nodes.join(bounds, "id").withColumn("core", F.col("core").cast("int"))
+        active = graph
+        while True:
+            both = bounds.union(_h_indexes(active, bounds)).groupBy("id")
+            state = stage(both.agg(F.min("core").alias("core"), F.max("core").alias("earlier")))
+            bounds, fallen = state.drop("earlier"), state.where("core < earlier")
+            if fallen.isEmpty():
+                return nodes.join(bounds, "id").withColumn("core", F.col("core").cast("int"))
+            active = graph.towards(_unsettled(graph, bounds, fallen))
+
+
+def _unsettled(graph: Adjacency, bounds: DataFrame, fallen: DataFrame) -> DataFrame:
+    """The nodes with a neighbour whose bound has just fallen below their own."""
+    news = graph.gather(fallen, F.min("core").alias("lowest"), F.max("earlier").alias("highest"))
+    return news.join(bounds.hint("shuffle_hash"), "id").where("lowest < core AND core <= highest")
 
 
 def _h_indexes(graph: Adjacency, bounds: DataFrame) -> DataFrame:

@@ -4,20 +4,25 @@ Edges pull their ends together and all nodes push each other apart. The push is
 pair by pair. The plane is covered by ever finer grids instead, and every cell pushes its nodes away
 from their centre, the harder the denser it is. Two nodes share the cells that are wider than their
 distance, so that over all grids their push falls with that distance, as it should.
+
+Forces only tidy a drawing locally, so it starts from positions that have the overall shape already.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.graph.adjacency import Adjacency, adjacency, both_ways, is_loop
+from threadlake.graph.pivots import pivot_positions
 from threadlake.operators.joins import with_group_totals
 from threadlake.runtime.scratch import checkpoint, stage
 
-STEPS = 20
+# A drawing is at rest when its nodes move by less than this part of their spacing on average.
+TOLERANCE = 0.05
 
 _AXES = ("x", "y")
 _TRAITS = ("plane", "mass", "step")
@@ -28,7 +33,10 @@ _GRAVITY = 0.1
 # The side of the widest cells, and the most that a node moves in the first step. A drawing comes
 # out about two units wide.
 _WIDEST_CELL = 4.0
-_FIRST_STRIDE = 0.6
+_FIRST_STRIDE = 0.3
+
+# Each stride is this much of the one before.
+_COOLING = 0.8
 
 # The part of its way that a node goes in one step. Going all of it, linked nodes would swap places.
 _EAGERNESS = 0.7
@@ -37,7 +45,7 @@ _EAGERNESS = 0.7
 _STEPS_PER_TABLE = 7
 
 
-def force_layout(edges: DataFrame, steps: int = STEPS, seed: int = 7) -> DataFrame:
+def force_layout(edges: DataFrame, tolerance: float = TOLERANCE, seed: int = 7) -> DataFrame:
     """The (drawing, node, x, y) of every node of undirected (drawing, source, target) edges.
 
     Each value of `drawing` is laid out on its own, around the origin. An edge from a node to itself
@@ -48,25 +56,36 @@ def force_layout(edges: DataFrame, steps: int = STEPS, seed: int = 7) -> DataFra
     # Nodes move as numbers. Should two ever share a hash, they are merely drawn at the same spot.
     nodes = stage(ends.distinct().withColumn("id", F.xxhash64("drawing", "node")))
     node_count = nodes.count()
-    state = stage(_scatter(nodes, node_count, seed))
-
     ids = (F.xxhash64("drawing", end).alias(end) for end in ("source", "target"))
-    with adjacency(both_ways(edges.where(~is_loop()).select(*ids))) as graph:
-        for step in range(1, steps + 1):
-            moved = _move(_pushes(state, node_count).union(_pulls(graph, state)), steps)
+    arcs = both_ways(edges.where(~is_loop()).select(*ids))
+    state = stage(_start(nodes.join(pivot_positions(arcs, nodes, seed), "id"), node_count, seed))
+
+    with adjacency(arcs) as graph:
+        for step in count(1):
+            moved = _move(_pushes(state, node_count).union(_pulls(graph, state)))
             state = checkpoint(moved) if step % _STEPS_PER_TABLE else stage(moved)
-    return nodes.join(state, "id").select("drawing", "node", *_AXES)
+            travels = state.groupBy("plane").agg(F.avg("travel").alias("travel"))
+            if not travels.agg(F.bool_or(F.col("travel") > tolerance)).first()[0]:
+                return nodes.join(state, "id").select("drawing", "node", *_AXES)
 
 
-def _scatter(nodes: DataFrame, node_count: int, seed: int) -> DataFrame:
+def _start(placed: DataFrame, node_count: int, seed: int) -> DataFrame:
     """The first state of each node. The masses in a drawing, its `plane`, add up to 1.
 
-    The number of the `step` is part of the state, so that all steps run the same generated code.
+    Each connected part gets an area for its mass, at a random spot. A little noise parts the nodes
+    that are equally far from all pivots. The number of the `step` is part of the state, so that all
+    steps run the same generated code.
     """
     mass = (1 / F.count("*")).alias("mass")
-    anywhere = (f"xxhash64(id, '{axis}{seed}') / pow(2, 63) AS {axis}" for axis in _AXES)
-    weighed = with_group_totals(nodes, ["drawing"], [mass], node_count)
-    return weighed.selectExpr("id", "xxhash64(drawing) AS plane", "mass", "0 AS step", *anywhere)
+    weighed = with_group_totals(stage(placed), ["drawing"], [mass], node_count)
+    weighed = weighed.withColumn("radius", F.sqrt(F.col("part_size") * F.col("mass")))
+
+    def position(axis: str) -> str:
+        spot, noise = (f"xxhash64({key}, '{axis}{seed}') / pow(2, 63)" for key in ("part", "id"))
+        return f"{axis} * radius * 0.7D + (1 - radius) * {spot} + sqrt(mass) * {noise} AS {axis}"
+
+    plane = "xxhash64(drawing) AS plane"
+    return weighed.selectExpr("id", plane, "mass", "0 AS step", *map(position, _AXES))
 
 
 def _pushes(state: DataFrame, node_count: int) -> DataFrame:
@@ -90,15 +109,16 @@ def _pulls(graph: Adjacency, state: DataFrame) -> DataFrame:
     return graph.send(state).selectExpr("target", *_TRAITS, "NULL", "NULL", *_AXES, "1")
 
 
-def _move(forces: DataFrame, steps: int) -> DataFrame:
+def _move(forces: DataFrame) -> DataFrame:
     """Move each node towards the point at which its forces balance, by ever shorter strides."""
     kept = [f"max({name}) AS {name}" for name in (*_TRAITS, *_AXES)]
     ways = [
         f"sum(force_{axis}) / (sum(edges) + {_GRAVITY}D) - max({axis}) AS way_{axis}"
         for axis in _AXES
     ]
-    stride = f"{_FIRST_STRIDE}D * pow(1 - step / {steps}, 2)"
+    stride = f"{_FIRST_STRIDE}D * pow({_COOLING}D, step)"
     part = f"least({_EAGERNESS}D, try_divide({stride}, hypot(way_x, way_y)))"
     moved = (f"{axis} + {part} * way_{axis} AS {axis}" for axis in _AXES)
     balanced = forces.groupBy("id").agg(*map(F.expr, kept + ways))
-    return balanced.selectExpr("id", "plane", "mass", "step + 1 AS step", *moved)
+    travel = f"{part} * hypot(way_x, way_y) / sqrt(mass) AS travel"
+    return balanced.selectExpr("id", "plane", "mass", "step + 1 AS step", *moved, travel)
