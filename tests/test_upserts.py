@@ -74,7 +74,7 @@ def test_an_incoming_user_wins_unless_the_record_is_older(spark, lake):
 
 def test_a_versioned_table_follows_a_dictionary_through_changes_and_folds(spark, tmp_path):
     schema = schema_of(key=INT, value=INT)
-    table = VersionedTable(spark, str(tmp_path), schema, ("key",), "key", fold_every=2)
+    table = VersionedTable(spark, str(tmp_path), schema, ("key",), "key div 4", fold_every=2)
     draw, states = random.Random(3), [{}]
     for version in range(7):
         changes = [(key, version, draw.random() < 0.3) for key in draw.sample(range(12), 6)]

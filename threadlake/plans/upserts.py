@@ -20,11 +20,14 @@ from threadlake.runtime.scratch import checkpoint
 from threadlake.runtime.session import concurrently
 from threadlake.schemas import BINARY, LONG, MESSAGE_RECORD, STRING, USER, schema_of, subset
 from threadlake.sinks.datasets import Dataset
-from threadlake.sinks.versioned import VersionedTable
+from threadlake.sinks.versioned import VersionedTable, day_of
 from threadlake.sources.user_files import read_users
 
 _MESSAGE_KEY = ("channel_name", "ts")
 
+# Exports cover whole months, so finer buckets would only give a merge more files to read.
+_DAYS_PER_BUCKET = 30
+
 # Among the versions of a message, the one with the greatest values in this order is the latest.
 _MESSAGE_ORDER = (
     "exported_at",
@@ -45,7 +48,8 @@ def latest_messages(lake: Lake) -> VersionedTable:
     """The table with one row per message, which is a channel and an epoch text."""
     columns = schema_of(MESSAGE_RECORD, listed_reactions=LONG)
     schema = subset(columns, (*_MESSAGE_KEY, *_MESSAGE_ORDER))
-    return VersionedTable(lake.spark, f"{lake.root}/latest/messages", schema, _MESSAGE_KEY, "ts")
+    path, bucket = f"{lake.root}/latest/messages", f"{day_of('ts')} div {_DAYS_PER_BUCKET}"
+    return VersionedTable(lake.spark, path, schema, _MESSAGE_KEY, bucket)
 
 
 def untimed_messages(lake: Lake) -> Dataset:

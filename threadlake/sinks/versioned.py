@@ -9,22 +9,25 @@ repeats a batch finds its version done. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Container
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadlake.functions.times import SECONDS_PER_DAY
 from threadlake.operators.joins import lookup
 from threadlake.runtime import filesystem
 from threadlake.runtime.session import empty_frame
 from threadlake.schemas import BOOLEAN, LONG, schema_of
-from threadlake.sinks.datasets import conform
+from threadlake.sinks.datasets import conform, many_folders
 
 REMOVED = "_removed"
 
 _VERSION = "_version"
+_BUCKET = "bucket"
 _MARKER = "_COMMITTED"
 
 
@@ -40,37 +43,38 @@ class _Folder(NamedTuple):
 class VersionedTable:
     """Rows identified by the non-null `key` columns; without a key, rows are only ever added.
 
-    Files are sorted by `cluster_by`, which lets `matching` skip most of a large table. Every
-    `fold_every` folders are folded into one, so their number grows only with the logarithm of the
-    number of versions.
+    `bucket_by` is a SQL expression that gives each row a whole number, such as its day, which must
+    be the same for all rows with one key. Every bucket has its own files, so a read of some buckets
+    opens no others. Every `fold_every` folders are folded into one, so their number grows only with
+    the logarithm of the number of versions.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: tuple[str, ...] = ()
-    cluster_by: str | None = None
+    bucket_by: str | None = None
     fold_every: int = 16
 
     def next_version(self) -> int:
         """The number that the next version gets; the first is 0."""
         return max((folder.last + 1 for folder in self._committed()), default=0)
 
-    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows, or the rows as they were `before` a version.
-
-        `where` is applied to the files, before newer rows replace older ones. If it holds for a
-        row, it must hold for all newer rows with that key, as any condition on the key does.
-        """
-        changes = self._changes(before)
-        return self._visible([part if where is None else part.where(where) for part in changes])
+    def read(self, before: int | None = None, buckets: Container[int] | None = None) -> DataFrame:
+        """The rows of some `buckets` or all, as they are now or were `before` a version."""
+        return self._visible(self._changes(before, buckets))
 
     def matching(self, values: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with a row of `values`, whose columns are part of the key, if any."""
-        changes = self._changes(before)
-        if changes and self.cluster_by in values.columns:
-            low, high = values.agg(F.min(self.cluster_by), F.max(self.cluster_by)).first()
-            changes = [part.where(F.col(self.cluster_by).between(low, high)) for part in changes]
+        """The rows that agree with a row of `values`, read from just the buckets of those values.
+
+        The columns of `values` are part of the key, if there is one, and decide the bucket.
+        """
+        buckets = None
+        if self.bucket_by and self._live(before):
+            buckets = {
+                bucket for (bucket,) in values.selectExpr(self.bucket_by).distinct().collect()
+            }
+        changes = self._changes(before, buckets)
         # Any number of rows can share a part of the key, but only a few the whole of it.
         join = DataFrame.join if set(values.columns) == set(self.key) else lookup
         wanted = values.distinct()
@@ -122,11 +126,11 @@ class VersionedTable:
                 live.append(folder)
         return live
 
-    def _changes(self, before: int | None) -> list[DataFrame]:
+    def _changes(self, before: int | None, buckets: Container[int] | None) -> list[DataFrame]:
         """The stored rows. With a key, those of the oldest folder, usually most, come apart."""
         live = self._live(before)
         parts = (live[:1], live[1:]) if self.key else (live,)
-        return [self._scan(folders) for folders in parts if folders]
+        return [self._scan(folders, buckets) for folders in parts if folders]
 
     def _visible(self, changes: list[DataFrame]) -> DataFrame:
         if not changes:
@@ -146,14 +150,33 @@ class VersionedTable:
     def _file_schema(self) -> StructType:
         return schema_of(self.schema, **{_VERSION: LONG, REMOVED: BOOLEAN})
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
+    def _scan(self, folders: list[_Folder], buckets: Container[int] | None = None) -> DataFrame:
         paths = [folder.path for folder in folders]
-        return self.spark.read.schema(self._file_schema()).parquet(*paths)
+        if buckets is not None:
+            paths = [
+                f"{path}/{name}"
+                for path in paths
+                for name in filesystem.names(self.spark, path)
+                if name.startswith(f"{_BUCKET}=") and int(name.partition("=")[2]) in buckets
+            ]
+        if not paths:
+            return empty_frame(self.spark, self._file_schema())
+        with many_folders(self.spark):
+            reader = self.spark.read.schema(self._file_schema())
+            return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, first: int, last: int, changes: DataFrame) -> None:
         folder = f"{self.path}/{first:010d}-{last:010d}-{uuid.uuid4().hex}"
         typed = conform(changes, self._file_schema())
-        if self.cluster_by:
-            typed = typed.sortWithinPartitions(self.cluster_by)
-        filesystem.writer(typed).parquet(folder)
+        if self.bucket_by:
+            dealt = typed.withColumn(_BUCKET, F.expr(self.bucket_by)).hint("rebalance", _BUCKET)
+            with many_folders(dealt.sparkSession):
+                filesystem.writer(dealt).partitionBy(_BUCKET).parquet(folder)
+        else:
+            filesystem.writer(typed).parquet(folder)
         filesystem.touch(self.spark, f"{folder}/{_MARKER}")
+
+
+def day_of(epoch_text: str) -> str:
+    """A `bucket_by` for the UTC day of a column of valid epoch texts."""
+    return f"CAST(substring_index({epoch_text}, '.', 1) AS BIGINT) div {SECONDS_PER_DAY}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from threadlake.runtime import filesystem
+from threadlake.runtime import filesystem, scratch
 from threadlake.runtime.session import settings
 from threadlake.schemas import MESSAGE_RECORD
 from threadlake.sinks.versioned import VersionedTable
@@ -55,13 +55,12 @@ class StreamJob(ABC):
         checkpoint: str,
         files_per_batch: int = 1_000,
         interval: str | None = None,
-        state_on_disk: bool = True,
     ) -> StreamingQuery:
         """Start or resume reading the folder `source`.
 
         With an `interval` such as `5 minutes` the job keeps looking for new files. Without one it
         works through the files that are there and ends. State never expires, so it is kept on the
-        executors' disks rather than in their memory, unless the caller knows it to be small.
+        executors' disks rather than in their memory.
         """
         has_progress = filesystem.exists(self.spark, f"{checkpoint}/offsets")
         if not has_progress and filesystem.exists(self.spark, f"{self.target}/tables"):
@@ -74,18 +73,22 @@ class StreamJob(ABC):
         writer = (
             self.transform(arriving)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )
-        with settings(self.spark, _STATE_ON_DISK if state_on_disk else {}):
+        with settings(self.spark, _STATE_ON_DISK):
             return writer.start()
 
+    def _store_and_tidy(self, batch: DataFrame, version: int) -> None:
+        with scratch.scope(self.spark):
+            self.store(batch, version)
+
     def _table(
         self,
         name: str,
         schema: StructType,
         key: tuple[str, ...] = (),
-        cluster_by: str | None = None,
+        bucket_by: str | None = None,
     ) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.target}/tables/{name}", schema, key, cluster_by)
+        return VersionedTable(self.spark, f"{self.target}/tables/{name}", schema, key, bucket_by)

@@ -8,6 +8,7 @@ from threadlake.functions.columns import row_digest
 from threadlake.functions.times import is_epoch
 from threadlake.operators.messages import without_notices
 from threadlake.schemas import BINARY, MESSAGE_RECORD, schema_of, subset
+from threadlake.sinks.versioned import day_of
 from threadlake.streaming.base import StreamJob
 
 _IDENTITY = subset(MESSAGE_RECORD, ("channel_name", "ts", "user", "parent_user_id", "text"))
@@ -25,7 +26,8 @@ class FirstAppearances(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.table = self._table("messages", schema_of(_IDENTITY, digest=BINARY), cluster_by="ts")
+        schema = schema_of(_IDENTITY, digest=BINARY)
+        self.table = self._table("messages", schema, bucket_by=day_of("ts"))
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         timed = without_notices(arriving).where(is_epoch("ts")).select(*_IDENTITY.names)

@@ -2,77 +2,41 @@
 
 from __future__ import annotations
 
-import logging
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from threadlake.operators.messages import DATASET_BUILDERS
-from threadlake.operators.quality import parse_files
-from threadlake.operators.ranking import greatest_per_key
+from threadlake.plans import raw_zone
 from threadlake.plans.lake import Lake
-from threadlake.plans.validation import quarantine
-from threadlake.runtime.scratch import checkpoint
-from threadlake.runtime.session import cached, concurrently
-from threadlake.runtime.sizing import spread
-from threadlake.schemas import DATE, DELIVERY, MESSAGE_DATASETS, schema_of, subset
-from threadlake.sources.day_files import DELIVERY_KEY, day_files, pick, unpack_records
+from threadlake.plans.load_messages import load_landed
+from threadlake.schemas import DELIVERY, SLICE_KEY
+from threadlake.sources.day_files import day_files
 from threadlake.streaming.base import StreamJob
 
-log = logging.getLogger(__name__)
-
-_ORIGIN = ("file_date", *DELIVERY_KEY)
-
 
 class FileIngest(StreamJob):
-    """Keeps the message datasets equal to what the latest delivery of each day file holds.
+    """Keeps the lake at `target` equal to what the latest delivery of each day file holds.
 
-    Rows are appended with the delivery they came from, and a small table names the current delivery
-    of each path. That table is committed last, so one step replaces a path's rows in all four
-    datasets, also by none at all if the new delivery is damaged or empty.
+    A batch is landed in the raw zone, and the slices that it touches are rebuilt from there, so the
+    warehouse can publish this lake like any other. A delivery replaces the rows of its path also if
+    it is damaged or empty. Both steps can be repeated, which makes a repeated batch harmless.
     """
 
     source_schema = DELIVERY
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        delivery = subset(DELIVERY, (*DELIVERY_KEY, "delivered_at"))
-        origin = subset(schema_of(delivery, file_date=DATE), _ORIGIN)
-        self.lake = Lake(spark, target)
-        self.current = self._table("current_deliveries", delivery, ("path",))
-        self.datasets = {
-            name: self._table(name, schema_of(schema, origin))
-            for name, schema in MESSAGE_DATASETS.items()
-        }
+        self.lake = Lake(spark, target, with_file_dates=True)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return day_files(arriving)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        earlier = self.current.matching(batch.select("path"), before=version)
-        seen = batch.select(*earlier.columns, F.lit(False).alias("loaded")).unionByName(
-            earlier.withColumn("loaded", F.lit(True))
-        )
-        latest = greatest_per_key(seen, ["path"], ["delivered_at", "file_id", "loaded"])
-        winners = checkpoint(latest.where(~F.col("loaded")))
-        parsed = parse_files(pick(spread(batch), winners))
-        records = unpack_records(parsed, F.col("objects"), "channel_name", *_ORIGIN)
-
-        def commit(name: str) -> None:
-            self.datasets[name].commit(version, DATASET_BUILDERS[name](records, *_ORIGIN))
-
-        commits = [partial(commit, name) for name in self.datasets]
-        with cached(parsed):
-            # Counting fills the cache, or each commit would parse the files itself.
-            log.info("batch %d: %d files to load", version, parsed.count())
-            concurrently(self.spark, [*commits, partial(quarantine, parsed, self.lake)])
-        self.current.commit(version, winners)
+        lake = Lake(batch.sparkSession, self.target, with_file_dates=True)
+        raw_zone.land(batch, lake)
+        load_landed(batch.select(*SLICE_KEY), lake, clear_emptied=True)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one of the four message datasets."""
-        rows = self.datasets[name].read().join(self.current.read(), list(DELIVERY_KEY), "semi")
-        return rows.drop(*DELIVERY_KEY)
+        return self.lake.read(name).drop("month")
 
     def result(self) -> DataFrame:
         return self.read("messages")

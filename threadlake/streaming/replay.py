@@ -6,14 +6,12 @@ import math
 
 from pyspark.sql import DataFrame
 
+from threadlake.runtime import filesystem
 from threadlake.runtime.scratch import stage_files
 from threadlake.runtime.session import settings
 from threadlake.runtime.sizing import partitions_for
 from threadlake.streaming.base import StreamJob
 
-# The state of an archive with up to this many rows fits in the memory of any executor.
-_MAX_ROWS_IN_MEMORY = 2_000_000
-
 
 def replay(job: StreamJob, archive: str, batches: int = 3) -> DataFrame:
     """Stream the Parquet table at `archive` through a new job in about that many batches.
@@ -25,14 +23,13 @@ def replay(job: StreamJob, archive: str, batches: int = 3) -> DataFrame:
     table = spark.read.schema(job.source_schema).parquet(archive)
     rows = table.count()
     tasks = partitions_for(spark, rows // batches)
-    if len(table.inputFiles()) < max(2, batches):
+    if filesystem.count_input_files(table) < max(2, batches):
         archive = stage_files(table.drop(*job.unused_columns), math.ceil(rows / batches / tasks))
         table = spark.read.schema(job.source_schema).parquet(archive)
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    files_per_batch = math.ceil(filesystem.count_input_files(table) / batches)
     # A stream keeps the number of state partitions that it first starts with.
     with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
-        progress, is_large = f"{job.target}/checkpoint", rows > _MAX_ROWS_IN_MEMORY
-        query = job.start(archive, progress, files_per_batch, state_on_disk=is_large)
+        query = job.start(archive, f"{job.target}/checkpoint", files_per_batch)
     try:
         query.awaitTermination()
     finally:

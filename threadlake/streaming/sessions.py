@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.columns import floor_divide
 from threadlake.functions.records import is_reply
-from threadlake.functions.times import MICROS_PER_SECOND, epoch_micros, is_epoch
+from threadlake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros, is_epoch
 from threadlake.operators.messages import without_notices
 from threadlake.runtime.scratch import checkpoint
 from threadlake.schemas import LONG, STRING, schema_of
@@ -15,6 +15,7 @@ from threadlake.sinks.versioned import REMOVED
 from threadlake.streaming.base import StreamJob
 
 MAX_GAP_MICROS = 30 * 60 * MICROS_PER_SECOND
+_DAY_MICROS = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 _SESSION = schema_of(user=STRING, first=LONG, last=LONG, messages=LONG, thread_replies=LONG)
 
@@ -24,14 +25,16 @@ class UserSessions(StreamJob):
 
     Messages in the same half hour of the clock always share a session, so a batch is first reduced
     to one span per member and half hour. Only spans are then sorted per member: at most 48 a day,
-    however much that member writes.
+    however much that member writes. A session is stored under every day that it covers, so a batch
+    finds all that it can touch under the days of its own messages.
     """
 
     unused_columns = ("client_msg_id", "text", "reactions")
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.table = self._table("sessions", _SESSION, ("user", "first"), "first")
+        schema = schema_of(_SESSION, day=LONG)
+        self.table = self._table("sessions", schema, ("user", "day", "first"), bucket_by="day")
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         timed = without_notices(arriving).where(is_epoch("ts") & F.col("user").isNotNull())
@@ -52,23 +55,21 @@ class UserSessions(StreamJob):
         changed = checkpoint(_number_sessions(pieces).where("has_news"))
         merged = changed.groupBy("user", "session").agg(*_totals())
         absorbed = changed.where(~F.col("is_new") & (F.col("first") != F.col("session")))
-        self.table.commit(
-            version,
-            merged.select(*_SESSION.names, F.lit(False).alias(REMOVED)).union(
-                absorbed.select(*_SESSION.names, F.lit(True))
-            ),
+        changes = merged.select(*_SESSION.names, F.lit(False).alias(REMOVED)).union(
+            absorbed.select(*_SESSION.names, F.lit(True))
         )
+        self.table.commit(version, changes.select("*", _each_day()))
 
     def _within_reach(self, spans: DataFrame, version: int) -> DataFrame:
-        """The stored sessions of the batch's members that its span of time could touch."""
-        earliest, latest = spans.agg(F.min("first"), F.max("last")).first()
-        near = (F.col("last") >= (earliest or 0) - MAX_GAP_MICROS) & (
-            F.col("first") <= (latest or 0) + MAX_GAP_MICROS
-        )
-        return self.table.read(version, near).join(spans.select("user").distinct(), "user", "semi")
+        """The stored sessions of each of the batch's members on the days near their messages."""
+        near = self.table.matching(spans.select("user", _each_day(MAX_GAP_MICROS)), before=version)
+        return near.drop("day").distinct()
 
     def result(self) -> DataFrame:
-        return self.table.read().select(
+        sessions = self.table.read().where(
+            F.col("day") == floor_divide(F.col("first"), _DAY_MICROS)
+        )
+        return sessions.select(
             "user",
             F.timestamp_micros("first").alias("first_at"),
             F.timestamp_micros("last").alias("last_at"),
@@ -77,6 +78,12 @@ class UserSessions(StreamJob):
         )
 
 
+def _each_day(margin: int = 0) -> Column:
+    """A row for every day that a span covers once it is widened by `margin` at both ends."""
+    ends = F.col("first") - margin, F.col("last") + margin
+    return F.explode(F.sequence(*(floor_divide(end, _DAY_MICROS) for end in ends))).alias("day")
+
+
 def _totals() -> list[Column]:
     """The aggregates that join spans into one."""
     return [

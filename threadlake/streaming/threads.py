@@ -13,7 +13,7 @@ from threadlake.operators.threads import THREAD_KEY
 from threadlake.runtime.scratch import checkpoint
 from threadlake.runtime.session import concurrently
 from threadlake.schemas import BOOLEAN, LONG, STRING, schema_of
-from threadlake.sinks.versioned import REMOVED
+from threadlake.sinks.versioned import REMOVED, day_of
 from threadlake.streaming.base import StreamJob
 
 _DAY_MICROS = SECONDS_PER_DAY * MICROS_PER_SECOND
@@ -21,6 +21,7 @@ MATCH_WITHIN_MICROS = 7 * _DAY_MICROS
 ANSWER_WITHIN_MICROS = _DAY_MICROS
 
 _THREAD = schema_of(channel_name=STRING, thread_ts=STRING)
+_THREAD_DAY = day_of("thread_ts")
 
 
 def _by_thread(records: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ class ReplyMatches(StreamJob):
         match = schema_of(
             _THREAD, reply_ts=STRING, root_user=STRING, reply_user=STRING, delay_micros=LONG
         )
-        self.posts = self._table("posts", post, cluster_by="thread_ts")
+        self.posts = self._table("posts", post, bucket_by=_THREAD_DAY)
         self.matches = self._table("matches", match)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
@@ -94,8 +95,8 @@ class UnansweredRoots(StreamJob):
         # thread takes one row however many replies it has.
         answerers = schema_of(_THREAD, least_user=STRING, greatest_user=STRING)
         root = schema_of(_THREAD, user=STRING, due_micros=LONG, overdue=BOOLEAN)
-        self.answerers = self._table("answerers", answerers, THREAD_KEY, "thread_ts")
-        self.unanswered = self._table("unanswered", root, (*THREAD_KEY, "user"), "thread_ts")
+        self.answerers = self._table("answerers", answerers, THREAD_KEY, _THREAD_DAY)
+        self.unanswered = self._table("unanswered", root, (*THREAD_KEY, "user"), _THREAD_DAY)
         self.clock = self._table("clock", schema_of(micros=LONG))
 
     def transform(self, arriving: DataFrame) -> DataFrame:
@@ -157,7 +158,9 @@ class UnansweredRoots(StreamJob):
     def _affected_roots(self, arrived: DataFrame, version: int, before: int, now: int) -> DataFrame:
         """The roots that arrive, those whose thread is touched, and those that fall due."""
         touched = self.unanswered.matching(arrived.select(*THREAD_KEY), before=version)
-        falling_due = self.unanswered.read(version, F.col("due_micros").between(before, now - 1))
+        first, last = ((time - ANSWER_WITHIN_MICROS) // _DAY_MICROS for time in (before, now))
+        waiting = self.unanswered.read(version, buckets=range(first, last + (now > before)))
+        falling_due = waiting.where(F.col("due_micros").between(before, now - 1))
         key = self.unanswered.key
         arriving = arrived.where(F.col("user").isNotNull()).select(*key)
         return arriving.union(touched.union(falling_due).select(*key)).distinct()
