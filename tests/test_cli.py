@@ -16,7 +16,7 @@ from threadlake.schemas import DELIVERY
 
 FILES = {
     "general/2021-01-01.json": [message(text="spark spark", reactions=[reaction("up", "U2")])],
-    "general/2021-02-01.json": [message(text="february")],
+    "general/2021-02-01.json": [message(text="the february")],
     "random/2021-01-01.json": [message(text="lunch")],
     "users.json": [{"id": "U1", "name": "ana", "updated": 1}],
 }
@@ -75,15 +75,28 @@ def test_the_single_commands_lead_from_files_to_charts(spark, export, lake, data
 
 
 def test_one_command_runs_the_whole_chain(spark, export, lake, database):
-    users = f"--users {export}/users.json"
+    users = f"--users {export}/users.json --by-line"
     assert _status(f"run {export} {lake.root} {users} --run-id 1 --database {database}") == 0
     terms = spark.read.parquet(f"{lake.root}/charts/word_cloud").select("term")
     assert_same(terms, zip(["spark", "february", "lunch"]))
 
     assert _status(f"costs --database {database} --output {lake.root}/costs") == 0
     texts = spark.read.parquet(f"{lake.root}/costs").where("query = 'word_counts'")
-    size = len("spark spark") + len("february") + len("lunch")
-    assert_same(texts.select("estimated_bytes", "processed_bytes"), [(size, size)])
+    assert_same(texts.select("scans", "columns_read"), [(1, "root_messages.text")])
+    assert texts.where("estimated_bytes > 0 AND processed_bytes > 0").count() == 1
+
+    assert _status(f"reconcile {export} {lake.root} {lake.root}-report --months 2021-02") == 0
+    slices = spark.read.parquet(f"{lake.root}-report/slices").drop("dataset")
+    assert_same(slices, [("general", "2021-02", 1, 1, 0, 0)] * 2)
+
+
+def test_closed_accounts_are_erased_from_an_archive(spark, tmp_path):
+    rows = {"chat_messages": [record(), record(user="U2")], "chat_users": [("U1", True)]}
+    tables = write_export(tmp_path / "tables", rows)
+    sources = f"{tables}/chat_messages.parquet {tables}/chat_users.parquet"
+    assert _status(f"archive {sources} {tmp_path}/archive") == 0
+    assert _status(f"erase-closed {tmp_path}/archive") == 0
+    assert_same(spark.read.parquet(f"{tmp_path}/archive/messages").select("user"), [("U2",)])
 
 
 def test_an_export_can_be_looked_over_without_loading_it(spark, export, lake, capsys):
@@ -116,7 +129,7 @@ def test_later_users_are_merged_into_the_loaded_ones(spark, export, lake, databa
     later = write_files(tmp_path / "later", {"users.json": [{"id": "U2", "name": "bo"}]})
     options = f"--database {database} --by-line"
     assert _status(f"load-users {export}/users.json {lake.root} {options}") == 0
-    assert cli.main(["merge-users", later, lake.root]) == 0
+    assert cli.main(["merge-users", later, lake.root, "--by-line"]) == 0
     assert_same(lake.read("users_identity").select("name"), [("ana",), ("bo",)])
 
 

@@ -16,16 +16,20 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlake.operators.lexicon import Lexicon
+from threadlake.operators.lexicon import Lexicon, english_stop_words
 from threadlake.plans import dashboard, load_messages, upserts, validation, warehouse
 from threadlake.plans.backfill import backfill
 from threadlake.plans.end_to_end import export_to_charts
+from threadlake.plans.erasure import Archive
 from threadlake.plans.lake import Lake
 from threadlake.plans.load_users import load_users
 from threadlake.plans.query_cost import dashboard_costs
+from threadlake.plans.reconciliation import reconcile
 from threadlake.queries.index import ready_made_queries
 from threadlake.runtime import filesystem
 from threadlake.runtime.session import empty_frame, start_session
+from threadlake.sinks.datasets import save
+from threadlake.sinks.slices import UnfinishedCommit
 from threadlake.sources.deliveries import read_deliveries, read_inferred, read_lines
 from threadlake.sources.export import TABLES
 from threadlake.streaming.counts import DailyActivity, EmojiWindows, StrongLinks
@@ -53,6 +57,14 @@ STREAMS = {
 
 _DELIVERIES = "a folder of exported files, or a *.parquet table of deliveries"
 
+_PLAIN_FAILURES = (
+    FileNotFoundError,
+    ValueError,
+    AnalysisException,
+    UnfinishedCommit,
+    dashboard.InputChanged,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -61,7 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(start_session(args.command), args)
-    except (FileNotFoundError, ValueError, AnalysisException, dashboard.InputChanged) as error:
+    except _PLAIN_FAILURES as error:
         log.error("%s failed: %s", args.command, error)
         return 1
     return 0
@@ -93,12 +105,14 @@ def build_parser() -> argparse.ArgumentParser:
     command("schema", _schema).add_argument("source", help="a JSON file or a folder of them")
 
     users = load("load-users", _load_users)
-    users.add_argument("--by-line", action="store_true", help="split a file with a user per line")
+    _add_by_line(users)
     _add_database(users)
 
-    months = message_load("load-messages", _load_messages)
-    _add_channels(months)
-    months.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM", help="default: all")
+    _add_slices(message_load("load-messages", _load_messages))
+
+    check = load("reconcile", _reconcile)
+    check.add_argument("report", help="the folder for the findings")
+    _add_slices(check)
 
     requests = message_load("load-requests", _load_requests)
     requests.add_argument("--requests", required=True, help="a Parquet table of load requests")
@@ -110,9 +124,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     message_load("load-changes", _load_changes)
     load("validate", _validate)
-    load("merge-users", _merge_users)
+    _add_by_line(load("merge-users", _merge_users))
     load("merge-messages", _merge_messages, "a Parquet table of message records")
 
+    archive = command("archive", _archive)
+    archive.add_argument("messages", help="a Parquet table of message records")
+    archive.add_argument("users", help="a Parquet table of user records")
+    for added in (archive, command("erase-closed", _erase_closed)):
+        added.add_argument("archive", help="the folder of the two stored tables")
+
     publish = command("publish", _publish)
     publish.add_argument("lake", help="the root folder of the lake")
     _add_database(publish)
@@ -128,11 +148,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     costs = command("costs", _costs)
     _add_warehouse(costs)
+    _add_channels(costs)
     _add_output(costs)
 
     everything = load("run", _run)
     everything.add_argument("--users", required=True, help=f"the users export: {_DELIVERIES}")
     everything.add_argument("--run-id", required=True, help="give the same id again to resume")
+    _add_by_line(everything)
     _add_database(everything)
     _add_word_lists(everything)
 
@@ -169,6 +191,22 @@ def _add_channels(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--channels", nargs="+", metavar="CHANNEL", help="default: all")
 
 
+def _add_slices(parser: argparse.ArgumentParser) -> None:
+    _add_channels(parser)
+    parser.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM", help="default: all")
+
+
+def _add_by_line(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--by-line",
+        action="store_const",
+        dest="read_users",
+        const=read_lines,
+        default=read_deliveries,
+        help="read users line by line, which splits a file of any size among tasks",
+    )
+
+
 def _add_word_lists(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--stop-words", help="a Parquet table with a column term")
     parser.add_argument("--lemmas", help="a Parquet table with the columns form and lemma")
@@ -191,14 +229,14 @@ def _schema(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_users(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a users export and register the users table and its three subsets."""
-    lake, read = Lake(spark, args.target), read_lines if args.by_line else read_deliveries
-    load_users(read(spark, args.source), lake)
+    lake = Lake(spark, args.target)
+    load_users(args.read_users(spark, args.source), lake)
     warehouse.publish_user_tables(lake, args.database)
 
 
 def _load_messages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load channels and months of day files into the four message datasets."""
-    deliveries = read_deliveries(spark, args.source)
+    deliveries = read_deliveries(spark, args.source, args.channels, args.months)
     load_messages.load_months(deliveries, Lake(spark, args.target), args.channels, args.months)
     _publish_loaded(spark, args)
 
@@ -213,7 +251,7 @@ def _load_requests(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Catch up the monthly load over a range of dates, resuming where an earlier run stopped."""
-    deliveries, lake = read_deliveries(spark, args.source), Lake(spark, args.target)
+    deliveries, lake = read_deliveries(spark, args.source, args.channels), Lake(spark, args.target)
     backfill(deliveries, lake, args.start, args.end, args.channels).groupBy("status").count().show()
     _publish_loaded(spark, args)
 
@@ -235,9 +273,28 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     validation.validate_files(deliveries, Lake(spark, args.target)).groupBy("status").count().show()
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the message datasets against the export, row by row, without changing the lake."""
+    deliveries = read_deliveries(spark, args.source, args.channels, args.months)
+    lake = Lake(spark, filesystem.require(spark, args.target))
+    slices = reconcile(deliveries, lake, args.report, args.channels, args.months)
+    save(slices, f"{args.report}/slices").where("missing + surplus > 0").show()
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store raw messages and users whole, as tables from which accounts can be erased."""
+    records = _read_table(spark, "chat_messages", args.messages)
+    Archive(spark, args.archive).store(records, _read_table(spark, "chat_users", args.users))
+
+
+def _erase_closed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase closed accounts from an archive: their records, messages, reactions and mentions."""
+    Archive(spark, filesystem.require(spark, args.archive)).erase_closed_accounts()
+
+
 def _merge_users(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a later users export into the stored users, keeping each one's newest record."""
-    pages, lake = read_deliveries(spark, args.source), Lake(spark, args.target)
+    pages, lake = args.read_users(spark, args.source), Lake(spark, args.target)
     upserts.store_users(lake.read("users"), lake)
     upserts.merge_users(pages, lake)
 
@@ -264,16 +321,16 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _costs(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Report the bytes that each dashboard query is expected to process, and those it does."""
+    """Report the bytes that each dashboard query is expected to read, and those it does."""
     if args.lake:
         _publish(spark, args)
     tables = dashboard.DashboardTables.in_database(args.database)
-    _deliver(dashboard_costs(spark, tables), args.output)
+    _deliver(dashboard_costs(spark, tables, args.channels), args.output)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take an export through lake and warehouse to the chart tables."""
-    messages, users = read_deliveries(spark, args.source), read_deliveries(spark, args.users)
+    messages, users = read_deliveries(spark, args.source), args.read_users(spark, args.users)
     lake = Lake(spark, args.target)
     export_to_charts(messages, users, _lexicon(spark, args), lake, args.database, args.run_id)
 
@@ -301,7 +358,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _lexicon(spark: SparkSession, args: argparse.Namespace) -> Lexicon:
-    stop_words = _read_table(spark, "stop_words", args.stop_words)
+    listed = args.stop_words
+    stop_words = _read_table(spark, "stop_words", listed) if listed else english_stop_words(spark)
     return Lexicon(stop_words, _read_table(spark, "word_lemmas", args.lemmas))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlake.operators import activity, emojis, sketches, threads, timezones
+from threadlake.operators import activity, emojis, links, sketches, threads, timezones
 from threadlake.runtime.scratch import new_folder
 from threadlake.sinks.datasets import save
 from threadlake.sources.export import Export
@@ -73,3 +73,8 @@ def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
 def approx_reply_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel, estimated percentiles of the time from a thread's start to its replies."""
     return sketches.reply_delay_quantiles(Export(spark, folder).records)
+
+
+def shared_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every link in the messages: how often, by how many, where and when it was shared."""
+    return links.link_catalogue(Export(spark, folder).records)

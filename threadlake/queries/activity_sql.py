@@ -128,3 +128,16 @@ SELECT cohort_month, date_diff('month', first_day, file_date)::INTEGER AS months
        active_users / cohort_users AS retention
 FROM messages JOIN cohorts USING ("user") GROUP BY cohort_month, months_since, cohort_users
 """
+
+SHARED_LINKS = rf"""
+WITH {MESSAGES},
+shares AS (
+    SELECT *,
+           unnest(regexp_extract_all(text, '<(https?://[^<>|\x00-\x20]+)(\|[^<>]*)?>', 1))
+               AS link
+    FROM messages)
+SELECT replace(link, '&amp;', '&') AS url, count(*) AS shares, count(DISTINCT "user") AS users,
+       count(DISTINCT channel_name) AS channels, min(file_date) AS first_day,
+       max(file_date) AS last_day
+FROM shares GROUP BY url
+"""

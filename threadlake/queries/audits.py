@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadlake.operators import coverage, emojis, profiling
 from threadlake.plans import validation
+from threadlake.plans.load_messages import load_months
+from threadlake.plans.reconciliation import reconcile
+from threadlake.queries.loads import FIRST_RUN_AT
 from threadlake.queries.workspace import new_lake
+from threadlake.runtime.scratch import new_folder
 from threadlake.sources.export import Export
 
 
@@ -61,3 +66,10 @@ def reaction_count_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """The channel-months with records that came after their monthly load."""
     return profiling.late_arrivals(Export(spark, folder).records)
+
+
+def lake_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Load what was delivered by `FIRST_RUN_AT`, and check that lake against the whole export."""
+    deliveries, lake = Export(spark, folder).message_files, new_lake(spark)
+    load_months(deliveries.where(F.col("delivered_at") < FIRST_RUN_AT), lake)
+    return reconcile(deliveries, lake, new_folder(spark, "reconciliation"))

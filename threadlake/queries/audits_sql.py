@@ -8,6 +8,9 @@ from threadlake.queries.shared_sql import (
     OBJECTS,
     USER_FLAGS,
     USES,
+    clean,
+    datetime_text,
+    micros,
 )
 
 MESSAGE_FILE_VALIDATION = f"""
@@ -135,3 +138,42 @@ SELECT channel_name, strftime(file_date, '%Y-%m') AS month, count(*) AS row_coun
 FROM (SELECT *, make_timestamp(epoch_us(exported_at)) AS arrived FROM chat_messages)
 GROUP BY channel_name, month
 """
+
+_DATASET_ROWS = f"""
+WITH {FILE_RECORDS},
+cleaned AS MATERIALIZED (
+    SELECT * REPLACE ({clean("text")} AS text, reply_count::VARCHAR AS reply_count),
+           {datetime_text(micros("ts"))} AS sent, {datetime_text(micros("thread_ts"))} AS began
+    FROM file_messages),
+entries AS (SELECT *, unnest(reactions) AS reaction FROM cleaned)
+SELECT dataset, channel_name, month, fields, count(*) AS copies FROM (
+    SELECT 'messages' AS dataset, channel_name, month,
+           [client_msg_id, parent_user_id, text, "user", ts, thread_ts, reply_count] AS fields
+    FROM cleaned
+    UNION ALL
+    SELECT 'root_messages', channel_name, month, [client_msg_id, text, "user", sent, reply_count]
+    FROM cleaned WHERE parent_user_id IS NULL
+    UNION ALL
+    SELECT 'thread_replies', channel_name, month,
+           [client_msg_id, parent_user_id, text, "user", sent, began, reply_count]
+    FROM cleaned WHERE parent_user_id IS NOT NULL
+    UNION ALL
+    SELECT 'reactions', channel_name, month,
+           [client_msg_id, "user", reaction.name, unnest(reaction.users)]
+    FROM entries)
+GROUP BY ALL
+"""
+
+LAKE_RECONCILIATION = f"""
+WITH early_files AS (FROM message_files WHERE delivered_at < TIMESTAMPTZ '2021-10-01 00:00:00+00'),
+loaded AS (WITH message_files AS (FROM early_files) SELECT * FROM ({_DATASET_ROWS})),
+tallies AS (
+    SELECT dataset, channel_name, month, fields, sum(have) AS have, sum(want) AS want
+    FROM (SELECT *, copies AS have, 0 AS want FROM loaded
+          UNION ALL SELECT *, 0, copies FROM ({_DATASET_ROWS}))
+    GROUP BY ALL)
+SELECT dataset, channel_name, month, sum(have)::BIGINT AS stored_rows,
+       sum(want)::BIGINT AS expected_rows, sum(greatest(want - have, 0))::BIGINT AS missing,
+       sum(greatest(have - want, 0))::BIGINT AS surplus
+FROM tallies GROUP BY ALL
+"""

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from threadlake.operators.messages import without_notices
 from threadlake.plans import load_messages, raw_zone, upserts, warehouse
 from threadlake.plans.backfill import backfill
+from threadlake.plans.erasure import Archive
 from threadlake.plans.evolution import load_evolving
-from threadlake.plans.lake import BY_MONTH
-from threadlake.plans.load_users import load_users
+from threadlake.plans.load_users import load_users, report_damage
 from threadlake.queries.workspace import columns_first, new_lake, new_name
-from threadlake.runtime.scratch import checkpoint, new_folder
+from threadlake.runtime.scratch import checkpoint
 from threadlake.schemas import BOOLEAN, INT, MESSAGE, SLICE_KEY, schema_of
 from threadlake.sinks import catalog
-from threadlake.sources.day_files import day_files, parse_records, read_records
+from threadlake.sources.day_files import day_files, file_date, parse_records, read_records
+from threadlake.sources.deliveries import split_lines
 from threadlake.sources.export import Export
+from threadlake.sources.user_files import read_users
 
 # The dates over which the monthly message load is caught up.
 BACKFILL_START = date(2020, 10, 22)
@@ -55,6 +57,13 @@ def users_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(catalog.table_name(database, "users"))
 
 
+def read_user_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The users export read line by line, so that a damaged line costs only its own records."""
+    lines = split_lines(Export(spark, folder).user_files)
+    report_damage(lines, new_lake(spark))
+    return read_users(lines)
+
+
 def messages_month_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every channel and month into the four message datasets and return the messages."""
     lake = new_lake(spark)
@@ -114,15 +123,24 @@ def users_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upserts.latest_users(lake).read()
 
 
+def closed_accounts_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Store messages and users, erase the closed accounts from both and return the messages."""
+    export, archive = Export(spark, folder), Archive(spark, new_lake(spark).root)
+    archive.store(export.records, export.users)
+    archive.erase_closed_accounts()
+    return archive.read("messages")
+
+
 def schema_evolution_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the months with the fields of their time into one table that grows new columns."""
-    files = day_files(Export(spark, folder).message_files)
-    root, database = new_folder(spark, "evolving"), new_name()
+    lake, database = new_lake(spark), new_name()
+    raw_zone.land(day_files(Export(spark, folder).message_files), lake)
+    files, root = lake.raw_messages.read().withColumn("file_date", file_date()), lake.root
     table = catalog.table_name(database, "messages")
     catalog.create_database(spark, database, f"{root}/warehouse")
     for first_month, last_month, schema in SCHEMA_HISTORY:
         due = files.where(F.col("month").between(first_month, last_month))
-        load_evolving(without_notices(parse_records(due, schema)), table, f"{root}/messages")
+        load_evolving(without_notices(parse_records(due, schema)), table, f"{root}/evolving")
     return spark.table(table).select(
         *SLICE_KEY, "ts", "user", "reply_count", "reply_users_count", "is_locked"
     )
@@ -130,7 +148,7 @@ def schema_evolution_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_tables_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the root message, reply and reaction tables and report them per channel."""
-    lake, database = new_lake(spark, BY_MONTH), new_name()
+    lake, database = new_lake(spark), new_name()
     warehouse.write_records(Export(spark, folder).records, lake)
     warehouse.publish_message_tables(lake, database)
     return warehouse.table_contents(spark, database)

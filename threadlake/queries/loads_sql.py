@@ -130,3 +130,33 @@ SELECT channel_name, month, count(*) AS messages, count(DISTINCT "user") AS auth
        make_timestamp(min(sent)) AS first_at, make_timestamp(max(sent)) AS last_at
 FROM messages GROUP BY ALL
 """
+
+READ_USER_LINES = rf"""
+WITH lines AS (
+    SELECT regexp_replace(trim(unnest(regexp_split_to_array(content, '[\r\n]')), ' ' || chr(9)),
+                          ',$', '') AS line
+    FROM user_files),
+pages AS (
+    SELECT if(json_valid(line) AND line LIKE '{{%', '[' || line || ']', line) AS content FROM lines)
+SELECT * FROM (WITH user_files AS (FROM pages), {FILE_USERS} FROM file_users)
+"""
+
+CLOSED_ACCOUNTS_ERASURE = r"""
+WITH newest AS (
+    FROM chat_users WHERE id IS NOT NULL
+    QUALIFY rank() OVER (PARTITION BY id ORDER BY updated DESC NULLS LAST) = 1),
+accounts AS (SELECT coalesce(list(DISTINCT id), []) AS closed FROM newest WHERE deleted)
+SELECT * EXCLUDE (closed) REPLACE (
+    if(list_contains(closed, parent_user_id), 'erased', parent_user_id) AS parent_user_id,
+    if(text LIKE '%<@%', array_to_string(
+        [if(piece LIKE '<@%>' AND list_contains(closed, regexp_extract(piece, '<@([^|>]+)', 1)),
+            '<@erased>', piece)
+         FOR piece IN regexp_extract_all(text, '<@[^<>|]+(\|[^<>]*)?>|[^<]+|<')], ''),
+       text) AS text,
+    [if(r IS NULL, NULL, {'count': r.count, 'name': r.name,
+                          'users': [if(list_contains(closed, u), 'erased', u) FOR u IN r.users]})
+     FOR r IN reactions] AS reactions,
+    make_timestamp(epoch_us(exported_at)) AS exported_at)
+FROM chat_messages, accounts
+WHERE NOT coalesce(list_contains(closed, "user"), false)
+"""
