@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_export as odd
+from tests import tiny_export as tiny
 from tests.builders import write_export
 from threadlake.plans.lake import Lake
 from threadlake.runtime.session import JOB_SETTINGS, settings
@@ -53,6 +54,12 @@ def odd_export(tmp_path_factory: pytest.TempPathFactory, sample_export: str) ->
     return write_export(tmp_path_factory.mktemp("odd"), odd.tables(), base=sample_export)
 
 
+@pytest.fixture(scope="session")
+def tiny_export(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """An export small enough to work out every result by hand."""
+    return write_export(tmp_path_factory.mktemp("tiny"), tiny.tables())
+
+
 @pytest.fixture(scope="session")
 def empty_export(tmp_path_factory: pytest.TempPathFactory) -> str:
     """An export whose tables have no rows."""

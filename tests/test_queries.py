@@ -1,4 +1,4 @@
-"""Every ready-made query that SQL can state returns what its DuckDB statement returns."""
+"""Every ready-made query returns what was worked out by hand, and what its SQL does."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
+import duckdb
 import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same, rows_of, run_sql
+from tests.tiny_export import EXPECTED
 from threadlake.queries import datasets
 from threadlake.queries.index import ready_made_queries
 
@@ -19,6 +21,8 @@ QUERIES = ready_made_queries()
 # Queries that join in another way once what they look up is too large to broadcast.
 LOOKUP_QUERIES = (
     "channel_distinctive_terms",
+    "closed_accounts_erasure",
+    "dashboard_refresh",
     "local_hour_activity",
     "message_file_validation",
     "message_quality_audit",
@@ -31,6 +35,7 @@ LOOKUP_QUERIES = (
     "stream_reply_root_match",
     "timezone_reaction_correlation",
     "user_triangles",
+    "word_cloud_phrases",
     "word_collocations",
 )
 
@@ -89,6 +94,16 @@ def test_when_nothing_can_be_broadcast(runs, odd_export, case):
     _assert_as_stated(case.query, runs[case].result(), odd_export)
 
 
+@_cases(QUERIES, "tiny_export")
+def test_against_rows_worked_out_by_hand(runs, case):
+    expected = EXPECTED[case.query]
+    with duckdb.connect() as connection:
+        connection.register("result", runs[case].result())
+        shown = connection.sql(f"SELECT {expected.columns} FROM result {expected.clauses}")
+        rows = [row if isinstance(row, tuple) else (row,) for row in expected.rows]
+        assert_same(shown.to_arrow_table(), rows)
+
+
 @_cases(QUERIES, "empty_export")
 def test_on_an_empty_export(runs, empty_export, case):
     result = runs[case].result()
