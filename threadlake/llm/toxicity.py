@@ -2,7 +2,8 @@
 
 It is trained by FTRL-proximal (McMahan and others, 2013), whose rate for each coordinate suits rare
 words and whose L1 penalty leaves nearly all weights at exactly zero. Shards of the examples are
-learnt side by side, and their sparse weights are averaged.
+learnt side by side, and their sparse weights are averaged. A feature that only one of several
+shards gives a weight owes it to chance, and is left out.
 """
 
 from __future__ import annotations
@@ -47,19 +48,20 @@ class Training:
 
     A feature of n words counts 1/n if it is present. `alpha` and `beta` set the rates, and `l1` is
     the penalty per epoch. Each step hides the share `dropout` of an example's features, so that one
-    insult does not keep the others beside it from being learnt. Features in fewer than
-    `min_documents` of a shard's examples get no weight. A task learns from about `shard_bytes` of
-    text, and the model keeps the `max_weights` largest weights, which bounds what is broadcast.
+    insult does not keep the others beside it from being learnt. A feature takes part only if its
+    G-statistic against the labels reaches `min_evidence`, since chance weights would add up in long
+    texts. A task learns from about `shard_bytes` of text, and the model keeps the `max_weights`
+    largest weights, which bounds what is broadcast.
     """
 
     grams: tuple[Gram, ...] = GRAMS
     alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 0.35
+    l1: float = 0.15
     l2: float = 0.0
-    dropout: float = 0.6
-    epochs: int = 30
-    min_documents: int = 2
+    dropout: float = 0.7
+    epochs: int = 40
+    min_evidence: float = 8.0
     shard_bytes: int = 8 << 20
     max_weights: int = 1 << 20
 
@@ -121,7 +123,9 @@ def train_toxicity(examples: DataFrame, training: Training = Training()) -> Toxi
     learnt = by_shard.applyInArrow(learn, "feature long, weight double")
     # Decimals add up to the same sum in any order.
     mean = F.sum(F.col("weight").cast("decimal(18, 9)")).cast("double").alias("weight")
-    largest = learnt.groupBy("feature").agg(mean).orderBy(F.abs("weight").desc(), "feature")
+    pooled = learnt.groupBy("feature").agg(mean, F.count("*").alias("shards"))
+    stable = pooled.where(F.col("shards") >= min(shards, 2)).drop("shards")
+    largest = stable.orderBy(F.abs("weight").desc(), "feature")
     weights = dict(sorted(largest.limit(training.max_weights).collect()))
     bias = weights.pop(_BIAS, 0.0)
     features = np.fromiter(weights, np.int64)
@@ -170,6 +174,7 @@ def _learn_shard(shard: pa.Table, training: Training) -> tuple[np.ndarray, np.nd
         for found, keys in zip(by_kind, _feature_keys(texts, training.grams), strict=True):
             found.append(_distinct(keys) + (first << _FEATURE_BITS))
 
+    labels = shard["toxic"].to_numpy()
     features, values = np.array([_BIAS]), np.ones(1)
     entries = [np.arange(len(shard)) << _FEATURE_BITS]
     for gram in training.grams:
@@ -177,22 +182,44 @@ def _learn_shard(shard: pa.Table, training: Training) -> tuple[np.ndarray, np.nd
         seen, numbers, counts = np.unique(
             keys & _FEATURE_MASK, return_inverse=True, return_counts=True
         )
-        common = counts >= training.min_documents
-        columns = len(features) + offsets_of(common)[numbers]
-        entries.append((keys & ~_FEATURE_MASK | columns)[common[numbers]])
-        features = np.append(features, seen[common])
-        values = np.append(values, np.full(common.sum(), 1 / len(gram.offsets)))
+        toxic = np.bincount(numbers, labels[keys >> _FEATURE_BITS], len(seen))
+        telling = _g_statistic(toxic, counts, labels.sum(), len(labels)) >= training.min_evidence
+        columns = len(features) + offsets_of(telling)[numbers]
+        entries.append((keys & ~_FEATURE_MASK | columns)[telling[numbers]])
+        features = np.append(features, seen[telling])
+        values = np.append(values, np.full(telling.sum(), 1 / len(gram.offsets)))
 
     entries = np.sort(np.concatenate(entries))
     examples = np.split(entries & _FEATURE_MASK, run_starts(entries >> _FEATURE_BITS)[1:])
-    weights = values * _ftrl(examples, shard["toxic"].to_pylist(), values, training)
+    weights = values * _ftrl(examples, labels.tolist(), values, training)
+    weights[0] += _bias_correction(np.array([weights[row].sum() for row in examples]), labels)
     return features[weights != 0], weights[weights != 0]
 
 
+def _g_statistic(toxic: np.ndarray, having: np.ndarray, all_toxic: int, total: int) -> np.ndarray:
+    """How strongly the labels depend on each feature, from the examples `having` it."""
+
+    def fit(hits: np.ndarray | int, size: np.ndarray | int) -> np.ndarray:
+        cells = hits, size - hits
+        return sum(cell * np.log(np.maximum(cell, 1) / np.maximum(size, 1)) for cell in cells)
+
+    return 2 * (fit(toxic, having) + fit(all_toxic - toxic, total - having) - fit(all_toxic, total))
+
+
+def _bias_correction(odds: np.ndarray, labels: np.ndarray) -> float:
+    """The likeliest shift of the log odds, under a standard normal prior, for whole examples.
+
+    The bias that was learnt also stands in for the features that dropout hid.
+    """
+    shifts = np.linspace(-8, 8, 321)
+    errors = _sigmoid(odds + shifts[:, None]).sum(axis=1) - labels.sum() + shifts
+    return shifts[np.abs(errors).argmin()]
+
+
 def _ftrl(
     examples: list[np.ndarray], labels: list[bool], values: np.ndarray, training: Training
 ) -> np.ndarray:
-    """The weights of all columns. An example lists its columns; the first, the bias, is free of L1."""
+    """The weights of all columns. An example lists its columns, first the unpenalised bias."""
     adjusted, squares = np.zeros((2, len(values)))
     generator = np.random.default_rng(0)
 
@@ -211,5 +238,6 @@ def _ftrl(
             weights = solve(sums, roots, training.l1 * epoch)
             gradient = (_sigmoid(weights @ inputs) - labels[number]) * inputs
             squares[columns] = later = earlier + gradient**2
-            adjusted[columns] = sums + gradient - (np.sqrt(later) - roots) / training.alpha * weights
+            slowing = (np.sqrt(later) - roots) / training.alpha
+            adjusted[columns] = sums + gradient - slowing * weights
     return solve(adjusted, np.sqrt(squares), training.l1 * training.epochs)
