@@ -6,7 +6,7 @@ import numpy as np
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
-    """Where each of some sequences starts when they are laid end to end, and where the last ends."""
+    """Where sequences of these sizes start when laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 

@@ -142,7 +142,9 @@ class _Graph:
                     numbers[reached] = len(subsets)
                     subsets.append(reached)
                 moves.append(numbers[reached])
-        accepts = [sum((node in nodes) << bit for bit, node in enumerate(finals)) for nodes in subsets]
+        accepts = [
+            sum((node in nodes) << bit for bit, node in enumerate(finals)) for nodes in subsets
+        ]
         return _minimise(classes, np.reshape(moves, (len(subsets), -1)), np.array(accepts))
 
     def _add(self, item: frozenset[int] | list, source: int) -> int:

@@ -36,7 +36,7 @@ def find_contamination(
     max_part_bytes: int = 16 << 20,
     text: str = "text",
 ) -> DataFrame:
-    """Mark the documents that share `window` words in a row with a `benchmark` (item_id, text) item.
+    """Mark documents that share `window` words in a row with an (item_id, text) of `benchmark`.
 
     An item with fewer words must occur whole, and one without words never does. Words are runs of
     ASCII letters, digits and other characters beyond ASCII; A to Z match a to z. Adds:

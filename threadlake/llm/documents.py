@@ -54,7 +54,7 @@ def with_findings(
     findings: DataFrame,
     columns: Callable[[Column], Mapping[str, Column]],
 ) -> DataFrame:
-    """Add the `columns` made from each document's one row of `findings`, which is null if absent."""
+    """Add the `columns` made from each document's one row of `findings`, or from null."""
     name = unused_name(docs, "findings")
     found = F.col(name)
     same = [part == found[field] for part, field in zip(key, KEY, strict=True)]

@@ -174,5 +174,7 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     usual = F.get(F.sort_array("supports"), tree.fields("tokens"))
     usual = F.array_repeat(usual, F.size("tokens"))
     varies = F.zip_with("supports", usual, lambda support, least: 2 * support < least)
-    pattern = F.zip_with("tokens", varies, lambda word, rare: F.when(rare, WILDCARD).otherwise(word))
+    pattern = F.zip_with(
+        "tokens", varies, lambda word, rare: F.when(rare, WILDCARD).otherwise(word)
+    )
     return parsed.select("shape", "count", F.array_join(pattern, " ").alias("pattern"))

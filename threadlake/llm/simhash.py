@@ -37,7 +37,7 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and a
     component is named by the smallest id that links reach. Copies share one entry in the search, so
     their number costs nothing. Null and wordless texts have fingerprint zero and are linked like
-    any other. A null id names a component only if it has no other; repeated rows repeat their result.
+    any other. A null id names a component only if it has no other. Repeated rows all get a result.
     """
     prints = _fingerprints(keyed_texts(docs, doc_id, text), shingle_words)
     grouped = join_counted(prints, _leaders(prints, max_distance), "fingerprint")
@@ -93,7 +93,9 @@ def _fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """Per fingerprint: its `count` of rows, its `first` document and its component's `leader`."""
     count = F.count("*").alias("count")
-    distinct = settle(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first"), count))
+    distinct = settle(
+        prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first"), count)
+    )
     components = connected_components(hamming_links(distinct, max_distance))
     components = components.select(F.col("id").alias("fingerprint"), "component")
     linked = settle(distinct.drop("count").join(components, "fingerprint"))

@@ -94,7 +94,9 @@ def _shared_passages(texts: DataFrame, length: int, max_group: int) -> DataFrame
     cuts = F.collect_set(F.struct("start", "windows", "lead", "crowded")).alias("cuts")
     wanted = join_counted(anchors, shared, "anchor").repartition(*KEY).groupBy(*KEY).agg(cuts)
     passages = texts.join(settle(wanted), list(KEY)).select(*KEY, "data", F.inline("cuts"))
-    return settle(passages.withColumn("data", _slice(F.col("start"), F.col("windows") + length - 1)))
+    return settle(
+        passages.withColumn("data", _slice(F.col("start"), F.col("windows") + length - 1))
+    )
 
 
 def _slice(offset: Column, size: Column | int) -> Column:
