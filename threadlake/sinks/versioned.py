@@ -178,5 +178,5 @@ class VersionedTable:
 
 
 def day_of(epoch_text: str) -> str:
-    """A `bucket_by` for the UTC day of a column of valid epoch texts."""
-    return f"CAST(substring_index({epoch_text}, '.', 1) AS BIGINT) div {SECONDS_PER_DAY}"
+    """A `bucket_by` for the UTC day of a column of epoch texts. Stored ones must be valid."""
+    return f"try_cast(substring_index({epoch_text}, '.', 1) AS BIGINT) div {SECONDS_PER_DAY}"
