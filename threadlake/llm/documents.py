@@ -48,6 +48,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark a table with one row per document for a hash join inside each partition.
+
+    Such a table grows with the corpus, and its files say little about the size of its arrays in
+    memory, so it is never broadcast. A merge join would sort the texts on the other side.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def with_findings(
     docs: DataFrame,
     key: list[Column],
@@ -58,7 +67,7 @@ def with_findings(
     name = unused_name(docs, "findings")
     found = F.col(name)
     same = [part == found[field] for part, field in zip(key, KEY, strict=True)]
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same, "left")
+    joined = docs.join(per_document(findings.select(F.struct("*").alias(name))), same, "left")
     return joined.withColumns(dict(columns(found))).drop(name)
 
 

@@ -17,6 +17,7 @@ from threadlake.llm.documents import (
     document_key,
     join_counted,
     keyed_texts,
+    per_document,
     settle,
 )
 from threadlake.llm.hamming import hamming_links
@@ -59,7 +60,7 @@ def drop_near_duplicates(
     prints = _fingerprints(keyed_texts(docs, doc_id, text), shingle_words)
     staying = _leaders(prints, max_distance).where("first = leader").select("leader.*")
     rows = docs.select(*document_key(doc_id, text), F.struct("*").alias("row"))
-    rows = rows.join(staying, list(KEY), "left_semi")
+    rows = rows.join(per_document(staying), list(KEY), "left_semi")
     repeat_number = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
     return rows.withColumn("repeat", repeat_number).where("repeat = 1").select("row.*")
 

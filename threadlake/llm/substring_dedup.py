@@ -26,6 +26,7 @@ from threadlake.llm.documents import (
     KEY,
     document_key,
     join_counted,
+    per_document,
     settle,
     unused_name,
     with_fields,
@@ -72,8 +73,8 @@ def remove_repeated_substrings(
     # A window repeats if it lies in a shared passage and is not the first of its kind.
     runs = passages.select(*_PLACE, "windows", F.lit(1).alias("sign"))
     runs = runs.unionByName(firsts.withColumn("sign", F.lit(-1)))
-    per_document = F.collect_set(F.struct("start", "windows", "sign")).alias("runs")
-    findings = settle(runs.repartition(*KEY).groupBy(*KEY).agg(per_document))
+    listed = F.collect_set(F.struct("start", "windows", "sign")).alias("runs")
+    findings = settle(runs.repartition(*KEY).groupBy(*KEY).agg(listed))
 
     name = unused_name(docs, "runs")
     marked = with_findings(docs, key, findings, lambda found: {name: found["runs"]})
@@ -93,7 +94,8 @@ def _shared_passages(texts: DataFrame, length: int, max_group: int) -> DataFrame
     shared = settle(shared.withColumn("crowded", F.col("count") > max_group))
     cuts = F.collect_set(F.struct("start", "windows", "lead", "crowded")).alias("cuts")
     wanted = join_counted(anchors, shared, "anchor").repartition(*KEY).groupBy(*KEY).agg(cuts)
-    passages = texts.join(settle(wanted), list(KEY)).select(*KEY, "data", F.inline("cuts"))
+    passages = texts.join(per_document(settle(wanted)), list(KEY))
+    passages = passages.select(*KEY, "data", F.inline("cuts"))
     return settle(
         passages.withColumn("data", _slice(F.col("start"), F.col("windows") + length - 1))
     )
