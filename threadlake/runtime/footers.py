@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -36,7 +37,7 @@ def describe_files(files: DataFrame) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def describe(uri: str) -> dict:
-        storage, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        storage, path = FileSystem.from_uri(quote(uri, ":/@%").replace("s3a://", "s3://", 1))
         try:
             with storage.open_input_file(path) as file:
                 size, footer = file.size(), pq.read_metadata(file)
