@@ -19,7 +19,8 @@ LINKS = "".join(f'<li><a href="/{at}">{prose(at, 6)}</a>' for at in range(20))
 LAYOUTS = {
     "semantic": f"<header>{NOISE}</header><nav>{NOISE}</nav><article>{BODY}</article>"
     f"<aside><p>{NOISE}</aside><footer><p>{NOISE}</footer>",
-    "named": f'<div id="cookieNotice"><p>{NOISE}</div><div class="post">{BODY}</div>'
+    "named": f'<div id="cookieNotice"><p>{NOISE}</div>'
+    f'<div class="post has-comments tag-search">{BODY}</div>'
     f'<div class="comments">{f"<article><p>{NOISE}</article>" * 9}</div>',
     "unnamed": f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div>Imprint</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint</table>",
@@ -27,7 +28,7 @@ LAYOUTS = {
     f"<div><p>{TWO}</div>",
     "sections": f"<article><header><h1>Title</h1></header><section><p>{ONE}</section>"
     f"<ul>{LINKS}</ul><form><p>{NOISE}</form><section><p>{TWO}</section></article>",
-    "wrapped": f'<form><div class="has-sidebar"><div>{BODY}</div>'
+    "wrapped": f'<form><div class="sidebar-layout"><div>{BODY}</div>'
     f'<div class="sidebar">{NOISE}</div></div></form>',
     "hidden": f'<div>{BODY}<p hidden>{NOISE}<p style="display: none">{NOISE}</p>'
     f'<script>write("<p>{NOISE}</p>")</script><!-- <p>{NOISE} --></div>',

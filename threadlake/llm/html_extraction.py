@@ -52,6 +52,7 @@ _CLUTTER_HINTS = _names(
 )
 _CONTENT_HINTS = _names("article content entry main post story")
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_DESCRIBES_OTHERS = re.compile(r"\b(has|with|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The share of a paragraph's points that goes to its container, and to each ancestor above it.
@@ -202,7 +203,7 @@ class _Page(HTMLParser):
     def _describe(self, tag: str, attributes: dict[str, str | None]) -> _OpenTag:
         outer = self._open[-1]
         labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        hints = {word.lower() for word in _HINT_WORD.findall(labels)}
+        hints = {word.lower() for word in _HINT_WORD.findall(_DESCRIBES_OTHERS.sub("", labels))}
         is_content = tag in ("article", "main") or (tag != "body" and bool(hints & _CONTENT_HINTS))
         is_header = "header" in {tag, *hints} and not (outer.in_content or is_content)
         clutter = tag not in _PAGE_FRAME and (
