@@ -18,12 +18,7 @@ from threadlake.llm.html_extraction import extract_main_text
 from threadlake.llm.line_dedup import drop_template_lines
 from threadlake.llm.quality import apply_quality_rules
 from threadlake.llm.secret_scan import BASE_RULES, find_secrets
-from threadlake.llm.sentence_pieces import (
-    PieceModel,
-    decode_pieces,
-    encode_pieces,
-    load_piece_model,
-)
+from threadlake.llm.sentence_pieces import PieceModel, encode_and_decode, load_piece_model
 from threadlake.llm.sharding import shuffle_into_shards
 from threadlake.llm.simhash import near_duplicate_groups
 from threadlake.llm.substring_dedup import remove_repeated_substrings
@@ -103,9 +98,8 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    model = default_piece_model()
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode_pieces(encode_pieces(_documents(spark, folder), model), model).select(
+    return encode_and_decode(_documents(spark, folder), default_piece_model()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from threadlake.llm.arrays import find, offsets_of, ranges, run_starts
 from threadlake.llm.blocks import Texts, map_texts
+from threadlake.llm.documents import with_fields
 
 _SPACE_MARK = "▁"
 _ID_BITS = 24
@@ -202,6 +203,18 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "token_ids") ->
     return rows.withColumn("decoded_text", F.arrow_udf(decode, "string")(ids))
 
 
+def encode_and_decode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """`encode_pieces` and then `decode_pieces`, with one Python worker per task instead of two."""
+
+    def round_trip(texts: Texts) -> pa.StructArray:
+        ids = model.encode(texts)
+        decoded = pa.array([model.decode(row.values) for row in ids], pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded_text"])
+
+    result = "token_ids array<int>, decoded_text string"
+    return with_fields(docs, map_texts(round_trip, result, F.make_valid_utf8(text)))
+
+
 def _as_text(raw: bytes) -> str:
     """Decode UTF-8 with one U+FFFD for each stray byte."""
     try:
