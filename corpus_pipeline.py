@@ -14,7 +14,7 @@ from threadlake.llm.documents import settle
 from threadlake.llm.line_dedup import drop_template_lines
 from threadlake.llm.quality import apply_quality_rules
 from threadlake.llm.queries import default_piece_model, read_table
-from threadlake.llm.sentence_pieces import decode_pieces, encode_pieces
+from threadlake.llm.sentence_pieces import encode_and_decode
 from threadlake.llm.simhash import drop_near_duplicates
 from threadlake.runtime.sizing import spread
 
@@ -42,8 +42,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `token_ids`, and whether they decode to its text. A null text counts as empty."""
-    model = default_piece_model()
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model), model)
+    decoded = encode_and_decode(docs.select("doc_id", "text"), default_piece_model())
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
