@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.operators.joins import lookup
-from threadlake.runtime.scratch import stage
+from threadlake.runtime import filesystem
+from threadlake.runtime.scratch import stage, stage_files
 from threadlake.runtime.session import settings
 
 # A document is known by its id and a digest of its text. Rows that share an id thus stay apart,
@@ -18,6 +20,8 @@ KEY = ("doc", "digest")
 # What stands for a null id, which thereby comes after all others.
 NO_ID = 2**63 - 1
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def document_key(doc_id: str, text: str) -> list[Column]:
     """The `KEY` of a row with an integer id."""
@@ -78,6 +82,17 @@ def join_counted(rows: DataFrame, counted: DataFrame, key: str, how: str = "inne
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and free the shuffle files that went into them."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with settings(rows.sparkSession, cleanup):
+    with settings(rows.sparkSession, _FREE_SHUFFLES):
         return stage(rows)
+
+
+@contextmanager
+def settled_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `settle`, for a large table that nothing reads after the block."""
+    spark = rows.sparkSession
+    with settings(spark, _FREE_SHUFFLES):
+        folder = stage_files(rows)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        filesystem.remove_own(spark, folder)

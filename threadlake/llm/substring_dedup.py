@@ -28,6 +28,7 @@ from threadlake.llm.documents import (
     join_counted,
     per_document,
     settle,
+    settled_briefly,
     unused_name,
     with_fields,
     with_findings,
@@ -40,6 +41,7 @@ _WORK_BYTES = 1 << 17
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _PLACE = (*KEY, "start")
 _RUN = "doc long, digest long, start int, windows int"
+_ANCHOR = f"{_RUN}, lead int, anchor long"
 _RESULT = "removed_spans array<struct<start: int, end: int>>, kept_bytes binary"
 
 
@@ -87,18 +89,16 @@ def _anchor_length(length: int) -> int:
 
 def _shared_passages(texts: DataFrame, length: int, max_group: int) -> DataFrame:
     """The passages whose anchor occurs again; it lies `lead` bytes after their `start`."""
-    anchors = settle(
-        texts.mapInArrow(partial(_find_anchors, length=length), f"{_RUN}, lead int, anchor long")
-    )
-    shared = anchors.groupBy("anchor").count().where("count > 1")
-    shared = settle(shared.withColumn("crowded", F.col("count") > max_group))
-    cuts = F.collect_set(F.struct("start", "windows", "lead", "crowded")).alias("cuts")
-    wanted = join_counted(anchors, shared, "anchor").repartition(*KEY).groupBy(*KEY).agg(cuts)
-    passages = texts.join(per_document(settle(wanted)), list(KEY))
-    passages = passages.select(*KEY, "data", F.inline("cuts"))
-    return settle(
-        passages.withColumn("data", _slice(F.col("start"), F.col("windows") + length - 1))
-    )
+    found = texts.mapInArrow(partial(_find_anchors, length=length), _ANCHOR)
+    with settled_briefly(found) as anchors:
+        shared = anchors.groupBy("anchor").count().where("count > 1")
+        shared = settle(shared.withColumn("crowded", F.col("count") > max_group))
+        cuts = F.collect_set(F.struct("start", "windows", "lead", "crowded")).alias("cuts")
+        by_document = join_counted(anchors, shared, "anchor").repartition(*KEY).groupBy(*KEY)
+        wanted = settle(by_document.agg(cuts))
+    passages = texts.join(per_document(wanted), list(KEY)).select(*KEY, "data", F.inline("cuts"))
+    own_bytes = _slice(F.col("start"), F.col("windows") + length - 1)
+    return settle(passages.withColumn("data", own_bytes))
 
 
 def _slice(offset: Column, size: Column | int) -> Column:
