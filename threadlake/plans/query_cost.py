@@ -21,6 +21,7 @@ from threadlake.plans.dashboard import DashboardTables, table_queries
 from threadlake.runtime.footers import describe_files
 from threadlake.runtime.metering import metered
 from threadlake.runtime.session import concurrently, settings
+from threadlake.sinks.datasets import many_folders
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +37,9 @@ def dashboard_costs(
     spark: SparkSession, names: DashboardTables, channels: Collection[str] | None = None
 ) -> DataFrame:
     """The `query_cost` of each query through which a refresh of the dashboard reads its tables."""
-    queries = table_queries(spark, names, channels)
-    costs = concurrently(spark, [partial(query_cost, *entry) for entry in queries.items()])
+    with many_folders(spark):
+        queries = table_queries(spark, names, channels)
+        costs = concurrently(spark, [partial(query_cost, *entry) for entry in queries.items()])
     return spark.createDataFrame(pa.Table.from_pylist(costs))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from threadlake.functions.times import epoch_timestamp
 from threadlake.operators.messages import DATASET_BUILDERS, with_month, without_notices
 from threadlake.plans.lake import BY_SLICE, Lake
+from threadlake.runtime import filesystem
 from threadlake.runtime.scratch import stage
 from threadlake.runtime.session import cached, concurrently
 from threadlake.schemas import DOUBLE, SLICE_KEY, USER_DATASETS, schema_of
@@ -22,14 +23,16 @@ CLUSTERED_TABLE = "messages_clustered"
 
 
 def write_records(records: DataFrame, lake: Lake) -> None:
-    """Write the four message datasets from a table of raw records.
+    """Write the datasets behind the `MESSAGE_TABLES`, together, from a table of raw records.
 
     Each slice that the records touch is replaced, so they must hold it whole. Records are shuffled
-    once, before their reactions multiply them.
+    once, before their reactions multiply them. A lake that has `messages` gets those as well.
     """
+    has_messages = filesystem.exists(lake.spark, lake.clean("messages").path)
+    names = DATASET_BUILDERS if has_messages else MESSAGE_TABLES
     arranged = with_month(without_notices(records)).hint("rebalance", *BY_SLICE)
     with many_folders(lake.spark), cached(arranged):
-        datasets = {name: build(arranged, "month") for name, build in DATASET_BUILDERS.items()}
+        datasets = {name: DATASET_BUILDERS[name](arranged, "month") for name in names}
         lake.message_datasets.replace(datasets)
 
 
@@ -83,7 +86,8 @@ def table_contents(spark: SparkSession, database: str) -> DataFrame:
         return named.groupBy("table_name", "channel_name").agg(*figures)
 
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(stack, map(contents, MESSAGE_TABLES))
+    with many_folders(spark):
+        return stage(reduce(stack, map(contents, MESSAGE_TABLES)))
 
 
 def publish_clustered(records: DataFrame, lake: Lake, database: str) -> DataFrame:

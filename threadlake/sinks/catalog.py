@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from threadlake.runtime import filesystem
+from threadlake.runtime.session import settings
 from threadlake.sinks.datasets import Dataset
 
 
@@ -49,7 +50,9 @@ def declare(table: str, dataset: Dataset) -> None:
             spark.sql(f"DROP TABLE {table}")
         _create(table, dataset)
     if dataset.partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+        # Sizing up the partitions would take a job with a task for each of them.
+        with settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
+            spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
 
 

@@ -51,7 +51,7 @@ class SlicedDatasets:
             staged.replace(rows[name], arranged=True)
 
         try:
-            concurrently(self.spark, [partial(write, name) for name in self.datasets])
+            concurrently(self.spark, [partial(write, name) for name in rows])
             if cleared is not None:
                 names = cleared.select(*self._layout, F.lit(True).alias(_CLEARED))
                 filesystem.writer(names).partitionBy(*self._layout).parquet(f"{staging}/{_CLEARED}")
