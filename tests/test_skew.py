@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import assert_same
-from threadlake.operators.joins import lookup, with_group_totals
+from threadlake.operators.joins import lookup, may_match, with_group_totals
 from threadlake.operators.ranking import greatest_per_key, number_rows, top, top_per_group
 from threadlake.runtime.session import settings
 
@@ -32,12 +32,20 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, details, without_broadcasts
     assert_same(lookup(skewed, details, "key", how), skewed.join(details, "key", how))
 
 
-def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, details, without_broadcasts):
+@pytest.mark.parametrize("counted", [False, True])
+def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, details, without_broadcasts, counted):
+    counts = {"keys_from": skewed.groupBy("key").count(), "weight": "count"} if counted else {}
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        tasks = lookup(skewed, details, "key").groupBy(F.spark_partition_id()).count().collect()
+        joined = lookup(skewed, details, "key", **counts)
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) < ROWS / 4
 
 
+def test_the_bitmap_marks_every_match_and_hardly_anything_else(spark, skewed):
+    marked = may_match(skewed, spark.range(0, ROWS, 10), ["id"]).where("may_match")
+    assert marked.where("id % 10 = 0").count() == ROWS / 10 > 0.99 * marked.count()
+
+
 def test_a_lookup_refuses_joins_that_salting_would_change(skewed, details):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed, details, "key", "full")

@@ -16,7 +16,7 @@ from threadlake.operators.profiling import field_inventory
 from threadlake.schemas import DELIVERY, MESSAGE, USER
 from threadlake.sources.day_files import read_records
 from threadlake.sources.deliveries import read_deliveries, read_inferred, read_lines
-from threadlake.sources.user_files import damaged_pages, read_users
+from threadlake.sources.user_files import damaged_pages, parse_pages, read_users
 
 DAY_FILE = "general/2021-01-01.json"
 
@@ -116,7 +116,7 @@ def test_a_missing_source_is_named(spark, tmp_path):
 def test_anything_but_an_array_of_objects_is_damaged(spark):
     contents = [*DAMAGED_CONTENTS, " [ ] ", '\n[{"id": "U1"}, {}]\n']
     pages = frame(spark, DELIVERY, [delivery(n, "page", text) for n, text in enumerate(contents)])
-    assert_same(damaged_pages(pages).select("content"), zip(DAMAGED_CONTENTS))
+    assert_same(damaged_pages(parse_pages(pages)).select("content"), zip(DAMAGED_CONTENTS))
     assert_same(read_users(pages).select("id"), [("U1",)])
 
 
@@ -146,7 +146,7 @@ def test_a_users_file_with_one_object_per_line_can_be_read_in_splits(spark, tmp_
     folder = write_files(tmp_path, {"users.json": _layouts(users)[-1]})
     whole = read_users(read_deliveries(spark, f"{folder}/users.json"))
     assert_same(read_users(read_lines(spark, folder)), whole)
-    assert damaged_pages(read_lines(spark, folder)).isEmpty()
+    assert damaged_pages(parse_pages(read_lines(spark, folder))).isEmpty()
     assert_same(whole.select("id", "name", "tz_offset"), [("U1", "ana", None), ("U2", None, None)])
 
 
@@ -155,7 +155,7 @@ def test_a_damaged_line_costs_only_its_own_records(spark, tmp_path):
     lines = ["[", ' \t{"id": "U1"}, \r[{"id": "U2"}, {"id": "U2"}]', *damaged, "", "],"]
     found = read_lines(spark, write_files(tmp_path, {"users.json": "\n".join(lines)}))
     assert_same(read_users(found).select("id"), zip(["U1", "U2", "U2"]))
-    assert_same(damaged_pages(found).select("content"), zip(damaged))
+    assert_same(damaged_pages(parse_pages(found)).select("content"), zip(damaged))
 
 
 def test_the_inventory_tells_the_json_type_of_any_value(spark):

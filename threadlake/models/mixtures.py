@@ -1,6 +1,6 @@
 """Latent Dirichlet allocation on bags of items: the terms of a message, the emojis of a member.
 
-The model is a table with a row for every item, and no task or driver ever holds it whole. Bags lie
+The model is a table with a row for every item, and no single process ever holds it whole. Bags lie
 in blocks of bounded size. In each pass a block receives the rows of just its own items and shares
 out every item of its bags among the components, by the zero-order collapsed update of Asuncion,
 Welling, Smyth and Teh (2009). An aggregation adds the shares up to the next model.

@@ -45,6 +45,7 @@ class Archive:
             messages = erase_messages(self.read("messages"), closed)
             users = erase_users(self.read("users"), closed)
             self._write({"messages": messages, "users": users}, "pending/")
+        # There is one marker, whose name tells whether the pending tables are complete.
         filesystem.touch(self.spark, self._marker("IDLE"))
         filesystem.move(self.spark, self._marker("IDLE"), self._marker("READY"))
         self._finish()

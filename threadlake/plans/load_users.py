@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from threadlake.plans.lake import Lake
-from threadlake.runtime.session import concurrently
+from threadlake.runtime.session import cached, concurrently
 from threadlake.schemas import USER_DATASETS
 from threadlake.sinks.datasets import save
-from threadlake.sources.user_files import damaged_pages, read_users
+from threadlake.sources.user_files import damaged_pages, parse_pages, unpack_users
 
 log = logging.getLogger(__name__)
 
@@ -19,14 +19,14 @@ log = logging.getLogger(__name__)
 def load_users(pages: DataFrame, lake: Lake) -> None:
     """Land the pages, quarantine the damaged ones and replace all four user datasets."""
     lake.raw_users.replace(pages)
-    landed = lake.raw_users.read()
-    steps = [partial(write_users, read_users(landed), lake), partial(report_damage, landed, lake)]
-    concurrently(lake.spark, steps)
+    with cached(parse_pages(lake.raw_users.read())) as parsed:
+        write = partial(write_users, unpack_users(parsed), lake)
+        concurrently(lake.spark, [write, partial(report_damage, parsed, lake)])
 
 
-def report_damage(pages: DataFrame, lake: Lake) -> None:
+def report_damage(parsed: DataFrame, lake: Lake) -> None:
     """Quarantine the damaged pages, or lines if they were split, and log their number per file."""
-    lake.damaged_user_pages.replace(damaged_pages(pages))
+    lake.damaged_user_pages.replace(damaged_pages(parsed))
     per_file = lake.damaged_user_pages.read().groupBy("file_id", "path").count()
     if files := save(per_file, f"{lake.root}/logs/damaged_user_files").count():
         log.warning("%d user files are damaged, see %s/logs/damaged_user_files", files, lake.root)

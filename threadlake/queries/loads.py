@@ -14,13 +14,13 @@ from threadlake.plans.erasure import Archive
 from threadlake.plans.evolution import load_evolving
 from threadlake.plans.load_users import load_users, report_damage
 from threadlake.queries.workspace import columns_first, new_lake, new_name
-from threadlake.runtime.scratch import checkpoint
+from threadlake.runtime.scratch import checkpoint, stage
 from threadlake.schemas import BOOLEAN, INT, MESSAGE, SLICE_KEY, schema_of
 from threadlake.sinks import catalog
 from threadlake.sources.day_files import day_files, file_date, parse_records, read_records
 from threadlake.sources.deliveries import split_lines
 from threadlake.sources.export import Export
-from threadlake.sources.user_files import read_users
+from threadlake.sources.user_files import parse_pages, unpack_users
 
 # The dates over which the monthly message load is caught up.
 BACKFILL_START = date(2020, 10, 22)
@@ -59,9 +59,9 @@ def users_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_user_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The users export read line by line, so that a damaged line costs only its own records."""
-    lines = split_lines(Export(spark, folder).user_files)
+    lines = stage(parse_pages(split_lines(Export(spark, folder).user_files)))
     report_damage(lines, new_lake(spark))
-    return read_users(lines)
+    return unpack_users(lines)
 
 
 def messages_month_load(spark: SparkSession, folder: str) -> DataFrame:

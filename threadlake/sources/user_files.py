@@ -5,17 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.functions.json_arrays import is_object_array, parse_objects
+from threadlake.functions.json_arrays import parse_objects
 from threadlake.runtime.sizing import spread
 from threadlake.schemas import USER
 
 
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Add each page's `users`, which are null unless it is wholly a JSON array of objects.
+
+    Only a damaged page keeps its content, so the result is cheap to cache.
+    """
+    parsed = spread(pages).withColumn("users", parse_objects("content", USER))
+    return parsed.withColumn("content", F.when(F.isnull("users"), F.col("content")))
+
+
+def unpack_users(parsed: DataFrame) -> DataFrame:
+    """Every user record of the parsed pages that has an id, repeats included."""
+    return parsed.select(F.inline_outer("users")).where(F.col("id").isNotNull())
+
+
 def read_users(pages: DataFrame) -> DataFrame:
     """Every user record that has an id, repeats included. Damaged pages give none."""
-    users = spread(pages).select(F.inline(parse_objects("content", USER)))
-    return users.where(F.col("id").isNotNull())
+    return unpack_users(parse_pages(pages))
 
 
-def damaged_pages(pages: DataFrame) -> DataFrame:
-    """The pages whose content is not wholly a JSON array of objects."""
-    return pages.where(~is_object_array("content"))
+def damaged_pages(parsed: DataFrame) -> DataFrame:
+    """The parsed pages that gave no users because of their content."""
+    return parsed.where(F.isnull("users")).drop("users")
