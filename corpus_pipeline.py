@@ -6,6 +6,9 @@ but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from threadlake.llm.quality import apply_quality_rules
 from threadlake.llm.queries import default_piece_model, read_table
 from threadlake.llm.sentence_pieces import encode_and_decode
 from threadlake.llm.simhash import drop_near_duplicates
+from threadlake.runtime.session import start_session
 from threadlake.runtime.sizing import spread
 
 
@@ -68,6 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and tokenise a corpus.")
+    parser.add_argument("corpus", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args(arguments)
+    run(start_session("corpus"), args.corpus).write.parquet(args.output)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The id and text, and the rest of the `row` where no operator's column can replace it."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
@@ -78,3 +91,7 @@ def _restore(rewritten: DataFrame) -> DataFrame:
     if "n_chars" in rewritten.schema["row"].dataType.names:
         row = row.withField("n_chars", F.length("text").cast("long"))
     return rewritten.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
