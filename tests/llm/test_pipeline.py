@@ -20,7 +20,8 @@ def test_planted_faults_go_and_clean_documents_come_out_as_tokens(spark, tmp_pat
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
 
-    rows = in_order(decode_pieces(corpus_pipeline.run(spark, str(tmp_path)), piece_model))
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/tokens"])
+    rows = in_order(decode_pieces(spark.read.parquet(f"{tmp_path}/tokens"), piece_model))
     expected = [texts[0], *(prose(at, 70) for at in range(1, 13)), long]
     assert [(row["doc_id"], row["decoded_text"]) for row in rows] == list(enumerate(expected))
     assert all(row["round_trips"] and row["n_tokens"] == len(row["token_ids"]) for row in rows)

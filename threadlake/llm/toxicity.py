@@ -211,9 +211,11 @@ def _bias_correction(odds: np.ndarray, labels: np.ndarray) -> float:
 
     The bias that was learnt also stands in for the features that dropout hid.
     """
-    shifts = np.linspace(-8, 8, 321)
-    errors = _sigmoid(odds + shifts[:, None]).sum(axis=1) - labels.sum() + shifts
-    return shifts[np.abs(errors).argmin()]
+
+    def slope(shift: float) -> float:
+        return abs((_sigmoid(odds + shift) - labels).sum() + shift)
+
+    return min(np.linspace(-8, 8, 321), key=slope)
 
 
 def _ftrl(
