@@ -24,7 +24,7 @@ from threadlake.graph.reach import estimate_reach
 from threadlake.graph.triangles import local_clustering
 from threadlake.operators.joins import MIN_HOT_ROWS
 from threadlake.queries import networks
-from threadlake.runtime.scratch import checkpoint
+from threadlake.runtime.scratch import stage
 
 Neighbours = dict[str, set[str]]
 
@@ -114,18 +114,20 @@ def test_core_numbers(edges):
 def test_a_loop_survives_losing_all_that_executors_hold(spark, monkeypatch):
     context, lost = spark.sparkContext._jsc, []
 
-    def checkpoint_and_lose(rows):
-        stored = checkpoint(rows)
+    def stage_and_lose(rows):
+        stored = stage(rows)
         for cached in context.getPersistentRDDs():
             context.env().blockManager().master().removeRdd(cached, True)
             lost.append(cached)
         context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
         return stored
 
-    monkeypatch.setattr("threadlake.graph.cores.checkpoint", checkpoint_and_lose)
+    monkeypatch.setattr(cores, "stage", stage_and_lose)
     ring = _ring_of_cliques(3, 4)
-    cores = core_numbers(frame(spark, "source string, target string", ring))
-    assert_same(cores.drop("degree"), [(node, 3) for node in _neighbours(ring)])
+    tail = [(ring[0][0], "near"), ("near", "far")]
+    found = core_numbers(frame(spark, "source string, target string", ring + tail))
+    expected = [(node, 3) for node in _neighbours(ring)] + [("near", 1), ("far", 1)]
+    assert_same(found.drop("degree"), expected)
     assert len(lost) > 1
 
 

@@ -96,6 +96,9 @@ def _move_nodes(arcs: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
             if min(2 * promise, progress) < _MIN_PROGRESS * total_weight:
                 break
             moves = f"pmod(xxhash64(id, '{node_count}/{step}'), 100) < {_MOVING_PERCENT}"
+            if step % 2 and fit <= max(fits[:-1]):
+                # Nodes that all move towards smaller names cannot trade places.
+                moves = "wished < community"
             state = options.withColumn("community", F.expr(f"if({moves}, wished, community)"))
     best = groupings[fits.index(max(fits))]
     return stage(best.select("id", "community")), float(max(fits) - fits[0]) / total_weight

@@ -1,4 +1,4 @@
-"""A first drawing of a network from distances to a few pivot nodes (Harel and Koren, 2002)."""
+"""A first drawing of a network from distances to a few pivot nodes (Brandes and Pich, 2006)."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from threadlake.graph.adjacency import adjacency, with_loops
 from threadlake.operators.joins import lookup
 from threadlake.runtime.scratch import stage
 
-_PIVOTS = tuple(f"pivot_{number}" for number in range(10))
+_PIVOTS = tuple(f"pivot_{number}" for number in range(16))
 
 # A node holds a pivot's lot above this many bits of hops, so the least value names both.
 _HOP_BITS = 22
@@ -23,15 +23,17 @@ _STEPS_PER_TABLE = 8
 def pivot_positions(arcs: DataFrame, nodes: DataFrame, seed: int) -> DataFrame:
     """Each `id` with its connected `part`, the `part_size`, and `x` and `y` around its centre.
 
-    The positions are the two principal components of the hops to the part's random pivots, scaled
-    to a mean squared radius of 1. `arcs` must hold every edge in both directions.
+    The positions are the two principal components of the centred, squared hops to the part's random
+    pivots, scaled to a mean squared radius of 1. `arcs` must hold every edge in both directions.
     """
-    hops = _hops(arcs, nodes, seed)
+    mean_square = F.expr(" + ".join(f"{name} * {name}" for name in _PIVOTS)) / len(_PIVOTS)
+    hops = _hops(arcs, nodes, seed).withColumn("mean", mean_square)
+    hops = hops.selectExpr("id", "part", *(f"{name} * {name} - mean AS {name}" for name in _PIVOTS))
     pairs = list(combinations_with_replacement(_PIVOTS, 2))
     moments = hops.groupBy("part").agg(
         F.count("*").alias("part_size"),
         F.expr(f"array({', '.join(f'avg({name})' for name in _PIVOTS)}) AS means"),
-        F.expr(f"array({', '.join(f'avg({a} * {b})' for a, b in pairs)}) AS products"),
+        F.expr(f"array({', '.join(f'sum({a} * {b}) / count(*)' for a, b in pairs)}) AS products"),
     )
     parts = stage(moments.withColumn("axes", _principal_axes()).drop("products"))
 
@@ -76,8 +78,10 @@ def _principal_axes() -> Column:
         moments = np.zeros((len(centres), size, size))
         moments[:, *np.triu_indices(size)] = products.flatten().to_numpy().reshape(len(centres), -1)
         spreads, vectors = np.linalg.eigh(moments - centres[:, :, None] * centres[:, None], "U")
-        radii = np.sqrt(np.maximum(spreads[:, -2:].sum(axis=1), 1e-9))
-        scaled = np.hstack([vectors[:, :, -1], vectors[:, :, -2]]) / radii[:, None]
-        return pa.array(scaled.tolist(), pa.list_(pa.float64()))
+        # Squared distances spread like the fourth power of an axis's length.
+        lengths = np.maximum(spreads[:, None, -2:], 1e-6) ** 0.25
+        scaled = vectors[:, :, -2:] / lengths / np.linalg.norm(lengths, axis=2, keepdims=True)
+        both = np.hstack([scaled[:, :, 1], scaled[:, :, 0]])
+        return pa.array(both.tolist(), pa.list_(pa.float64()))
 
     return F.arrow_udf(axes, "array<double>")("means", "products")
