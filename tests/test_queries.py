@@ -110,7 +110,9 @@ def test_on_an_empty_export(runs, empty_export, case):
     if case.query in STATEMENTS:
         _assert_as_stated(case.query, result, empty_export)
     elif case.query == "query_bytes_estimate":
-        assert set(result["processed_bytes"].to_pylist()) == {0}
+        # All there is to read is the footer of an empty users file.
+        assert set(result["estimated_bytes"].to_pylist()) == {0}
+        assert max(result["processed_bytes"].to_pylist()) < 2_000
     else:
         assert result.num_rows == 0
 

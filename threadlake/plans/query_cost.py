@@ -13,7 +13,7 @@ from functools import partial
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.functions.columns import or_zero
@@ -86,9 +86,19 @@ def _estimate(spark: SparkSession, scan: JavaObject) -> int:
     files = table.select(F.col("_metadata.file_path").alias("file")).distinct()
     names = list(scan.requiredSchema().fieldNames())
     needed = F.filter("columns", lambda column: column["name"].isin(names))
-    data = F.aggregate(needed["bytes"], F.lit(0).cast("long"), lambda total, size: total + size)
-    # A read fills a whole buffer, which in a small file reaches to its end.
-    buffer = spark._jsc.hadoopConfiguration().getInt("io.file.buffer.size", 4096)
-    ahead = F.least(or_zero(F.col("bytes") - F.array_min(needed["start"])), F.lit(buffer))
-    per_file = F.col("footer_bytes") + F.greatest(data, ahead)
+    buffer = F.lit(spark._jsc.hadoopConfiguration().getInt("io.file.buffer.size", 4096))
+
+    def read(so_far: Column, column: Column) -> Column:
+        """A read past what is buffered fills a whole buffer, in a small file up to its end."""
+        start, end = F.greatest(so_far["end"], column["start"]), column["start"] + column["bytes"]
+        filled = F.least(F.greatest(end, start + buffer), F.col("bytes"))
+        size = F.when(end > start, filled - start).otherwise(0)
+        return F.struct((so_far["total"] + size).alias("total"), (start + size).alias("end"))
+
+    footer = F.struct(F.col("footer_bytes").alias("total"), F.lit(0).cast("long").alias("end"))
+    per_file = F.aggregate(needed, footer, read)["total"]
+    if scan.dataFilters().nonEmpty():
+        # A filter first consults the two page indexes, which lie between columns and footer.
+        last = F.try_element_at("columns", F.lit(-1))
+        per_file += 2 * F.least(F.col("bytes") - last["start"] - last["bytes"], buffer)
     return describe_files(files).agg(or_zero(F.sum(per_file))).first()[0]
