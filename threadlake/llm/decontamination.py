@@ -48,6 +48,8 @@ def find_contamination(
 
     A null text has no words. Each row is searched whole and alone. The benchmark is broadcast in
     parts of at most `max_part_bytes` or one item, and each further part costs a pass over `docs`.
+    No rows give no rows, an empty benchmark marks nothing, and input columns named like the added
+    ones are replaced.
     """
     if window < 1:
         raise ValueError("window must be positive")

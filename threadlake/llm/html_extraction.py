@@ -73,7 +73,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     forms, scripts and reader comments are left out.
 
     The text is empty if the page is null, empty or has no article. Broken markup is read as far as
-    it makes sense, at any length and depth. Each row is handled alone.
+    it makes sense, at any length and depth. Each row is handled alone. No rows give no rows, and an
+    input column `text` is replaced.
     """
     texts = map_texts(
         lambda block: [main_text(raw.decode(errors="replace")) for raw in block], "string", html

@@ -71,7 +71,8 @@ def drop_template_lines(
     that a much-copied text is not lost altogether. Lines without tokens always stay, the others
     keep their spacing, and a document that loses every line becomes empty. A null text stays null
     and, like an empty one, has no lines. A null id comes last. Rows with the same id and text count
-    as one document and get the same result.
+    as one document and get the same result. No rows give no rows, and input columns named like the
+    added ones are replaced.
     """
     lines, templates = _templates(keyed_texts(docs, doc_id, text), tree)
     dropped = join_counted(lines, templates.select("template", "first", "count"), "template")

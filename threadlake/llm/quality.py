@@ -76,7 +76,8 @@ def apply_quality_rules(
     - `kept`: it did not fail so, and lost no more than `max_lost_share`.
 
     Words are parted by ASCII white space. A null or empty text has none and is rejected. Each row
-    is judged alone and in full, so repeated rows get the same result.
+    is judged alone and in full, so repeated rows get the same result. No rows give no rows, and
+    input columns named like the added ones are replaced.
     """
     verdicts = map_texts(lambda texts: [_judge(raw, rules) for raw in texts], _RESULT, text)
     return with_fields(docs, verdicts)

@@ -187,7 +187,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> Dat
     """Add `token_ids`: those that SentencePiece gives each text, without begin and end ids.
 
     A null or empty text has none, and bytes that are no UTF-8 count as U+FFFD. Texts and words of
-    any length are encoded whole, and each row on its own.
+    any length are encoded whole, and each row on its own. No rows give no rows, and an input column
+    `token_ids` is replaced.
     """
     ids = map_texts(model.encode, "array<int>", F.make_valid_utf8(text))
     return docs.withColumn("token_ids", ids)

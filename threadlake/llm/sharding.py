@@ -28,7 +28,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     No value is looked at, so nulls, equal rows and hot keys are rows like any others, and with
     fewer rows than shards the last shards stay empty. The same seed gives the same result on input
-    with the same partitions.
+    with the same partitions. No rows give no rows, and input columns named `shard` or `slot` are
+    replaced.
     """
     if not 1 <= shards <= MAX_MATRIX_CELLS:
         raise ValueError(f"shards must be between 1 and {MAX_MATRIX_CELLS}")

@@ -39,6 +39,7 @@ def near_duplicate_groups(
     component is named by the smallest id that links reach. Copies share one entry in the search, so
     their number costs nothing. Null and wordless texts have fingerprint zero and are linked like
     any other. A null id names a component only if it has no other. Repeated rows all get a result.
+    No rows give no rows, and texts of any length are hashed whole.
     """
     prints = _fingerprints(keyed_texts(docs, doc_id, text), shingle_words)
     grouped = join_counted(prints, _leaders(prints, max_distance), "fingerprint")
@@ -56,7 +57,11 @@ def drop_near_duplicates(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """One unchanged row, that with the smallest id, of each of the `near_duplicate_groups`."""
+    """One unchanged row, that with the smallest id, of each of the `near_duplicate_groups`.
+
+    Among equal ids the hash of the text decides, and of equal rows one stays. No column is added,
+    so none can clash.
+    """
     prints = _fingerprints(keyed_texts(docs, doc_id, text), shingle_words)
     staying = _leaders(prints, max_distance).where("first = leader").select("leader.*")
     rows = docs.select(*document_key(doc_id, text), F.struct("*").alias("row"))

@@ -60,7 +60,8 @@ def remove_repeated_substrings(
 
     Null and short texts lose nothing. A null id comes last, texts that share an id are ordered by
     their hash, and rows with the same id and text are one document with one result. `max_group`
-    bounds the passages that must meet in one block; larger groups are split without loss.
+    bounds the passages that must meet in one block; larger groups are split without loss. No rows
+    give no rows, and input columns named like the added ones are replaced.
     """
     if min_length < 1 or max_group < 1:
         raise ValueError("min_length and max_group must be positive")

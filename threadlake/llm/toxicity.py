@@ -135,7 +135,8 @@ def train_toxicity(examples: DataFrame, training: Training = Training()) -> Toxi
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add `toxicity`, from 0 to 1, which depends on a row's whole text and on nothing else.
 
-    A null, empty or wordless text gets the score of the bias alone.
+    A null, empty or wordless text gets the score of the bias alone. Equal texts get equal scores.
+    No rows give no rows, and an input column `toxicity` is replaced.
     """
     return docs.withColumn("toxicity", map_texts(model.score, "double", text))
 
