@@ -1,7 +1,9 @@
 """From raw documents to token ids: quality rules, two kinds of deduplication, decontamination.
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given. Any further column passes through them,
+whatever its name. Texts of any length are read whole, a null id counts as the greatest, repeated
+rows stay until the near duplicates go, and an empty table stays empty.
 """
 
 from __future__ import annotations
