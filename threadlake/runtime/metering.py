@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -29,9 +31,19 @@ def metered(spark: SparkSession, work: Callable[[], object]) -> Usage:
     inner.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
     numbers = {number for job in jobs for number in job.stageIds}
-    stages = list(map(inner.statusStore().lastStageAttempt, numbers))
+    stages = [stage for number in numbers if (stage := _stage(inner, number)) is not None]
     return Usage(
         input_bytes=sum(stage.inputBytes() for stage in stages),
         input_rows=sum(stage.inputRecords() for stage in stages),
         shuffled_bytes=sum(stage.shuffleWriteBytes() for stage in stages),
     )
+
+
+def _stage(context: JavaObject, number: int) -> JavaObject | None:
+    """A stage's figures. A long session soon forgets skipped stages, which have none."""
+    try:
+        return context.statusStore().lastStageAttempt(number)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+            raise
+        return None
