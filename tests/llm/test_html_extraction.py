@@ -15,6 +15,7 @@ from threadlake.llm.queries import page_articles
 ONE, TWO, NOISE = (prose(seed, 40).replace(". ", ", ") for seed in range(3))
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>"
 LINKS = "".join(f'<li><a href="/{at}">{prose(at, 6)}</a>' for at in range(20))
+SIGNED = "".join(f"<div><b>reader{at}</b> wrote:<p>{NOISE}</p></div>" for at in range(12))
 
 LAYOUTS = {
     "semantic": f"<header>{NOISE}</header><nav>{NOISE}</nav><article>{BODY}</article>"
@@ -34,6 +35,11 @@ LAYOUTS = {
     f'<script>write("<p>{NOISE}</p>")</script><!-- <p>{NOISE} --></div>',
     "unclosed": f"<div><h1>Title</h1><p><b>{ONE}<br><p>{TWO}</b>",
     "line breaks": f"<div>Title<br>{ONE}<br/><br/>{TWO}</div>",
+    "signed comments": f"<div>{BODY}</div><div>{SIGNED}</div>",
+    "headed comments": f"<div>{BODY}</div><div><h3>Comments</h3>{f'<p>{NOISE}' * 9}</div>",
+    "counted comments": f"<div>{BODY}<div><h3>9 Kommentare</h3></div>{f'<p>{NOISE}' * 9}</div>",
+    "notice above": f"<p>{NOISE}</p><div><p>{NOISE}</div><div>{BODY}</div>",
+    "link table": f"<div>{BODY}<table><tr><td><a href='/'>{NOISE}</a></table></div>",
 }
 
 
@@ -43,6 +49,44 @@ def test_only_the_article_is_kept(layout):
     assert main_text(page) == f"Title\n{ONE}\n{TWO}"
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        (
+            f"<title>A long title | Site</title><div><h1>A long title</h1></div><div><p>{ONE}",
+            f"A long title\n{ONE}",
+        ),
+        (
+            "".join(f"<div><div><div><p>{part}</div></div></div>" for part in (ONE, TWO)),
+            f"{ONE}\n{TWO}",
+        ),
+        (
+            f'<div class="x">{BODY}</div><div class="x"><p>The end.</div><div class="y">Imprint',
+            f"Title\n{ONE}\n{TWO}\nThe end.",
+        ),
+        (
+            f'<div><p>{ONE}<h2 id="related-work">Related work</h2><h2>Comments</h2><p>{TWO}',
+            f"{ONE}\nRelated work\nComments\n{TWO}",
+        ),
+        (
+            f'<div><p>{ONE}<pre>x = 1 <span class="comment"># one</span></pre>',
+            f"{ONE}\nx = 1 # one",
+        ),
+        (
+            f"<div>{BODY}{f'<div><b>Step</b><p>{ONE}</div>' * 2}</div>",
+            f"Title\n{ONE}\n{TWO}" + f"\nStep\n{ONE}" * 2,
+        ),
+        (
+            f"<div><h1>Title</h1><h4>3 comments</h4><p>{ONE}<p>{TWO}</div>",
+            f"Title\n3 comments\n{ONE}\n{TWO}",
+        ),
+    ],
+    ids=["headline", "wrapped parts", "short part", "headings", "code", "steps", "count on top"],
+)
+def test_no_part_of_the_article_is_lost(page, expected):
+    assert main_text(page) == expected
+
+
 def test_references_are_decoded_and_inline_markup_parts_no_words():
     page = '<article><p> Fish &amp;\n <i>chi</i>ps&#33; <a href="/">&lt;3</a>'
     page += "<ul><li>Salt<li>Ok</ul>"

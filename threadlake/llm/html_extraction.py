@@ -20,8 +20,8 @@ def _names(listed: str) -> frozenset[str]:
 
 # Kinds of HTML elements.
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_PARAGRAPHS = _HEADINGS | _names("address caption dd dt figcaption li p pre summary th")
+_SUBHEADINGS = _names("h2 h3 h4 h5 h6")
+_PARAGRAPHS = _SUBHEADINGS | _names("address caption dd dt figcaption h1 li p pre summary th")
 _BLOCKS = _PARAGRAPHS | _names(
     "article aside blockquote body center details div dl fieldset figure footer form header hgroup"
     " hr html main menu nav ol section table tbody td tfoot thead tr ul"
@@ -32,6 +32,7 @@ _NEVER_CONTENT = _names(
     " svg template textarea title video"
 )
 _PAGE_FRAME = _names("body html main")
+_LINK_LISTS = _names("div dl ol section table ul")
 
 # The open elements that a start tag ends without an end tag.
 _ENDED_BY = {
@@ -45,19 +46,29 @@ _ENDED_BY = {
 
 # Words in the class, id or role of an element that tell what it is for.
 _CLUTTER_HINTS = _names(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo related replies search share"
-    " sidebar social sponsor sponsored subscribe toolbar widget"
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs"
+    " comment commentlist comments complementary consent contentinfo cookie cookies dialog footer"
+    " gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination paywall"
+    " popup promo related replies reply respond search share sidebar signup social sponsor"
+    " sponsored subscribe toolbar topbar widget"
 )
 _CONTENT_HINTS = _names("article content entry main post story")
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIBES_OTHERS = re.compile(r"\b(has|with|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Headings of reader comments in English, German, French and Spanish, with or without a count.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments?|replies|responses|kommentare?|commentaires?|comentarios?)"
+    r"( \(\d+\))?:?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
 # The share of a paragraph's points that goes to its container, and to each ancestor above it.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
+_BYLINE_CHARS = 60
+_ARTICLE_CHARS = 200
 _CONTENT_BONUS = 25
 _SIBLING_SHARE = 0.2
 _PROSE_LINK_DENSITY = 0.25
@@ -69,8 +80,9 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Paragraphs earn points for their length and commas and pass them to their ancestors, whose
     scores are discounted by their share of link text. The best container is kept, with those of its
-    siblings that score well or read as prose. Menus, headers, footers, sidebars, notices, adverts,
-    forms, scripts and reader comments are left out.
+    siblings that score well, read as prose or share its class, and the headline that the page's
+    title names. Menus, headers, footers, sidebars, notices, adverts, forms and scripts are left
+    out. So are reader comments, which their names, their heading or their bylines give away.
 
     The text is empty if the page is null, empty or has no article. Broken markup is read as far as
     it makes sense, at any length and depth. Each row is handled alone. No rows give no rows, and an
@@ -85,7 +97,13 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     page = _Page(html)
-    _mark_clutter(page)
+    _measure(page.elements, page.blocks)
+    _spread_clutter(page.elements)
+    headline = _headline(page)
+    for comment in (*_announced_comments(page), *_signed_comments(page, headline)):
+        comment.clutter = True
+    _spread_clutter(page.elements)
+
     blocks = [block for block in page.blocks if not block.owner.clutter]
     if not blocks:
         return ""
@@ -96,7 +114,9 @@ def main_text(html: str) -> str:
         for element, share in zip(container.lineage(), _SHARES):
             element.points += share * points
 
-    kept = _article_roots(page.elements)
+    kept = _article_roots(page.elements, headline)
+    if kept and headline and not headline.link_chars and page.is_titled(headline):
+        kept.add(headline.owner)
     for element in page.elements:
         if element.parent in kept and not element.is_menu():
             kept.add(element)
@@ -105,13 +125,19 @@ def main_text(html: str) -> str:
 
 @dataclass(eq=False)
 class _Element:
-    """A block-level element. Its counts cover all that is inside it."""
+    """A block-level element, which holds the page's blocks from `start` to before `end`.
+
+    Its counts cover all that is inside it.
+    """
 
     tag: str
     parent: _Element | None
     clutter: bool = False
     announces_content: bool = False
     holds_headline: bool = False
+    classes: str = ""
+    start: int = 0
+    end: int = 0
     chars: int = 0
     link_chars: int = 0
     points: float = 0
@@ -122,11 +148,15 @@ class _Element:
             yield element
             element = element.parent
 
+    def outermost(self) -> _Element:
+        """The highest element that holds just the same text."""
+        return next(at for at in self.lineage() if not at.parent or at.parent.chars > at.chars)
+
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
     def is_menu(self) -> bool:
-        return self.tag in ("div", "ol", "ul") and self.link_density() > _MENU_LINK_DENSITY
+        return self.tag in _LINK_LISTS and self.link_density() > _MENU_LINK_DENSITY
 
     def score(self) -> float:
         bonus = _CONTENT_BONUS if self.announces_content and self.points else 0
@@ -146,6 +176,11 @@ class _Block:
         fullness = min(len(self.text) / _FULL_PARAGRAPH_CHARS, 1)
         return fullness * (1 + commas + min(len(self.text) // 100, 3))
 
+    def signs(self, entry: _Element) -> bool:
+        """Whether this reads as the name or date of an entry, and not as its heading or prose."""
+        is_plain = self.owner is entry or self.owner.tag in ("address", "div", "header", "p")
+        return is_plain and len(self.text) <= _BYLINE_CHARS and self.text[-1] not in ".!?…。\"”»"
+
 
 @dataclass(frozen=True)
 class _OpenTag:
@@ -165,6 +200,7 @@ class _Page(HTMLParser):
         super().__init__()
         self.elements = [_Element("", None)]
         self.blocks: list[_Block] = []
+        self._title = ""
         self._open = [_OpenTag("", self.elements[0])]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
@@ -174,6 +210,10 @@ class _Page(HTMLParser):
         self.close()
         self._end_block()
 
+    def is_titled(self, block: _Block) -> bool:
+        """Whether the block makes up at least half of the page's title."""
+        return 2 * len(block.text) >= len(self._title) and block.text in self._title
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag == "br":
             self._end_block()
@@ -196,6 +236,8 @@ class _Page(HTMLParser):
             self._depths[self._open.pop().name].pop()
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1].name == "title":
+            self._title = self._title or " ".join(data.split())
         if not self._open[-1].muted:
             self._pieces.append(data)
             if self._open[-1].linked:
@@ -203,8 +245,7 @@ class _Page(HTMLParser):
 
     def _describe(self, tag: str, attributes: dict[str, str | None]) -> _OpenTag:
         outer = self._open[-1]
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        hints = {word.lower() for word in _HINT_WORD.findall(_DESCRIBES_OTHERS.sub("", labels))}
+        hints = self._hints(tag, attributes)
         is_content = tag in ("article", "main") or (tag != "body" and bool(hints & _CONTENT_HINTS))
         is_header = "header" in {tag, *hints} and not (outer.in_content or is_content)
         clutter = tag not in _PAGE_FRAME and (
@@ -220,13 +261,23 @@ class _Page(HTMLParser):
         block = outer.block
         if tag in _BLOCKS:
             block = _Element(tag, outer.block, clutter, is_content, tag in ("h1", "main"))
+            block.classes, block.start = attributes.get("class") or "", len(self.blocks)
             self.elements.append(block)
         linked = outer.linked or (tag == "a" and "href" in attributes)
         return _OpenTag(tag, block, muted, linked, outer.in_content or is_content)
 
+    def _hints(self, tag: str, attributes: dict[str, str | None]) -> set[str]:
+        """Classes inside code only colour it, and the id of a heading only repeats its words."""
+        if tag not in _BLOCKS and (self._depths["pre"] or self._depths["code"]):
+            return set()
+        names = ("class", "role") if tag == "h1" or tag in _SUBHEADINGS else ("class", "id", "role")
+        labels = " ".join(attributes.get(name) or "" for name in names)
+        return {word.lower() for word in _HINT_WORD.findall(_DESCRIBES_OTHERS.sub("", labels))}
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(_Block(self._open[-1].block, text, self._link_chars))
+            self._open[-1].block.end = len(self.blocks)
         self._pieces, self._link_chars = [], 0
 
 
@@ -240,28 +291,92 @@ def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
         element.parent.holds_headline |= element.holds_headline
+        element.parent.end = max(element.parent.end, element.end)
 
 
-def _mark_clutter(page: _Page) -> None:
+def _spread_clutter(elements: list[_Element]) -> None:
     """Pass the mark down the tree, but not from a wrapper of the headline and most of the text."""
-    _measure(page.elements, page.blocks)
-    for element in islice(page.elements, 1, None):
-        is_wrapper = element.holds_headline and 2 * element.chars > page.elements[0].chars
+    for element in islice(elements, 1, None):
+        is_wrapper = element.holds_headline and 2 * element.chars > elements[0].chars
         element.clutter = element.parent.clutter or (element.clutter and not is_wrapper)
 
 
-def _article_roots(elements: list[_Element]) -> set[_Element]:
+def _headline(page: _Page) -> _Block | None:
+    """The top heading that makes up most of the page's title, or else the first."""
+    found = [block for block in page.blocks if block.owner.tag == "h1" and not block.owner.clutter]
+    return max(found, key=page.is_titled, default=None)
+
+
+def _announced_comments(page: _Page) -> Iterator[_Element]:
+    """A heading below some prose that announces comments, and what follows it in its container.
+
+    The bare word must open the container, since an article may well have a part of that name.
+    """
+    openers, prose = set(), 0
+    for block in page.blocks:
+        may_announce = prose >= _ARTICLE_CHARS and block.owner.tag in _SUBHEADINGS
+        if may_announce and _COMMENTS_HEADING.fullmatch(block.text):
+            heading = block.owner.outermost()
+            if " " in block.text or heading.start == heading.parent.start:
+                openers.add(heading)
+        if not block.owner.clutter:
+            prose += len(block.text) - block.link_chars
+    opened = set()
+    for element in page.elements:
+        if element in openers:
+            opened.add(element.parent)
+        if element.parent in opened:
+            yield element
+
+
+def _signed_comments(page: _Page, headline: _Block | None) -> Iterator[_Element]:
+    """Like containers after the headline's own prose, each of them with a byline at one end."""
+    if headline is None:
+        return
+    least = len(headline.text) + _ARTICLE_CHARS
+    home = next((at for at in headline.owner.lineage() if at.chars >= least), page.elements[0])
+    alike = defaultdict(list)
+    for element in page.elements:
+        if element.start >= home.end and element.end - element.start > 1:
+            ends = page.blocks[element.start], page.blocks[element.end - 1]
+            if any(block.signs(element) for block in ends):
+                alike[element.parent, element.tag].append(element)
+    for entries in alike.values():
+        if len(entries) > 1:
+            yield from entries
+
+
+def _scores(elements: list[_Element]) -> dict[_Element, float]:
+    """The score of each element. A mere wrapper is as good as what it wraps."""
+    scores = {element: element.score() for element in elements}
+    for element in reversed(elements[1:]):
+        if element.chars == element.parent.chars:
+            scores[element.parent] = max(scores[element.parent], scores[element])
+    return scores
+
+
+def _article_roots(elements: list[_Element], headline: _Block | None) -> set[_Element]:
     """The best container, or the article that it is a part of, and its worthy siblings."""
     best = max(elements, key=_Element.score)
     if best.link_density() > _MENU_LINK_DENSITY:
         return set()
-    enough = _SIBLING_SHARE * best.score()
-    best = next((element for element in best.lineage() if element.tag == "article"), best)
+    scores, enough = _scores(elements), _SIBLING_SHARE * best.score()
+    above_headline = list(headline.owner.lineage()) if headline else []
+    if best.tag == "body":
+        # Loose paragraphs do not make the whole page the article if a part of it stands out.
+        parts = (at for at in above_headline if at.parent is best and 2 * scores[at] > scores[best])
+        best = next(parts, best)
+    article = next((element for element in best.lineage() if element.tag == "article"), None)
+    best = article or best.outermost()
+    opens_article = best in above_headline
 
     def belongs(sibling: _Element) -> bool:
-        if best.tag == "article" and sibling.tag not in ("article", "h1"):
+        if article and sibling.tag not in ("article", "h1"):
+            return False
+        if opens_article and sibling.start < best.start:
             return False
-        is_prose = sibling.tag in _PARAGRAPHS and sibling.link_density() < _PROSE_LINK_DENSITY
-        return is_prose or sibling.score() >= enough
+        is_alike = bool(best.classes) and sibling.classes == best.classes and not article
+        is_prose = sibling.link_density() < _PROSE_LINK_DENSITY
+        return (is_prose and (is_alike or sibling.tag in _PARAGRAPHS)) or scores[sibling] >= enough
 
     return {best, *(other for other in elements if other.parent is best.parent and belongs(other))}
