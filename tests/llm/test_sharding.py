@@ -41,6 +41,15 @@ def test_places_do_not_follow_the_input_but_do_follow_the_seed(spark):
     assert abs((first.shard == places(2).shard).mean() - 1 / 5) < 0.015
 
 
+def test_partitions_that_share_a_row_of_the_matrix_are_shuffled_as_evenly(spark):
+    rows = spark.range(20_000, numPartitions=7)
+    placed = shuffle_into_shards(rows, 5, max_cells=10).orderBy("id").toPandas()
+    assert placed.id.tolist() == list(range(20_000))
+    assert set(zip(placed.slot, placed.shard)) == {divmod(at, 5) for at in range(20_000)}
+    assert np.abs(placed.corr().to_numpy() - np.eye(3)).max() < 0.03
+    assert abs((placed.shard.diff() == 0).mean() - 1 / 5) < 0.015
+
+
 def test_a_cell_of_the_matrix_is_hypergeometric():
     drawn = Counter(communication_matrix([3, 5, 4], 2, seed)[1, 0] for seed in range(4000))
     for sent in range(6):
@@ -57,9 +66,8 @@ def test_the_matrix_is_exact_for_a_hundred_billion_rows():
 
 def test_written_shards_hold_all_rows(spark, tmp_path):
     write_shards(spark.range(90), str(tmp_path / "shards"), 3)
-    sizes = spark.read.parquet(
-        str(tmp_path / "shards")
-    ).groupBy("shard").agg(F.count_distinct("id"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    sizes = written.groupBy("shard").agg(F.count_distinct("id"))
     assert dict(sizes.collect()) == {0: 30, 1: 30, 2: 30}
 
 

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from threadlake.runtime.scratch import stage
 from threadlake.runtime.sizing import shuffle_partitions
 
-# The matrix is broadcast. Input partitions are merged until it has no more cells than this.
+# The matrix is broadcast. Partitions share its rows where it would have more cells than this.
 MAX_MATRIX_CELLS = 1 << 22
 
 # `monotonically_increasing_id` holds the partition above this many bits of row number.
 _ROW_BITS = 33
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def shuffle_into_shards(
+    rows: DataFrame, shards: int, seed: int = 0, max_cells: int = MAX_MATRIX_CELLS
+) -> DataFrame:
     """Add a random `shard` from 0 and a `slot`, which numbers each shard's rows from 0.
 
     Every arrangement of the rows is equally likely, and the first `count % shards` shards have one
@@ -31,15 +33,17 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     with the same partitions. No rows give no rows, and input columns named `shard` or `slot` are
     replaced.
     """
-    if not 1 <= shards <= MAX_MATRIX_CELLS:
-        raise ValueError(f"shards must be between 1 and {MAX_MATRIX_CELLS}")
+    if not 1 <= shards <= max_cells:
+        raise ValueError(f"shards must be between 1 and {max_cells}")
     rows = rows.drop("shard", "slot")
     carried = [f"column_{number}" for number in range(len(rows.columns))]
-    permuted = rows.toDF(*carried).coalesce(MAX_MATRIX_CELLS // shards)
-    permuted = permuted.sortWithinPartitions(_lot(seed, "before", F.monotonically_increasing_id()))
+    first_lot = _lot(seed, "before", F.monotonically_increasing_id())
+    permuted = rows.toDF(*carried).sortWithinPartitions(first_lot)
     # Once written, the tickets stay the same however often a later task has to be run.
     ticketed = stage(permuted.withColumn("ticket", F.monotonically_increasing_id()))
-    placed = _with_slots(_with_shards(ticketed, shards, seed), shards, seed)
+    ranked, sizes = _in_sources(ticketed, max_cells // shards, seed)
+    sharded = _with_shards(ranked, sizes, shards, seed)
+    placed = _numbered(sharded, "shard", shards, _lot(seed, "after", F.col("ticket")), "slot")
     return placed.select(*carried, "shard", "slot").toDF(*rows.columns, "shard", "slot")
 
 
@@ -79,32 +83,45 @@ def _lot(seed: int, purpose: str, number: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose} {seed}"), number), 1)
 
 
-def _with_shards(ticketed: DataFrame, shards: int, seed: int) -> DataFrame:
-    ticketed = ticketed.withColumn("partition", F.shiftright("ticket", _ROW_BITS))
-    sizes = dict(sorted(ticketed.groupBy("partition").count().collect()))
-    cuts = communication_matrix(list(sizes.values()), shards, seed).cumsum(axis=1).tolist()
-    listed = json.dumps([{"partition": part, "cuts": row} for part, row in zip(sizes, cuts)])
-    entries = F.from_json(F.lit(listed), "array<struct<partition: long, cuts: array<long>>>")
-    matrix = ticketed.sparkSession.range(1, numPartitions=1).select(F.inline(entries))
+def _in_sources(ticketed: DataFrame, limit: int, seed: int) -> tuple[DataFrame, dict[int, int]]:
+    """Each row's `source` in the matrix and random `rank` there, and the sizes of the sources.
 
-    rank = F.col("ticket") % (1 << _ROW_BITS)
+    A source is a partition. Beyond `limit` of those, several share a source and are permuted
+    together, which takes one more exchange but leaves the work spread over all tasks.
+    """
+    partition = F.shiftright("ticket", _ROW_BITS)
+    sourced = ticketed.withColumn("source", partition % limit)
+    figures = F.count("*").alias("size"), F.max(partition).alias("last")
+    sources = sorted(sourced.groupBy("source").agg(*figures).collect())
+    if any(source.last >= limit for source in sources):
+        ranked = _numbered(sourced, "source", limit, _lot(seed, "between", F.col("ticket")), "rank")
+    else:
+        ranked = sourced.withColumn("rank", F.col("ticket") % (1 << _ROW_BITS))
+    return ranked, {row.source: row.size for row in sources}
+
+
+def _with_shards(ranked: DataFrame, sizes: dict[int, int], shards: int, seed: int) -> DataFrame:
+    cuts = communication_matrix(list(sizes.values()), shards, seed).cumsum(axis=1).tolist()
+    listed = json.dumps([{"source": source, "cuts": row} for source, row in zip(sizes, cuts)])
+    entries = F.from_json(F.lit(listed), "array<struct<source: long, cuts: array<long>>>")
+    matrix = ranked.sparkSession.range(1, numPartitions=1).select(F.inline(entries))
 
     def advance(shard: Column, step: Column) -> Column:
-        return F.when(F.get("cuts", shard + step - 1) <= rank, shard + step).otherwise(shard)
+        passed = F.get("cuts", shard + step - 1) <= F.col("rank")
+        return F.when(passed, shard + step).otherwise(shard)
 
     halvings = F.lit([1 << bit for bit in reversed(range(shards.bit_length()))])
     shard = F.aggregate(halvings, F.lit(0), advance)
-    return ticketed.join(F.broadcast(matrix), "partition").withColumn("shard", shard).drop("cuts")
+    return ranked.join(F.broadcast(matrix), "source").withColumn("shard", shard).drop("cuts")
 
 
-def _with_slots(sharded: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Number each shard's rows by a new lot. Ranges of lots spread a shard over many tasks."""
-    lane_bits = (4 * shuffle_partitions(sharded.sparkSession) // shards).bit_length()
-    drawn = sharded.withColumn("lot", _lot(seed, "after", F.col("ticket")))
-    drawn = drawn.withColumn("lane", F.shiftright("lot", 63 - lane_bits))
-    lane = ["shard", "lane"]
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
+def _numbered(rows: DataFrame, group: str, groups: int, lot: Column, name: str) -> DataFrame:
+    """Number each group's rows from 0 by their lots. Ranges of lots spread it over many tasks."""
+    lane_bits = (4 * shuffle_partitions(rows.sparkSession) // groups).bit_length()
+    drawn = rows.withColumn("lot", lot).withColumn("lane", F.shiftright("lot", 63 - lane_bits))
+    lane = [group, "lane"]
+    before = F.sum("count").over(Window.partitionBy(group).orderBy("lane")) - F.col("count")
     starts = drawn.groupBy(*lane).count().select(*lane, before.alias("before"))
     place = F.row_number().over(Window.partitionBy(*lane).orderBy("lot", "ticket")) - 1
     numbered = drawn.withColumn("place", place).join(starts, lane, "left")
-    return numbered.withColumn("slot", F.col("before") + F.col("place"))
+    return numbered.select(*rows.columns, (F.col("before") + F.col("place")).alias(name))
