@@ -7,6 +7,8 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import prose
 from threadlake.llm.html_extraction import extract_main_text, main_text
@@ -39,6 +41,9 @@ LAYOUTS = {
     "headed comments": f"<div>{BODY}</div><div><h3>Comments</h3>{f'<p>{NOISE}' * 9}</div>",
     "counted comments": f"<div>{BODY}<div><h3>9 Kommentare</h3></div>{f'<p>{NOISE}' * 9}</div>",
     "notice above": f"<p>{NOISE}</p><div><p>{NOISE}</div><div>{BODY}</div>",
+    "columns": f'<div class="wide"><div>{BODY}</div></div><div class="slim"><p>{NOISE}</div>',
+    "parts with adverts": f"<div><h1>Title</h1><p>{ONE}</div>"
+    f'<div><p>{TWO}<div class="ad">Buy</div></div><div><p>Imprint.<div class="ad">Buy</div></div>',
     "link table": f"<div>{BODY}<table><tr><td><a href='/'>{NOISE}</a></table></div>",
 }
 
@@ -93,6 +98,21 @@ def test_references_are_decoded_and_inline_markup_parts_no_words():
     assert main_text(page) == "Fish & chips! <3\nSalt\nOk"
 
 
+TAGS = "a article aside b body div form h1 h3 header li p pre section table td title".split()
+SOUP = [
+    *(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")),
+    *('<div class="post">', '<div class="ad">', '<a href="/">', "<br>", "<!--", "&#0;", "<", " "),
+    *("Title", "Comments", "2 replies", ONE),
+]
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from(SOUP), min_size=10, max_size=60))
+def test_any_tag_soup_gives_trimmed_blocks(pieces):
+    blocks = main_text("".join(pieces)).splitlines()
+    assert all(block and block == " ".join(block.split()) for block in blocks)
+
+
 def test_odd_pages_have_defined_texts(spark):
     cases = [
         (None, ""),

@@ -178,8 +178,9 @@ class _Block:
 
     def signs(self, entry: _Element) -> bool:
         """Whether this reads as the name or date of an entry, and not as its heading or prose."""
-        is_plain = self.owner is entry or self.owner.tag in ("address", "div", "header", "p")
-        return is_plain and len(self.text) <= _BYLINE_CHARS and self.text[-1] not in ".!?…。\"”»"
+        is_plain = self.owner is entry or self.owner.tag in ("address", "div", "p")
+        is_label = len(self.text) <= _BYLINE_CHARS and self.text[-1] not in '.!?…。"”»'
+        return is_plain and is_label and not self.owner.clutter
 
 
 @dataclass(frozen=True)
@@ -339,7 +340,8 @@ def _signed_comments(page: _Page, headline: _Block | None) -> Iterator[_Element]
     for element in page.elements:
         if element.start >= home.end and element.end - element.start > 1:
             ends = page.blocks[element.start], page.blocks[element.end - 1]
-            if any(block.signs(element) for block in ends):
+            continues = ends[0].owner.tag == "h2" or element.classes == home.classes != ""
+            if not continues and any(block.signs(element) for block in ends):
                 alike[element.parent, element.tag].append(element)
     for entries in alike.values():
         if len(entries) > 1:
@@ -367,6 +369,7 @@ def _article_roots(elements: list[_Element], headline: _Block | None) -> set[_El
         parts = (at for at in above_headline if at.parent is best and 2 * scores[at] > scores[best])
         best = next(parts, best)
     article = next((element for element in best.lineage() if element.tag == "article"), None)
+    is_wrapped = not article and best.outermost() is not best
     best = article or best.outermost()
     opens_article = best in above_headline
 
@@ -375,8 +378,11 @@ def _article_roots(elements: list[_Element], headline: _Block | None) -> set[_El
             return False
         if opens_article and sibling.start < best.start:
             return False
-        is_alike = bool(best.classes) and sibling.classes == best.classes and not article
         is_prose = sibling.link_density() < _PROSE_LINK_DENSITY
-        return (is_prose and (is_alike or sibling.tag in _PARAGRAPHS)) or scores[sibling] >= enough
+        if not article and (sibling.tag, sibling.classes) == (best.tag, best.classes):
+            return scores[sibling] >= enough or (is_prose and bool(best.classes))
+        is_worthy = (is_prose and sibling.tag in _PARAGRAPHS) or sibling.score() >= enough
+        # What stands beside a wrapper and is built differently is another column of the page.
+        return is_worthy and not is_wrapped
 
     return {best, *(other for other in elements if other.parent is best.parent and belongs(other))}
