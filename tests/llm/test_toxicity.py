@@ -10,7 +10,13 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 from threadlake.llm.queries import toxicity_scores
-from threadlake.llm.toxicity import Training, labelled_sample, score_toxicity, train_toxicity
+from threadlake.llm.toxicity import (
+    ToxicityModel,
+    Training,
+    labelled_sample,
+    score_toxicity,
+    train_toxicity,
+)
 
 # Only the order of two words, with any word between them, tells the last two kinds apart.
 KINDS = (("Grobnik!", True), ("", False), ("you {} snarf", True), ("snarf {} you", False))
@@ -54,6 +60,14 @@ def test_the_model_does_not_depend_on_partitions(examples, model):
     assert (again.bias, again.weights.tolist()) == (model.bias, model.weights.tolist())
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = ToxicityModel.load(spark, str(tmp_path / "model"))
+    texts = [None, *(example(seed)[0] for seed in range(8))]
+    assert loaded.grams == model.grams
+    assert scores(spark, loaded, texts) == scores(spark, model, texts)
+
+
 def test_without_examples_every_score_is_one_half(spark, examples):
     assert scores(spark, train_toxicity(examples.limit(0)), ["any text", None]) == [0.5, 0.5]
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -30,6 +30,11 @@ _FILTER_MASK = (1 << 20) - 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BIAS = -1
 
+_SAVED_MODEL = """
+    grams array<struct<offsets: array<int>, stem_bytes: int>>,
+    features array<long>, weights array<double>, bias double
+"""
+
 
 class Gram(NamedTuple):
     """A kind of feature: the words at these `offsets`, each stemmed to `stem_bytes` if given."""
@@ -75,6 +80,18 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model that `save` wrote."""
+        grams, features, weights, bias = spark.read.parquet(folder).first()
+        kinds = tuple(Gram(tuple(offsets), stem_bytes) for offsets, stem_bytes in grams)
+        return cls(kinds, np.array(features, np.int64), np.array(weights, float), bias)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, so that other corpora are scored without training."""
+        row = list(self.grams), self.features.tolist(), self.weights.tolist(), self.bias
+        spark.createDataFrame([row], _SAVED_MODEL).repartition(1).write.parquet(folder)
+
     def score(self, texts: Texts) -> np.ndarray:
         """The probability that each text is toxic."""
         may_count = np.zeros(_FILTER_MASK + 1, bool)
