@@ -120,6 +120,10 @@ def test_odd_pages_have_defined_texts(spark):
         (f"<ul>{LINKS}</ul>", ""),
         ("no markup", "no markup"),
         ("</p></div><![odd]><p>text<", "text<"),
+        (f"<h3>{ONE}<br>Comments", f"{ONE}\nComments"),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
+        ('<p>cut off <a href="/ne', "cut off"),
+        ("<p>open &amp" + "<a " * 20_000, "open &"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<p>{ONE}" * 10_000, "\n".join([ONE] * 10_000)),
     ]

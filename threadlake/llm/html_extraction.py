@@ -57,6 +57,9 @@ _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIBES_OTHERS = re.compile(r"\b(has|with|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Eight digits are already beyond every character, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # Headings of reader comments in English, German, French and Spanish, with or without a count.
 _COMMENTS_HEADING = re.compile(
     r"(\d+ |readers?'? )?(comments?|replies|responses|kommentare?|commentaires?|comentarios?)"
@@ -85,8 +88,9 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     out. So are reader comments, which their names, their heading or their bylines give away.
 
     The text is empty if the page is null, empty or has no article. Broken markup is read as far as
-    it makes sense, at any length and depth. Each row is handled alone. No rows give no rows, and an
-    input column `text` is replaced.
+    it makes sense, at any length and depth; as in a browser, a tag or comment that never ends takes
+    the rest of the page. Each row is handled alone. No rows give no rows, and an input column
+    `text` is replaced.
     """
     texts = map_texts(
         lambda block: [main_text(raw.decode(errors="replace")) for raw in block], "string", html
@@ -207,8 +211,9 @@ class _Page(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
         # Browsers read a marked section as a comment; the parser would reject most of them.
-        self.feed(html.replace("<![", "<! ["))
-        self.close()
+        self.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
+        # A last tag flushes the text. Closing would read cut-off markup as text, in quadratic time.
+        self.feed("<br>")
         self._end_block()
 
     def is_titled(self, block: _Block) -> bool:
@@ -315,8 +320,8 @@ def _announced_comments(page: _Page) -> Iterator[_Element]:
     """
     openers, prose = set(), 0
     for block in page.blocks:
-        may_announce = prose >= _ARTICLE_CHARS and block.owner.tag in _SUBHEADINGS
-        if may_announce and _COMMENTS_HEADING.fullmatch(block.text):
+        is_heading = block.owner.tag in _SUBHEADINGS and block.owner.chars == len(block.text)
+        if is_heading and prose >= _ARTICLE_CHARS and _COMMENTS_HEADING.fullmatch(block.text):
             heading = block.owner.outermost()
             if " " in block.text or heading.start == heading.parent.start:
                 openers.add(heading)
