@@ -42,9 +42,16 @@ def lookup(
 
     partitions = shuffle_partitions(rows.sparkSession)
     is_hot = hot_keys(rows if keys_from is None else keys_from, keys, partitions, weight)
+    return salted_join(rows, details, keys, how, is_hot)
+
+
+def salted_join(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None
+) -> DataFrame:
+    """A join that deals the `rows` of the given `hot_keys` out to all partitions."""
     if is_hot is None:
-        return rows.join(details, keys, how)
-    salts = F.when(is_hot, partitions).otherwise(1)
+        return rows.join(details, list(keys), how)
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     # The partition of origin parts even identical rows, and a task that is run again keeps it.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
