@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlake.operators.joins import lookup
+from threadlake.operators.joins import hot_keys, lookup, salted_join
 from threadlake.runtime import filesystem
 from threadlake.runtime.scratch import stage, stage_files
 from threadlake.runtime.session import settings
+from threadlake.runtime.sizing import shuffle_partitions
 
 # A document is known by its id and a digest of its text. Rows that share an id thus stay apart,
 # and rows that share both are one document.
@@ -52,13 +53,39 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def per_document(findings: DataFrame) -> DataFrame:
-    """Mark a table with one row per document for a hash join inside each partition.
+def join_documents(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join `rows` by `KEY` to a table with one row per document, salting much-repeated rows.
 
     Such a table grows with the corpus, and its files say little about the size of its arrays in
     memory, so it is never broadcast. A merge join would sort the texts on the other side.
     """
-    return findings.hint("shuffle_hash")
+    return salted_join(rows, findings.hint("shuffle_hash"), KEY, how, _much_repeated(rows))
+
+
+def without_mass_repeats(rows: DataFrame) -> DataFrame:
+    """Keep one row of each `KEY` that has enough to fill a task, thinning them before the shuffle.
+
+    This is for work on which repeated rows have no effect. All other rows pass without a shuffle.
+    """
+    is_hot = _much_repeated(rows)
+    if is_hot is None:
+        return rows
+    return rows.where(~is_hot).union(once_each(rows.where(is_hot)))
+
+
+def once_each(rows: DataFrame) -> DataFrame:
+    """One row of each `KEY`."""
+    name = unused_name(rows, "repeat")
+    number = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
+    return rows.withColumn(name, number).where(F.col(name) == 1).drop(name)
+
+
+def _much_repeated(rows: DataFrame) -> Column | None:
+    """The `hot_keys` among the documents. Texts are read for it only if some id is hot."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    if hot_keys(rows, ["doc"], partitions) is None:
+        return None
+    return hot_keys(rows, KEY, partitions)
 
 
 def with_findings(
@@ -69,10 +96,11 @@ def with_findings(
 ) -> DataFrame:
     """Add the `columns` made from each document's one row of `findings`, or from null."""
     name = unused_name(docs, "findings")
-    found = F.col(name)
-    same = [part == found[field] for part, field in zip(key, KEY, strict=True)]
-    joined = docs.join(per_document(findings.select(F.struct("*").alias(name))), same, "left")
-    return joined.withColumns(dict(columns(found))).drop(name)
+    carried = [f"column_{number}" for number in range(len(docs.columns))]
+    keyed = docs.select(*key, "*").toDF(*KEY, *carried)
+    packed = findings.select(*KEY, F.struct(*findings.drop(*KEY).columns).alias("found"))
+    joined = join_documents(keyed, packed, "left").drop(*KEY).toDF(*docs.columns, name)
+    return joined.withColumns(dict(columns(F.col(name)))).drop(name)
 
 
 def join_counted(rows: DataFrame, counted: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -17,8 +17,8 @@ from threadlake.llm.documents import (
     KEY,
     document_key,
     join_counted,
+    join_documents,
     keyed_texts,
-    per_document,
     settle,
     unused_name,
     with_findings,
@@ -150,7 +150,7 @@ def _candidate_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     common = settle(segments.groupBy("segment").count().where(F.col("count") >= tree.min_documents))
     wanted = join_counted(segments, common, "segment", "left_semi")
     wanted = settle(wanted.groupBy(*KEY).agg(F.collect_set("number").alias("numbers")))
-    split = texts.join(per_document(wanted), list(KEY)).withColumn("lines", F.split("text", "\n"))
+    split = join_documents(texts, wanted).withColumn("lines", F.split("text", "\n"))
     picked = split.withColumn("number", F.explode("numbers"))
     picked = _masked(picked.select(*KEY, "number", F.get("lines", "number").alias("line")))
     return settle(picked.withColumn("shape", F.unhex(F.md5("line"))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import islice, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -16,9 +16,11 @@ from threadlake.llm.documents import (
     NO_ID,
     document_key,
     join_counted,
+    join_documents,
     keyed_texts,
-    per_document,
+    once_each,
     settle,
+    without_mass_repeats,
 )
 from threadlake.llm.hamming import hamming_links
 
@@ -65,9 +67,9 @@ def drop_near_duplicates(
     prints = _fingerprints(keyed_texts(docs, doc_id, text), shingle_words)
     staying = _leaders(prints, max_distance).where("first = leader").select("leader.*")
     rows = docs.select(*document_key(doc_id, text), F.struct("*").alias("row"))
-    rows = rows.join(per_document(staying), list(KEY), "left_semi")
-    repeat_number = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
-    return rows.withColumn("repeat", repeat_number).where("repeat = 1").select("row.*")
+    # A semi join would be pushed below the thinning, and gather all repeats in one task.
+    leading = join_documents(without_mass_repeats(rows), staying)
+    return once_each(leading).select("row.*")
 
 
 def fingerprint(raw: bytes, shingle_words: int) -> int:

@@ -26,12 +26,13 @@ from threadlake.llm.documents import (
     KEY,
     document_key,
     join_counted,
-    per_document,
+    join_documents,
     settle,
     settled_briefly,
     unused_name,
     with_fields,
     with_findings,
+    without_mass_repeats,
 )
 from threadlake.llm.suffix_arrays import bounded_common_prefixes, suffix_array
 
@@ -66,7 +67,8 @@ def remove_repeated_substrings(
     if min_length < 1 or max_group < 1:
         raise ValueError("min_length and max_group must be positive")
     key = document_key(doc_id, text)
-    passages = _shared_passages(docs.select(*key, utf8(text).alias("data")), min_length, max_group)
+    texts = without_mass_repeats(docs.select(*key, utf8(text).alias("data")))
+    passages = _shared_passages(texts, min_length, max_group)
     firsts = (
         _in_bounded_groups(passages, min_length, max_group)
         .repartition("anchor")
@@ -97,7 +99,7 @@ def _shared_passages(texts: DataFrame, length: int, max_group: int) -> DataFrame
         cuts = F.collect_set(F.struct("start", "windows", "lead", "crowded")).alias("cuts")
         by_document = join_counted(anchors, shared, "anchor").repartition(*KEY).groupBy(*KEY)
         wanted = settle(by_document.agg(cuts))
-    passages = texts.join(per_document(wanted), list(KEY)).select(*KEY, "data", F.inline("cuts"))
+    passages = join_documents(texts, wanted).select(*KEY, "data", F.inline("cuts"))
     own_bytes = _slice(F.col("start"), F.col("windows") + length - 1)
     return settle(passages.withColumn("data", own_bytes))
 
