@@ -20,7 +20,7 @@ def brute_force(texts, min_documents):
         return tuple("<*>" if n and not all(numeric) else t for t, n in zip(tokens, numeric))
 
     def fields(tokens):
-        return min(3, len(tokens) * 30 // 100)
+        return len(tokens) * 30 // 100
 
     def places(tokens):
         return [(len(tokens), tokens[:2], *place) for place in enumerate(tokens)]
@@ -57,6 +57,15 @@ def test_variable_fields_are_generalised(spark):
     assert set(found) == {("Posted by <*> on day <*> read more", 7, 7), ("Page <*> of <*>", 7, 7)}
 
 
+def test_only_the_share_of_tokens_bounds_the_fields(spark):
+    # The bylines are made up for the test. Five of their 17 tokens may vary.
+    byline = "Posted by {} {} and edited by {} {} for the {} {} digest of this site"
+    five = [byline.format(*(name + end for end in "abcde"), "community") for name in NAMES]
+    six = [byline.format(*(name + end for end in "abcdef")).lower() for name in NAMES]
+    rows = in_order(drop_template_lines(documents(spark, five + six), TREE))
+    assert [row["text"] for row in rows] == [""] * len(five) + six
+
+
 def test_only_lines_that_recur_across_documents_go(spark):
     others = ["again\n" * 9, "Posted by mistake and never seen since then", "1 2", "3 4", "5 6"]
     rows = in_order(drop_template_lines(documents(spark, [*pages(), *others, *ODD_TEXTS]), TREE))

@@ -23,6 +23,7 @@ from threadlake.llm.documents import (
     unused_name,
     with_findings,
 )
+from threadlake.operators.joins import lookup
 
 WILDCARD = "<*>"
 
@@ -36,12 +37,11 @@ class TemplateTree:
     """How lines become templates, and in how many documents a template counts as recurring.
 
     Tokens with a digit are always variable, unless the line has no others. Besides those, up to
-    `max_fields` tokens and `max_field_percent` of a line may vary, but not its `leading_tokens`.
+    `max_field_percent` of a line's tokens may vary, but not its `leading_tokens`.
     """
 
     min_documents: int = 10
     leading_tokens: int = 2
-    max_fields: int = 3
     max_field_percent: int = 30
 
     def __post_init__(self) -> None:
@@ -50,13 +50,24 @@ class TemplateTree:
 
     def fields(self, tokens: str) -> Column:
         """How many of a line's tokens may turn out to be variable."""
-        share = F.floor(F.size(tokens).cast("long") * self.max_field_percent / 100)
-        return F.least(share.cast("int"), F.lit(self.max_fields))
+        return F.floor(F.size(tokens).cast("long") * self.max_field_percent / 100).cast("int")
 
     def leaf(self, tokens: str) -> Column:
         """A hash of the path through the tree."""
         return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.leading_tokens))
 
+    def segments(self, tokens: str) -> Column:
+        """Hashes of one run of tokens more than a line may have fields, so that one has none."""
+        parts = self.fields(tokens) + 1
+        tail = F.greatest(F.size(tokens) - self.leading_tokens, F.lit(0)).cast("long")
+
+        def segment(part: Column) -> Column:
+            start, end = ((tail * (part + step) / parts).cast("int") for step in (0, 1))
+            words = F.slice(tokens, start + self.leading_tokens + 1, end - start)
+            return F.xxhash64(self.leaf(tokens), part, words)
+
+        return F.transform(F.sequence(F.lit(0), parts - 1), segment)
+
 
 def drop_template_lines(
     docs: DataFrame,
@@ -133,27 +144,29 @@ def _masked(lines: DataFrame) -> DataFrame:
 def _candidate_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     """The masked lines that share a segment with enough lines of their leaf, and their `shape`.
 
-    A line is cut into one segment more than it may have fields, so that every template has a
-    segment without any. Only hashes are shuffled to rule out the other lines, which are most.
+    Leaves with too few lines, which are most, are ruled out first by one hash a line.
     """
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
     parsed = _masked(lines.where(F.col("line").rlike(r"\S")))
     parsed = parsed.withColumn("tokens", F.split("line", " "))
-    parsed = parsed.withColumns({"leaf": tree.leaf("tokens"), "parts": tree.fields("tokens") + 1})
-    parsed = parsed.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tail = F.greatest(F.size("tokens") - tree.leading_tokens, F.lit(0)).cast("long")
-    start, end = ((tail * (F.col("part") + step) / F.col("parts")).cast("int") for step in (0, 1))
-    words = F.slice("tokens", start + tree.leading_tokens + 1, end - start)
-    segment = F.xxhash64("leaf", "part", words).alias("segment")
-    segments = settle(parsed.select(*KEY, "number", segment))
-
-    common = settle(segments.groupBy("segment").count().where(F.col("count") >= tree.min_documents))
-    wanted = join_counted(segments, common, "segment", "left_semi")
+    leaves = settle(parsed.select(*KEY, "number", tree.leaf("tokens").alias("leaf")))
+    wanted = _with_common(leaves, "leaf", tree)
     wanted = settle(wanted.groupBy(*KEY).agg(F.collect_set("number").alias("numbers")))
     split = join_documents(texts, wanted).withColumn("lines", F.split("text", "\n"))
     picked = split.withColumn("number", F.explode("numbers"))
     picked = _masked(picked.select(*KEY, "number", F.get("lines", "number").alias("line")))
-    return settle(picked.withColumn("shape", F.unhex(F.md5("line"))))
+    picked = settle(picked.withColumn("shape", F.unhex(F.md5("line"))))
+
+    segments = picked.withColumn("tokens", F.split("line", " "))
+    segments = segments.select("shape", F.explode(tree.segments("tokens")).alias("segment"))
+    shapes = settle(_with_common(segments, "segment", tree).select("shape").distinct())
+    return settle(lookup(picked, shapes, "shape", "left_semi"))
+
+
+def _with_common(lines: DataFrame, key: str, tree: TemplateTree) -> DataFrame:
+    """The lines whose `key` enough lines have for a template to recur among them."""
+    common = settle(lines.groupBy(key).count().where(F.col("count") >= tree.min_documents))
+    return join_counted(lines, common, key, "left_semi")
 
 
 def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
