@@ -34,14 +34,31 @@ def brute_force(texts, min_documents):
     shared = Counter(segment for _, tokens in lines if tokens for segment in segments(tokens))
     lines = {line for line in lines if any(shared[s] >= min_documents for s in segments(line[1]))}
     support = Counter(place for _, tokens in lines for place in places(tokens))
-    templates, holders = {}, defaultdict(set)
+    patterns, holders, varying = {}, defaultdict(set), defaultdict(set)
     for doc, tokens in lines:
         usual = sorted(support[place] for place in places(tokens))[fields(tokens)]
-        templates[tokens] = tuple(
-            "<*>" if 2 * support[p] < usual else p[-1] for p in places(tokens)
-        )
-        holders[templates[tokens]].add(doc)
-    gone = {tokens for tokens, found in templates.items() if len(holders[found]) >= min_documents}
+        rare = {at for at, place in enumerate(places(tokens)) if 2 * support[place] < usual}
+        patterns[tokens] = tuple("<*>" if at in rare else t for at, t in enumerate(tokens))
+        holders[patterns[tokens]].add(doc)
+        varying[patterns[tokens]] |= rare
+
+    def recurs(own):
+        """Whether any choice of variable places gives the pattern enough documents."""
+        apart = {
+            other: varying[own] | varying[other] | {n for n, t in enumerate(own) if t != other[n]}
+            for other in holders
+            if (len(other), other[:2]) == (len(own), own[:2])
+        }
+        choices = [varying[own]]
+        for chosen in choices:
+            found = {doc for other in apart if apart[other] <= chosen for doc in holders[other]}
+            if len(found) >= min_documents:
+                return True
+            wider = (chosen | more for more in apart.values())
+            choices.extend(w for w in wider if len(w) <= fields(own) and w not in choices)
+        return False
+
+    gone = {tokens for tokens, pattern in patterns.items() if recurs(pattern)}
     return ["\n".join(x for x in text.split("\n") if masked(x) not in gone) for text in texts]
 
 
@@ -66,6 +83,23 @@ def test_only_the_share_of_tokens_bounds_the_fields(spark):
     assert [row["text"] for row in rows] == [""] * len(five) + six
 
 
+def test_a_frequent_value_does_not_split_its_template(spark):
+    # The bylines are made up for the test. The last kind has 18 lines but only nine documents.
+    posted = [f"Posted by {n} in the weekly digest" for n in ["admin"] * 9 + [*NAMES, "hal", "io"]]
+    edited = [f"Edited by {name} last night" for name in ["admin", "guest"] * 5]
+    few = ["Seen by admin today\nSeen by guest today"] * 9
+    rows = in_order(drop_template_lines(documents(spark, posted + edited + few), keep_first=True))
+    assert [row["text"] for row in rows] == [posted[0], *[""] * 17, edited[0], *[""] * 9, *few]
+
+
+def test_edited_copies_go_even_if_commoner_lines_share_their_segment(spark):
+    crowd = [f"a b c {name} {name} {name} {name}" for name in NAMES[:4]] * 3
+    copies = ["a b c d e f g"] * 3 + ["a b c X e Y g", "a b c d X f Y", "a b Z d e f g"]
+    far = "a b c P Q R g"
+    rows = in_order(drop_template_lines(documents(spark, [*crowd, *copies, far]), TREE))
+    assert [row["text"] for row in rows] == [""] * len(crowd + copies) + [far]
+
+
 def test_only_lines_that_recur_across_documents_go(spark):
     others = ["again\n" * 9, "Posted by mistake and never seen since then", "1 2", "3 4", "5 6"]
     rows = in_order(drop_template_lines(documents(spark, [*pages(), *others, *ODD_TEXTS]), TREE))

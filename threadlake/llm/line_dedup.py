@@ -2,15 +2,15 @@
 
 As in a log parser (He, Zhu, Zheng and Lyu, 2017), a tree of fixed depth sends each line to a leaf
 by its number of tokens and its leading tokens, and the lines of a leaf are generalised into
-templates. Here a field is variable if its token is rare in the leaf, which makes the templates
-independent of the order of the lines.
+templates. Here the tokens that are rare in the leaf give each line a pattern, and patterns that
+differ in few enough places merge into a template. Neither step depends on the order of the rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlake.llm.documents import (
@@ -86,9 +86,12 @@ def drop_template_lines(
     added ones are replaced.
     """
     lines, templates = _templates(keyed_texts(docs, doc_id, text), tree)
-    dropped = join_counted(lines, templates.select("template", "first", "count"), "template")
+    members = templates.select(F.md5("template").alias("template"), F.inline("members"))
+    dropped = join_counted(lines, settle(members.select("variant", "count").distinct()), "variant")
     if keep_first:
-        dropped = dropped.where(F.struct(*KEY, "number") != F.col("first"))
+        firsts = members.groupBy("template").agg(F.min("first").alias("first"))
+        firsts = settle(firsts.select("first.*").distinct())
+        dropped = lookup(dropped, firsts, [*KEY, "number"], "left_anti", keys_from=lines)
     findings = settle(dropped.groupBy(*KEY).agg(F.collect_set("number").alias("numbers")))
 
     split, gone = unused_name(docs, "lines"), unused_name(docs, "gone")
@@ -111,26 +114,28 @@ def drop_template_lines(
 def recurring_templates(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The (template, documents, lines) of all that `drop_template_lines` would drop, for review."""
-    _, templates = _templates(keyed_texts(docs, doc_id, text), tree)
-    return templates.select("pattern", "documents", "count").toDF("template", "documents", "lines")
+    """The (template, documents, lines) of all that `drop_template_lines` would drop, for review.
+
+    Templates can overlap, and a line counts for each one that it was merged into.
+    """
+    lines, templates = _templates(keyed_texts(docs, doc_id, text), tree)
+    named = templates.withColumn("name", F.md5("template"))
+    members = settle(named.select("name", F.explode("members.variant").alias("variant")).distinct())
+    figures = F.count_distinct(*KEY).alias("documents"), F.count("*").alias("lines")
+    counted = lookup(lines, members, "variant", "inner").groupBy("name").agg(*figures)
+    return named.select("name", "template").distinct().join(counted, "name").drop("name")
 
 
 def _templates(texts: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The `template` digest of every line that may recur, and the templates that do."""
+    """The `variant`, a digest of its pattern, of each line that may recur, and the templates."""
     lines = _candidate_lines(texts, tree)
     count, documents = F.count("*").alias("count"), F.count_distinct(*KEY).alias("documents")
     spellings = lines.select("shape", "line").dropDuplicates(["shape"])
     shapes = settle(lines.groupBy("shape").agg(count, documents).join(spellings, "shape"))
-    patterns = _generalise(shapes, tree)
-    patterns = settle(patterns.withColumn("template", F.unhex(F.md5("pattern"))))
-    lines = join_counted(lines, patterns.select("shape", "template", "count"), "shape")
-    lines = settle(lines.select(*KEY, "number", "template"))
-    first = F.min(F.struct(*KEY, "number")).alias("first")
-    templates = lines.groupBy("template").agg(count, documents, first)
-    recurring = templates.where(F.col("documents") >= tree.min_documents)
-    named = recurring.join(patterns.select("template", "pattern").distinct(), "template")
-    return lines, settle(named)
+    shapes = settle(_generalise(shapes, tree).withColumn("variant", F.unhex(F.md5("pattern"))))
+    lines = join_counted(lines, shapes.select("shape", "variant", "count"), "shape")
+    lines = settle(lines.select(*KEY, "number", "variant"))
+    return lines, _recurring(_patterns(lines, shapes, tree), tree)
 
 
 def _masked(lines: DataFrame) -> DataFrame:
@@ -159,7 +164,7 @@ def _candidate_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 
     segments = picked.withColumn("tokens", F.split("line", " "))
     segments = segments.select("shape", F.explode(tree.segments("tokens")).alias("segment"))
-    shapes = settle(_with_common(segments, "segment", tree).select("shape").distinct())
+    shapes = settle(_with_common(settle(segments), "segment", tree).select("shape").distinct())
     return settle(lookup(picked, shapes, "shape", "left_semi"))
 
 
@@ -174,6 +179,7 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 
     A token's support adds up the documents of the leaf's lines that have it in the same place. Of a
     line's rarest tokens, as many as may vary, those with under half the support of the next do.
+    That support is the `usual` one, and their places are the `fields`.
     """
     parsed = shapes.withColumn("tokens", F.split("line", " "))
     tokens = parsed.withColumn("leaf", tree.leaf("tokens")).select(
@@ -186,10 +192,108 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("place", "support")))["support"]
     parsed = parsed.join(supported.groupBy("shape").agg(in_order.alias("supports")), "shape")
 
-    usual = F.get(F.sort_array("supports"), tree.fields("tokens"))
-    usual = F.array_repeat(usual, F.size("tokens"))
+    parsed = parsed.withColumn("usual", F.get(F.sort_array("supports"), tree.fields("tokens")))
+    usual = F.array_repeat("usual", F.size("tokens"))
     varies = F.zip_with("supports", usual, lambda support, least: 2 * support < least)
     pattern = F.zip_with(
         "tokens", varies, lambda word, rare: F.when(rare, WILDCARD).otherwise(word)
     )
-    return parsed.select("shape", "count", F.array_join(pattern, " ").alias("pattern"))
+    pattern, fields = F.array_join(pattern, " ").alias("pattern"), _places(varies).alias("fields")
+    return parsed.select("shape", "count", "usual", pattern, fields)
+
+
+def _places(flags: Column) -> Column:
+    return F.array_compact(F.transform(flags, lambda flag, place: F.when(flag, place)))
+
+
+def _leading(rows: DataFrame, key: str, count: int, *order: Column | str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+
+def _patterns(lines: DataFrame, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The patterns with enough common tokens to be part of a recurring template.
+
+    Each has its `first` line and, as `holders`, as many of its documents as it takes to recur.
+    """
+    least = tree.min_documents
+    held = lines.groupBy("variant", *KEY).agg(F.min("number").alias("number"))
+    holders = F.collect_list(F.struct(*KEY)).alias("holders")
+    first = F.min(F.struct(*KEY, "number")).alias("first")
+    held = _leading(held, "variant", least, *KEY).groupBy("variant").agg(holders, first)
+    patterns = shapes.groupBy("variant", "pattern").agg(
+        F.array_distinct(F.flatten(F.collect_set("fields"))).alias("fields"),
+        F.max("usual").alias("usual"),
+        F.sum("count").alias("count"),
+    )
+    may_recur = F.greatest("usual", F.size("holders")) >= least
+    return settle(patterns.join(held, "variant").where(may_recur).drop("usual"))
+
+
+def _recurring(patterns: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The recurring templates into which patterns merge with those that share a segment.
+
+    A pattern first meets the commonest ones of each segment, which settles a mass of near copies
+    without comparing them in pairs. If no recurring template takes it in, it then meets them all.
+    """
+    parsed = patterns.withColumns({"tokens": F.split("pattern", " "), "held": F.size("holders")})
+    segment = F.explode(tree.segments("tokens")).alias("segment")
+    segments = settle(parsed.select("variant", "held", "first", segment))
+    commonest = settle(_leading(segments, "segment", tree.min_documents, F.desc("held"), "first"))
+
+    seeds, found = segments.select(F.col("variant").alias("seed"), "segment"), []
+    for partners in (commonest, segments):
+        pairs = lookup(seeds, partners.select("segment", "variant"), "segment", "inner")
+        found.append(_merge(settle(pairs.select("seed", "variant").distinct()), patterns, tree))
+        taken = found[-1].select(F.explode("members.variant").alias("seed")).distinct()
+        seeds = seeds.join(taken, "seed", "left_anti")
+    return found[0].union(found[1])
+
+
+def _merge(pairs: DataFrame, patterns: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `template` that grows from each `seed` of the pairs, and its `members`, if it recurs.
+
+    A seed takes in every partner that leaves the variable places of all members within the share:
+    first those that recur by themselves, and the nearer before the farther.
+    """
+    seeds = patterns.select("variant", "pattern", "fields").toDF("seed", "own", "own_fields")
+    met = lookup(pairs, seeds, "seed", "inner")
+    met = lookup(met, patterns, "variant", "inner", keys_from=pairs)
+    met = met.withColumn("tokens", F.split("own", " "))
+    differs = F.zip_with("tokens", F.split("pattern", " "), lambda own, other: own != other)
+    places = F.array_union(F.concat("own_fields", "fields"), _places(differs))
+    fits = (F.size("places") <= tree.fields("tokens")) | (F.col("seed") == F.col("variant"))
+    met = met.withColumn("places", places).where(fits)
+    partner = F.struct(
+        (F.size("holders") < tree.min_documents).alias("rare"),
+        F.size("places").alias("distance"),
+        (-F.size("holders")).alias("scarcity"),
+        F.struct("first", "variant", "count").alias("member"),
+        "places",
+        "holders",
+    )
+    near = met.groupBy("seed").agg(F.sort_array(F.collect_list(partner)).alias("near"))
+    grown = seeds.join(near, "seed").withColumn("tokens", F.split("own", " "))
+
+    def widen(varying: Column, other: Column) -> Column:
+        wider = F.array_union(varying, other["places"])
+        return F.when(F.size(wider) <= tree.fields("tokens"), wider).otherwise(varying)
+
+    def is_covered(other: Column) -> Column:
+        return F.size(F.array_except(other["places"], "varying")) == 0
+
+    def pool(holders: Column, more: Column) -> Column:
+        return F.slice(F.array_union(holders, more), 1, tree.min_documents)
+
+    def spell(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains("varying", place), WILDCARD).otherwise(word)
+
+    grown = grown.withColumn("varying", F.aggregate("near", "own_fields", widen))
+    grown = grown.withColumn("near", F.filter("near", is_covered))
+    templates = grown.select(
+        F.array_join(F.transform("tokens", spell), " ").alias("template"),
+        F.col("near.member").alias("members"),
+        F.size(F.aggregate("near.holders", F.get("near.holders", 0), pool)).alias("held"),
+    )
+    # Filtering before the write would copy the merge into every use of its result.
+    return settle(templates).where(F.col("held") >= tree.min_documents).drop("held")
