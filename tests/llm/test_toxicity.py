@@ -48,6 +48,15 @@ def test_words_and_skip_grams_are_learnt_with_few_weights(spark, model):
     assert len(model.weights) < 50
 
 
+def test_a_rare_insult_is_learnt_from_the_evidence_of_all_shards(spark, examples):
+    # Six examples just pass the G-test, so no two shards can both do so by themselves.
+    rare = [(f"{prose(seed, 20)} Zlurp {prose(seed + 99, 20)}", True) for seed in range(500, 506)]
+    examples = examples.union(spark.createDataFrame(rare, examples.schema))
+    model = train_toxicity(examples, Training(shard_bytes=80_000))
+    plain, insulting = scores(spark, model, ["hello", "hello zlurp"])
+    assert plain < 0.3 and insulting > 0.7
+
+
 def test_the_whole_text_is_scored_and_wordless_ones_get_the_bias(spark, model):
     long = prose(1, 300_000)
     clean, toxic, *odd = scores(spark, model, [long, f"{long} grobnik", *ODD_TEXTS])

@@ -1,9 +1,9 @@
 """A toxicity classifier: logistic regression on hashed n-grams and skip-grams.
 
 It is trained by FTRL-proximal (McMahan and others, 2013), whose rate for each coordinate suits rare
-words and whose L1 penalty leaves nearly all weights at exactly zero. Shards of the examples are
-learnt side by side, and their sparse weights are averaged. A feature that only one of several
-shards gives a weight owes it to chance, and is left out.
+words and whose L1 penalty leaves nearly all weights at exactly zero. Features are admitted on the
+evidence of all examples. Shards of the examples are then learnt side by side, and each weight is
+averaged over the shards in which its feature occurs.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -129,20 +129,22 @@ def train_toxicity(examples: DataFrame, training: Training = Training()) -> Toxi
     """
     usable = examples.select(utf8("text").alias("data"), F.col("toxic").cast("boolean")).dropna()
     usable = settle(usable.distinct().withColumn("lot", F.xxhash64("data", "toxic")))
-    total, size = usable.agg(F.count("*"), F.sum(F.length("data"))).first()
+    figures = F.count("*"), F.count_if("toxic"), F.sum(F.length("data"))
+    total, all_toxic, size = usable.agg(*figures).first()
     shards = max(1, math.ceil((size or 0) / training.shard_bytes))
+    by_shard = usable.groupBy(F.pmod("lot", F.lit(shards)).alias("shard"))
+    admitted = _telling_features(by_shard, all_toxic, total, training)
 
     def learn(shard: pa.Table) -> pa.Table:
-        features, weights = _learn_shard(shard.sort_by("lot"), training)
-        return pa.table({"feature": features, "weight": weights * len(shard) / total})
+        features, weights = _learn_shard(shard.sort_by("lot"), admitted, training)
+        sizes = np.full(len(features), len(shard))
+        return pa.table({"feature": features, "weight": weights * sizes, "examples": sizes})
 
-    by_shard = usable.groupBy(F.pmod("lot", F.lit(shards)).alias("shard"))
-    learnt = by_shard.applyInArrow(learn, "feature long, weight double")
+    learnt = by_shard.applyInArrow(learn, "feature long, weight double, examples long")
     # Decimals add up to the same sum in any order.
-    mean = F.sum(F.col("weight").cast("decimal(18, 9)")).cast("double").alias("weight")
-    pooled = learnt.groupBy("feature").agg(mean, F.count("*").alias("shards"))
-    stable = pooled.where(F.col("shards") >= min(shards, 2)).drop("shards")
-    largest = stable.orderBy(F.abs("weight").desc(), "feature")
+    mean = F.sum(F.col("weight").cast("decimal(28, 9)")).cast("double") / F.sum("examples")
+    pooled = learnt.groupBy("feature").agg(mean.alias("weight")).where(F.col("weight") != 0)
+    largest = pooled.orderBy(F.abs("weight").desc(), "feature")
     weights = dict(sorted(largest.limit(training.max_weights).collect()))
     bias = weights.pop(_BIAS, 0.0)
     features = np.fromiter(weights, np.int64)
@@ -185,23 +187,48 @@ def _sigmoid(odds: np.ndarray | float) -> np.ndarray | float:
     return 0.5 + 0.5 * np.tanh(odds / 2)
 
 
-def _learn_shard(shard: pa.Table, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The features that get a weight from one shard, `_BIAS` among them, and their weights."""
-    by_kind = [[] for _ in training.grams]
+def _shard_keys(shard: pa.Table, grams: tuple[Gram, ...]) -> Iterator[np.ndarray]:
+    """The distinct `_feature_keys` of a whole shard, which is read a block at a time."""
+    by_kind = [[] for _ in grams]
     for first, texts in text_blocks(shard["data"].combine_chunks(), BLOCK_BYTES):
-        for found, keys in zip(by_kind, _feature_keys(texts, training.grams), strict=True):
+        for found, keys in zip(by_kind, _feature_keys(texts, grams), strict=True):
             found.append(_distinct(keys) + (first << _FEATURE_BITS))
+    while by_kind:
+        yield np.concatenate(by_kind.pop(0))
 
+
+def _telling_features(
+    by_shard: GroupedData, all_toxic: int, total: int, training: Training
+) -> np.ndarray:
+    """The sorted features whose G-statistic over all shards together reaches `min_evidence`."""
+
+    def count(shard: pa.Table) -> pa.Table:
+        labels, kinds = shard["toxic"].to_numpy(), []
+        for keys in _shard_keys(shard, training.grams):
+            seen, numbers, having = np.unique(
+                keys & _FEATURE_MASK, return_inverse=True, return_counts=True
+            )
+            toxic = np.bincount(numbers[labels[keys >> _FEATURE_BITS]], minlength=len(seen))
+            kinds.append(pa.table({"feature": seen, "toxic": toxic, "having": having}))
+        return pa.concat_tables(kinds)
+
+    counts = by_shard.applyInArrow(count, "feature long, toxic long, having long")
+    evidence = _g_statistic(F.sum("toxic"), F.sum("having"), F.lit(all_toxic), F.lit(total))
+    tested = counts.groupBy("feature").agg(evidence.alias("evidence"))
+    telling = tested.where(F.col("evidence") >= training.min_evidence).select("feature")
+    return np.sort(telling.toArrow()["feature"].to_numpy())
+
+
+def _learn_shard(
+    shard: pa.Table, admitted: np.ndarray, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """`_BIAS` and the `admitted` features that occur in one shard, and their weights there."""
     labels = shard["toxic"].to_numpy()
     features, values = np.array([_BIAS]), np.ones(1)
     entries = [np.arange(len(shard)) << _FEATURE_BITS]
-    for gram in training.grams:
-        keys = np.concatenate(by_kind.pop(0))
-        seen, numbers, counts = np.unique(
-            keys & _FEATURE_MASK, return_inverse=True, return_counts=True
-        )
-        toxic = np.bincount(numbers, labels[keys >> _FEATURE_BITS], len(seen))
-        telling = _g_statistic(toxic, counts, labels.sum(), len(labels)) >= training.min_evidence
+    for gram, keys in zip(training.grams, _shard_keys(shard, training.grams), strict=True):
+        seen, numbers = np.unique(keys & _FEATURE_MASK, return_inverse=True)
+        telling = np.isin(seen, admitted, assume_unique=True)
         columns = len(features) + offsets_of(telling)[numbers]
         entries.append((keys & ~_FEATURE_MASK | columns)[telling[numbers]])
         features = np.append(features, seen[telling])
@@ -211,15 +238,15 @@ def _learn_shard(shard: pa.Table, training: Training) -> tuple[np.ndarray, np.nd
     examples = np.split(entries & _FEATURE_MASK, run_starts(entries >> _FEATURE_BITS)[1:])
     weights = values * _ftrl(examples, labels.tolist(), values, training)
     weights[0] += _bias_correction(np.array([weights[row].sum() for row in examples]), labels)
-    return features[weights != 0], weights[weights != 0]
+    return features, weights
 
 
-def _g_statistic(toxic: np.ndarray, having: np.ndarray, all_toxic: int, total: int) -> np.ndarray:
-    """How strongly the labels depend on each feature, from the examples `having` it."""
+def _g_statistic(toxic: Column, having: Column, all_toxic: Column, total: Column) -> Column:
+    """How strongly the labels depend on a feature, from the examples `having` it."""
 
-    def fit(hits: np.ndarray | int, size: np.ndarray | int) -> np.ndarray:
-        cells = hits, size - hits
-        return sum(cell * np.log(np.maximum(cell, 1) / np.maximum(size, 1)) for cell in cells)
+    def fit(hits: Column, size: Column) -> Column:
+        cells, one = (hits, size - hits), F.lit(1)
+        return sum(cell * F.log(F.greatest(cell, one) / F.greatest(size, one)) for cell in cells)
 
     return 2 * (fit(toxic, having) + fit(all_toxic - toxic, total - having) - fit(all_toxic, total))
 
