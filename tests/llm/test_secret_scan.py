@@ -31,7 +31,8 @@ def brute_force(text, rules=RULES):
         flags = re.ASCII | re.IGNORECASE * rule.ignore_case
         for match in re.finditer(f"(?:{rule.context})(?P<secret>{rule.secret})", text or "", flags):
             if len(match["secret"].encode()) >= rule.min_bytes:
-                found.append((match.start("secret"), number, match.end("secret")))
+                start = match.start(0 if rule.kind == "assign" else "secret")
+                found.append((start, number, match.end("secret")))
     return [(rules[number].kind, start, end) for start, number, end in sorted(found)]
 
 
@@ -46,7 +47,14 @@ def test_all_rules_match_as_regular_expressions_do():
 def test_a_match_that_is_too_short_still_uses_up_its_text():
     texts = ["token=token = 12345678", "é token = '12345678'", "AKIA" + "0" * 11, "a" * 31]
     assert SecretScanner(RULES).scan(Texts.of(pa.array(texts))) == [
-        [], [("assign", 11, 19)], [], []
+        [], [("assign", 2, 19)], [], []
+    ]
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long():
+    texts = [f'API_KEY": "{"a" * 32}"', "password = 1234567", "://user:word@host"]
+    assert SecretScanner(RULES).scan(Texts.of(pa.array(texts))) == [
+        [("assign", 0, 43), ("hex", 11, 43)], [], [("url_login", 3, 13)]
     ]
 
 

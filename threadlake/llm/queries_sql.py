@@ -47,17 +47,20 @@ WITH rules(number, kind, context, secret, min_bytes) AS (VALUES
     (7, 'url_login', '://', '[^\s\v:/@]+:[^\s\v/@]+@', 1),
     (8, 'private_key', '', '-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*', 1)
 ), searched AS (
-    SELECT doc_id, number, kind, min_bytes, '(?s).*?' || context || '(' || secret || ')' AS pattern,
+    SELECT doc_id, number, kind, min_bytes,
+        '(?s).*?(' || context || '(' || secret || '))' AS pattern,
         regexp_extract_all(text, pattern) AS stretches,
-        regexp_extract_all(text, pattern, 1) AS secrets
+        regexp_extract_all(text, pattern, 1) AS wholes,
+        regexp_extract_all(text, pattern, 2) AS secrets
     FROM documents, rules
 ), matches AS (
     SELECT doc_id, number, kind, min_bytes, generate_subscripts(secrets, 1) AS place,
-        length(unnest(stretches)) AS stretch, unnest(secrets) AS secret
+        length(unnest(stretches)) AS stretch, unnest(wholes) AS whole, unnest(secrets) AS secret
     FROM searched
 ), spans AS (
     SELECT doc_id, number, sum(stretch) OVER (PARTITION BY doc_id, number ORDER BY place) AS stop,
-        stop - length(secret) AS start, concat_ws(':', kind, start, stop) AS span
+        stop - length(CASE WHEN kind = 'assign' THEN whole ELSE secret END) AS start,
+        concat_ws(':', kind, start, stop) AS span
     FROM matches
     QUALIFY strlen(secret) >= min_bytes
 )
