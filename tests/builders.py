@@ -100,3 +100,9 @@ def data_files(folder: str | Path) -> dict[str, int]:
         str(path.relative_to(folder)): path.stat().st_mtime_ns
         for path in Path(folder).rglob("*.parquet")
     }
+
+
+def written_by_arrow(folder: str) -> bool:
+    """Whether a folder has Parquet files, none of which went through Hadoop's file system."""
+    writers = {pq.read_metadata(Path(folder, file)).created_by for file in data_files(folder)}
+    return bool(writers) and all("arrow" in writer for writer in writers)

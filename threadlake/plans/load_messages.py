@@ -28,7 +28,7 @@ from threadlake.runtime import filesystem
 from threadlake.runtime.scratch import checkpoint
 from threadlake.runtime.session import cached, concurrently
 from threadlake.schemas import SLICE_KEY
-from threadlake.sinks.datasets import save
+from threadlake.sinks.datasets import many_folders, save
 from threadlake.sources.day_files import day_files, file_date, is_usable, unpack_records
 
 log = logging.getLogger(__name__)
@@ -91,7 +91,7 @@ def load_landed(slices: DataFrame, lake: Lake, clear_emptied: bool = False) -> D
     records = unpack_records(dated, F.col("objects"), *SLICE_KEY, "file_date")
     kept = ("month", "file_date")
     datasets = {name: build(records, *kept) for name, build in DATASET_BUILDERS.items()}
-    with cached(parsed):
+    with many_folders(lake.spark), cached(parsed):
         # The report comes first and fills the cache, or each write would parse the files itself.
         report = checkpoint(_account_for(parsed))
         emptied = report.where(F.col("messages") == 0) if clear_emptied else None
