@@ -46,6 +46,30 @@ def test_publishing_again_shows_later_months_and_touches_no_file(spark, lake, da
     )
 
 
+def test_a_packed_lake_has_no_file_per_channel_and_replaces_just_its_slices(spark, lake, database):
+    lake.packed()
+    many = [record(channel_name=f"{number:03d}") for number in range(200)]
+    replies = [record(channel_name=name, parent_user_id="U2") for name in ("007", "008")]
+    liked = record(channel_name="007", reactions=[reaction("up", "U2")])
+    warehouse.write_records(frame(spark, MESSAGE_RECORD, [*many, *replies, liked]), lake)
+    assert len(data_files(lake.root)) == len(warehouse.MESSAGE_TABLES)
+
+    files = [delivery(month, f"007/2021-0{month}-01.json", [message()] * 3) for month in (1, 2)]
+    load_months(frame(spark, DELIVERY, files), lake)
+    warehouse.publish_message_tables(lake, database)
+    roots = [("root_messages", f"{n:03d}", 6 if n == 7 else 1) for n in range(200)]
+    assert_same(
+        warehouse.table_contents(spark, database).select("table_name", "channel_name", "row_count"),
+        [*roots, ("thread_replies", "008", 1)],
+    )
+
+
+def test_a_lake_with_channel_folders_cannot_be_packed(spark, lake):
+    warehouse.write_records(frame(spark, MESSAGE_RECORD, JANUARY), lake)
+    with pytest.raises(ValueError, match="folder per channel"):
+        lake.packed()
+
+
 def test_a_table_does_not_show_replies_that_a_reload_has_done_away_with(spark, lake, database):
     reply = message(parent_user_id="U2")
     for number, objects in enumerate([[reply], [message()]]):

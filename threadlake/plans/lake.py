@@ -10,11 +10,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
+from threadlake.runtime import filesystem
 from threadlake.schemas import (
     DATE,
     DELIVERY,
@@ -29,11 +30,14 @@ from threadlake.schemas import (
     subset,
 )
 from threadlake.sinks.datasets import Dataset
+from threadlake.sinks.packed import PackedDatasets
 from threadlake.sinks.slices import SlicedDatasets
 
 # The month comes first so that a monthly job lists the folders of its own months only.
 BY_SLICE = ("month", "channel_name")
 
+_PACKED = "clean/_PACKED"
+
 _FILE = subset(DELIVERY, ("path", "file_id", "content"))
 _ROW_COUNTS = schema_of(**dict.fromkeys(MESSAGE_DATASETS, LONG))
 
@@ -49,6 +53,23 @@ class Lake:
     def _dataset(self, folder: str, schema: StructType, *partition_by: str) -> Dataset:
         return Dataset(self.spark, f"{self.root}/{folder}", schema, partition_by)
 
+    @property
+    def is_packed(self) -> bool:
+        """Whether all channels of a month share its files in the message datasets."""
+        return filesystem.exists(self.spark, f"{self.root}/{_PACKED}")
+
+    def packed(self) -> Lake:
+        """Make this lake, which must be new, keep its messages by month and sorted by channel.
+
+        With thousands of small channels, that spares a folder, a file and a catalog entry for each
+        in every month. In return a load rewrites the whole months that it touches.
+        """
+        paths = (self.clean(name).path for name in MESSAGE_DATASETS)
+        if not self.is_packed and any(filesystem.exists(self.spark, path) for path in paths):
+            raise ValueError(f"{self.root} already holds messages in a folder per channel")
+        filesystem.touch(self.spark, f"{self.root}/{_PACKED}")
+        return self
+
     @property
     def raw_messages(self) -> Dataset:
         """The latest delivery of each day file."""
@@ -65,13 +86,17 @@ class Lake:
             return self._dataset(f"clean/{name}", USER_DATASETS[name])
         dated = {"file_date": DATE} if self.with_file_dates and name == "messages" else {}
         schema = schema_of(MESSAGE_DATASETS[name], SLICE, **dated)
+        if self.is_packed:
+            by_month = self._dataset(f"clean/{name}", schema, "month")
+            return replace(by_month, cluster_by=("channel_name",))
         return self._dataset(f"clean/{name}", schema, *BY_SLICE)
 
     @property
     def message_datasets(self) -> SlicedDatasets:
         """The four `MESSAGE_DATASETS`, which change together."""
         datasets = {name: self.clean(name) for name in MESSAGE_DATASETS}
-        return SlicedDatasets(self.spark, self.root, datasets)
+        kind = PackedDatasets if self.is_packed else SlicedDatasets
+        return kind(self.spark, self.root, datasets)
 
     @property
     def damaged_files(self) -> Dataset:

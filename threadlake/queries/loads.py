@@ -148,7 +148,7 @@ def schema_evolution_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_tables_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the root message, reply and reaction tables and report them per channel."""
-    lake, database = new_lake(spark), new_name()
+    lake, database = new_lake(spark).packed(), new_name()
     warehouse.write_records(Export(spark, folder).records, lake)
     warehouse.publish_message_tables(lake, database)
     return warehouse.table_contents(spark, database)
