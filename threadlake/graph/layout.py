@@ -11,15 +11,18 @@ Forces only tidy a drawing locally, so it starts from positions that have the ov
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlake.graph.adjacency import Adjacency, adjacency, both_ways, is_loop
 from threadlake.graph.pivots import pivot_positions
-from threadlake.operators.joins import with_group_totals
+from threadlake.operators.joins import MIN_HOT_ROWS, hot_keys, with_group_totals
 from threadlake.runtime.scratch import checkpoint, stage
+from threadlake.runtime.sizing import fits_broadcast, shuffle_partitions
 
 # A drawing is at rest when its nodes move by less than this part of their spacing on average.
 TOLERANCE = 0.05
@@ -27,6 +30,11 @@ TOLERANCE = 0.05
 _AXES = ("x", "y")
 _TRAITS = ("plane", "mass", "step")
 
+_CELL_TOTALS = {"density": "sum(mass / (side * side))", "centre_x": "avg(x)", "centre_y": "avg(y)"}
+
+# The most cells whose totals are broadcast in a step.
+_SHARED_CELLS = 1 << 16
+
 # The pull towards the centre, relative to that of an edge. It keeps loose parts in the picture.
 _GRAVITY = 0.1
 
@@ -59,10 +67,11 @@ def force_layout(edges: DataFrame, tolerance: float = TOLERANCE, seed: int = 7)
     ids = (F.xxhash64("drawing", end).alias(end) for end in ("source", "target"))
     arcs = both_ways(edges.where(~is_loop()).select(*ids))
     state = stage(_start(nodes.join(pivot_positions(arcs, nodes, seed), "id"), node_count, seed))
+    coarse, fine = _grids(state, node_count)
 
     with adjacency(arcs) as graph:
         for step in count(1):
-            moved = _move(_pushes(state, node_count).union(_pulls(graph, state)))
+            moved = _move(_pushes(state, node_count, coarse, fine).union(_pulls(graph, state)))
             state = checkpoint(moved) if step % _STEPS_PER_TABLE else stage(moved)
             travels = state.groupBy("plane").agg(F.avg("travel").alias("travel"))
             if not travels.agg(F.bool_or(F.col("travel") > tolerance)).first()[0]:
@@ -88,20 +97,78 @@ def _start(placed: DataFrame, node_count: int, seed: int) -> DataFrame:
     return weighed.selectExpr("id", plane, "mass", "0 AS step", *map(position, _AXES))
 
 
-def _pushes(state: DataFrame, node_count: int) -> DataFrame:
+def _grids(state: DataFrame, node_count: int) -> tuple[dict[float, int], list[float]]:
+    """The sides of the grids with few enough cells to broadcast, with that number, and the rest."""
+    sides = [_WIDEST_CELL / 2**grid for grid in range(math.ceil(math.log(node_count + 1, 4)) + 7)]
+    planes, like_totals = state.select("plane").distinct().count(), state["id", "mass", *_AXES]
+    coarse: dict[float, int] = {}
+    for side in sides:
+        cells = min(node_count, planes * int(_WIDEST_CELL / side + 1) ** 2)
+        total = sum(coarse.values()) + cells
+        if coarse and (total > _SHARED_CELLS or not fits_broadcast(like_totals, total)):
+            break
+        coarse[side] = cells
+    return coarse, sides[len(coarse) :]
+
+
+def _pushes(
+    state: DataFrame, node_count: int, coarse: dict[float, int], fine: Sequence[float]
+) -> DataFrame:
     """Each node once for every grid, with the force of its cell there."""
-    grids = math.ceil(math.log(node_count + 1, 4)) + 7
-    sides = ", ".join(f"{_WIDEST_CELL / 2**grid}D" for grid in range(grids))
-    # The grids lie elsewhere in every step, so that their lines leave no mark on the drawing.
-    shifts = {axis: f"xxhash64(step, side, '{axis}') / pow(2, 64)" for axis in _AXES}
-    place = ", ".join(f"floor({axis} / side + {shifts[axis]})" for axis in _AXES)
-    placed = state.selectExpr("*", f"explode(array({sides})) AS side").selectExpr(
+    cells = [_with_totals(_in_cells(state, list(coarse)), sum(coarse.values()))]
+    if fine:
+        cells += _tile_by_tile(state, node_count, fine)
+    push = [f"density * ({axis} - centre_{axis}) AS force_{axis}" for axis in _AXES]
+    forces = (part.selectExpr("id", *_TRAITS, *_AXES, *push, "0 AS edges") for part in cells)
+    return reduce(DataFrame.union, forces)
+
+
+def _tile_by_tile(state: DataFrame, node_count: int, sides: Sequence[float]) -> Iterator[DataFrame]:
+    """Each node with the totals of its cells in fine grids, without a shuffled row for each.
+
+    A cell belongs to the tile that holds its corner. A node goes to the tiles of its cells, which
+    are four at most, and only there becomes a row for each grid. Crowded tiles are split instead.
+    """
+
+    def tile(side: str) -> str:
+        corners = (f"({_place(axis, side)} - {_shift(axis, side)}) * {side}" for axis in _AXES)
+        return f"xxhash64(plane, {', '.join(f'floor({at} / {2 * sides[0]}D)' for at in corners)})"
+
+    def in_own_cells(nodes: DataFrame) -> DataFrame:
+        return _in_cells(nodes, sides).where(f"tile = {tile('side')}")
+
+    tiles = ", ".join(tile(f"{side}D") for side in sides)
+    tiled = state.selectExpr("*", f"explode(array_distinct(array({tiles}))) AS tile")
+    partitions = shuffle_partitions(state.sparkSession)
+    is_crowded = hot_keys(tiled, ["tile"], partitions) if node_count > MIN_HOT_ROWS else None
+    if is_crowded is not None:
+        yield _with_totals(in_own_cells(tiled.where(is_crowded)), node_count * len(sides))
+        tiled = tiled.where(~is_crowded)
+    cell = Window.partitionBy("cell", "tile")
+    totals = {name: F.expr(total).over(cell) for name, total in _CELL_TOTALS.items()}
+    yield in_own_cells(tiled.repartition(partitions, "tile")).withColumns(totals)
+
+
+def _shift(axis: str, side: str) -> str:
+    """The grids lie elsewhere in every step, so that their lines leave no mark on the drawing."""
+    return f"xxhash64(step, {side}, '{axis}') / pow(2, 64)"
+
+
+def _place(axis: str, side: str) -> str:
+    return f"floor({axis} / {side} + {_shift(axis, side)})"
+
+
+def _in_cells(nodes: DataFrame, sides: Sequence[float]) -> DataFrame:
+    listed = ", ".join(f"{side}D" for side in sides)
+    place = ", ".join(_place(axis, "side") for axis in _AXES)
+    return nodes.selectExpr("*", f"explode(array({listed})) AS side").selectExpr(
         "*", f"xxhash64(plane, side, {place}) AS cell"
     )
-    figures = ["sum(mass / (side * side)) AS density", "avg(x) AS centre_x", "avg(y) AS centre_y"]
-    cells = with_group_totals(placed, ["cell"], list(map(F.expr, figures)), node_count * grids)
-    push = (f"density * ({axis} - centre_{axis}) AS force_{axis}" for axis in _AXES)
-    return cells.selectExpr("id", *_TRAITS, *_AXES, *push, "0 AS edges")
+
+
+def _with_totals(placed: DataFrame, max_cells: int) -> DataFrame:
+    totals = [F.expr(total).alias(name) for name, total in _CELL_TOTALS.items()]
+    return with_group_totals(placed, ["cell"], totals, max_cells)
 
 
 def _pulls(graph: Adjacency, state: DataFrame) -> DataFrame:
