@@ -7,12 +7,16 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import data_files, delivery, frame, message, reaction, record, write_files
 from tests.compare import assert_same
+from tests.metrics import usage_of
+from threadlake.operators.erasure import erase_messages
 from threadlake.plans.erasure import Archive
 from threadlake.plans.load_messages import load_months
 from threadlake.plans.reconciliation import reconcile
+from threadlake.runtime.scratch import stage
 from threadlake.schemas import DELIVERY, MESSAGE_RECORD, USER
 from threadlake.sinks.datasets import Dataset
 from threadlake.sources.deliveries import read_deliveries
@@ -78,3 +82,14 @@ def test_an_erasure_leaves_no_trace_wherever_it_was_stopped(spark, tmp_path, mon
     assert_same(archive.read("users").select("id"), zip(["BACK", "BACK", None]))
     stored = (pq.read_table(f"{archive.root}/{file}") for file in data_files(archive.root))
     assert not any("GONE" in str(table.to_pylist()) for table in stored)
+
+
+def test_an_erasure_shuffles_no_message_that_it_leaves_alone(spark, without_broadcasts):
+    rows = [record(user=f"U{n}", parent_user_id=f"U{n + 1}") for n in range(1000)]
+    # Long texts that no codec can shorten.
+    noise = F.concat(*(F.sha2(F.concat_ws(":", "user", F.lit(part)), 512) for part in range(40)))
+    records = stage(frame(spark, MESSAGE_RECORD, rows).withColumn("text", noise))
+    erased = erase_messages(records, frame(spark, "id string", [("U7",)]))
+    assert usage_of(spark, lambda: erased).shuffled_bytes < 100_000
+    kept = [(f"U{n}", "erased" if n == 6 else f"U{n + 1}") for n in range(1000) if n != 7]
+    assert_same(erased.select("user", "parent_user_id"), kept)

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.records import reactors
-from threadlake.operators.joins import lookup
+from threadlake.operators.joins import lookup, may_match
 from threadlake.operators.users import current
 from threadlake.runtime.scratch import stage
+from threadlake.runtime.sizing import fits_broadcast
 
 ERASED = "erased"
 
@@ -44,7 +45,19 @@ def erase_messages(records: DataFrame, closed: DataFrame) -> DataFrame:
     casts = stage(cast.groupBy("cast", "named").count())
     ids = lookup(casts.select("cast", F.explode("named").alias("id")), closed, "id", "left_semi")
     affected = stage(ids.groupBy("cast").agg(F.collect_list("id").alias("closed")))
-    marked = lookup(cast.drop("named"), affected, "cast", keys_from=casts, weight="count")
+    if fits_broadcast(affected):
+        return _erased(lookup(cast, affected, "cast")).select(*records.columns)
+
+    # Most records name no closed id and pass without a shuffle. A merge join would sort the others.
+    screened = may_match(cast.drop("named"), affected, ["cast"])
+    suspects, others = screened.where("may_match"), screened.where("NOT may_match")
+    affected = affected.hint("shuffle_hash")
+    marked = lookup(suspects, affected, "cast", keys_from=casts, weight="count")
+    return _erased(marked).select(*records.columns).union(others.select(*records.columns))
+
+
+def _erased(marked: DataFrame) -> DataFrame:
+    """Erase from each record the ids in its `closed` list."""
 
     def mask_reactors(reaction: Column) -> Column:
         return reaction.withField("users", F.transform(reaction["users"], _masked))
@@ -54,7 +67,7 @@ def erase_messages(records: DataFrame, closed: DataFrame) -> DataFrame:
         "reactions": F.transform("reactions", mask_reactors),
         "text": F.when(F.isnull("closed"), F.col("text")).otherwise(_masked_mentions("text")),
     }
-    return marked.where(~_is_closed(F.col("user"))).withColumns(masks).select(*records.columns)
+    return marked.where(~_is_closed(F.col("user"))).withColumns(masks)
 
 
 def _is_closed(user: Column) -> Column:
