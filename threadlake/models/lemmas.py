@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.columns import or_zero
 from threadlake.functions.text import words
-from threadlake.operators.joins import lookup
+from threadlake.operators.joins import lookup, may_match
 from threadlake.operators.lexicon import MIN_TERM_LENGTH, all_stop_words, is_term_shaped
 from threadlake.runtime.scratch import stage
 
@@ -68,26 +68,49 @@ def lemmatise(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
 def read_in_context(rows: DataFrame, stops: DataFrame) -> DataFrame:
     """The (_row, place, lemma) of all `words` of numbered rows, except the stop words.
 
-    Only words with several readings are weighed, once for each distinct pair of neighbours.
+    A word gets its likeliest reading unless a neighbour speaks for one of them. Only those few are
+    weighed, once for each distinct pair of neighbours.
     """
     tokens = _tokens(rows)
     bigrams = stage(tokens.groupBy("before", "word").count())
     vocabulary = stage(bigrams.groupBy("word").agg(F.sum("count").alias("count")))
     readings = stage(_readings(vocabulary))
     content = lookup(tokens, stops.toDF("word"), "word", "left_anti")
-    cases = stage(lookup(content.select(*_CONTEXT), readings, "word", "inner").distinct())
+    fits = {side: stage(_fits(side, bigrams, vocabulary, readings)) for side in ("before", "after")}
+    for side, telling in fits.items():
+        content = may_match(content, telling, [side, "word"])
+        content = content.withColumnRenamed("may_match", f"{side}_tells")
+    is_doubtful = F.col("before_tells") | F.col("after_tells")
+    doubtful = stage(content.where(is_doubtful).select("_row", "place", *_CONTEXT))
+    cases = stage(lookup(doubtful.select(*_CONTEXT).distinct(), readings, "word", "inner"))
 
-    total = vocabulary.agg(F.sum("count")).scalar()
     weighed, score = cases, F.log("prior")
-    for side, pair in (("before", ("before", "lemma")), ("after", ("lemma", "after"))):
-        weighed = lookup(weighed, bigrams.toDF(*pair, f"with_{side}"), pair, keys_from=cases)
-        weighed = lookup(weighed, vocabulary.toDF(side, f"{side}_count"), side, keys_from=cases)
-        score += or_zero(_log_fit(F.col(f"with_{side}"), F.col(f"{side}_count") / total))
-    best = F.max(F.struct(score.alias("score"), "lemma"))["lemma"]
-    chosen = stage(weighed.groupBy(*_CONTEXT).agg(best.alias("lemma")))
+    usual = stage(readings.groupBy("word").agg(_best(score)))
+    for side, telling in fits.items():
+        weighed = lookup(weighed, telling, [side, "word", "lemma"], keys_from=cases)
+        score += or_zero(f"{side}_fit")
+    chosen = stage(weighed.groupBy(*_CONTEXT).agg(_best(score)))
     irregular = F.try_element_at(F.create_map(*map(F.lit, IRREGULAR_FORMS.split())), "word")
-    lemma = F.coalesce(irregular, "lemma", "word").alias("lemma")
-    return lookup(content, chosen, _CONTEXT, keys_from=tokens).select("_row", "place", lemma)
+    # A test against a set is much quicker than searching the map for every word.
+    irregular = F.when(F.col("word").isin(IRREGULAR_FORMS.split()[::2]), irregular)
+    read = "_row", "place", F.coalesce(irregular, "lemma", "word").alias("lemma")
+    plain = lookup(content.where(~is_doubtful), usual, "word", keys_from=vocabulary, weight="count")
+    return plain.select(*read).union(lookup(doubtful, chosen, _CONTEXT).select(*read))
+
+
+def _best(score: Column) -> Column:
+    return F.max(F.struct(score.alias("score"), "lemma"))["lemma"].alias("lemma")
+
+
+def _fits(side: str, bigrams: DataFrame, vocabulary: DataFrame, readings: DataFrame) -> DataFrame:
+    """The neighbours on one `side` that speak for a `lemma` of a `word`, and how strongly."""
+    pair = ("before", "lemma") if side == "before" else ("lemma", "after")
+    # At least one meeting is expected by chance, so rarer pairs cannot be beyond it.
+    pairs = bigrams.where(F.col("count") > 1 + _CHANCE_DEVIATIONS).toDF(*pair, "together")
+    met = lookup(pairs, readings.drop("prior").distinct(), "lemma", "inner")
+    met = lookup(met, vocabulary.toDF(side, "count"), side, "inner", keys_from=pairs)
+    fit = _log_fit(F.col("together"), F.col("count") / vocabulary.agg(F.sum("count")).scalar())
+    return met.select(side, "word", "lemma", fit.alias(f"{side}_fit")).where(f"{side}_fit > 0")
 
 
 def _tokens(rows: DataFrame) -> DataFrame:
