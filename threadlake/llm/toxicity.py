@@ -3,14 +3,15 @@
 It is trained by FTRL-proximal (McMahan and others, 2013), whose rate for each coordinate suits rare
 words and whose L1 penalty leaves nearly all weights at exactly zero. Features are admitted on the
 evidence of all examples. Shards of the examples are then learnt side by side, and each weight is
-averaged over the shards in which its feature occurs.
+averaged over the shards in which its feature occurs. Averaged weights were never fitted together,
+so one whose evidence could be chance stays only if the examples need it beside the others.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,12 @@ _FILTER_MASK = (1 << 20) - 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BIAS = -1
 
+# The G-statistic that chance reaches once in a thousand times.
+_BEYOND_CHANCE = 10.83
+
+# What a weight must take off the deviance to be worth having (Akaike, 1974).
+_WORTH_A_WEIGHT = 2.0
+
 _SAVED_MODEL = """
     grams array<struct<offsets: array<int>, stem_bytes: int>>,
     features array<long>, weights array<double>, bias double
@@ -133,7 +140,7 @@ def train_toxicity(examples: DataFrame, training: Training = Training()) -> Toxi
     total, all_toxic, size = usable.agg(*figures).first()
     shards = max(1, math.ceil((size or 0) / training.shard_bytes))
     by_shard = usable.groupBy(F.pmod("lot", F.lit(shards)).alias("shard"))
-    admitted = _telling_features(by_shard, all_toxic, total, training)
+    admitted, evidence = _telling_features(by_shard, all_toxic, total, training)
 
     def learn(shard: pa.Table) -> pa.Table:
         features, weights = _learn_shard(shard.sort_by("lot"), admitted, training)
@@ -148,7 +155,10 @@ def train_toxicity(examples: DataFrame, training: Training = Training()) -> Toxi
     weights = dict(sorted(largest.limit(training.max_weights).collect()))
     bias = weights.pop(_BIAS, 0.0)
     features = np.fromiter(weights, np.int64)
-    return ToxicityModel(training.grams, features, np.fromiter(weights.values(), float), bias)
+    model = ToxicityModel(training.grams, features, np.fromiter(weights.values(), float), bias)
+    if shards == 1:
+        return model
+    return _without_needless(model, admitted[evidence < _BEYOND_CHANCE], by_shard)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -199,8 +209,8 @@ def _shard_keys(shard: pa.Table, grams: tuple[Gram, ...]) -> Iterator[np.ndarray
 
 def _telling_features(
     by_shard: GroupedData, all_toxic: int, total: int, training: Training
-) -> np.ndarray:
-    """The sorted features whose G-statistic over all shards together reaches `min_evidence`."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features whose G-statistic over all shards reaches `min_evidence`, with it."""
 
     def count(shard: pa.Table) -> pa.Table:
         labels, kinds = shard["toxic"].to_numpy(), []
@@ -215,8 +225,30 @@ def _telling_features(
     counts = by_shard.applyInArrow(count, "feature long, toxic long, having long")
     evidence = _g_statistic(F.sum("toxic"), F.sum("having"), F.lit(all_toxic), F.lit(total))
     tested = counts.groupBy("feature").agg(evidence.alias("evidence"))
-    telling = tested.where(F.col("evidence") >= training.min_evidence).select("feature")
-    return np.sort(telling.toArrow()["feature"].to_numpy())
+    telling = tested.where(F.col("evidence") >= training.min_evidence).toArrow().sort_by("feature")
+    return telling["feature"].to_numpy(), telling["evidence"].to_numpy()
+
+
+def _without_needless(
+    model: ToxicityModel, doubtful: np.ndarray, by_shard: GroupedData
+) -> ToxicityModel:
+    """The model without those `doubtful` features whose examples the others explain as well."""
+
+    def gains(shard: pa.Table) -> pa.Table:
+        kinds = _shard_keys(shard, model.grams)
+        keys = np.concatenate([at[np.isin(at & _FEATURE_MASK, model.features)] for at in kinds])
+        rows, columns = keys >> _FEATURE_BITS, model.features.searchsorted(keys & _FEATURE_MASK)
+        weights, wrong = model.weights[columns], np.where(shard["toxic"].to_numpy()[rows], -1, 1)
+        odds = model.bias + np.bincount(rows, weights, len(shard))[rows]
+        saved = np.logaddexp(0, wrong * (odds - weights)) - np.logaddexp(0, wrong * odds)
+        gain = 2.0 * np.bincount(columns, saved, len(model.features))
+        return pa.table({"feature": model.features, "gain": gain})
+
+    by_feature = by_shard.applyInArrow(gains, "feature long, gain double").groupBy("feature")
+    judged = by_feature.agg(F.sum(F.col("gain").cast("decimal(28, 9)")).alias("gain"))
+    needless = judged.where(F.col("gain") < _WORTH_A_WEIGHT).toArrow()["feature"].to_numpy()
+    kept = ~np.isin(model.features, np.intersect1d(doubtful, needless))
+    return replace(model, features=model.features[kept], weights=model.weights[kept])
 
 
 def _learn_shard(
