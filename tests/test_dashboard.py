@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import data_files, delivery, frame, lexicon, message
+from tests.builders import data_files, delivery, frame, lexicon, message, record, write_export
 from tests.compare import assert_same
 from threadlake.operators.named_graphs import NamedGraphs, channel_graphs
 from threadlake.plans import dashboard, end_to_end
@@ -126,3 +126,10 @@ def test_costs_follow_uneven_files_extra_columns_second_scans_and_pruning(
     assert processed(table) > 1.1 * once
     assert processed(texts.union(texts)) == pytest.approx(2 * once, rel=0.01)
     assert processed(texts.where("part = '0'")) < once / 50
+
+
+def test_small_channels_do_not_cost_the_dashboard_a_file_each(spark, tmp_path):
+    rows = [record(channel_name=f"c{number}") for number in range(200)]
+    costs = charts.query_bytes_estimate(spark, write_export(tmp_path, {"chat_messages": rows}))
+    cost = costs.where("query = 'word_counts'").first()
+    assert 0 < cost.estimated_bytes < 20_000 and 0 < cost.processed_bytes < 20_000

@@ -103,7 +103,7 @@ def export_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_bytes_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the tables, and give the bytes each dashboard query should read and does."""
-    export, lake, database = Export(spark, folder), new_lake(spark), new_name()
+    export, lake, database = Export(spark, folder), new_lake(spark).packed(), new_name()
     write_users(identified(export.users), lake)
     warehouse.write_records(export.records, lake)
     warehouse.publish(lake, database)
