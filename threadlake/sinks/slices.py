@@ -65,11 +65,12 @@ class SlicedDatasets:
 
     def finish(self) -> None:
         """Move in what is staged and complete. Doing so again after a stop does no harm."""
-        for staging in self._ready():
-            retired = f"{self.root}/retired/{staging.rpartition('/')[2]}"
+        located = partial(filesystem.qualified, self.spark)
+        for staging in map(located, self._ready()):
+            retired = located(f"{self.root}/retired/{staging.rpartition('/')[2]}")
             moves = [
-                partial(self._move_in, f"{staging}/{name}", dataset.path, f"{retired}/{name}")
-                for name, dataset in self.datasets.items()
+                partial(self._move_in, f"{staging}/{name}", located(data.path), f"{retired}/{name}")
+                for name, data in self.datasets.items()
                 if filesystem.exists(self.spark, f"{staging}/{name}")
             ]
             concurrently(self.spark, moves)
