@@ -19,7 +19,7 @@ from threadlake.runtime.footers import describe_files
 from threadlake.runtime.scratch import stage
 from threadlake.runtime.session import concurrently, settings
 from threadlake.schemas import SLICE_KEY
-from threadlake.sinks.datasets import conform, save
+from threadlake.sinks.datasets import conform, many_folders, save
 from threadlake.sources.day_files import read_records
 
 log = logging.getLogger(__name__)
@@ -51,14 +51,16 @@ def reconcile(
 
     def compare(name: str) -> DataFrame:
         expected = conform(DATASET_BUILDERS[name](records, "month"), stored[name].schema)
-        tallies = _tally(stored[name], expected, f"{report}/differences/{name}")
+        # The rows are needed twice, and opening their many small files is most of reading them.
+        tallies = _tally(stage(stored[name]), expected, f"{report}/differences/{name}")
         sums = (F.sum(figure).alias(figure) for figure in _FIGURES)
         return tallies.groupBy(F.lit(name).alias("dataset"), *SLICE_KEY).agg(*sums)
 
     odd = save(_stack(_odd_files(*entry) for entry in stored.items()), f"{report}/odd_files")
     if count := odd.count():
         log.warning("%d files do not have their dataset's columns, see %s/odd_files", count, report)
-    with settings(lake.spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+    lenient = {"spark.sql.files.ignoreCorruptFiles": "true"}
+    with many_folders(lake.spark), settings(lake.spark, lenient):
         return _stack(concurrently(lake.spark, [partial(compare, name) for name in stored]))
 
 
