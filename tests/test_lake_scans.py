@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tests.builders import delivery, frame, message
+from tests.builders import delivery, frame, message, write_export
+from threadlake.plans import dashboard
 from threadlake.plans.load_messages import load_months
 from threadlake.plans.reconciliation import reconcile
+from threadlake.queries.charts import export_to_dashboard
+from threadlake.runtime.session import settings
 from threadlake.schemas import DELIVERY
 from threadlake.sinks.datasets import Dataset
 
@@ -21,3 +24,18 @@ def test_a_reconciliation_reads_each_stored_row_once(spark, lake, tmp_path, monk
     monkeypatch.setattr(Dataset, "read_partitions", lambda *chosen: read(*chosen).where(counted()))
     slices = reconcile(files("new"), lake, f"{tmp_path}/report").collect()
     assert rows_read.value == sum(row.stored_rows for row in slices) == 2
+
+
+def test_a_task_of_the_dashboard_reads_many_small_files(spark, tmp_path, monkeypatch):
+    files = [delivery(number, f"c{number}/2021-01-01.json", [message()]) for number in range(20)]
+    queries, tasks = dashboard.table_queries, []
+
+    def counting(session, names, channels):
+        tasks.append(session.table(names.root_messages).rdd.getNumPartitions())
+        return queries(session, names, channels)
+
+    monkeypatch.setattr(dashboard, "table_queries", counting)
+    splits = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.minPartitionNum": "1"}
+    with settings(spark, splits):
+        export_to_dashboard(spark, write_export(tmp_path, {"message_files": files}))
+    assert tasks == [1]
