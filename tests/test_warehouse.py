@@ -8,7 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, data_files, delivery, frame, message, reaction, record
+from tests.builders import (
+    at,
+    data_files,
+    delivery,
+    frame,
+    message,
+    reaction,
+    record,
+    written_by_arrow,
+)
 from tests.compare import assert_same
 from threadlake.plans import warehouse
 from threadlake.plans.evolution import IncompatibleSchema, load_evolving
@@ -116,6 +125,11 @@ def test_the_clustered_table_is_sorted_pruned_and_replaced(spark, lake, database
     assert len(one.collect()) == 1 + len(shuffled)
 
 
+def test_a_new_clustered_table_starts_no_process_for_each_file(spark, lake, database):
+    warehouse.publish_clustered(frame(spark, MESSAGE_RECORD, JANUARY), lake, database)
+    assert written_by_arrow(f"{lake.root}/clean/{warehouse.CLUSTERED_TABLE}")
+
+
 def test_a_table_grows_columns_and_refuses_a_conflicting_type(spark, tmp_path, database):
     catalog.create_database(spark, database, str(tmp_path / "warehouse"))
     table, path = f"{database}.messages", str(tmp_path / "messages")
