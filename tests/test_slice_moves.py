@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from tests.builders import delivery, frame, message
+from tests.builders import delivery, frame, message, write_export, written_by_arrow
 from tests.compare import assert_same
 from threadlake.plans.load_messages import load_changes
 from threadlake.runtime import filesystem
 from threadlake.schemas import DELIVERY
+from threadlake.streaming.ingest import FileIngest
+from threadlake.streaming.replay import replay
 
 
 def test_a_reload_makes_no_call_into_the_jvm_for_each_slice(spark, lake, monkeypatch):
@@ -25,3 +27,10 @@ def test_a_reload_makes_no_call_into_the_jvm_for_each_slice(spark, lake, monkeyp
     load_changes(files(2, "new"), lake)
     assert not [path for path in paths if "channel_name=" in path]
     assert_same(lake.read("messages").select("text"), [("new",)] * 5)
+
+
+def test_a_stream_rebuilds_slices_without_a_process_for_each_file(spark, lake, tmp_path):
+    files = [delivery(day, f"a/2021-01-0{day}.json", [message()]) for day in (1, 2)]
+    source = write_export(tmp_path / "export", {"message_files": files})
+    messages = replay(FileIngest(spark, lake.root), f"{source}/message_files.parquet", batches=2)
+    assert messages.count() == 2 and written_by_arrow(f"{lake.root}/clean")
