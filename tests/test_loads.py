@@ -8,7 +8,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, data_files, delivery, frame, message, reaction, write_files
+from tests.builders import (
+    at,
+    data_files,
+    delivery,
+    frame,
+    message,
+    reaction,
+    write_files,
+    written_by_arrow,
+)
 from tests.compare import assert_same
 from threadlake.plans import backfill, load_messages, raw_zone, validation
 from threadlake.plans.load_users import load_users
@@ -254,3 +263,9 @@ def test_a_users_load_replaces_all_four_datasets(spark, lake):
         assert_same(lake.read(f"users_{topic}"), lake.read("users").select(*columns))
     assert_same(lake.raw_users.read().select("content"), [(page["content"],) for page in pages])
     assert_same(lake.damaged_user_pages.read().select("path"), [("2.json",)])
+
+
+def test_requested_slices_start_no_process_for_each_file(spark, lake):
+    requests = frame(spark, TABLES["load_requests"], [(1, "a", "2021-01-15")])
+    load_messages.load_requests(requests, frame(spark, DELIVERY, FIRST), lake)
+    assert written_by_arrow(f"{lake.root}/raw") and written_by_arrow(f"{lake.root}/clean")
