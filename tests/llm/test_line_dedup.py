@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
+from threadlake.llm import line_dedup
 from threadlake.llm.line_dedup import TemplateTree, drop_template_lines, recurring_templates
 from threadlake.llm.queries import template_free_texts
 
@@ -100,6 +102,24 @@ def test_edited_copies_go_even_if_commoner_lines_share_their_segment(spark):
     assert [row["text"] for row in rows] == [""] * len(crowd + copies) + [far]
 
 
+def test_near_copies_are_not_compared_in_pairs(spark, monkeypatch):
+    words = list(enumerate(prose(1, 40).split()))
+    copies = [
+        " ".join(prose(seed, 3).replace(" ", "") if at in edits else word for at, word in words)
+        for seed, edits in enumerate(combinations(range(2, 40), 2))
+    ]
+    merge, compared = line_dedup._merge, []
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return merge(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_merge", counting)
+    rows = in_order(drop_template_lines(documents(spark, copies)))
+    assert {row["text"] for row in rows} == {""}
+    assert sum(compared) < 50 * len(copies)
+
+
 def test_only_lines_that_recur_across_documents_go(spark):
     others = ["again\n" * 9, "Posted by mistake and never seen since then", "1 2", "3 4", "5 6"]
     rows = in_order(drop_template_lines(documents(spark, [*pages(), *others, *ODD_TEXTS]), TREE))

@@ -233,8 +233,9 @@ def _patterns(lines: DataFrame, shapes: DataFrame, tree: TemplateTree) -> DataFr
 def _recurring(patterns: DataFrame, tree: TemplateTree) -> DataFrame:
     """The recurring templates into which patterns merge with those that share a segment.
 
-    A pattern first meets the commonest ones of each segment, which settles a mass of near copies
-    without comparing them in pairs. If no recurring template takes it in, it then meets them all.
+    A pattern first meets itself and the commonest ones of each segment, which settles a mass of
+    near copies without comparing them in pairs. If no recurring template takes it in, it then meets
+    them all.
     """
     parsed = patterns.withColumns({"tokens": F.split("pattern", " "), "held": F.size("holders")})
     segment = F.explode(tree.segments("tokens")).alias("segment")
@@ -244,7 +245,8 @@ def _recurring(patterns: DataFrame, tree: TemplateTree) -> DataFrame:
     seeds, found = segments.select(F.col("variant").alias("seed"), "segment"), []
     for partners in (commonest, segments):
         pairs = lookup(seeds, partners.select("segment", "variant"), "segment", "inner")
-        found.append(_merge(settle(pairs.select("seed", "variant").distinct()), patterns, tree))
+        pairs = pairs.select("seed", "variant").union(seeds.select("seed", "seed"))
+        found.append(_merge(settle(pairs.distinct()), patterns, tree))
         taken = found[-1].select(F.explode("members.variant").alias("seed")).distinct()
         seeds = seeds.join(taken, "seed", "left_anti")
     return found[0].union(found[1])
