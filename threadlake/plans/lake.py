@@ -1,6 +1,6 @@
 """Where everything lies in a data lake.
 
-    raw/         the files as they were delivered
+    raw/         the files as they were delivered, with a staging/ and retired/ of their own
     clean/       the four message and four user datasets
     quarantine/  what could not be loaded
     logs/        what was delivered, loaded and caught up
@@ -36,7 +36,9 @@ from threadlake.sinks.slices import SlicedDatasets
 # The month comes first so that a monthly job lists the folders of its own months only.
 BY_SLICE = ("month", "channel_name")
 
-_PACKED = "clean/_PACKED"
+RAW_MESSAGES = "message-data"
+
+_PACKED = "_PACKED"
 
 _FILE = subset(DELIVERY, ("path", "file_id", "content"))
 _ROW_COUNTS = schema_of(**dict.fromkeys(MESSAGE_DATASETS, LONG))
@@ -53,27 +55,44 @@ class Lake:
     def _dataset(self, folder: str, schema: StructType, *partition_by: str) -> Dataset:
         return Dataset(self.spark, f"{self.root}/{folder}", schema, partition_by)
 
+    def _is_packed(self, zone: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.root}/{zone}/{_PACKED}")
+
+    def _slices(self, zone: str, name: str, schema: StructType) -> Dataset:
+        if self._is_packed(zone):
+            by_month = self._dataset(f"{zone}/{name}", schema, "month")
+            return replace(by_month, cluster_by=("channel_name",))
+        return self._dataset(f"{zone}/{name}", schema, *BY_SLICE)
+
     @property
     def is_packed(self) -> bool:
         """Whether all channels of a month share its files in the message datasets."""
-        return filesystem.exists(self.spark, f"{self.root}/{_PACKED}")
+        return self._is_packed("clean")
 
     def packed(self) -> Lake:
         """Make this lake, which must be new, keep its messages by month and sorted by channel.
 
         With thousands of small channels, that spares a folder, a file and a catalog entry for each
-        in every month. In return a load rewrites the whole months that it touches.
+        in every month. In return a load rewrites the whole months that it touches. The raw zone is
+        packed as well, unless it already holds files.
         """
         paths = (self.clean(name).path for name in MESSAGE_DATASETS)
         if not self.is_packed and any(filesystem.exists(self.spark, path) for path in paths):
             raise ValueError(f"{self.root} already holds messages in a folder per channel")
-        filesystem.touch(self.spark, f"{self.root}/{_PACKED}")
+        filesystem.touch(self.spark, f"{self.root}/clean/{_PACKED}")
+        if not filesystem.exists(self.spark, self.raw_messages.path):
+            filesystem.touch(self.spark, f"{self.root}/raw/{_PACKED}")
         return self
 
     @property
     def raw_messages(self) -> Dataset:
         """The latest delivery of each day file."""
-        return self._dataset("raw/message-data", schema_of(DELIVERY, SLICE), *BY_SLICE)
+        return self._slices("raw", RAW_MESSAGES, schema_of(DELIVERY, SLICE))
+
+    @property
+    def raw_folders(self) -> SlicedDatasets:
+        """The `raw_messages` as folders that are replaced whole: slices, or months if packed."""
+        return SlicedDatasets(self.spark, f"{self.root}/raw", {RAW_MESSAGES: self.raw_messages})
 
     @property
     def raw_users(self) -> Dataset:
@@ -85,11 +104,7 @@ class Lake:
         if name in USER_DATASETS:
             return self._dataset(f"clean/{name}", USER_DATASETS[name])
         dated = {"file_date": DATE} if self.with_file_dates and name == "messages" else {}
-        schema = schema_of(MESSAGE_DATASETS[name], SLICE, **dated)
-        if self.is_packed:
-            by_month = self._dataset(f"clean/{name}", schema, "month")
-            return replace(by_month, cluster_by=("channel_name",))
-        return self._dataset(f"clean/{name}", schema, *BY_SLICE)
+        return self._slices("clean", name, schema_of(MESSAGE_DATASETS[name], SLICE, **dated))
 
     @property
     def message_datasets(self) -> SlicedDatasets:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.operators.joins import lookup
 from threadlake.operators.ranking import greatest_per_key
-from threadlake.plans.lake import Lake
+from threadlake.plans.lake import BY_SLICE, RAW_MESSAGES, Lake
 from threadlake.runtime import filesystem
 from threadlake.runtime.scratch import stage
 from threadlake.schemas import SLICE_KEY
@@ -21,8 +20,9 @@ def land(files: DataFrame, lake: Lake) -> None:
 
     What to store is decided without reading contents, from the log of the files' own months. Only
     slices with such a file are rewritten, and they keep their other files, so `files` may be just
-    the new deliveries.
+    the new deliveries. A packed raw zone has their whole months rewritten.
     """
+    lake.raw_folders.finish()
     offered = files.select(*lake.delivery_log.schema.names)
     is_first = not filesystem.exists(lake.spark, lake.delivery_log.path)
     logged = lake.delivery_log.read_partitions([] if is_first else _months(offered))
@@ -32,28 +32,38 @@ def land(files: DataFrame, lake: Lake) -> None:
     latest = greatest_per_key(seen, [*SLICE_KEY, "path"], ["delivered_at", "file_id", "landed"])
     changes = stage(latest.where(~F.col("landed")))
     if not changes.isEmpty():
-        columns = lake.raw_messages.schema.names
-        arriving = pick(files, changes).select(*columns)
-        staying = stored_files(lake, changes).join(changes, "path", "anti")
-        lake.raw_messages.replace_partitions(arriving.unionByName(staying))
+        _store(files, changes, lake)
     # The log is written last: a landing that stops early is simply done again.
     unseen = offered.join(logged, list(DELIVERY_KEY), "anti")
     if is_first or not unseen.isEmpty():
         lake.delivery_log.append(unseen)
 
 
+def _store(files: DataFrame, changes: DataFrame, lake: Lake) -> None:
+    """Rewrite the folders that `changes` touch, with those of the `files` in place of the old."""
+    raw = lake.raw_messages
+    arriving = pick(files, changes).select(*raw.schema.names)
+    if raw.partition_by == BY_SLICE:
+        stored = stored_files(lake, changes)
+    else:
+        stored = raw.read_partitions(_months(changes))
+    whole = arriving.unionByName(stored.join(changes, "path", "anti"))
+    lake.raw_folders.replace({RAW_MESSAGES: whole.hint("rebalance", *raw.partition_by)})
+
+
 def stored_files(lake: Lake, slices: DataFrame) -> DataFrame:
     """The raw files of the slices named in `slices`; there are at most 31 in each.
 
     Only the folders of their months are listed, and only those of their channels are opened.
     """
+    lake.raw_folders.require_settled()
     if not filesystem.exists(lake.spark, lake.raw_messages.path):
         return lake.raw_messages.read()
     slices = stage(slices.select(*SLICE_KEY).distinct())
     months = _months(slices)
     # Spark prunes partitions by the other side of a join only if that side has a filter.
     wanted = slices.where(F.col("month").isin(months))
-    return lookup(lake.raw_messages.read_partitions(months), wanted, SLICE_KEY, "left_semi")
+    return lake.raw_messages.read_partitions(months).join(wanted, list(SLICE_KEY), "semi")
 
 
 def _months(rows: DataFrame) -> list[str]:
@@ -62,6 +72,7 @@ def _months(rows: DataFrame) -> list[str]:
 
 def manifest(lake: Lake) -> DataFrame:
     """Size and checksum of every stored file, and how often its path was delivered."""
+    lake.raw_folders.require_settled()
     deliveries = lake.delivery_log.read().groupBy("path").agg(F.count("*").alias("deliveries"))
     stored = lake.raw_messages.read().select(
         *SLICE_KEY,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlake.queries.workspace import columns_first
+from threadlake.queries.workspace import columns_first, new_lake
 from threadlake.runtime.scratch import new_folder
 from threadlake.sources.export import Export
 from threadlake.streaming.base import StreamJob
@@ -18,7 +18,7 @@ from threadlake.streaming.threads import ReplyMatches, UnansweredRoots
 
 def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load day files into the four message datasets as they come, and return the messages."""
-    job = FileIngest(spark, new_folder(spark, "file_ingest"))
+    job = FileIngest(spark, new_lake(spark).packed().root)
     messages = replay(job, Export(spark, folder).path("message_files"))
     return columns_first(messages, "channel_name", "file_date")
 

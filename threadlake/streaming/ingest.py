@@ -21,6 +21,7 @@ class FileIngest(StreamJob):
     """
 
     source_schema = DELIVERY
+    has_narrow_rows = False
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from threadlake.runtime import filesystem
 from threadlake.runtime.scratch import stage_files
 from threadlake.runtime.session import settings
-from threadlake.runtime.sizing import partitions_for
+from threadlake.runtime.sizing import partitions_for, shuffle_partitions
 from threadlake.streaming.base import StreamJob
 
 
@@ -27,8 +27,10 @@ def replay(job: StreamJob, archive: str, batches: int = 3) -> DataFrame:
         archive = stage_files(table.drop(*job.unused_columns), math.ceil(rows / batches / tasks))
         table = spark.read.schema(job.source_schema).parquet(archive)
     files_per_batch = math.ceil(filesystem.count_input_files(table) / batches)
-    # A stream keeps the number of state partitions that it first starts with.
-    with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+    # A stream keeps the number of state partitions that it first starts with. Where a row is a
+    # whole file, the number of rows says too little about the work to choose that number by.
+    partitions = tasks if job.has_narrow_rows else max(tasks, shuffle_partitions(spark))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         query = job.start(archive, f"{job.target}/checkpoint", files_per_batch)
     try:
         query.awaitTermination()
