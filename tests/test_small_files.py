@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -36,3 +37,15 @@ def test_a_failed_write_shows_no_folder(spark, tmp_path):
     with pytest.raises(PySparkException, match="U1"):
         Dataset(spark, f"{tmp_path}/rows", MESSAGE_RECORD, FOLDERS).replace(rows)
     assert not list(tmp_path.iterdir())
+
+
+def test_only_a_file_of_many_rows_pays_for_dictionaries_and_page_indexes(spark, tmp_path):
+    rows = [record(channel_name="few")] * 3 + [record(channel_name="many")] * 1_500
+    dataset = Dataset(spark, f"{tmp_path}/rows", MESSAGE_RECORD, FOLDERS)
+    dataset.replace(frame(spark, MESSAGE_RECORD, rows))
+
+    footers = (pq.read_metadata(f"{dataset.path}/{file}") for file in data_files(dataset.path))
+    texts = [footer.row_group(0).column(footer.schema.names.index("text")) for footer in footers]
+    extras = {text.num_values: (text.has_dictionary_page, text.has_offset_index) for text in texts}
+    assert extras == {3: (False, False), 1_500: (True, True)}
+    assert all(text.statistics.has_min_max for text in texts)

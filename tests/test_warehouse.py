@@ -6,6 +6,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import (
@@ -130,6 +131,20 @@ def test_a_new_clustered_table_starts_no_process_for_each_file(spark, lake, data
     assert written_by_arrow(f"{lake.root}/clean/{warehouse.CLUSTERED_TABLE}")
 
 
+def test_a_rerun_of_the_clustered_table_is_as_quick_and_shows_only_if_whole(spark, lake, database):
+    records = frame(spark, MESSAGE_RECORD, JANUARY)
+    table = warehouse.publish_clustered(records, lake, database)
+    failing = records.withColumn("text", F.raise_error(F.col("user")).cast("string"))
+    with pytest.raises(PySparkException, match="U1"):
+        warehouse.publish_clustered(failing, lake, database)
+    assert table.count() == len(JANUARY)
+
+    table = warehouse.publish_clustered(frame(spark, MESSAGE_RECORD, [record()]), lake, database)
+    assert_same(table.select("channel_name"), [("general",)])
+    assert spark.sql(f"SHOW PARTITIONS {database}.{warehouse.CLUSTERED_TABLE}").count() == 1
+    assert written_by_arrow(f"{lake.root}/clean/{warehouse.CLUSTERED_TABLE}")
+
+
 def test_a_table_grows_columns_and_refuses_a_conflicting_type(spark, tmp_path, database):
     catalog.create_database(spark, database, str(tmp_path / "warehouse"))
     table, path = f"{database}.messages", str(tmp_path / "messages")
