@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.builders import delivery, frame, message, write_export
+from tests.compare import assert_same
 from threadlake.plans import dashboard
 from threadlake.plans.load_messages import load_months
 from threadlake.plans.reconciliation import reconcile
 from threadlake.queries.charts import export_to_dashboard
+from threadlake.queries.loads import requested_slices_load
 from threadlake.runtime.session import settings
 from threadlake.schemas import DELIVERY
 from threadlake.sinks.datasets import Dataset
@@ -39,3 +41,15 @@ def test_a_task_of_the_dashboard_reads_many_small_files(spark, tmp_path, monkeyp
     with settings(spark, splits):
         export_to_dashboard(spark, write_export(tmp_path, {"message_files": files}))
     assert tasks == [1]
+
+
+def test_a_task_reads_many_requested_slices_whenever_the_result_is_used(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    names = [f"c{number}" for number in range(4 * cores)]
+    files = [delivery(n, f"{name}/2021-01-01.json", [message()]) for n, name in enumerate(names)]
+    requests = [(n, name, "2021-01-15") for n, name in enumerate(names[1:])]
+    export = write_export(tmp_path, {"message_files": files, "load_requests": requests})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        roots = requested_slices_load(spark, export)
+        assert roots.rdd.getNumPartitions() == cores
+    assert_same(roots.select("channel_name"), zip(names[1:]))

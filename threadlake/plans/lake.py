@@ -29,7 +29,7 @@ from threadlake.schemas import (
     schema_of,
     subset,
 )
-from threadlake.sinks.datasets import Dataset
+from threadlake.sinks.datasets import Dataset, in_full_tasks
 from threadlake.sinks.packed import PackedDatasets
 from threadlake.sinks.slices import SlicedDatasets
 
@@ -150,6 +150,7 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a clean dataset. Message datasets cannot be read during a commit."""
-        if name in MESSAGE_DATASETS:
-            self.message_datasets.require_settled()
-        return self.clean(name).read()
+        if name not in MESSAGE_DATASETS:
+            return self.clean(name).read()
+        self.message_datasets.require_settled()
+        return in_full_tasks(self.clean(name).read())

@@ -25,7 +25,7 @@ from threadlake.plans import raw_zone
 from threadlake.plans.lake import Lake
 from threadlake.plans.validation import quarantine
 from threadlake.runtime import filesystem
-from threadlake.runtime.scratch import checkpoint
+from threadlake.runtime.scratch import checkpoint, stage
 from threadlake.runtime.session import cached, concurrently
 from threadlake.schemas import SLICE_KEY
 from threadlake.sinks.datasets import many_folders, save
@@ -59,7 +59,7 @@ def load_requests(requests: DataFrame, deliveries: DataFrame, lake: Lake) -> Dat
     if invalid := decisions.where(F.col("decision") == coverage.INVALID).count():
         log.warning("%d invalid load requests, see %s/logs/requests", invalid, lake.root)
     wanted = decisions.where(F.col("decision") == coverage.LOAD).select(*SLICE_KEY).distinct()
-    load_files(lookup(day_files(deliveries), wanted, SLICE_KEY, "left_semi"), lake)
+    load_files(lookup(day_files(deliveries), stage(wanted), SLICE_KEY, "left_semi"), lake)
     return decisions
 
 

@@ -15,7 +15,9 @@ from threadlake.sources.day_files import DELIVERY_KEY
 
 def quarantine(parsed: DataFrame, lake: Lake) -> None:
     """Keep the damaged files and rejected records among parsed files, each of them once."""
-    damaged, rejected = quality.damaged_files(parsed), quality.rejected_records(parsed)
+    # Both are rare as a rule, and not worth a file for each task that parsed.
+    damaged = quality.damaged_files(parsed).hint("rebalance")
+    rejected = quality.rejected_records(parsed).hint("rebalance")
     concurrently(
         lake.spark,
         [
