@@ -16,7 +16,10 @@ from threadlake.operators.erasure import erase_messages
 from threadlake.plans.erasure import Archive
 from threadlake.plans.load_messages import load_months
 from threadlake.plans.reconciliation import reconcile
+from threadlake.runtime import filesystem
+from threadlake.runtime.metering import metered
 from threadlake.runtime.scratch import stage
+from threadlake.runtime.session import settings
 from threadlake.schemas import DELIVERY, MESSAGE_RECORD, USER
 from threadlake.sinks.datasets import Dataset
 from threadlake.sources.deliveries import read_deliveries
@@ -93,3 +96,64 @@ def test_an_erasure_shuffles_no_message_that_it_leaves_alone(spark, without_broa
     assert usage_of(spark, lambda: erased).shuffled_bytes < 100_000
     kept = [(f"U{n}", "erased" if n == 6 else f"U{n + 1}") for n in range(1000) if n != 7]
     assert_same(erased.select("user", "parent_user_id"), kept)
+
+
+def _archive(spark, folder: Path, records: list[dict]) -> Archive:
+    """An archive of these records, in several files, in which the account GONE is closed."""
+    archive = Archive(spark, str(folder / "archive"))
+    users = frame(spark, USER, [{"id": "GONE", "deleted": True}, {"id": "U1", "deleted": False}])
+    archive.store(frame(spark, MESSAGE_RECORD, records).repartition(3), users)
+    return archive
+
+
+def test_an_erasure_reads_the_messages_only_to_search_and_to_rewrite_them(spark, tmp_path):
+    records = [record(user=f"U{n}") for n in range(1000)] + [record(user="GONE")]
+    archive = _archive(spark, tmp_path, records)
+    assert metered(spark, archive.erase_closed_accounts).input_rows < 2.1 * len(records)
+    assert archive.read("messages").count() == 1000
+
+
+@pytest.mark.parametrize("moves", range(7))
+def test_an_erasure_that_stops_between_two_moves_loses_nothing(spark, tmp_path, monkeypatch, moves):
+    archive = _archive(spark, tmp_path, [record(text=f"{n} <@GONE>") for n in range(30)])
+    move, allowed = filesystem.move, iter(range(moves))
+
+    def move_until_the_outage(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("made-up outage")
+        move(*arguments)
+
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="outage"):
+        outage.setattr(filesystem, "move", move_until_the_outage)
+        archive.erase_closed_accounts()
+    archive.erase_closed_accounts()
+
+    assert_same(archive.read("messages").select("text"), [(f"{n} <@erased>",) for n in range(30)])
+    assert_same(archive.read("users").select("id"), [("U1",)])
+    stored = (pq.read_table(f"{archive.root}/{file}") for file in data_files(archive.root))
+    assert not any("GONE" in str(table.to_pylist()) for table in stored)
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_an_erasure_keeps_nulls_and_repeats(spark, monkeypatch, broadcast_limit, colliding):
+    if colliding:
+        digest = F.xxhash64
+        monkeypatch.setattr(F, "xxhash64", lambda *columns: digest(*columns) % 1)
+
+    def staying(name: str) -> list[dict]:
+        reactions = [None, {"name": "up"}, reaction("up"), reaction(None, name, None, name, "U2")]
+        return 2 * [
+            record(user=None, text=None),
+            record(user=None, parent_user_id=name, text="", reactions=[]),
+            record(parent_user_id="U2", text="<@gone> <@> <@GONE", reactions=reactions),
+            record(user="", text=f"<@{name}><@U2|GONE><@{name}>"),
+        ]
+
+    records = stage(frame(spark, MESSAGE_RECORD, [*staying("GONE"), record(user="LEFT")]))
+    closed = stage(frame(spark, "id string", zip(["GONE", "GONE", "LEFT", None])))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        expected = frame(spark, MESSAGE_RECORD, staying("erased"))
+        assert_same(erase_messages(records, closed), expected)
+        assert_same(erase_messages(records, closed.limit(0)), records)
+        assert erase_messages(records.limit(0), closed).isEmpty()

closed_accounts_erasure: drop the needless intermediate copies

Symptom: An erasure wrote out and read back far more than it changed, although few messages name a closed account.
Evidence: On 1,000,000 messages it shuffled and stored all 345,650 groups of named ids and read them twice to keep 46,293, then read and wrote the 956,191 erased messages again to put them in place.
Fix: Keep only closed ids before grouping, under a 64-bit key whose collisions are harmless, and move the finished files into the emptied tables. A stopped run still resumes at any point.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1061 -> 684 s, shuffle 0.78 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 4.06 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 84 -> 52 MB; at 6 GB of input CPU 4316 -> 2869 s, shuffle 5.27 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 42.03 -> 32.31 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 168 -> 42 MB; with hot keys, at 1 GB of input CPU 1097 -> 666 s, shuffle 0.81 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 4.07 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 117 -> 53 MB.

@@ -32,20 +32,20 @@ def erase_messages(records: DataFrame, closed: DataFrame) -> DataFrame:
     That is as the owner of their thread, as a reactor or in a mention. Lists keep their order and
     length, so replies stay replies and reaction counts hold. Erasing again changes nothing.
     """
-    named = F.array_compact(
-        F.concat(
-            F.array("user", "parent_user_id"),
-            F.coalesce(reactors(), F.array()),
-            F.coalesce(F.regexp_extract_all("text", F.lit(_MENTION), 1), F.array()),
-        )
+    text = F.col("text")
+    mentioned = F.when(text.contains("<@"), F.regexp_extract_all(text, F.lit(_MENTION), 1))
+    named = F.concat(
+        F.array("user", "parent_user_id"),
+        F.coalesce(reactors(), F.array()),
+        F.coalesce(mentioned, F.array()),
     )
     # Records that name the same ids share one entry, so the records themselves are joined once.
+    # If two hashes collide, a record merely meets further closed ids, which it does not name.
     cast = records.withColumn("named", F.sort_array(F.array_distinct(named)))
-    cast = cast.withColumn("cast", F.unhex(F.sha2(F.to_json("named"), 256)))
-    casts = stage(cast.groupBy("cast", "named").count())
-    ids = lookup(casts.select("cast", F.explode("named").alias("id")), closed, "id", "left_semi")
-    affected = stage(ids.groupBy("cast").agg(F.collect_list("id").alias("closed")))
-    if fits_broadcast(affected):
+    cast = cast.withColumn("cast", F.xxhash64("named"))
+    casts = stage(_affected_casts(cast, closed))
+    affected = casts.drop("count")
+    if fits_broadcast(casts):
         return _erased(lookup(cast, affected, "cast")).select(*records.columns)
 
     # Most records name no closed id and pass without a shuffle. A merge join would sort the others.
@@ -56,6 +56,18 @@ def erase_messages(records: DataFrame, closed: DataFrame) -> DataFrame:
     return _erased(marked).select(*records.columns).union(others.select(*records.columns))
 
 
+def _affected_casts(records: DataFrame, closed: DataFrame) -> DataFrame:
+    """Each `cast` that names `closed` ids, with a list of those and the `count` of its records."""
+    # Before a plain explode, Spark would build every list a second time to skip the empty ones.
+    ids = records.select("cast", F.explode_outer("named").alias("id"))
+    if not fits_broadcast(closed):
+        # This lookup reads its rows twice and shuffles them, so it gets only the likely ones.
+        ids = stage(may_match(ids.dropna(), closed, ["id"]).where("may_match").drop("may_match"))
+    found, listed = lookup(ids, closed, "id", "left_semi"), F.collect_set("id")
+    count = F.count("*") / F.size(listed)
+    return found.groupBy("cast").agg(listed.alias("closed"), count.alias("count"))
+
+
 def _erased(marked: DataFrame) -> DataFrame:
     """Erase from each record the ids in its `closed` list."""
 

@@ -36,8 +36,8 @@ class Archive:
     def erase_closed_accounts(self) -> None:
         """Rewrite both tables without the accounts that the users table shows as closed.
 
-        The erased tables are first completed under `pending/`, and only then written over the
-        stored ones. A run that stops at any point can therefore be started again.
+        The erased tables are first completed under `pending/`. Only then are the stored ones
+        emptied and the new files moved in. A run that stops at any point can be started again.
         """
         self._finish()
         with scratch.scope(self.spark):
@@ -45,17 +45,28 @@ class Archive:
             messages = erase_messages(self.read("messages"), closed)
             users = erase_users(self.read("users"), closed)
             self._write({"messages": messages, "users": users}, "pending/")
-        # There is one marker, whose name tells whether the pending tables are complete.
+        # There is one marker, whose name tells how far the pending tables have come.
         filesystem.touch(self.spark, self._marker("IDLE"))
         filesystem.move(self.spark, self._marker("IDLE"), self._marker("READY"))
         self._finish()
 
     def _finish(self) -> None:
         if filesystem.exists(self.spark, self._marker("READY")):
-            self._write({name: self._table(name, "pending/").read() for name in _SCHEMAS})
-            filesystem.move(self.spark, self._marker("READY"), self._marker("IDLE"))
             nothing = {name: empty_frame(self.spark, schema) for name, schema in _SCHEMAS.items()}
-            self._write(nothing, "pending/")
+            self._write(nothing)
+            filesystem.move(self.spark, self._marker("READY"), self._marker("EMPTIED"))
+        if filesystem.exists(self.spark, self._marker("EMPTIED")):
+            for name in _SCHEMAS:
+                self._move_in(name)
+            filesystem.move(self.spark, self._marker("EMPTIED"), self._marker("IDLE"))
+
+    def _move_in(self, name: str) -> None:
+        pending, stored = self._table(name, "pending/").path, self._table(name).path
+        present = set(filesystem.names(self.spark, stored))
+        for file in filesystem.names(self.spark, pending):
+            if file not in present:
+                filesystem.move(self.spark, f"{pending}/{file}", f"{stored}/{file}")
+        self.spark.catalog.refreshByPath(stored)
 
     def _marker(self, state: str) -> str:
         return f"{self.root}/pending/_{state}"
