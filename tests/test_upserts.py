@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, data_files, day, delivery, frame, reaction, record
 from tests.compare import assert_same
+from tests.metrics import usage_of
 from threadlake.plans import upserts
 from threadlake.runtime import filesystem
+from threadlake.runtime.metering import metered
+from threadlake.runtime.scratch import stage
 from threadlake.schemas import DELIVERY, INT, MESSAGE_RECORD, USER, schema_of
 from threadlake.sinks.versioned import REMOVED, VersionedTable
 
@@ -52,6 +55,62 @@ def test_a_merge_that_stops_leaves_the_earlier_table(spark, lake, monkeypatch):
     assert upserts.latest_messages(lake).read().count() == 3
 
 
+def test_a_merge_reads_its_records_once(spark, lake):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    for rows in (EARLIER, LATER):
+        records = frame(spark, MESSAGE_RECORD, rows)
+        upserts.merge_messages(records.mapInArrow(counting, MESSAGE_RECORD), lake)
+    assert rows_read.value == len(EARLIER + LATER)
+
+
+def test_messages_of_a_new_month_are_merged_and_read_without_a_join(
+    spark, lake, without_broadcasts
+):
+    # Long texts that no codec can shorten.
+    noise = F.concat(*(F.sha2(F.concat_ws(":", "ts", F.lit(part)), 512) for part in range(20)))
+
+    def merge(first_day: int) -> int:
+        rows = [record(ts=at(first_day * 86_400 + second)) for second in range(200)]
+        records = stage(frame(spark, MESSAGE_RECORD, rows).withColumn("text", noise))
+        return metered(spark, lambda: upserts.merge_messages(records, lake)).shuffled_bytes
+
+    first, second = merge(0), merge(60)
+    assert second < 1.1 * first
+    table = upserts.latest_messages(lake)
+    assert usage_of(spark, table.read).shuffled_bytes == 0
+    assert table.read().count() == 400
+
+
+def test_merges_keep_nulls_thin_out_repeats_and_pass_over_empty_exports(spark, lake):
+    bare = record(text=None, user=None, exported_at=None)
+    untimed = [
+        record(ts=None, text=None),
+        record(ts=None, text=None, reactions=[]),
+        record(ts="", reactions=[None, reaction("up", None)]),
+        record(ts="", type=None),
+    ]
+    nameless, spring = record(channel_name=None), record(ts=at(100 * 86_400), text=None)
+    first = [bare, nameless, *untimed[:3]] * 2
+    second = [bare | {"text": ""}, nameless, spring, *untimed[1:]] * 2
+    for rows in (first, [], second, [record(ts=None, subtype="channel_join"), spring]):
+        upserts.merge_messages(frame(spark, MESSAGE_RECORD, rows), lake)
+
+    table = upserts.latest_messages(lake)
+    # A null channel matches no stored row, so each merge that offers it adds it.
+    expected = [("general", at(0), ""), ("general", spring["ts"], None)]
+    expected += [(None, at(0), "hello")] * 2
+    assert_same(table.read().select("channel_name", "ts", "text"), expected)
+    assert len(filesystem.names(spark, table.path)) == table.next_version() == 2
+    set_aside = upserts.untimed_messages(lake).read().drop("digest")
+    assert_same(set_aside, frame(spark, MESSAGE_RECORD, untimed))
+
+
 def test_an_incoming_user_wins_unless_the_record_is_older(spark, lake):
     def users(name: str, **updated: int | None) -> list[dict]:
         return [{"id": key, "name": name, "updated": time} for key, time in updated.items()]
@@ -91,3 +150,20 @@ def test_a_versioned_table_follows_a_dictionary_through_changes_and_folds(spark,
     still_read = {file.rpartition("/")[0].rpartition("/")[2] for file in table.read().inputFiles()}
     superseded = {folder.rpartition("/")[2] for folder in table.superseded_folders()}
     assert len(still_read) == 3 and superseded and not still_read & superseded
+
+
+def test_a_bucket_of_one_version_hides_its_removals_and_shows_its_null_keys(spark, tmp_path):
+    schema = schema_of(key=INT, value=INT)
+    table = VersionedTable(spark, str(tmp_path), schema, ("key",), "key div 4")
+    versions = [
+        [(-4, 0, False), (0, 0, False), (1, 0, False), (None, 0, False)],
+        [(1, 1, False), (4, 1, False), (5, 1, True)],
+        [],
+    ]
+    for version, changes in enumerate(versions):
+        table.commit(version, frame(spark, f"key int, value int, {REMOVED} boolean", changes))
+
+    assert_same(table.read(), [(-4, 0), (0, 0), (1, 1), (4, 1), (None, 0)])
+    offered = frame(spark, "key int", zip([-4, 1, 4, None]))
+    assert_same(offered.where(table.may_hold()), offered)
+    assert_same(table.read(buckets=range(2)), [(0, 0), (1, 1), (4, 1)])

messages_upsert: stop passing over the same messages again

Symptom: Each merge scanned its export twice, and messages that nothing could supersede were shuffled again to merge and to read them.
Evidence: On 1,000,000 records, four scans read 2,250,002 input rows. The second merge reshuffled 79 MB after a checkpoint, and reading the table shuffled 180 MB to settle 496 superseded rows.
Fix: One scan feeds table and quarantine, and its grouping runs on into the join and the write. Only time buckets that several versions share are joined. A merge without changes still leaves no version.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 765 -> 617 s, shuffle 7.05 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.52 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3058 -> 2276 s, shuffle 42.39 -> 25.06 GB, spill 0.00 -> 0.00 GB, read 21.38 -> 15.56 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 838 -> 613 s, shuffle 7.07 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.53 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -70,14 +70,19 @@ def merge_messages(records: DataFrame, lake: Lake) -> None:
     The outcome does not depend on how the records are cut into merges, or on their order.
     """
     messages = without_notices(records).select(*MESSAGE_RECORD.names)
-    timed = messages.where(is_epoch("ts")).withColumn("listed_reactions", reaction_count())
-    offered = greatest_per_key(timed, _MESSAGE_KEY, _MESSAGE_ORDER)
+    whole = F.when(~is_epoch("ts"), F.struct(*MESSAGE_RECORD.names))
+    messages = messages.withColumns({"listed_reactions": reaction_count(), "untimed": whole})
+    # One scan serves table and quarantine. A checkpoint forgets how its rows are partitioned, so it
+    # comes before the grouping, whose shuffle then also serves the join with the stored rows.
+    arrived = checkpoint(messages.select(*_MESSAGE_KEY, *_MESSAGE_ORDER, "untimed"))
+    offered = greatest_per_key(arrived.where(F.isnull("untimed")), _MESSAGE_KEY, _MESSAGE_ORDER)
     is_later = F.col("offered") > F.col("stored")
-    untimed = messages.where(~is_epoch("ts")).distinct().withColumn("digest", row_digest())
+    untimed = arrived.where(F.isnotnull("untimed")).select("untimed.*")
+    untimed = untimed.distinct().withColumn("digest", row_digest())
     concurrently(
         lake.spark,
         [
-            lambda: _merge(latest_messages(lake), offered, is_later),
+            lambda: _merge(latest_messages(lake), offered, is_later, checkpointed=True),
             lambda: untimed_messages(lake).append_new(untimed, ["digest"]),
         ],
     )
@@ -109,23 +114,27 @@ def _updated(record: str) -> Column:
     return F.struct(f"{record}.updated")
 
 
-def _merge(table: VersionedTable, offered: DataFrame, wins: Column) -> None:
+def _merge(
+    table: VersionedTable, offered: DataFrame, wins: Column, checkpointed: bool = False
+) -> None:
     """Commit the offered rows that are new, or that differ from the stored row and win over it.
 
     `wins` compares the structs `offered` and `stored`, which hold the columns outside the key.
+    Pass `checkpointed` if the offered rows derive from a checkpoint and need none of their own.
     """
     version, key = table.next_version(), list(table.key)
     if version == 0:
         table.commit(version, offered)
         return
-    offered = checkpoint(offered)
+    if not checkpointed:
+        offered = checkpoint(offered)
     values = F.struct(*(name for name in table.schema.names if name not in key))
-    stored = table.matching(offered.select(*key)).select(*key, values.alias("stored"))
-    changes = checkpoint(
+    contested = offered.select(*key).where(table.may_hold())
+    stored = table.matching(contested).select(*key, values.alias("stored"))
+    changes = (
         offered.select(*key, values.alias("offered"))
         .join(stored, key, "left")
         .where(F.col("stored").isNull() | ((F.col("offered") != F.col("stored")) & wins))
         .select(*key, "offered.*")
     )
-    if not changes.isEmpty():
-        table.commit(version, changes)
+    table.commit(version, changes, skip_empty=True)

@@ -9,11 +9,12 @@ repeats a batch finds its version done. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Container
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,7 @@ REMOVED = "_removed"
 
 _VERSION = "_version"
 _BUCKET = "bucket"
+_NULL_BUCKET = "__HIVE_DEFAULT_PARTITION__"
 _MARKER = "_COMMITTED"
 
 
@@ -62,31 +64,53 @@ class VersionedTable:
 
     def read(self, before: int | None = None, buckets: Container[int] | None = None) -> DataFrame:
         """The rows of some `buckets` or all, as they are now or were `before` a version."""
-        return self._visible(self._changes(before, buckets))
+        live = self._live(before)
+        if not (self.key and self.bucket_by) or len(live) < 2:
+            return self._visible(self._changes(live, buckets))
+        # Nothing can supersede a row in a bucket that only one folder has, so it needs no join.
+        folders = Counter(bucket for folder in live for bucket in self._buckets(folder.path))
+        chosen = {bucket for bucket in folders if buckets is None or bucket in buckets}
+        changed = {bucket for bucket in chosen if folders[bucket] > 1}
+        settled = self._visible([self._scan(live, chosen - changed)])
+        return settled.unionByName(self._visible(self._changes(live, changed)))
+
+    def may_hold(self) -> Column:
+        """A test that is true for every row with a stored key, and false in all new buckets."""
+        if not self.bucket_by:
+            return F.lit(True)
+        stored = {bucket for folder in self._live() for bucket in self._buckets(folder.path)}
+        return F.coalesce(F.expr(self.bucket_by).isin(stored), F.lit(True))
 
     def matching(self, values: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that agree with a row of `values`, read from just the buckets of those values.
 
         The columns of `values` are part of the key, if there is one, and decide the bucket.
         """
-        buckets = None
-        if self.bucket_by and self._live(before):
+        live, buckets = self._live(before), None
+        if self.bucket_by and live:
             buckets = {
                 bucket for (bucket,) in values.selectExpr(self.bucket_by).distinct().collect()
             }
-        changes = self._changes(before, buckets)
+        changes = self._changes(live, buckets)
         # Any number of rows can share a part of the key, but only a few the whole of it.
         join = DataFrame.join if set(values.columns) == set(self.key) else lookup
         wanted = values.distinct()
         return self._visible([join(part, wanted, wanted.columns, "left_semi") for part in changes])
 
-    def commit(self, version: int, rows: DataFrame) -> None:
-        """Store `rows` as that version, unless it exists. Rows with `REMOVED` set remove a key."""
+    def commit(self, version: int, rows: DataFrame, skip_empty: bool = False) -> None:
+        """Store `rows`, at most one per key, as that version, unless it exists.
+
+        Rows with `REMOVED` set remove a key. With `skip_empty`, no rows make no version.
+        """
         if version < self.next_version():
             return
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         changes = rows.withColumns({_VERSION: F.lit(version), REMOVED: removed})
-        self._write(version, version, changes)
+        folder = self._write(version, version, changes)
+        if skip_empty and self._is_empty(folder):
+            filesystem.remove_own(self.spark, folder.path)
+            return
+        self._mark(folder)
         span = 1
         while (version + 1) % (span * self.fold_every) == 0:
             span *= self.fold_every
@@ -99,7 +123,7 @@ class VersionedTable:
         if len(folders) > 1:
             rows = self._newest(self._scan(folders))
             kept = rows if since else rows.where(~F.col(REMOVED))
-            self._write(folders[0].first, folders[-1].last, kept)
+            self._mark(self._write(folders[0].first, folders[-1].last, kept))
 
     def superseded_folders(self) -> list[str]:
         """Folders that were folded into others and that only reads of past versions still use.
@@ -126,9 +150,20 @@ class VersionedTable:
                 live.append(folder)
         return live
 
-    def _changes(self, before: int | None, buckets: Container[int] | None) -> list[DataFrame]:
+    def _buckets(self, path: str) -> dict[int | None, str]:
+        """The path of each bucket that the folder at `path` has rows in."""
+        names = (name.partition("=") for name in filesystem.names(self.spark, path))
+        return {
+            None if value == _NULL_BUCKET else int(value): f"{path}/{column}={value}"
+            for column, _, value in names
+            if column == _BUCKET
+        }
+
+    def _is_empty(self, folder: _Folder) -> bool:
+        return not self._buckets(folder.path) if self.bucket_by else self._scan([folder]).isEmpty()
+
+    def _changes(self, live: list[_Folder], buckets: Container[int] | None) -> list[DataFrame]:
         """The stored rows. With a key, those of the oldest folder, usually most, come apart."""
-        live = self._live(before)
         parts = (live[:1], live[1:]) if self.key else (live,)
         return [self._scan(folders, buckets) for folders in parts if folders]
 
@@ -153,19 +188,15 @@ class VersionedTable:
     def _scan(self, folders: list[_Folder], buckets: Container[int] | None = None) -> DataFrame:
         paths = [folder.path for folder in folders]
         if buckets is not None:
-            paths = [
-                f"{path}/{name}"
-                for path in paths
-                for name in filesystem.names(self.spark, path)
-                if name.startswith(f"{_BUCKET}=") and int(name.partition("=")[2]) in buckets
-            ]
+            stored = (entry for path in paths for entry in self._buckets(path).items())
+            paths = [path for bucket, path in stored if bucket in buckets]
         if not paths:
             return empty_frame(self.spark, self._file_schema())
         with many_folders(self.spark):
             reader = self.spark.read.schema(self._file_schema())
             return reader.parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, first: int, last: int, changes: DataFrame) -> None:
+    def _write(self, first: int, last: int, changes: DataFrame) -> _Folder:
         folder = f"{self.path}/{first:010d}-{last:010d}-{uuid.uuid4().hex}"
         typed = conform(changes, self._file_schema())
         if self.bucket_by:
@@ -174,7 +205,10 @@ class VersionedTable:
                 filesystem.writer(dealt).partitionBy(_BUCKET).parquet(folder)
         else:
             filesystem.writer(typed).parquet(folder)
-        filesystem.touch(self.spark, f"{folder}/{_MARKER}")
+        return _Folder(first, last, folder)
+
+    def _mark(self, folder: _Folder) -> None:
+        filesystem.touch(self.spark, f"{folder.path}/{_MARKER}")
 
 
 def day_of(epoch_text: str) -> str:
