@@ -7,6 +7,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.builders import (
@@ -23,9 +24,11 @@ from tests.compare import assert_same
 from threadlake.plans import warehouse
 from threadlake.plans.evolution import IncompatibleSchema, load_evolving
 from threadlake.plans.load_messages import load_months
+from threadlake.runtime.metering import metered
 from threadlake.schemas import DELIVERY, MESSAGE_RECORD, SLICE, STRING, schema_of
 from threadlake.sinks import catalog
 from threadlake.sinks.datasets import Dataset
+from threadlake.sinks.slices import SlicedDatasets
 
 JANUARY = [
     record(channel_name="help-desk", reply_count=2, reactions=[reaction("up", "U2")]),
@@ -74,6 +77,59 @@ def test_a_packed_lake_has_no_file_per_channel_and_replaces_just_its_slices(spar
     )
 
 
+def test_the_datasets_are_written_from_a_cache_that_is_already_full(spark, lake, monkeypatch):
+    def cached_shares() -> dict[int, float]:
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {rdd.id(): rdd.numCachedPartitions() / rdd.numPartitions() for rdd in stored}
+
+    replace, earlier, shares, shuffled = SlicedDatasets.replace, cached_shares(), [], []
+
+    def watched(*arguments):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        shares.extend(share for rdd, share in cached_shares().items() if rdd not in earlier)
+        shuffled.append(metered(spark, lambda: replace(*arguments)).shuffled_bytes)
+
+    monkeypatch.setattr(SlicedDatasets, "replace", watched)
+    rows = [record(ts=at(n), file_date=date(2021, 1 + n % 12, 1)) for n in range(6000)]
+    warehouse.write_records(frame(spark, MESSAGE_RECORD, rows), lake.packed())
+    assert shares == [1] and shuffled == [0]
+    assert lake.read("root_messages").count() == len(rows)
+
+
+def test_only_the_reactions_are_opened_for_their_schema(spark, lake, database, monkeypatch):
+    rows = [*JANUARY, record(parent_user_id="U2")]
+    warehouse.write_records(frame(spark, MESSAGE_RECORD, rows), lake)
+    parquet, opened = DataFrameReader.parquet, []
+
+    def noting(reader, path):
+        opened.append(path)
+        return parquet(reader, path)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting)
+    warehouse.publish_message_tables(lake, database)
+    assert len(opened) == 1 and "/clean/reactions/" in opened[0]
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_the_tables_count_repeats_and_rows_full_of_nulls(spark, lake, database, copies):
+    rows = [
+        record(channel_name=None, ts=None, text=None, user=None, type=None, exported_at=None),
+        record(file_date=None, parent_user_id="U2", reply_count=1, reactions=[]),
+        record(ts="soon", reactions=[None, {"name": "up"}, reaction(None, None, "U2")]),
+        record(subtype="channel_join"),
+    ]
+    warehouse.write_records(frame(spark, MESSAGE_RECORD, rows * copies), lake.packed())
+    warehouse.publish_message_tables(lake, database)
+    midnight = "2021-01-01 00:00:00"
+    expected = [
+        ("root_messages", "", 2, None, None, None),
+        ("root_messages", "general", 2, None, None, None),
+        ("thread_replies", "general", 2, midnight, midnight, 2.0),
+        ("reactions", "general", 4, None, None, None),
+    ]
+    assert_same(warehouse.table_contents(spark, database), expected if copies else [])
+
+
 def test_a_lake_with_channel_folders_cannot_be_packed(spark, lake):
     warehouse.write_records(frame(spark, MESSAGE_RECORD, JANUARY), lake)
     with pytest.raises(ValueError, match="folder per channel"):

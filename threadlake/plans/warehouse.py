@@ -34,6 +34,9 @@ def write_records(records: DataFrame, lake: Lake) -> None:
     folders = lake.clean("messages").partition_by
     arranged = with_month(without_notices(records)).hint("rebalance", *folders)
     with many_folders(lake.spark), cached(arranged):
+        # Adaptive execution fills a whole cache before it gives one row. Unless that happens first,
+        # each write sets out to fill it, and computes or fetches the same blocks again.
+        arranged.select("month").first()
         datasets = {name: DATASET_BUILDERS[name](arranged, "month") for name in names}
         lake.message_datasets.replace(datasets)
 
@@ -53,10 +56,11 @@ def publish_message_tables(lake: Lake, database: str) -> None:
     _create_database(lake, database)
 
     def publish_table(name: str) -> None:
-        declared = lake.clean(name)
-        found = Dataset.discover(lake.spark, declared.path) or declared
+        declared, known = lake.clean(name), None
         if name != "reactions":
-            found = replace(found, schema=schema_of(declared.schema, reply_count=DOUBLE))
+            known = schema_of(declared.schema, reply_count=DOUBLE)
+            declared = replace(declared, schema=known)
+        found = Dataset.discover(lake.spark, declared.path, known) or declared
         catalog.declare(catalog.table_name(database, name), found)
 
     concurrently(lake.spark, [partial(publish_table, name) for name in MESSAGE_TABLES])

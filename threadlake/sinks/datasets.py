@@ -67,15 +67,22 @@ class Dataset:
     cluster_by: tuple[str, ...] = ()
 
     @classmethod
-    def discover(cls, spark: SparkSession, path: str) -> Dataset | None:
-        """The dataset that the files at `path` form, or None if there are none."""
+    def discover(
+        cls, spark: SparkSession, path: str, schema: StructType | None = None
+    ) -> Dataset | None:
+        """The dataset that the files at `path` form, or None if there are none.
+
+        Given its `schema`, only the partition columns are looked up and no file is opened.
+        """
         folder, partition_by = path, []
         while children := filesystem.glob(spark, f"{folder}/*=*"):
             folder = children[-1]
             partition_by.append(folder.rpartition("/")[2].partition("=")[0])
         if not filesystem.glob(spark, f"{folder}/*.parquet"):
             return None
-        schema = schema_of(spark.read.parquet(folder).schema, **dict.fromkeys(partition_by, STRING))
+        if schema is None:
+            in_files = spark.read.parquet(folder).schema
+            schema = schema_of(in_files, **dict.fromkeys(partition_by, STRING))
         return cls(spark, path, schema, tuple(partition_by))
 
     def read(self) -> DataFrame:
