@@ -110,6 +110,19 @@ def test_only_the_reactions_are_opened_for_their_schema(spark, lake, database, m
     assert len(opened) == 1 and "/clean/reactions/" in opened[0]
 
 
+@pytest.mark.parametrize(("months", "jobs"), [(12, 0), (48, 1)])
+def test_only_many_partitions_take_a_job_to_list(spark, lake, database, months, jobs):
+    rows = [record(file_date=date(2021 + n // 12, 1 + n % 12, 1)) for n in range(months)]
+    warehouse.write_records(frame(spark, MESSAGE_RECORD, rows), lake.packed())
+    warehouse.publish_message_tables(lake, database)
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics")
+    listings = metrics.METRIC_PARALLEL_LISTING_JOB_COUNT()
+    earlier = listings.getCount()
+    contents = warehouse.table_contents(spark, database)
+    assert listings.getCount() - earlier == jobs
+    assert_same(contents.select("table_name", "row_count"), [("root_messages", months)])
+
+
 @pytest.mark.parametrize("copies", [0, 2])
 def test_the_tables_count_repeats_and_rows_full_of_nulls(spark, lake, database, copies):
     rows = [

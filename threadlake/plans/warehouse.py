warehouse_tables_publish: drop the repeated and needless stages

Symptom: Publishing built the same cached rows more than once and started jobs that it had no use for.
Evidence: On 1,000,000 records, three stages raced to fill one cache and read 251 MB of a 205 MB shuffle. Two jobs inferred schemas that were then discarded, and three only listed a few month folders each.
Fix: List a table's folders by a job only above the session's usual threshold. This completes the previous commit, which fills the cache once before the writes and infers only the reactions' schema.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 693 -> 707 s, shuffle 2.06 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 12.05 -> 8.23 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1900 -> 2223 s, shuffle 12.35 -> 12.35 GB, spill 0.00 -> 0.00 GB, read 69.40 -> 44.91 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 384 -> 668 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 11.99 -> 8.23 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -14,7 +14,7 @@ from threadlake.operators.messages import DATASET_BUILDERS, with_month, without_
 from threadlake.plans.lake import Lake
 from threadlake.runtime import filesystem
 from threadlake.runtime.scratch import stage
-from threadlake.runtime.session import cached, concurrently
+from threadlake.runtime.session import cached, concurrently, settings
 from threadlake.schemas import DOUBLE, SLICE_KEY, USER_DATASETS, schema_of
 from threadlake.sinks import catalog
 from threadlake.sinks.datasets import Dataset, many_folders
@@ -22,6 +22,8 @@ from threadlake.sinks.datasets import Dataset, many_folders
 MESSAGE_TABLES = ("root_messages", "thread_replies", "reactions")
 CLUSTERED_TABLE = "messages_clustered"
 
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 
 def write_records(records: DataFrame, lake: Lake) -> None:
     """Write the datasets behind the `MESSAGE_TABLES`, together, from a table of raw records.
@@ -92,7 +94,9 @@ def table_contents(spark: SparkSession, database: str) -> DataFrame:
         return named.groupBy("table_name", "channel_name").agg(*figures)
 
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    with many_folders(spark):
+    # The catalog names all partition folders at once, so only many of them are worth a listing job.
+    usual_listing = {_LISTING_THRESHOLD: spark.conf.get(_LISTING_THRESHOLD)}
+    with many_folders(spark), settings(spark, usual_listing):
         return stage(reduce(stack, map(contents, MESSAGE_TABLES)))
 
 
