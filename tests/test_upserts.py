@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from threadlake.plans import upserts
 from threadlake.runtime import filesystem
 from threadlake.runtime.metering import metered
 from threadlake.runtime.scratch import stage
+from threadlake.runtime.session import settings
 from threadlake.schemas import DELIVERY, INT, MESSAGE_RECORD, USER, schema_of
 from threadlake.sinks.versioned import REMOVED, VersionedTable
 
@@ -69,6 +71,19 @@ def test_a_merge_reads_its_records_once(spark, lake):
     assert rows_read.value == len(EARLIER + LATER)
 
 
+def test_a_first_export_is_shared_evenly_among_the_tasks(spark, lake, tmp_path):
+    noise, path = random.Random(0), str(tmp_path / "export.parquet")
+    rows = [record(ts=at(second), text=noise.randbytes(500).hex()) for second in range(1600)]
+    pq.write_table(frame(spark, MESSAGE_RECORD, rows).toArrow(), path, row_group_size=100)
+    # Each message carries the number of the task that read it.
+    records = spark.read.parquet(path).withColumn("reply_count", F.spark_partition_id())
+    with settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        upserts.merge_messages(records, lake)
+    shares = upserts.latest_messages(lake).read().groupBy("reply_count").count()
+    # A row group is never divided, so a share can be off by one of them.
+    assert [share["count"] for share in shares.collect()] == pytest.approx([400] * 4, abs=100)
+
+
 def test_messages_of_a_new_month_are_merged_and_read_without_a_join(
     spark, lake, without_broadcasts
 ):

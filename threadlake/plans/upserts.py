messages_upsert: share a first export evenly among the tasks again

Symptom: Since a merge scans its export only once, a task of the first merge could sort more rows, and need more memory, than it used to.
Evidence: The scan had moved out of the table writer's settings, so every file counted for 4 MB more than its size and the splits of a smaller export came out uneven.
Fix: Scan the first export under the table writer's settings again. Later merges keep the splits they always had.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 765 -> 617 s, shuffle 7.05 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.52 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3058 -> 2276 s, shuffle 42.39 -> 25.06 GB, spill 0.00 -> 0.00 GB, read 21.38 -> 15.56 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 838 -> 613 s, shuffle 7.07 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.53 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -5,6 +5,8 @@ A merge writes only the rows that it inserts or changes, as one atomic version o
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from threadlake.plans.load_users import write_users
 from threadlake.runtime.scratch import checkpoint
 from threadlake.runtime.session import concurrently
 from threadlake.schemas import BINARY, LONG, MESSAGE_RECORD, STRING, USER, schema_of, subset
-from threadlake.sinks.datasets import Dataset
+from threadlake.sinks.datasets import Dataset, many_folders
 from threadlake.sinks.versioned import VersionedTable, day_of
 from threadlake.sources.user_files import read_users
 
@@ -69,12 +71,16 @@ def merge_messages(records: DataFrame, lake: Lake) -> None:
 
     The outcome does not depend on how the records are cut into merges, or on their order.
     """
+    table = latest_messages(lake)
     messages = without_notices(records).select(*MESSAGE_RECORD.names)
     whole = F.when(~is_epoch("ts"), F.struct(*MESSAGE_RECORD.names))
     messages = messages.withColumns({"listed_reactions": reaction_count(), "untimed": whole})
+    # A task sorts its whole split. A first export holds all history, so it is cut evenly by bytes.
+    splits = many_folders(lake.spark) if table.next_version() == 0 else nullcontext()
     # One scan serves table and quarantine. A checkpoint forgets how its rows are partitioned, so it
     # comes before the grouping, whose shuffle then also serves the join with the stored rows.
-    arrived = checkpoint(messages.select(*_MESSAGE_KEY, *_MESSAGE_ORDER, "untimed"))
+    with splits:
+        arrived = checkpoint(messages.select(*_MESSAGE_KEY, *_MESSAGE_ORDER, "untimed"))
     offered = greatest_per_key(arrived.where(F.isnull("untimed")), _MESSAGE_KEY, _MESSAGE_ORDER)
     is_later = F.col("offered") > F.col("stored")
     untimed = arrived.where(F.isnotnull("untimed")).select("untimed.*")
@@ -82,7 +88,7 @@ def merge_messages(records: DataFrame, lake: Lake) -> None:
     concurrently(
         lake.spark,
         [
-            lambda: _merge(latest_messages(lake), offered, is_later, checkpointed=True),
+            lambda: _merge(table, offered, is_later, checkpointed=True),
             lambda: untimed_messages(lake).append_new(untimed, ["digest"]),
         ],
     )
